@@ -22,7 +22,7 @@ from steplens.sources.workspace import checkpoint
 
 def run_totals(documents: DataFrame, span: Span = PROCESSING_SPAN) -> DataFrame:
     """Per id of complete documents: processing time over retries in its latest file, and elapsed time over all."""
-    measured = documents.select("id", "source_file", paired_span_ms(span).alias("span_ms"), elapsed_ms().alias("gap_ms"))
+    measured = documents.withColumns({"span_ms": paired_span_ms(span), "gap_ms": elapsed_ms()})
     return measured.groupBy(F.col("id").alias("run_id")).agg(
         F.expr("count(*) AS documents"),
         F.expr("max_by(span_ms, source_file) AS processing_ms"),
@@ -117,7 +117,8 @@ def linked_groups(documents: DataFrame) -> DataFrame:
     ids = F.expr("array_compact(array_distinct(array_append(coalesce(stats.id, array()), id)))")
     mentions = documents.select(ids.alias("ids"))
     # Tying a document's ids to its smallest one connects them as well as tying every two of them would.
-    links = mentions.where("size(ids) > 1").selectExpr("ids", "array_min(ids) AS a").selectExpr("a", "explode(ids) AS b")
+    shared = mentions.where("size(ids) > 1").selectExpr("ids", "array_min(ids) AS a")
+    links = shared.selectExpr("a", "explode(ids) AS b")
     members = component_roots(links).selectExpr("node AS run_id", "root AS group_id")
     sizes = members.groupBy("group_id").agg(F.expr("count(*) + 1 AS group_size"))
     grouped = lookup(members, sizes, ["group_id"], spread_by="run_id").unionByName(

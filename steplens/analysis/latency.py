@@ -131,7 +131,9 @@ def outliers(matrix: DataFrame, chain: Chain, spreads: float = 3.0) -> DataFrame
 def bottlenecks(matrix: DataFrame, chain: Chain) -> DataFrame:
     """Each run's longest step, the earliest on a tie, and its share of the run's positive durations."""
     positive = [f"greatest({step.duration}, 0)" for step in chain]
-    measured = matrix.selectExpr("run_id", f"array({', '.join(positive)}) AS steps", f"{' + '.join(positive)} AS total_ms")
+    measured = matrix.selectExpr(
+        "run_id", f"array({', '.join(positive)}) AS steps", f"{' + '.join(positive)} AS total_ms"
+    )
     longest = F.array_max("steps")
     code = F.element_at(F.lit([step.code for step in chain]), F.array_position("steps", longest).cast("int"))
     return measured.where("total_ms > 0").select(

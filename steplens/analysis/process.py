@@ -49,14 +49,19 @@ def transitions(events: DataFrame, chain: Chain) -> DataFrame:
     """Every state change that occurs, with its frequency, timing, clock faults and whether the chain declares it."""
     edge = ["from_state", "to_state"]
     moves = gaps(events).selectExpr("run_id", "prev_state AS from_state", "state AS to_state", "gap_ms")
-    counts = checkpoint(
-        moves.groupBy(*edge)
-        .agg(
-            F.expr("count(*) AS moves"),
-            F.expr("count(DISTINCT run_id) AS runs"),
-            F.expr("count_if(gap_ms < 0) AS negative_gaps"),
-        )
-        .join(distribution(moves, edge, "gap_ms", [50]).selectExpr(*edge, "percentile50 AS median_gap_ms"), edge)
+    # One pass over the moves yields each edge's tally of gaps and, in the row without a gap, its distinct runs.
+    tallies = checkpoint(
+        moves.selectExpr(*edge, "stack(2, run_id, NULL, NULL, gap_ms) AS (run_id, gap_ms)")
+        .groupBy(*edge, "run_id", "gap_ms")
+        .count()
+        .groupBy(*edge, "gap_ms")
+        .agg(F.expr("sum(count) FILTER (WHERE gap_ms IS NOT NULL) AS moves"), F.expr("count(run_id) AS runs"))
+    )
+    medians = distribution(tallies, edge, "gap_ms", [50], weight="moves")
+    counts = tallies.groupBy(*edge).agg(
+        F.expr("sum(moves) AS moves"),
+        F.expr("sum(runs) AS runs"),
+        F.expr("sum(if(gap_ms < 0, moves, 0)) AS negative_gaps"),
     )
     leaving = counts.groupBy("from_state").agg(F.expr("sum(moves) AS leaving"))
     declared = constant_table(
@@ -64,8 +69,10 @@ def transitions(events: DataFrame, chain: Chain) -> DataFrame:
     )
     return (
         lookup(counts, leaving, ["from_state"], spread_by="to_state")
+        .join(medians.selectExpr(*edge, "percentile50 AS median_gap_ms"), edge)
         .join(F.broadcast(declared), edge, "left")
-        .selectExpr(*counts.columns, "moves / leaving AS out_share", "declared IS NOT NULL AS declared")
+        .withColumns({"out_share": F.expr("moves / leaving"), "declared": F.isnotnull("declared")})
+        .select(*counts.columns, "median_gap_ms", "out_share", "declared")
     )
 
 
@@ -101,7 +108,11 @@ def attempts(events: DataFrame, opening_states: Sequence[str] = ATTEMPT_STATES)
     """
     opens = F.col("state").isin(list(opening_states)).cast("int")
     marked = complete_events(events).select("seq", "run_id", "state", "ts_ms", opens.alias("opens"))
-    history = {"opened": preceding_sum("opens"), "first_opens": preceding_first("opens"), "prev_ms": preceding_last("ts_ms")}
+    history = {
+        "opened": preceding_sum("opens"),
+        "first_opens": preceding_first("opens"),
+        "prev_ms": preceding_last("ts_ms"),
+    }
     return (
         along_runs(marked, history)
         .withColumn("attempt", F.expr("1 + opened + opens - coalesce(first_opens, opens)"))

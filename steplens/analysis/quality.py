@@ -36,7 +36,12 @@ def feed_quality(events: DataFrame, late_ms: int = HOUR_MS) -> DataFrame:
     dated = events.withColumn("received_date", utc_date(F.unix_millis("received_at")))
     deliveries = dated.groupBy("received_date").agg(F.expr("count(*) AS deliveries"))
     flagged = dated.select(
-        "seq", "run_id", "ts_ms", "received_date", F.isnull("state").alias("stateless"), arrived_late(late_ms).alias("late")
+        "seq",
+        "run_id",
+        "ts_ms",
+        "received_date",
+        F.isnull("state").alias("stateless"),
+        arrived_late(late_ms).alias("late"),
     )
     findings = {
         "null_run_ids": "run_id IS NULL",

@@ -26,7 +26,7 @@ _REGISTER_BITS = 14
 
 
 def quick_percentiles(
-    matrix: DataFrame, chain: Chain, percents: Sequence[int] = TAIL_PERCENTS, rank_error: float = 0.0005
+    matrix: DataFrame, chain: Chain, percents: Sequence[int] = TAIL_PERCENTS, rank_error: float = 0.0001
 ) -> DataFrame:
     """Percentiles of each step, each off by at most ``rank_error`` times the number of durations in rank."""
     fractions = [percent / 100 for percent in percents]

@@ -22,7 +22,9 @@ def _described(divisions: DataFrame) -> DataFrame:
 
 
 def _as_managers(employees: DataFrame) -> DataFrame:
-    return employees.selectExpr("employee_id AS manager_id", "employee_name AS manager_name", "salary AS manager_salary")
+    return employees.selectExpr(
+        "employee_id AS manager_id", "employee_name AS manager_name", "salary AS manager_salary"
+    )
 
 
 def with_division(employees: DataFrame, divisions: DataFrame) -> DataFrame:
@@ -68,7 +70,8 @@ def nth_paid_per_division(employees: DataFrame, divisions: DataFrame, n: int = 3
     return (
         people.join(_described(divisions), "division_id")
         .join(_as_managers(employees), "manager_id", "left")
-        .selectExpr("division_id", "division", "region", "employee_id", "employee_name AS name", "salary", "manager_name")
+        .withColumnRenamed("employee_name", "name")
+        .select("division_id", "division", "region", "employee_id", "name", "salary", "manager_name")
     )
 
 

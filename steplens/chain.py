@@ -108,6 +108,9 @@ class Chain:
             raise ValueError(f"{state!r} is not a state of the chain")
         return self.steps[: self.states.index(state)]
 
+    def __repr__(self) -> str:
+        return f"Chain({[(step.code, step.from_state, step.to_state) for step in self]})"
+
     def __iter__(self) -> Iterator[Step]:
         return iter(self.steps)
 

@@ -31,7 +31,7 @@ def period_start(ms: Column | str, period_ms: int) -> Column:
 
 def whole_periods(ms: Column | str, period_ms: int) -> Column:
     """``ms`` divided by ``period_ms`` and floored, in integer arithmetic."""
-    return F.call_function("div", period_start(ms, period_ms), F.lit(period_ms))
+    return F.call_function("div", _column(ms), F.lit(period_ms)) - (_column(ms) % period_ms < 0).cast("int")
 
 
 def utc_date(ms: Column | str) -> Column:

@@ -63,7 +63,8 @@ def ingest_files(store: Store, files: DataFrame) -> int:
 
 def file_overview(store: Store) -> DataFrame:
     """The record of files, each with the number of ``events`` stored for it and their ``latest_ms``."""
-    stored = store.read(EVENTS).groupBy("source_file").agg(F.expr("count(*) AS events"), F.expr("max(ts_ms) AS latest_ms"))
+    per_file = store.read(EVENTS).groupBy("source_file")
+    stored = per_file.agg(F.expr("count(*) AS events"), F.expr("max(ts_ms) AS latest_ms"))
     return store.read(FILES).join(stored, "source_file", "left").withColumn("events", F.zeroifnull("events"))
 
 

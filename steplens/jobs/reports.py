@@ -35,18 +35,19 @@ PREVIEW_ROWS = 100
 
 @dataclass(frozen=True)
 class Section:
-    """One result of a report job. If its rows have a ``line`` column, it is shown as those lines of text."""
+    """One result of a report job. With ``as_text`` it is shown as the text in its ``line`` column."""
 
     name: str
     title: str
     rows: DataFrame
+    as_text: bool = False
 
 
 def show(sections: Iterable[Section], limit: int = PREVIEW_ROWS) -> None:
     """Print each section: all lines of a text section, and up to ``limit`` untruncated rows of a table."""
     for section in sections:
         print(section.title)
-        if "line" in section.rows.columns:
+        if section.as_text:
             for row in section.rows.select("line").toLocalIterator():
                 print(row.line)
             print()
@@ -85,7 +86,7 @@ def processing_spans(events: DataFrame, span: Span = PROCESSING_SPAN) -> DataFra
     return span_durations(events, span, DOCUMENT_ORDER).withColumn("processing_minutes", minutes("processing_ms"))
 
 
-def runtime_report(
+def step_runtime_report(
     spark: SparkSession, folder: str, direction: str, chain: Chain = DEFAULT_CHAIN, span: Span = PROCESSING_SPAN
 ) -> list[Section]:
     """Runtime statistics per step, the top runs of each step and every run's processing time."""
@@ -96,7 +97,7 @@ def runtime_report(
     return [statistics, _step_leaders(matrix, chain, direction), _spans(events, span)]
 
 
-def step_leaders_report(
+def step_top_runs_report(
     spark: SparkSession, folder: str, direction: str, chain: Chain = DEFAULT_CHAIN
 ) -> list[Section]:
     """The five slowest or fastest runs of each step, keeping ties."""
@@ -104,12 +105,12 @@ def step_leaders_report(
     return [_step_leaders(file_matrix(file_events(read_folder(spark, folder)), chain), chain, direction)]
 
 
-def span_report(spark: SparkSession, folder: str, span: Span = PROCESSING_SPAN) -> list[Section]:
+def processing_span_report(spark: SparkSession, folder: str, span: Span = PROCESSING_SPAN) -> list[Section]:
     """Every run's processing time."""
     return [_spans(file_events(read_folder(spark, folder)), span)]
 
 
-def duration_leaders_report(
+def top_durations_overall(
     spark: SparkSession, folder: str, direction: str, chain: Chain = DEFAULT_CHAIN
 ) -> list[Section]:
     """The five longest or shortest durations over all steps, listed by step."""
@@ -118,16 +119,18 @@ def duration_leaders_report(
     return [Section("top_durations", f"The {TOP_K} {direction} step durations", leaders.orderBy("line_no"))]
 
 
-def discovery_report(spark: SparkSession, folder: str, direction: str, span: Span = PROCESSING_SPAN) -> list[Section]:
+def discovered_step_report(
+    spark: SparkSession, folder: str, direction: str, span: Span = PROCESSING_SPAN
+) -> list[Section]:
     """Statistics for the steps found in the data, the top runs by processing time and a record of every file."""
     checked = _checked_folder(spark, folder, direction)
     steps = discovered_step_summary(accepted_documents(checked))
     lines = steps.select("*", report_line(STEP_LINE, "step", *SUMMARY_COLUMNS)).orderBy("step_no")
-    statistics = Section("step_statistics", "Runtime per discovered step", lines)
+    statistics = Section("step_statistics", "Runtime per discovered step", lines, as_text=True)
     return [statistics, _processing_leaders(checked, direction, span), _file_record(checked)]
 
 
-def processing_leaders_report(
+def top_runs_by_span(
     spark: SparkSession, folder: str, direction: str, span: Span = PROCESSING_SPAN
 ) -> list[Section]:
     """The five slowest or fastest runs by processing time summed over retries, and a record of every file."""
@@ -135,11 +138,12 @@ def processing_leaders_report(
     return [_processing_leaders(checked, direction, span), _file_record(checked)]
 
 
-def elapsed_leaders_report(spark: SparkSession, folder: str, direction: str) -> list[Section]:
+def top_runs_by_elapsed(spark: SparkSession, folder: str, direction: str) -> list[Section]:
     """The five slowest or fastest runs by total elapsed time, and a record of every file."""
     checked = _checked_folder(spark, folder, direction)
     leaders = documents.top_by_elapsed(accepted_documents(checked), [direction]).orderBy("place")
-    return [Section("top_runs", f"The {TOP_K} {direction} runs by elapsed time", leaders), _file_record(checked)]
+    title = f"The {TOP_K} {direction} runs by elapsed time"
+    return [Section("top_runs", title, leaders, as_text=True), _file_record(checked)]
 
 
 def _checked_folder(spark: SparkSession, folder: str, direction: str) -> DataFrame:
@@ -159,7 +163,7 @@ def _spans(events: DataFrame, span: Span) -> Section:
 
 def _processing_leaders(checked: DataFrame, direction: str, span: Span) -> Section:
     leaders = documents.top_by_processing(accepted_documents(checked), [direction], span=span).orderBy("place")
-    return Section("top_runs", f"The {TOP_K} {direction} runs by processing time (ms)", leaders)
+    return Section("top_runs", f"The {TOP_K} {direction} runs by processing time (ms)", leaders, as_text=True)
 
 
 def _file_record(checked: DataFrame) -> Section:

@@ -12,6 +12,7 @@ from steplens.jobs.upserts import merge_latest
 from steplens.operators.constraints import Field, split_valid, violations
 from steplens.operators.events import union_batches
 from steplens.sources.dataset import SCHEMAS
+from steplens.sources.filesystem import Location
 from steplens.sources.store import Store, Table
 
 # The columns of the staff database, with their declared widths.
@@ -29,7 +30,9 @@ DIVISION_FIELDS = (
 )
 
 STAFF = Table("staff", f"{SCHEMAS['employees']}, insert_no bigint, action string", key=("employee_id",))
-REJECTED_INSERTS = Table("rejected_inserts", f"insert_no bigint, {SCHEMAS['employees']}, reason string", key=("insert_no",))
+REJECTED_INSERTS = Table(
+    "rejected_inserts", f"insert_no bigint, {SCHEMAS['employees']}, reason string", key=("insert_no",)
+)
 
 
 @dataclass(frozen=True)
@@ -48,7 +51,7 @@ class TypedTable:
         columns = ", ".join(field.ddl for field in self.fields)
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :location",
-            args={"name": self.name, "location": self.location},
+            args={"name": self.name, "location": Location(spark, self.location).absolute()},
         )
 
     def insert(self, rows: DataFrame) -> None:

@@ -48,6 +48,7 @@ def merge_matrix(store: Store, events: DataFrame, chain: Chain) -> MatrixChange:
     A stored time yields only to one of lower ``seq``, so batches may be cut, ordered and repeated in any way.
     """
     table = matrix_table(chain)
+    store.pin("chain", repr(chain))
     stored = store.read(table)
     batch = state_matrix(events, chain.time_columns, with_positions=True)
     known = stored.select("run_id", F.struct(*stored.columns[1:]).alias("stored"))

@@ -5,8 +5,9 @@ is then searched in its own task:
 
 1. The usual effect of the hour of day, on weekdays and on weekends, is taken out.
 2. Each day is reduced to its median level.
-3. A day is a candidate if the median of the week from it differs clearly from that of the week before. Medians over
-   days are not moved by an incident of a day or two.
+3. A day is a candidate if the median of the week from it differs from that of the week before by more than days
+   usually do, and a rank test on the hours of the two weeks confirms it. Days with an incident are left out of the
+   test, and do not move the medians.
 4. The best candidate in its neighbourhood is narrowed down to the hour that separates the two levels best.
 """
 
@@ -37,14 +38,16 @@ _COLUMNS = {
 _WINDOW_DAYS = 7
 _MIN_DAYS = 5
 
-# The noise of a daily level is taken to be at least 1%, so that a perfectly steady series gets a finite score.
-_MIN_NOISE = 0.01
+# In units of the day-to-day noise: the least shift worth testing, and how far a day must stray to be an incident.
+_SHIFT_NOISE = 1.5
+_INCIDENT_NOISE = 3.0
 
 
 def change_points(matrix: DataFrame, chain: Chain, min_ratio: float = 1.2, min_score: float = 4.0) -> DataFrame:
     """One row per lasting shift: its hour, the typical duration before and after, their ratio and a score.
 
-    The level must change by at least ``min_ratio``, up or down, and by at least ``min_score`` standard errors.
+    The level must change by at least ``min_ratio``, up or down, and the rank test must reach ``min_score`` standard
+    errors.
     """
 
     def search(hours: pd.DataFrame) -> pd.DataFrame:
@@ -78,31 +81,49 @@ def _without_daily_load(hours: pd.DataFrame) -> pd.DataFrame:
     return hours.assign(level=hours["level"] - hours["slot"].map(load))
 
 
-def _misfit(levels: np.ndarray) -> float:
-    return float(np.abs(levels - np.median(levels)).sum())
+def _misfit(levels: pd.Series) -> float:
+    return float((levels - levels.median()).abs().sum())
+
+
+def _calm_hours(hours: pd.DataFrame, week: pd.Series, tolerance: float) -> pd.DataFrame:
+    """The hours of the days that stay near their week's median, which are always at least half of the days."""
+    distance = (week - week.median()).abs()
+    return hours[hours["day"].isin(week.index[distance <= max(tolerance, distance.median())])]
+
+
+def _rank_score(left: pd.DataFrame, right: pd.DataFrame) -> float:
+    """How many standard errors apart the mean ranks of two sets of hours are, with hours weighted by their runs."""
+    both = pd.concat([left, right])
+    ranks, runs, split = both["level"].rank().to_numpy(), both["runs"].to_numpy(), len(left)
+    variance_per_run = np.mean(runs * (ranks - np.average(ranks, weights=runs)) ** 2)
+    gap = np.average(ranks[split:], weights=runs[split:]) - np.average(ranks[:split], weights=runs[:split])
+    return float(abs(gap) / np.sqrt(variance_per_run * (1 / runs[:split].sum() + 1 / runs[split:].sum())))
 
 
 def _shifts(hours: pd.DataFrame, min_shift: float, min_score: float) -> list[tuple]:
     daily = _typical_by(hours, "day")
-    days, levels = daily.index.to_numpy(), daily.to_numpy()
+    days = daily.index.to_numpy()
     if len(days) < 2 * _MIN_DAYS:
         return []
     # For normal noise the median day-to-day change is 0.954 standard deviations.
-    noise = max(np.median(np.abs(np.diff(levels))) / 0.954, _MIN_NOISE)
+    noise = np.median(np.abs(np.diff(daily))) / 0.954
 
     candidates = []
     for split in range(_MIN_DAYS, len(days) - _MIN_DAYS + 1):
-        left, right = levels[max(0, split - _WINDOW_DAYS) : split], levels[split : split + _WINDOW_DAYS]
-        before, after = np.median(left), np.median(right)
-        score = abs(after - before) / (noise * np.sqrt(1 / len(left) + 1 / len(right)))
-        if abs(after - before) >= min_shift and score >= min_score:
-            gain = _misfit(np.concatenate([left, right])) - _misfit(left) - _misfit(right)
+        left, right = daily.iloc[max(0, split - _WINDOW_DAYS) : split], daily.iloc[split : split + _WINDOW_DAYS]
+        before, after = left.median(), right.median()
+        if abs(after - before) < max(min_shift, _SHIFT_NOISE * noise):
+            continue
+        score = _rank_score(*(_calm_hours(hours, week, _INCIDENT_NOISE * noise) for week in (left, right)))
+        if score >= min_score:
+            gain = _misfit(pd.concat([left, right])) - _misfit(left) - _misfit(right)
             candidates.append((gain, split, before, after, score))
 
     splits, shifts = [], []
     for _, split, before, after, score in sorted(candidates, reverse=True):
-        if all(abs(split - other) >= _MIN_DAYS for other in splits):
-            splits.append(split)
+        # A shift also shows in the windows of the days around it.
+        if not any(abs(split - other) < _WINDOW_DAYS and rose == (after > before) for other, rose in splits):
+            splits.append((split, after > before))
             nearby = hours[hours["day"].between(days[split - 2], days[split + 1])]
             shifts.append((_first_hour(nearby, before, after), *np.exp([before, after, after - before]), score))
     return sorted(shifts)

@@ -6,14 +6,14 @@ Moves made by too few runs are noise and stay out of the model; ``analysis.proce
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steplens.chain import ARROW
 from steplens.operators.events import complete_events, union_batches
 from steplens.operators.running import preceding_last
 from steplens.operators.sequences import along_runs
-from steplens.sources.workspace import checkpoint
+from steplens.sources.workspace import checkpoint, materialize
 
 MAX_MODEL_MOVES = 10_000
 
@@ -61,7 +61,7 @@ def process_model(events: DataFrame, min_run_share: float = 0.005) -> DataFrame:
 def _follows(events: DataFrame) -> DataFrame:
     """Per move: how often it is made, by how many runs, and for how many it is the first entry to its target."""
     events = complete_events(events).select("seq", "run_id", "state")
-    per_run = (
+    per_run = materialize(
         along_runs(events, {"from_state": preceding_last("state")})
         .groupBy("run_id", "from_state", F.col("state").alias("to_state"))
         .agg(F.expr("count(*) AS moves"), F.expr("min(seq) AS seq"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from steplens.chain import Chain
 from steplens.operators.ranking import number_rows
-from steplens.sources.workspace import checkpoint
+from steplens.sources.dataset import constant_table
+from steplens.sources.workspace import checkpoint, materialize
 
 # The chi-squared value that one in a thousand normal profiles of eleven steps exceeds.
 UNUSUAL_SCORE = 31.26
@@ -36,24 +37,19 @@ def clusters(matrix: DataFrame, chain: Chain, kinds: int = 4, max_misplaced: flo
     result is therefore repeatable and never worse than that plain split. It stops once at most ``max_misplaced``
     of the runs are nearer to another centre than to their own.
     """
-    axes = len(chain)
-    profiles = number_rows(run_profiles(matrix, chain), ["total_ms", "run_id"], "place").persist()
-    try:
-        runs = profiles.count()
-        assignment = _equal_groups(runs, kinds)
-        centres, _ = _centres(profiles, assignment, assignment, axes)
-        for _ in range(_MAX_PASSES if runs else 0):
-            seeds = _with_new_seed(profiles, centres, kinds, axes)
-            nearest = _nearest(seeds)["cluster_no"]
-            next_centres, misplaced = _centres(profiles, nearest, assignment, axes)
-            if len(seeds) == len(centres) and misplaced <= max_misplaced * runs:
-                break
-            assignment, centres = nearest, next_centres
-    finally:
-        profiles.unpersist()
-    own_distance = [F.expr(f"if(cluster_no = {number}, {_distance(centre)}, NULL)") for number, centre in centres.items()]
-    return profiles.withColumn("cluster_no", assignment).select(
-        "run_id", "total_ms", "cluster_no", F.coalesce(*own_distance, F.lit(0.0)).alias("distance")
+    profiles = materialize(number_rows(run_profiles(matrix, chain), ["total_ms", "run_id"], "place"))
+    runs, shape = profiles.count(), (kinds, len(chain))
+    assigned = profiles.withColumn("cluster_no", _equal_groups(runs, kinds))
+    centres, _ = _centres(assigned.withColumn("nearest", F.col("cluster_no")), shape)
+    for _ in range(_MAX_PASSES if runs else 0):
+        seeds = _with_new_seed(profiles, centres)
+        next_centres, misplaced = _centres(_measured(assigned, seeds), shape)
+        if seeds is centres and misplaced <= max_misplaced * runs:
+            break
+        assigned = _measured(profiles, seeds).selectExpr(*profiles.columns, "nearest AS cluster_no")
+        centres = next_centres
+    return _measured(assigned, centres).selectExpr(
+        "run_id", "total_ms", "cluster_no", "distances[cluster_no] AS distance"
     )
 
 
@@ -64,43 +60,43 @@ def _equal_groups(runs: int, kinds: int) -> Column:
     return F.expr(" + ".join(["0", *(f"CAST(place > {last} AS INT)" for last in last_places)]))
 
 
-def _offsets(point: np.ndarray) -> list[str]:
-    return [f"(x{axis} - {value!r}D)" for axis, value in enumerate(point.tolist())]
-
-
-def _distance(centre: np.ndarray) -> str:
-    return " + ".join(f"{offset} * {offset}" for offset in _offsets(centre))
+def _measured(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the squared ``distances`` to the centres and the number of the ``nearest`` one."""
+    kinds, axes = centres.shape
+    offsets = [[f"(x{axis} - centres[{kind * axes + axis}])" for axis in range(axes)] for kind in range(kinds)]
+    distances = ", ".join(" + ".join(f"{offset} * {offset}" for offset in row) for row in offsets)
+    # As a subquery the centres are data, not literals, so that every pass runs the same compiled code.
+    values = constant_table(profiles.sparkSession, centres=[centres.ravel().tolist()]).scalar()
+    return (
+        profiles.withColumn("centres", values)
+        .selectExpr(*profiles.columns, f"array({distances}) AS distances")
+        .selectExpr("*", "CAST(array_position(distances, array_min(distances)) - 1 AS INT) AS nearest")
+    )
 
 
-def _nearest(centres: dict[int, np.ndarray]) -> Column:
-    options = ", ".join(
-        f"struct({_distance(centre)} AS distance, {number} AS cluster_no)" for number, centre in centres.items()
-    )
-    return F.expr(f"array_min(array({options}))")
-
-
-def _centres(profiles: DataFrame, assignment: Column, previous: Column, axes: int) -> tuple[dict[int, np.ndarray], int]:
-    """The mean profile of each cluster that has members, and how many runs ``previous`` assigns differently."""
-    rows = (
-        profiles.withColumns({"cluster_no": assignment, "previous": previous})
-        .groupBy("cluster_no")
-        .agg(
-            F.expr("count_if(cluster_no != previous) AS moved"),
-            F.expr(f"array({', '.join(f'avg(x{axis})' for axis in range(axes))}) AS centre"),
-        )
-        .collect()
-    )
-    return {row.cluster_no: np.array(row.centre) for row in sorted(rows)}, sum(row.moved for row in rows)
+def _centres(measured: DataFrame, shape: tuple[int, int]) -> tuple[np.ndarray, int]:
+    """The mean profile per ``nearest`` cluster, infinite for an empty one, and how many runs that would move."""
+    mean = f"array({', '.join(f'avg(x{axis})' for axis in range(shape[1]))})"
+    rows = measured.groupBy("nearest").agg(F.expr(mean), F.expr("count_if(nearest != cluster_no)")).collect()
+    centres = np.full(shape, np.inf)
+    for number, centre, _ in rows:
+        centres[number] = centre
+    return centres, sum(moved for _, _, moved in rows)
 
 
-def _with_new_seed(profiles: DataFrame, centres: dict[int, np.ndarray], kinds: int, axes: int) -> dict[int, np.ndarray]:
-    """If a cluster is empty, restart it at the profile that is farthest from every centre."""
-    empty = sorted(set(range(kinds)) - set(centres))
-    if not empty:
+def _with_new_seed(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """If a cluster is empty, restart it at the profile farthest from every centre; else return the same centres."""
+    empty = np.flatnonzero(np.isinf(centres[:, 0]))
+    if not len(empty):
         return centres
-    placed = profiles.select(_nearest(centres)["distance"].alias("distance"), *(f"x{axis}" for axis in range(axes)))
+    axes = [f"x{axis}" for axis in range(centres.shape[1])]
+    placed = _measured(profiles, centres).selectExpr("array_min(distances) AS distance", *axes)
     distance, *farthest = placed.orderBy(*map(F.desc, placed.columns)).first()
-    return {**centres, empty[0]: np.array(farthest)} if distance > _SAME_POINT else centres
+    if distance <= _SAME_POINT:
+        return centres
+    seeds = centres.copy()
+    seeds[empty[0]] = farthest
+    return seeds
 
 
 def unusual_scores(matrix: DataFrame, chain: Chain, threshold: float = UNUSUAL_SCORE) -> DataFrame:
@@ -124,6 +120,10 @@ def unusual_scores(matrix: DataFrame, chain: Chain, threshold: float = UNUSUAL_S
     return scores.withColumn("unusual", F.col("score") > threshold)
 
 
+def _offsets(point: np.ndarray) -> list[str]:
+    return [f"(x{axis} - {value!r}D)" for axis, value in enumerate(point.tolist())]
+
+
 def _mean_and_whitening(profiles: DataFrame, axes: int) -> tuple[np.ndarray, np.ndarray] | None:
     """The mean, and the matrix that turns offsets from it into uncorrelated values of variance 1."""
     anchor = profiles.select(*(f"x{axis}" for axis in range(axes))).first()
@@ -133,7 +133,8 @@ def _mean_and_whitening(profiles: DataFrame, axes: int) -> tuple[np.ndarray, np.
     offsets = [f"{offset} AS d{axis}" for axis, offset in enumerate(_offsets(np.array(anchor)))]
     sums = ", ".join(f"sum(d{axis})" for axis in range(axes))
     products = ", ".join(f"sum(d{a} * d{b})" for a, b in combinations_with_replacement(range(axes), 2))
-    runs, first, second = profiles.selectExpr(*offsets).selectExpr("count(*)", f"array({sums})", f"array({products})").first()
+    totals = profiles.selectExpr(*offsets).selectExpr("count(*)", f"array({sums})", f"array({products})")
+    runs, first, second = totals.first()
     if runs <= axes:
         return None
 

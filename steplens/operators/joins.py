@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steplens.operators.skew import key_pieces
+from steplens.operators.skew import key_pieces, skew_sample
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -24,7 +24,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: s
     is repeated per salt. Whether ``table`` is small enough to broadcast is left to Spark's own size check.
     The key columns must have the same types on both sides.
     """
-    pieces = key_pieces(rows, on, sample_by=spread_by)
+    pieces = key_pieces(skew_sample(rows, spread_by), on)
     if pieces is None:
         return rows.join(table, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))

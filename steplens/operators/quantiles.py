@@ -102,9 +102,12 @@ def _read_off(near: DataFrame, by: Sequence[str], percents: Sequence[int]) -> Da
             f"CAST(ceil({exact}) AS BIGINT) AS ceil{percent}",
             f"if(({position} + 1) * 100 >= count * {percent}, {low}, {high}) AS nearest{percent}",
         ]
+    # The keys leave as an aggregate, which stops later filters here. Pushed into one pass but not the other, they
+    # would keep the two passes from sharing their input's shuffle.
+    group = f"any_value(struct({', '.join([*by, 'count', 'min', 'max'])}, _sum / count AS mean)) AS _group"
     return (
         near.withColumn("_below", F.col("_below") + below_in_band)
-        .groupBy(*by, "count", "min", "max")
-        .agg(F.expr("max(_sum) AS _sum"), *map(F.expr, neighbours))
-        .selectExpr(*by, "count", "min", "max", "_sum / count AS mean", *results)
+        .groupBy(*by, "count")
+        .agg(F.expr(group), *map(F.expr, neighbours))
+        .selectExpr("_group.*", *results)
     )

@@ -12,15 +12,22 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from steplens.operators.joins import join_null_safe
+
 
 @dataclass(frozen=True)
 class Preceding:
-    """An aggregate of one column over the rows before the current one. Nulls are skipped."""
+    """An aggregate of one column over the rows before the current one. Nulls are skipped.
+
+    ``scan`` is its window form, ``summarize`` its form over an unordered segment, and ``combine`` joins the result
+    for earlier segments to that within the current one.
+    """
 
     column: str
     scan: Callable[[str], Column]
     summarize: Callable[[str, str], Column]
     combine: Callable[[Column, Column], Column]
+    counts_repeats: bool = False
 
 
 def preceding_sum(column: str) -> Preceding:
@@ -30,6 +37,7 @@ def preceding_sum(column: str) -> Preceding:
         scan=F.sum,
         summarize=lambda value, order: F.sum(value),
         combine=lambda earlier, later: F.zeroifnull(earlier) + F.zeroifnull(later),
+        counts_repeats=True,
     )
 
 
@@ -71,50 +79,58 @@ def band(value: str) -> Column:
     return F.expr(f"CAST(signum(`{value}`) * sqrt(abs(CAST(`{value}` AS DOUBLE))) AS BIGINT)")
 
 
-def running_in_place(rows: DataFrame, by: Sequence[str], order: str, values: Mapping[str, Preceding]) -> DataFrame:
-    """Add the running ``values`` with a plain window, for groups that are known to fit in a task."""
-    before = rows_before(by, order)
-    return rows.withColumns(
-        {name: value.combine(F.lit(None), value.scan(value.column).over(before)) for name, value in values.items()}
-    )
-
-
 def running(
     rows: DataFrame,
     by: Sequence[str],
     order: str,
     values: Mapping[str, Preceding],
-    *,
-    segment: Column | None = None,
     totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add the running ``values`` within each group ``by``, however large a group is.
 
-    ``order`` must be unique within a group. ``segment`` must never fall as ``order`` rises; it defaults to the
-    :func:`band` of ``order``. ``totals`` adds, under each of its keys, a column's sum over the whole group.
+    ``order`` is an integer that is unique within a group. ``totals`` adds, under each of its keys, a column's sum
+    over the whole group.
     """
-    totals = totals or {}
-    rows = rows.withColumn("_segment", band(order) if segment is None else segment)
-    keys = [*by, "_segment"]
+    rows, keys = rows.withColumn("_band", band(order)), [*by, "_band"]
+    carried = carry_over(rows, by, "_band", order, values, totals)
+    return add_carried(rows.withColumns(scans(keys, order, values)), carried, keys, values).drop("_band")
+
+
+def scans(by: Sequence[str], order: str, values: Mapping[str, Preceding]) -> dict[str, Column]:
+    """The running ``values`` as plain window columns, for groups or segments that fit in a task."""
+    before = rows_before(by, order)
+    return {name: value.combine(F.lit(None), value.scan(value.column).over(before)) for name, value in values.items()}
 
-    summaries = rows.groupBy(*keys).agg(
+
+def carry_over(
+    rows: DataFrame,
+    by: Sequence[str],
+    segment: str,
+    order: str,
+    values: Mapping[str, Preceding],
+    totals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """One row per group and segment with what the earlier segments contribute. Segments must follow ``order``."""
+    totals = totals or {}
+    summaries = rows.groupBy(*by, segment).agg(
         *(value.summarize(value.column, order).alias(name) for name, value in values.items()),
         *(F.sum(column).alias(name) for name, column in totals.items()),
     )
-    earlier_segments, whole_group = rows_before(by, "_segment"), Window.partitionBy(*by)
-    carried = summaries.select(
-        F.struct(*keys).alias("_segment"),
+    earlier_segments, whole_group = rows_before(by, segment), Window.partitionBy(*by)
+    return summaries.select(
+        *by,
+        segment,
         *(value.scan(name).over(earlier_segments).alias(f"_carried_{name}") for name, value in values.items()),
         *(F.sum(name).over(whole_group).alias(name) for name in totals),
     )
 
-    # One struct serves as the key of both window and join: they share a shuffle, and null groups match themselves.
-    within_segment = rows_before(["_segment"], order)
-    scanned = rows.withColumn("_segment", F.struct(*keys)).withColumns(
-        {name: value.scan(value.column).over(within_segment) for name, value in values.items()}
-    )
+
+def add_carried(
+    scanned: DataFrame, carried: DataFrame, keys: Sequence[str], values: Mapping[str, Preceding]
+) -> DataFrame:
+    """Turn :func:`scans` within segments into running values over whole groups, given the :func:`carry_over`."""
     return (
-        scanned.join(carried, "_segment", "left")
+        join_null_safe(scanned, carried, keys, "left")
         .withColumns({name: value.combine(F.col(f"_carried_{name}"), F.col(name)) for name, value in values.items()})
-        .drop("_segment", *(f"_carried_{name}" for name in values))
+        .drop(*(f"_carried_{name}" for name in values))
     )

@@ -11,39 +11,58 @@ from pyspark.sql import functions as F
 
 from steplens.chain import PROCESSING_SPAN, Chain, Span
 from steplens.operators.events import complete_events, in_states, state_number
-from steplens.operators.running import Preceding, preceding_last, preceding_sum, running, running_in_place
-from steplens.operators.skew import key_pieces, piece_count, sample_fraction
+from steplens.operators.running import Preceding, add_carried, carry_over, preceding_last, preceding_sum, scans
+from steplens.operators.skew import key_pieces, piece_count, skew_sample
+from steplens.sources.workspace import materialize
 
 
 def along_runs(events: DataFrame, values: Mapping[str, Preceding], within: Sequence[str] = ()) -> DataFrame:
-    """Drop copies and add running ``values`` over each run's events in ``seq`` order.
+    """Drop copies and add running ``values`` over each run's events in ``seq`` order, in one shuffle and one sort.
 
-    Ordinary runs take one shuffle and one sort. Hot runs are cut into stretches of ``seq`` that are scanned side by
-    side. ``within`` names columns that divide a run further, such as the state. Pass only the columns needed.
+    Hot runs are cut into stretches of ``seq`` that are scanned side by side and then stitched together. ``within``
+    names columns that divide a run further, such as the state. Pass only the columns that are needed.
     """
     by = ["run_id", *within]
-    ordinary, hot = _split_hot_runs(events)
+    stretched = _with_stretches(events)
+    if stretched is None:
+        return _walk(events.repartition("run_id"), by, values)
+
+    keys, hot = [*by, "stretch"], stretched.where("stretch IS NOT NULL")
+    if any(value.counts_repeats for value in values.values()):
+        hot = _walk(hot, keys, {})
+    carried = materialize(carry_over(hot, by, "stretch", "seq", values))
+    return add_carried(_walk(stretched, keys, values), carried, keys, values).drop("stretch")
+
+
+def _walk(events: DataFrame, by: Sequence[str], values: Mapping[str, Preceding]) -> DataFrame:
+    """Copies are neighbours once sorted. Only the values that they would distort wait until they are gone."""
+    first = {name: value for name, value in values.items() if not value.counts_repeats}
+    second = {name: value for name, value in values.items() if value.counts_repeats}
     previous_seq = F.lag("seq").over(Window.partitionBy(*by).orderBy("seq"))
-    distinct = ordinary.repartition("run_id").withColumn("_previous", previous_seq).where("NOT (_previous <=> seq)")
-    result = running_in_place(distinct.drop("_previous"), by, "seq", values)
-    if hot is None:
-        return result
-    return result.unionByName(running(hot, by, "seq", values, segment=F.col("stretch")).drop("stretch"))
-
-
-def _split_hot_runs(events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The events of ordinary runs, and the distinct events of hot runs with the ``stretch`` of ``seq`` they are in."""
-    pieces = key_pieces(events, ["run_id"])
-    if pieces is None:
-        return events, None
-    spark, hot = events.sparkSession, events.where(pieces > 1)
-    # Cutting at quantiles makes the stretches equally long whatever gaps and jumps the numbering has.
-    count = piece_count(spark)
-    sample = hot.select("seq").sample(sample_fraction(spark), seed=0).distinct()
-    cuts = sample.approxQuantile("seq", [index / count for index in range(1, count)], 0.1 / count)
+    distinct = events.withColumns({"_previous": previous_seq, **scans(by, "seq", first)}).where("NOT _previous <=> seq")
+    return distinct.drop("_previous").withColumns(scans(by, "seq", second))
+
+
+def _with_stretches(events: DataFrame) -> DataFrame | None:
+    """Add the ``stretch`` of ``seq`` for the events of hot runs, null for the others; ``None`` if no run is hot."""
+    sample = skew_sample(events.select("run_id", "seq")).persist()
+    try:
+        run_pieces = key_pieces(sample, ["run_id"])
+        if run_pieces is None:
+            return None
+        copy_pieces = key_pieces(sample, ["seq"])
+        # Cutting at quantiles makes the stretches equally long whatever gaps and jumps the numbering has.
+        count = piece_count(events.sparkSession)
+        hot_seqs = sample.where(run_pieces > 1).select("seq").distinct()
+        cuts = hot_seqs.approxQuantile("seq", [index / count for index in range(1, count)], 0.1 / count)
+    finally:
+        sample.unpersist()
+
+    if copy_pieces is not None:
+        # No cut can divide the copies of one event, so a flood of them is merged before it is shuffled.
+        events = events.where(copy_pieces == 1).unionByName(events.where(copy_pieces > 1).distinct())
     stretches = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol="seq", outputCol="stretch")
-    stretched = stretches.transform(hot.distinct()).withColumn("stretch", F.col("stretch").cast("int"))
-    return events.where(pieces == 1), stretched
+    return stretches.transform(events).withColumn("stretch", F.when(run_pieces > 1, F.col("stretch").cast("int")))
 
 
 def gaps(events: DataFrame) -> DataFrame:
@@ -118,11 +137,12 @@ def timestamp_lists(events: DataFrame) -> DataFrame:
 
     A hot run is sorted and written out stretch by stretch, so its last task only joins finished pieces of text.
     """
-    ordinary, hot = _split_hot_runs(complete_events(events).select("seq", "run_id", "state", "ts_ms"))
-    lists = _list_times(ordinary, ["run_id", "state"])
-    if hot is None:
-        return lists
-    pieces = _list_times(hot, ["run_id", "state", "stretch"])
+    events = complete_events(events).select("seq", "run_id", "state", "ts_ms")
+    stretched = _with_stretches(events)
+    if stretched is None:
+        return _list_times(events, ["run_id", "state"])
+    lists = _list_times(stretched.where("stretch IS NULL"), ["run_id", "state"])
+    pieces = _list_times(stretched.where("stretch IS NOT NULL"), ["run_id", "state", "stretch"])
     return lists.unionByName(
         pieces.groupBy("run_id", "state").agg(
             F.expr("sum(visits) AS visits"),

@@ -29,32 +29,34 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def sample_fraction(spark: SparkSession) -> float:
-    """The share of the rows that shows every hot key clearly."""
+def _sample_fraction(spark: SparkSession) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
 
 
-def key_pieces(rows: DataFrame, keys: Sequence[str], sample_by: str | None = None) -> Column | None:
-    """An expression for the number of pieces that a row's key needs, 1 for most; ``None`` if no key is hot.
+def skew_sample(rows: DataFrame, by: str | None = None) -> DataFrame:
+    """Just enough of the rows to show every hot key clearly.
 
-    ``sample_by`` names a column that differs between the rows of a key. Sampling on its hash is a plain filter,
-    which Catalyst can push below an aggregation by that column, so the search stays cheap on derived rows.
+    ``by`` names a column that differs between the rows of a key. Sampling on its hash is a plain filter, which
+    Catalyst can push below an aggregation by that column, so the search stays cheap on derived rows.
     """
-    spark = rows.sparkSession
-    fraction, most_pieces = sample_fraction(spark), piece_count(spark)
-    if sample_by is None:
-        sample = rows.select(*keys).sample(fraction, seed=0)
-    else:
-        sample = rows.where(F.shiftrightunsigned(F.xxhash64(sample_by), 32) < math.ceil(fraction * 2**32))
+    fraction = _sample_fraction(rows.sparkSession)
+    if by is None:
+        return rows.sample(fraction, seed=0)
+    return rows.where(f"shiftrightunsigned(xxhash64(`{by}`), 32) < {math.ceil(fraction * 2**32)}")
+
+
+def key_pieces(sample: DataFrame, keys: Sequence[str]) -> Column | None:
+    """From a :func:`skew_sample`, the number of pieces that a row's key needs, 1 for most; ``None`` if none is hot."""
+    spark = sample.sparkSession
+    fraction, most_pieces = _sample_fraction(spark), piece_count(spark)
 
     # Hashes stand in for the keys, so nulls, long texts and compound keys need no special care.
     fingerprint = F.xxhash64(*keys)
-    smallest_piece = hot_key_rows(spark) * fraction
-    counts = sample.groupBy(fingerprint.alias("key")).count().where(F.col("count") > smallest_piece)
+    counts = sample.groupBy(fingerprint.alias("key")).count().where(F.col("count") > hot_key_rows(spark) * fraction)
     largest = counts.orderBy(F.desc("count")).take(most_pieces)
 
-    # A key that missed the list is no larger than the list's mean, so it fits in one piece.
-    piece = max(smallest_piece, sum(count for _, count in largest) / most_pieces)
+    # A hot key that missed a full list is no larger than the list's mean, so it fits in one piece.
+    piece = sum(count for _, count in largest) / most_pieces
     keys_by_pieces = defaultdict(list)
     for key, count in largest:
         if count > piece:

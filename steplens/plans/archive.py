@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steplens.analysis import documents, quality
 from steplens.functions.documents import is_complete
+from steplens.operators.discovery import discovered_step_summary
 from steplens.operators.events import flatten_documents, union_batches
-from steplens.sources.dataset import read_events, read_table
+from steplens.sources.dataset import read_events, read_run_files, read_table
 
 
 def _complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,11 @@ def run_time_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.run_totals(_complete(spark, data_dir))
 
 
+def discovered_step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runtime statistics for the steps found in the archive itself, counting repeated visits."""
+    return discovered_step_summary(_complete(spark, data_dir))
+
+
 def run_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct routes through the states, with their frequency and mean elapsed time."""
     return documents.variants(_complete(spark, data_dir))
@@ -52,4 +58,4 @@ def linked_run_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in the run files, with the JSON types it takes and how often."""
-    return quality.field_profile(read_table(spark, data_dir, "run_files"))
+    return quality.field_profile(read_run_files(spark, data_dir))

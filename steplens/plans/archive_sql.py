@@ -1,6 +1,6 @@
 """The archive queries in DuckDB SQL."""
 
-from steplens.plans.common_sql import COMPLETE_DOCUMENTS, FILE_ELEMENTS
+from steplens.plans.common_sql import COMPLETE_DOCUMENTS, DISCOVERED_STEPS, FILE_ELEMENTS
 
 _FLAT = """
 flat AS (
@@ -38,6 +38,11 @@ FROM files
 GROUP BY id
 """
 
+DISCOVERED_STEP_STATS = f"""
+WITH {_FLAT}, {COMPLETE_DOCUMENTS},
+accepted_events AS (SELECT * FROM flat SEMI JOIN complete USING (source_file)), {DISCOVERED_STEPS}
+"""
+
 RUN_VARIANTS = f"""
 WITH {COMPLETE_DOCUMENTS}
 SELECT array_to_string(list_transform(stats, lambda e: e.state), ' -> ') AS route, count(*) AS documents,

@@ -70,7 +70,7 @@ elements AS (
     SELECT source_file, pos - 1 AS pos, doc_id, element ->> 'id' AS run_id, element ->> 'state' AS state,
            json_type(element) NOT IN ('OBJECT', 'NULL') AS stray,
            coalesce(json_type(element, '$.utcTimeStamp'), 'NULL') AS time_type,
-           CASE WHEN time_type IN ('BIGINT', 'UBIGINT') THEN try_cast(element ->> 'utcTimeStamp' AS BIGINT) END AS ts_ms,
+           if(time_type IN ('BIGINT', 'UBIGINT'), try_cast(element ->> 'utcTimeStamp' AS BIGINT), NULL) AS ts_ms,
            time_type != 'NULL' AND ts_ms IS NULL AS bad_time
     FROM (
         SELECT source_file, doc_id, unnest(items) AS element, generate_subscripts(items, 1) AS pos
@@ -102,3 +102,28 @@ SUMMARY = """
     quantile_cont(duration_ms, 0.1) AS percentile10,
     quantile_cont(duration_ms, 0.5) AS percentile50,
     quantile_cont(duration_ms, 0.9) AS percentile90"""
+
+# Completes a statement whose common table expressions define accepted_events.
+DISCOVERED_STEPS = f"""
+visits AS (
+    SELECT *, row_number() OVER (PARTITION BY source_file, state ORDER BY pos) AS visit,
+           row_number() OVER (ORDER BY source_file, pos) AS seen
+    FROM accepted_events
+),
+steps AS (
+    SELECT row_number() OVER w AS step_no, state AS from_state, lead(state) OVER w AS to_state
+    FROM visits
+    GROUP BY state
+    WINDOW w AS (ORDER BY min(seen))
+),
+durations AS (
+    SELECT step_no, b.ts_ms - a.ts_ms AS duration_ms
+    FROM steps
+    JOIN visits a ON a.state = from_state
+    JOIN visits b ON b.state = to_state AND b.source_file = a.source_file AND b.visit = a.visit
+)
+SELECT step_no, from_state || ' -> ' || to_state AS step, count(duration_ms) AS durations, {SUMMARY}
+FROM steps LEFT JOIN durations USING (step_no)
+WHERE to_state IS NOT NULL
+GROUP BY step_no, from_state, to_state
+"""

@@ -24,6 +24,21 @@ def asof_span_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.span_pairs(read_events(spark, data_dir))
 
 
+def paired_span_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's processing time summed over its retries; 0 for a run without a start and an end."""
+    return sequences.span_totals(read_events(spark, data_dir))
+
+
+def total_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time from the first to the last logged event of every run that has at least two."""
+    return matrix.elapsed_times(read_events(spark, data_dir))
+
+
+def span_duration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run's first processing start and end in the feed, and the time between them."""
+    return matrix.span_durations(read_events(spark, data_dir))
+
+
 def occurrence_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The duration of every repeat of a step, matching visits by their number."""
     return sequences.visit_durations(read_events(spark, data_dir), read_chain(spark, data_dir))
@@ -34,9 +49,14 @@ def state_timestamp_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.timestamp_lists(read_events(spark, data_dir))
 
 
+def state_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct states, numbered in the order in which they were first seen."""
+    return discovery.state_order(read_events(spark, data_dir))
+
+
 def discover_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain of steps that follows from the order in which states were first seen."""
-    return discovery.steps_between(discovery.state_order(read_events(spark, data_dir)))
+    return discovery.steps_between(state_order(spark, data_dir))
 
 
 def pivot_discovered_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +66,7 @@ def pivot_discovered_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of runs, of those with an id, and of those whose processing span can be measured."""
-    return matrix.span_durations(read_events(spark, data_dir)).selectExpr(
+    return span_duration(spark, data_dir).selectExpr(
         "count(*) AS runs", "count(run_id) AS runs_with_id", "count(start_ms, end_ms) AS runs_with_span"
     )
 

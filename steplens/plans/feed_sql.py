@@ -22,6 +22,17 @@ EVENT_GAPS = f"WITH {EVENTS}, {_GAPS} SELECT * FROM gaps"
 
 ASOF_SPAN_PAIRS = f"WITH {EVENTS}, {SPAN_PAIRS} SELECT * FROM span_pairs"
 
+PAIRED_SPAN_TOTAL = f"""
+WITH {EVENTS}, {SPAN_PAIRS}
+SELECT run_id, count(span_ms) AS pairs, coalesce(sum(span_ms), 0)::BIGINT AS processing_ms
+FROM (SELECT DISTINCT run_id FROM ev) LEFT JOIN span_pairs USING (run_id)
+GROUP BY run_id
+"""
+
+TOTAL_ELAPSED = f"WITH {EVENTS}, {_GAPS} SELECT run_id, sum(gap_ms)::BIGINT AS elapsed_ms FROM gaps GROUP BY run_id"
+
+SPAN_DURATION = f"WITH {ALL_FIRST_TIMES}, {SPANS} SELECT * FROM spans"
+
 OCCURRENCE_DURATIONS = f"""
 WITH {EVENTS},
 visits AS (SELECT *, row_number() OVER (PARTITION BY run_id, state ORDER BY seq) AS occurrence FROM ev)
@@ -38,6 +49,10 @@ FROM ev
 GROUP BY run_id, state
 """
 
+STATE_ORDER = """
+SELECT row_number() OVER (ORDER BY min(seq)) AS state_no, state FROM state_events WHERE state IS NOT NULL GROUP BY state
+"""
+
 DISCOVER_STEPS = """
 WITH states AS (
     SELECT row_number() OVER w AS step_no, state AS from_state, lead(state) OVER w AS to_state

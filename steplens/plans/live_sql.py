@@ -1,6 +1,7 @@
 """What the live tables must hold once the whole input is delivered, as single-pass DuckDB SQL."""
 
-from steplens.plans.common_sql import CHECKED_FILES, DIRECTIONS, DURATIONS, EVENTS, FIRST_TIMES, SPAN_PAIRS
+from steplens.plans.common_sql import CHECKED_FILES, DIRECTIONS, DURATIONS, EVENTS, FIRST_TIMES
+from steplens.plans.feed_sql import PAIRED_SPAN_TOTAL, TOTAL_ELAPSED
 
 STREAM_FILE_INGEST = f"""
 WITH {CHECKED_FILES}
@@ -33,12 +34,7 @@ FROM durations
 GROUP BY step_code
 """
 
-STREAM_SPAN_TOTALS = f"""
-WITH {EVENTS}, {SPAN_PAIRS}
-SELECT run_id, count(span_ms) AS pairs, coalesce(sum(span_ms), 0)::BIGINT AS processing_ms
-FROM (SELECT DISTINCT run_id FROM ev) LEFT JOIN span_pairs USING (run_id)
-GROUP BY run_id
-"""
+STREAM_SPAN_TOTALS = PAIRED_SPAN_TOTAL
 
 STREAM_DEADLINE_ALERTS = f"""
 WITH {EVENTS}
@@ -49,10 +45,7 @@ WHERE (e.ts_ms IS NULL OR e.ts_ms > deadline_ms) AND deadline_ms < (SELECT max(t
 """
 
 STREAM_TOP_RUNS = f"""
-WITH {EVENTS}, {DIRECTIONS},
-totals AS (
-    SELECT run_id, arg_max(ts_ms, seq) - arg_min(ts_ms, seq) AS elapsed_ms FROM ev GROUP BY run_id HAVING count(*) > 1
-)
+WITH totals AS ({TOTAL_ELAPSED}), {DIRECTIONS}
 SELECT direction, row_number() OVER (PARTITION BY direction ORDER BY sign * elapsed_ms, run_id) AS place,
        run_id, elapsed_ms
 FROM totals, directions

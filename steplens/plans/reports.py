@@ -1,4 +1,7 @@
-"""The results of the folder reports, over the dataset's ``run_files`` and for both directions at once."""
+"""The main result of each folder report, over the dataset's ``run_files`` and for both directions at once.
+
+The job of the same name in :mod:`steplens.jobs.reports` takes a real folder and a direction, and gives all sections.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from steplens.analysis import documents, latency
 from steplens.jobs import reports
 from steplens.operators.discovery import discovered_step_summary
-from steplens.sources.dataset import read_chain, read_table
+from steplens.sources.dataset import read_chain, read_run_files
 from steplens.sources.json_documents import accepted_documents, check_files
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.file_events(read_table(spark, data_dir, "run_files"))
+    return reports.file_events(read_run_files(spark, data_dir))
 
 
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return accepted_documents(check_files(read_table(spark, data_dir, "run_files")))
+    return accepted_documents(check_files(read_run_files(spark, data_dir)))
 
 
 def step_runtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +43,7 @@ def processing_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_durations_overall(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five longest and five shortest durations over all steps, listed by step."""
     chain = read_chain(spark, data_dir)
-    matrix = reports.identified_matrix(read_table(spark, data_dir, "run_files"), chain)
+    matrix = reports.identified_matrix(read_run_files(spark, data_dir), chain)
     return latency.top_durations(matrix, chain).orderBy("direction", "line_no")
 
 

@@ -1,6 +1,14 @@
 """The folder reports in DuckDB SQL."""
 
-from steplens.plans.common_sql import CHECKED_FILES, DIRECTIONS, DURATIONS, FILE_ELEMENTS, SPANS, SUMMARY
+from steplens.plans.common_sql import (
+    CHECKED_FILES,
+    DIRECTIONS,
+    DISCOVERED_STEPS,
+    DURATIONS,
+    FILE_ELEMENTS,
+    SPANS,
+    SUMMARY,
+)
 
 _READABLE = f"""{FILE_ELEMENTS},
 readable AS (SELECT * FROM elements WHERE source_file NOT IN (SELECT source_file FROM elements WHERE bad_time))"""
@@ -48,30 +56,7 @@ SELECT direction, place, row_number() OVER (PARTITION BY direction ORDER BY step
 FROM leaders
 """
 
-DISCOVERED_STEP_REPORT = f"""
-WITH {CHECKED_FILES},
-visits AS (
-    SELECT *, row_number() OVER (PARTITION BY source_file, state ORDER BY pos) AS visit,
-           row_number() OVER (ORDER BY source_file, pos) AS seen
-    FROM accepted_events
-),
-steps AS (
-    SELECT row_number() OVER w AS step_no, state AS from_state, lead(state) OVER w AS to_state
-    FROM visits
-    GROUP BY state
-    WINDOW w AS (ORDER BY min(seen))
-),
-durations AS (
-    SELECT step_no, b.ts_ms - a.ts_ms AS duration_ms
-    FROM steps
-    JOIN visits a ON a.state = from_state
-    JOIN visits b ON b.state = to_state AND b.source_file = a.source_file AND b.visit = a.visit
-)
-SELECT step_no, from_state || ' -> ' || to_state AS step, count(duration_ms) AS durations, {SUMMARY}
-FROM steps LEFT JOIN durations USING (step_no)
-WHERE to_state IS NOT NULL
-GROUP BY step_no, from_state, to_state
-"""
+DISCOVERED_STEP_REPORT = f"WITH {CHECKED_FILES}, {DISCOVERED_STEPS}"
 
 TOP_RUNS_BY_SPAN = f"""
 WITH {CHECKED_FILES}, {DIRECTIONS},

@@ -68,8 +68,8 @@ def employee_table_load(spark: SparkSession, data_dir: str, path: str | None = N
 
 def employee_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The staff table, one row per employee, after applying the submitted hires and changes."""
-    store = open_store(spark, path)
-    start_staff(store, read_table(spark, data_dir, "employees"))
-    merge_inserts(store, read_table(spark, data_dir, "employee_inserts"))
-    store.commit()
+    with open_store(spark, path) as store:
+        if not store.has(STAFF):
+            start_staff(store, read_table(spark, data_dir, "employees"))
+        merge_inserts(store, read_table(spark, data_dir, "employee_inserts"))
     return store.read(STAFF).drop("insert_no")

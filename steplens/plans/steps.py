@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from steplens.analysis import latency, sketches, trends, workload
 from steplens.operators.matrix import span_durations, wide_durations
+from steplens.operators.ranking import FASTEST, SLOWEST
 from steplens.plans.inputs import all_runs, identified_runs
 from steplens.sources.dataset import read_events
 
@@ -15,6 +16,22 @@ def step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.step_summary(*all_runs(spark, data_dir))
 
 
+def pivot_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state matrix in one pass: one row per run and one first-visit time column per declared state."""
+    matrix, _ = all_runs(spark, data_dir)
+    return matrix
+
+
+def slowest_per_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five slowest runs of each step in the feed, keeping ties."""
+    return latency.top_runs_per_step(*all_runs(spark, data_dir), [SLOWEST]).drop("direction")
+
+
+def fastest_per_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five fastest runs of each step in the feed, keeping ties."""
+    return latency.top_runs_per_step(*all_runs(spark, data_dir), [FASTEST]).drop("direction")
+
+
 def step_durations_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per run with the duration of each step side by side."""
     return wide_durations(*all_runs(spark, data_dir))

@@ -14,6 +14,29 @@ _STEP_COLUMNS = ", ".join(
     f"max(duration_ms) FILTER (WHERE step_code = '{code}') AS {code.lower()}_ms" for code in "ABCDEFGHIJK"
 )
 
+_TIME_COLUMNS = ", ".join(
+    f"max(ts_ms) FILTER (WHERE state_no = {number}) AS after_{code}_ms" for number, code in enumerate("abcdefghijk", 1)
+)
+
+_LEADERS = f"""
+WITH {ALL_FIRST_TIMES}, {DURATIONS}
+SELECT step_code || '.' || step AS step, run_id, duration_ms,
+       rank() OVER (PARTITION BY step_code ORDER BY duration_ms {{order}}) AS "rank"
+FROM durations
+QUALIFY "rank" <= 5
+"""
+
+SLOWEST_PER_STEP = _LEADERS.format(order="DESC")
+
+FASTEST_PER_STEP = _LEADERS.format(order="ASC")
+
+PIVOT_STATES = f"""
+WITH {ALL_FIRST_TIMES}, {CHAIN}
+SELECT run_id, max(ts_ms) FILTER (WHERE state_no = 0) AS start_ms, {_TIME_COLUMNS}
+FROM firsts LEFT JOIN chain USING (state)
+GROUP BY run_id
+"""
+
 STEP_STATS = f"""
 WITH {ALL_FIRST_TIMES}, {DURATIONS}
 SELECT step_code || '.' || from_state || ' -> ' || to_state AS step, count(duration_ms) AS runs, {SUMMARY},
@@ -164,7 +187,9 @@ slow AS (
     GROUP BY step_code, hour_ms, usual_ms
     HAVING runs >= 3 AND median_ms > 3 * usual_ms
 ),
-grouped AS (SELECT *, max(if(opens, hour_ms, NULL)) OVER (PARTITION BY step_code ORDER BY hour_ms) AS start_ms FROM slow)
+grouped AS (
+    SELECT *, max(if(opens, hour_ms, NULL)) OVER (PARTITION BY step_code ORDER BY hour_ms) AS start_ms FROM slow
+)
 SELECT step_code, start_ms, count(*) AS slow_hours, sum(runs)::BIGINT AS runs, max(median_ms) AS worst_median_ms
 FROM grouped
 GROUP BY step_code, start_ms

@@ -11,42 +11,39 @@ from steplens.analysis.sketches import weekly_percentiles
 from steplens.functions.clock import epoch_ms
 from steplens.functions.documents import event_count, last_event
 from steplens.jobs import ingest, step_tables, upserts
-from steplens.plans.inputs import DEFAULT_CUTOFF, halves, identified_runs, open_store
-from steplens.sources.dataset import read_chain, read_events, read_table
+from steplens.plans.inputs import DEFAULT_CUTOFF, halves, identified_runs, open_store, store_path
+from steplens.sources.dataset import read_chain, read_events, read_run_files, read_table
 
 
 def ingest_audit(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Whether each JSON file is accepted, and if not, why."""
-    store = open_store(spark, path)
-    audit = ingest.audit_files(store, read_table(spark, data_dir, "run_files"))
-    store.commit()
-    return audit
+    with open_store(spark, path) as store:
+        return ingest.audit_files(store, read_run_files(spark, data_dir))
 
 
 def ingest_event_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The flat event table of the accepted files, with both ids and the logged order."""
-    store = open_store(spark, path)
-    if ingest.ingest_files(store, read_table(spark, data_dir, "run_files")):
-        store.commit()
+    with open_store(spark, path) as store:
+        ingest.ingest_files(store, read_run_files(spark, data_dir))
     return store.read(ingest.EVENTS)
 
 
 def resumable_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Files and events per landing date, after loading the older files and then all that are still unhandled."""
-    store, files = open_store(spark, path), read_table(spark, data_dir, "run_files")
+    path, files = store_path(spark, path), read_run_files(spark, data_dir)
     older, _ = halves(files, "modified_at")
     for visible in (older, files):
-        if ingest.ingest_files(store, visible):
-            store.commit()
+        with open_store(spark, path) as store:
+            ingest.ingest_files(store, visible)
     return ingest.daily_overview(store)
 
 
 def latest_document_upsert(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Each id's current document after the run files are merged into the archived ones."""
-    store = open_store(spark, path)
-    upserts.start_documents(store, read_table(spark, data_dir, "run_docs"))
-    upserts.merge_documents(store, read_table(spark, data_dir, "run_files"))
-    store.commit()
+    with open_store(spark, path) as store:
+        if not store.has(upserts.DOCUMENTS):
+            upserts.start_documents(store, read_table(spark, data_dir, "run_docs"))
+        upserts.merge_documents(store, read_run_files(spark, data_dir))
     return store.read(upserts.DOCUMENTS).select(
         "id", "source_file", event_count().alias("events"), last_event()["utctimestamp"].alias("last_ms"), "action"
     )
@@ -75,7 +72,6 @@ def daily_step_stats_refresh(
 
 def mergeable_latency_summaries(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Weekly percentiles per step, answered from small stored daily summaries."""
-    store = open_store(spark, path)
-    summaries = step_tables.write_latency_summaries(store, *identified_runs(spark, data_dir))
-    store.commit()
+    with open_store(spark, path) as store:
+        summaries = step_tables.write_latency_summaries(store, *identified_runs(spark, data_dir))
     return weekly_percentiles(summaries)

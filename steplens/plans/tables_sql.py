@@ -1,6 +1,7 @@
 """What the maintained tables must hold in the end, as single-pass DuckDB SQL."""
 
-from steplens.plans.common_sql import ALL_FIRST_TIMES, CHAIN, CHECKED_FILES, COMPLETE_DOCUMENTS, DURATIONS, SUMMARY
+from steplens.plans.common_sql import ALL_FIRST_TIMES, CHECKED_FILES, COMPLETE_DOCUMENTS, DURATIONS, SUMMARY
+from steplens.plans.steps_sql import PIVOT_STATES
 
 INGEST_AUDIT = f"""
 WITH {CHECKED_FILES}
@@ -37,16 +38,7 @@ FROM versions
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY source_file DESC, stored DESC) = 1
 """
 
-_TIME_COLUMNS = ", ".join(
-    f"max(ts_ms) FILTER (WHERE state_no = {number}) AS after_{code}_ms" for number, code in enumerate("abcdefghijk", 1)
-)
-
-STATE_MATRIX_MERGE = f"""
-WITH {ALL_FIRST_TIMES}, {CHAIN}
-SELECT run_id, max(ts_ms) FILTER (WHERE state_no = 0) AS start_ms, {_TIME_COLUMNS}
-FROM firsts LEFT JOIN chain USING (state)
-GROUP BY run_id
-"""
+STATE_MATRIX_MERGE = PIVOT_STATES
 
 DAILY_STEP_STATS_REFRESH = f"""
 WITH {ALL_FIRST_TIMES}, {DURATIONS}

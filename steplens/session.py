@@ -12,6 +12,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Iterations and micro-batches repeat the same stages, more of them than the default cache of 100 classes holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows the building of wide plans severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

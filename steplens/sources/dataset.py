@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from steplens.chain import MAX_STEPS, Chain
-from steplens.sources.filesystem import literal_path
+from steplens.sources.filesystem import Location, literal_path
 
 STATS_TYPE = "array<struct<id string, state string, utctimestamp bigint>>"
 
@@ -44,6 +44,13 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_events")
 
 
+def read_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw run files. Parsing costs far more than reading, so a table of few Parquet files is spread out first."""
+    files, cores = read_table(spark, data_dir, "run_files"), spark.sparkContext.defaultParallelism
+    parquet_files, _ = Location(spark, table_path(data_dir, "run_files")).size()
+    return files.repartition(cores, "file_name") if parquet_files < cores else files
+
+
 def read_chain(spark: SparkSession, data_dir: str) -> Chain:
     """The configured chain. A table longer than a chain may be is refused without being fetched whole."""
     return Chain(read_table(spark, data_dir, "declared_steps").take(MAX_STEPS + 1))

@@ -20,6 +20,9 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def absolute(self) -> str:
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
@@ -30,6 +33,11 @@ class Location:
         """The entries of a folder that is known to be small."""
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def size(self) -> tuple[int, int]:
+        """The number of files at or below this location, and their bytes."""
+        summary = self._system.getContentSummary(self._path)
+        return summary.getFileCount(), summary.getLength()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:

@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from steplens.operators.skew import piece_count
 from steplens.sources.filesystem import Location, literal_path
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
+# On local disks, skip Hadoop's search for a checksum beside every file, which is slow and fails on names with a colon.
+_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 
 def require_folder(spark: SparkSession, folder: str) -> None:
     if not Location(spark, folder).is_folder():
@@ -21,35 +25,28 @@ def read_folder(spark: SparkSession, folder: str, *, with_empty: bool = False) -
     Spark's scans pass over files of zero bytes. ``with_empty`` adds them, with empty content and no
     ``modified_at``, for the jobs that must account for every file.
     """
-    require_folder(spark, folder)
-    scan = spark.read.format("binaryFile").load(literal_path(folder))
-    files = _as_run_files(scan)
+    scan = _scan(spark, folder)
+    # Spark packs only a few dozen files into a task however small they are, which would make the tasks tiny.
+    files = _as_run_files(scan).coalesce(piece_count(spark))
     return files.unionByName(_empty_files(scan)) if with_empty else files
 
 
 def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
     """Only the files of zero bytes, in the shape of :func:`read_folder`."""
-    return _empty_files(spark.read.format("binaryFile").load(literal_path(folder)))
+    return _empty_files(_scan(spark, folder))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The streaming form of :func:`read_folder`. A file is picked up however old its modification time is."""
     require_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", **_NO_CHECKSUMS}
     return _as_run_files(reader.options(**options).load(literal_path(folder)))
 
 
-def infer_documents(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
-    """The documents with every field that occurs in any of them, beside ``source_file``, for exploration.
-
-    Inference reads the folder twice, and one mistyped value changes a field's type for all documents, so the
-    reports use the declared schema of :mod:`steplens.sources.json_documents` instead.
-    """
+def _scan(spark: SparkSession, folder: str) -> DataFrame:
     require_folder(spark, folder)
-    options = {"multiLine": True, "pathGlobFilter": pattern, "mode": "DROPMALFORMED", "allowSingleQuotes": False}
-    documents = spark.read.options(**options).json(literal_path(folder))
-    return documents.select(_name_in_uri(F.col("_metadata.file_path")).alias("source_file"), "*")
+    return spark.read.format("binaryFile").options(**_NO_CHECKSUMS).load(literal_path(folder))
 
 
 def _as_run_files(scan: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def _name_in_uri(uri: Column) -> Column:
 def _empty_files(scan: DataFrame) -> DataFrame:
     """The files that the scan has listed but gives no row for. The listing stays in the JVM; no file is opened."""
     spark = scan.sparkSession
-    uris = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
     listed = DataFrame(listing.toDF(), spark).select(_name_in_uri(F.col("value")).alias("file_name"))
     return listed.join(_as_run_files(scan), "file_name", "left_anti").select(

@@ -15,7 +15,7 @@ import json
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,15 +40,35 @@ class Table:
 
 
 class Store:
-    """The tables under ``path`` as last committed, plus the changes made through this object since."""
+    """The tables under ``path`` as last committed, plus the changes made through this object since.
+
+    As a context manager it commits at the end of the block, unless the block fails.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self._root = Location(spark, path)
         self.commits = self._count_commits()
         last = json.loads(self._commit_file(self.commits).read_text()) if self.commits else {}
-        self._folders: dict[str, list[str]] = last.get("tables", {})
-        self.notes: dict[str, int] = last.get("notes", {})
+        self.tables = {name: Table(name, schema, tuple(key), day) for name, schema, key, day in last.get("tables", [])}
+        self._folders: dict[str, list[str]] = last.get("folders", {})
+        self.notes: dict[str, int | str] = last.get("notes", {})
+        self._published = self._listing()
+
+    def __enter__(self) -> Store:
+        return self
+
+    def __exit__(self, error_type: type[BaseException] | None, *_: object) -> None:
+        if error_type is None:
+            self.commit()
+
+    def has(self, table: Table) -> bool:
+        return table.name in self.tables
+
+    def pin(self, name: str, value: str) -> None:
+        """Record a setting that the stored rows depend on, and refuse to go on under a different one."""
+        if self.notes.setdefault(name, value) != value:
+            raise ValueError(f"{self._root.path} was built with {self.notes[name]}; use a new store for {value}")
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
@@ -95,8 +115,10 @@ class Store:
 
     def commit(self) -> None:
         """Publish all changes and :attr:`notes` at once. Fails if another writer has committed in the meantime."""
-        self._commit_file(self.commits + 1).publish_text(json.dumps({"tables": self._folders, "notes": self.notes}))
-        self.commits += 1
+        listing = self._listing()
+        if listing != self._published:
+            self._commit_file(self.commits + 1).publish_text(listing)
+            self.commits, self._published = self.commits + 1, listing
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which the operator may expire once no job or reader is using them."""
@@ -106,6 +128,10 @@ class Store:
             unused += [f"{home.path}/{folder}" for folder in home.names() if folder not in live]
         return unused
 
+    def _listing(self) -> str:
+        tables = [astuple(table) for table in self.tables.values()]
+        return json.dumps({"tables": tables, "folders": self._folders, "notes": self.notes})
+
     def _commit_file(self, number: int) -> Location:
         return self._root / f"_commits/{number:010d}.json"
 
@@ -119,13 +145,15 @@ class Store:
     def _write(self, table: Table, rows: DataFrame) -> str:
         position = len(self._folders.get(table.name, []))
         folder = f"write={self.commits + 1:010d}-{position:06d}-{uuid.uuid4().hex[:12]}"
-        rows = rows.select(*StructType.fromDDL(table.schema).names).to(StructType.fromDDL(table.schema))
+        schema = StructType.fromDDL(table.schema)
+        rows = rows.select(*schema.names).to(schema)
         if table.date_column:
             # Rebalancing gathers each date into few files, and splits a date that is too large for one task.
             writer = rows.hint("rebalance", table.date_column).write.partitionBy(table.date_column)
         else:
             writer = rows.write
         writer.parquet(f"{self._root.path}/{table.name}/{folder}")
+        self.tables[table.name] = table
         return folder
 
     def _date_folders(self, table: Table, folders: Iterable[str]) -> list[str]:

@@ -22,9 +22,11 @@ def shared_folder(spark: SparkSession) -> str:
     if configured:
         return configured
     master = spark.sparkContext.master
-    if not master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach")
-    return f"file://{tempfile.gettempdir()}"
+    if master.startswith("local"):
+        return f"file://{tempfile.gettempdir()}"
+    if chosen_in_code := spark.sparkContext.getCheckpointDir():
+        return chosen_in_code
+    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

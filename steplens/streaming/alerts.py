@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from steplens.streaming.job import StreamJob
 _CLOCK = "latest_event_ms"
 
 
+@dataclass(frozen=True)
 class DeadlineAlerts(StreamJob):
     """An alert for each start of the span that no end of its run follows within ``limit_ms``.
 
@@ -27,9 +30,8 @@ class DeadlineAlerts(StreamJob):
         "watched_starts", "seq bigint, run_id string, start_ms bigint, deadline_ms bigint, status string", key=("seq",)
     )
 
-    def __init__(self, span: Span = PROCESSING_SPAN, limit_ms: int = 5 * MINUTE_MS) -> None:
-        self.span = span
-        self.limit_ms = limit_ms
+    span: Span = PROCESSING_SPAN
+    limit_ms: int = 5 * MINUTE_MS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return complete_events(stream).select("seq", "run_id", "state", "ts_ms")

@@ -6,6 +6,8 @@ ever. ``seq`` follows arrival, so the files' own statistics skip nearly all of t
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,19 +24,23 @@ def _ranges(batch: DataFrame, *names: str) -> list[Column]:
     return [F.col(name).between(F.lit(low), F.lit(high)) for name, (low, high) in zip(names, bounds)]
 
 
+def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
+
+
+@dataclass(frozen=True)
 class StateCounts(StreamJob):
     """Events, distinct runs and late events per state and period of event time."""
 
-    SEEN = Table("seen_events", "seq bigint, period_ms bigint, state string, run_id string, late boolean")
+    SEEN = Table("counted_events", "seq bigint, period_ms bigint, state string, run_id string, late boolean")
     COUNTS = Table(
         "state_counts",
         "period_ms bigint, state string, events bigint, runs bigint, late_events bigint",
         key=("period_ms", "state"),
     )
 
-    def __init__(self, period_ms: int = 5 * MINUTE_MS, late_ms: int = HOUR_MS) -> None:
-        self.period_ms = period_ms
-        self.late_ms = late_ms
+    period_ms: int = 5 * MINUTE_MS
+    late_ms: int = HOUR_MS
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         period, late = period_start("ts_ms", self.period_ms), arrived_late(self.late_ms)
@@ -44,7 +50,7 @@ class StateCounts(StreamJob):
         key, visit = list(self.COUNTS.key), [*self.COUNTS.key, "run_id"]
         same_seqs, same_periods = _ranges(batch, "seq", "period_ms")
         seen = store.read(self.SEEN)
-        new = store.append(self.SEEN, batch.distinct().join(seen.where(same_seqs), "seq", "left_anti"))
+        new = store.append(self.SEEN, _unseen(batch, seen.where(same_seqs)))
 
         new_runs = new.select(*visit).distinct().join(seen.where(same_periods).select(*visit).distinct(), visit, "anti")
         parts = union_batches(
@@ -59,18 +65,18 @@ class StateCounts(StreamJob):
         return store.read(self.COUNTS)
 
 
+@dataclass(frozen=True)
 class RunStatus(StreamJob):
     """Every run's current state: that of its greatest time, so that a late event cannot set it back."""
 
-    SEEN = Table("seen_events", "seq bigint, run_id string, state string, ts_ms bigint")
+    SEEN = Table("status_events", "seq bigint, run_id string, state string, ts_ms bigint")
     STATUS = Table(
         "run_status",
         "run_id string, state string, first_ms bigint, last_ms bigint, events bigint, processed boolean, seq bigint",
         key=("run_id",),
     )
 
-    def __init__(self, goal: str = PROCESSED) -> None:
-        self.goal = goal
+    goal: str = PROCESSED
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return complete_events(stream).select("seq", "run_id", "state", "ts_ms")
@@ -78,7 +84,7 @@ class RunStatus(StreamJob):
     def apply(self, store: Store, batch: DataFrame) -> None:
         (same_seqs,) = _ranges(batch, "seq")
         seen = store.read(self.SEEN).where(same_seqs)
-        new = store.append(self.SEEN, batch.distinct().join(seen, "seq", "left_anti"))
+        new = store.append(self.SEEN, _unseen(batch, seen))
 
         singles = new.withColumn("processed", F.col("state") == self.goal).selectExpr(
             "run_id", "state", "ts_ms AS first_ms", "ts_ms AS last_ms", "1L AS events", "processed", "seq"

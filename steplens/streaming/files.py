@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 from steplens.jobs.ingest import file_overview, ingest_files
@@ -13,14 +15,14 @@ from steplens.streaming.job import StreamJob
 FILES_PER_BATCH = 100_000
 
 
+@dataclass(frozen=True)
 class FileIngest(StreamJob):
     """Turns a stream of ``(file_name, modified_at, content)`` into the same tables as the batch ingest.
 
     A stream over a real folder has no rows for files of zero bytes. Naming that ``folder`` gets them quarantined too.
     """
 
-    def __init__(self, folder: str | None = None) -> None:
-        self.folder = folder
+    folder: str | None = field(default=None, repr=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return listed_files(stream)

@@ -20,8 +20,7 @@ from steplens.sources.workspace import scratch_path
 
 REPLAY_BATCHES = 3
 
-_MAX_REPLAY_FILE_ROWS = 500_000
-_LAST_BATCH = "last_batch"
+_MIN_REPLAY_FILE_BYTES = 2**20
 
 # Per-run state lives on disk and is checkpointed by its changes, unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -33,7 +32,7 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Keeps the tables of one store current from a stream."""
+    """Keeps tables of one store current from a stream. Subclasses are dataclasses of their settings."""
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -53,22 +52,24 @@ class StreamJob(ABC):
         The batch number is committed with the tables. A batch that Spark repeats after a stop is therefore either
         applied for the first time or recognised and passed over.
         """
-        spark = stream.sparkSession
+        spark, name = stream.sparkSession, type(self).__name__
+        last_batch = f"last_batch_of_{name}"
 
         def commit(batch: DataFrame, number: int) -> None:
             store = Store(spark, path)
-            if number <= store.notes.get(_LAST_BATCH, -1):
+            if number <= store.notes.get(last_batch, -1):
                 # Stateful operators save their state only while the batch is being read.
                 batch.write.format("noop").mode("append").save()
                 return
+            store.pin(f"settings_of_{name}", repr(self))
             self.apply(store, batch)
-            store.notes[_LAST_BATCH] = number
+            store.notes[last_batch] = number
             store.commit()
 
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(commit)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
         with _default_settings(spark, _STATE_SETTINGS):
-            return writer.option("checkpointLocation", f"{path}/_stream").start()
+            return writer.option("checkpointLocation", f"{path}/_streams/{name}").start()
 
     def run(self, stream: DataFrame, path: str) -> DataFrame:
         """Work through all available input, stop, and return the live table."""
@@ -87,13 +88,14 @@ def replay_table(spark: SparkSession, path: str, schema: str, batches: int = REP
 
     A table of enough files is read in place. Otherwise its rows are first copied, unchanged, into smaller files.
     """
-    rows = spark.read.schema(schema).parquet(literal_path(path))
-    if not Location(spark, path).is_folder() or len(rows.inputFiles()) < batches:
-        file_rows = min(math.ceil(rows.count() / batches), _MAX_REPLAY_FILE_ROWS)
-        path = scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", file_rows).parquet(path)
-        rows = spark.read.schema(schema).parquet(literal_path(path))
-    return watch_table(spark, path, schema, max(1, math.ceil(len(rows.inputFiles()) / batches)))
+    files, size = Location(spark, path).size()
+    tasks_per_batch = min(math.ceil(size / batches / _MIN_REPLAY_FILE_BYTES), spark.sparkContext.defaultParallelism)
+    if files <= batches * tasks_per_batch:
+        rows, path = spark.read.schema(schema).parquet(literal_path(path)), scratch_path(spark, "replay")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / tasks_per_batch)).parquet(path)
+        files, _ = Location(spark, path).size()
+    # One of the files is the writer's success marker.
+    return watch_table(spark, path, schema, max(1, math.ceil((files - 1) / batches)))
 
 
 @contextmanager

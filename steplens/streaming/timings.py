@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,16 +15,17 @@ from steplens.operators.matrix import elapsed_times, long_durations
 from steplens.operators.ranking import SLOWEST, TOP_K, top_rows
 from steplens.operators.sequences import span_totals
 from steplens.sources.store import Store, Table
+from steplens.sources.workspace import materialize
 from steplens.streaming.job import StreamJob
 
 
+@dataclass(frozen=True)
 class StepFigures(StreamJob):
     """Count, extremes and mean of each step, adjusted by the durations that a batch adds and withdraws."""
 
     FIGURES = Table("step_figures", "step_code string, runs bigint, min bigint, max bigint, total_ms decimal(38)")
 
-    def __init__(self, chain: Chain = DEFAULT_CHAIN) -> None:
-        self.chain = chain
+    chain: Chain = DEFAULT_CHAIN
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return in_states(complete_events(stream), self.chain.states).select("seq", "run_id", "state", "ts_ms")
@@ -68,6 +71,7 @@ class StepFigures(StreamJob):
         )
 
 
+@dataclass(frozen=True)
 class SpanTotals(StreamJob):
     """Every run's processing time summed over its retries.
 
@@ -78,15 +82,14 @@ class SpanTotals(StreamJob):
     MARKS = Table("span_marks", "seq bigint, run_id string, state string, ts_ms bigint")
     TOTALS = Table("span_totals", "run_id string, pairs bigint, processing_ms bigint", key=("run_id",))
 
-    def __init__(self, span: Span = PROCESSING_SPAN) -> None:
-        self.span = span
+    span: Span = PROCESSING_SPAN
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return complete_events(stream).select("seq", "run_id", "state", "ts_ms")
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         store.append(self.MARKS, in_states(batch, [self.span.start, self.span.end]))
-        runs = batch.select("run_id").distinct()
+        runs = materialize(batch.select("run_id").distinct())
         marks = lookup(store.read(self.MARKS), runs, ["run_id"], spread_by="seq", how="left_semi")
         store.upsert(self.TOTALS, span_totals(marks, self.span, runs))
 
@@ -94,6 +97,7 @@ class SpanTotals(StreamJob):
         return store.read(self.TOTALS)
 
 
+@dataclass(frozen=True)
 class TopRuns(StreamJob):
     """The board of the slowest and fastest runs by elapsed time.
 
@@ -103,8 +107,7 @@ class TopRuns(StreamJob):
     ELAPSED = Table("elapsed_times", "run_id string, elapsed_ms bigint", key=("run_id",))
     BOARD = Table("top_runs", "direction string, place bigint, run_id string, elapsed_ms bigint")
 
-    def __init__(self, k: int = TOP_K) -> None:
-        self.k = k
+    k: int = TOP_K
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return elapsed_times(stream)
@@ -112,9 +115,11 @@ class TopRuns(StreamJob):
     def apply(self, store: Store, batch: DataFrame) -> None:
         changed = store.upsert(self.ELAPSED, batch)
         board = store.read(self.BOARD)
-        moved = changed.join(F.broadcast(board.withColumnRenamed("elapsed_ms", "shown_ms")), "run_id").collect()
+        fell_back = F.expr(f"if(direction = '{SLOWEST}', elapsed_ms < shown_ms, elapsed_ms > shown_ms)")
+        shown = F.broadcast(board.withColumnRenamed("elapsed_ms", "shown_ms"))
+        moved = changed.join(shown, "run_id").withColumn("fell_back", fell_back).collect()
         # A run that the batch did not touch can get onto the board only if one on it has fallen back.
-        if any(run.elapsed_ms < run.shown_ms if run.direction == SLOWEST else run.elapsed_ms > run.shown_ms for run in moved):
+        if any(run.fell_back for run in moved):
             candidates = store.read(self.ELAPSED)
         else:
             unmoved = board.where(~F.col("run_id").isin([run.run_id for run in moved]))

@@ -45,9 +45,11 @@ def assert_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple])
     assert len(found) == len(wanted), f"got {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> None:
-    """Compare column names, column types and rows with what DuckDB makes of ``sql`` over the dataset."""
+def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str | Path) -> int:
+    """Compare column names, types and rows with DuckDB's result for ``sql``, and return the number of rows."""
     expected = duckdb_views(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert actual.dtypes == list(zip(expected.columns, types)), f"got {actual.dtypes}"
-    assert_rows(zip(*actual.toArrow().to_pydict().values()), expected.fetchall())
+    assert actual.dtypes == list(zip(expected.columns, types))
+    rows = expected.fetchall()
+    assert_rows(zip(*actual.toArrow().to_pydict().values()), rows)
+    return len(rows)

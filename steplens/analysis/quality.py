@@ -9,10 +9,11 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from steplens.functions.clock import HOUR_MS, arrived_late, utc_date
+from steplens.functions.clock import HOUR_MS, MINUTE_MS, arrived_late, utc_date
+from steplens.operators.events import complete_events
 from steplens.operators.running import preceding_max
 from steplens.operators.sequences import along_runs
 from steplens.sources.json_documents import visible_files
@@ -59,6 +60,40 @@ def feed_quality(events: DataFrame, late_ms: int = HOUR_MS) -> DataFrame:
     )
 
 
+def fast_clocks(events: DataFrame, tolerance_ms: int = MINUTE_MS) -> DataFrame:
+    """The runs with events stamped more than ``tolerance_ms`` after their own arrival, whose durations are suspect.
+
+    Only a fast clock can be proven this way. A slow one looks the same as a late delivery.
+    """
+    return (
+        complete_events(events)
+        .withColumn("ahead_ms", F.col("ts_ms") - F.unix_millis("received_at"))
+        .where(F.col("ahead_ms") > tolerance_ms)
+        .groupBy("run_id")
+        .agg(
+            F.expr("count(DISTINCT seq) AS events"),
+            F.expr("min_by(state, seq) AS first_state"),
+            F.expr("max(ahead_ms) AS ahead_ms"),
+        )
+    )
+
+
+def spellings(events: DataFrame) -> DataFrame:
+    """The run ids and states that differ from a more frequent one only in case, outer spaces or Unicode form.
+
+    All other analyses compare text exactly, so each of these splits a run or hides a visit from its step.
+    """
+    counts = (
+        events.selectExpr("stack(2, 'run_id', run_id, 'state', state) AS (column_name, spelling)")
+        .where("spelling IS NOT NULL")
+        .groupBy("column_name", "spelling")
+        .agg(F.expr("count(*) AS deliveries"))
+    )
+    alike = Window.partitionBy("column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
+    usual = F.first("spelling").over(alike.orderBy(F.desc("deliveries"), "spelling"))
+    return counts.withColumn("usual_spelling", usual).where("spelling != usual_spelling")
+
+
 def field_profile(files: DataFrame) -> DataFrame:
     """Every field path in the files that hold one JSON object, with the JSON types it takes and how often.
 

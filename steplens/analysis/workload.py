@@ -1,4 +1,4 @@
-"""How much work is in the system: concurrency, queue length, unfinished and stalled runs."""
+"""How much work is in the system: concurrency, queue length, outages, unfinished and stalled runs."""
 
 from __future__ import annotations
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steplens.chain import FINAL_STATES, PROCESSING_SPAN, QUEUE_SPAN, Chain, Span
-from steplens.functions.clock import HOUR_MS, SECOND_MS, period_start, utc_date, whole_periods
+from steplens.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, period_start, utc_date, whole_periods
 from steplens.operators.events import complete_events, in_states
 from steplens.operators.matrix import long_durations, state_matrix
-from steplens.operators.running import preceding_sum, rows_before, running
+from steplens.operators.running import preceding_max, preceding_sum, rows_before, running
 
 
 def peak_concurrency(matrix: DataFrame, chain: Chain) -> DataFrame:
@@ -94,6 +94,24 @@ def survival(events: DataFrame, span: Span = PROCESSING_SPAN) -> DataFrame:
     )
 
 
+def outages(events: DataFrame, chain: Chain, min_ms: int = 30 * MINUTE_MS) -> DataFrame:
+    """Per chain state, the silences of more than ``min_ms`` between two deliveries, by the receiver's own clock.
+
+    No such silence fits inside a period of that length, so only each period's first and last delivery are compared.
+    """
+    received = F.unix_millis("received_at")
+    periods = (
+        in_states(events, chain.states)
+        .groupBy("state", whole_periods(received, min_ms).alias("period"))
+        .agg(F.min(received).alias("end_ms"), F.max(received).alias("last_ms"))
+    )
+    return (
+        running(periods, ["state"], "period", {"start_ms": preceding_max("last_ms")})
+        .selectExpr("state", "start_ms", "end_ms", "end_ms - start_ms AS silent_ms")
+        .where(F.col("silent_ms") > min_ms)
+    )
+
+
 def stalled(events: DataFrame, idle_ms: int = HOUR_MS, final_states: Sequence[str] = FINAL_STATES) -> DataFrame:
     """The runs whose latest event is not final and was more than ``idle_ms`` before the feed's last delivery."""
     events = complete_events(events)

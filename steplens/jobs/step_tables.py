@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from steplens.analysis.sketches import daily_summaries
 from steplens.analysis.trends import daily_summary, dated_durations
 from steplens.chain import Chain
-from steplens.operators.joins import join_null_safe
+from steplens.operators.joins import join_null_safe, narrow_to_keys
 from steplens.operators.matrix import position_column, state_matrix
 from steplens.sources.store import Store, Table
 
@@ -51,7 +51,8 @@ def merge_matrix(store: Store, events: DataFrame, chain: Chain) -> MatrixChange:
     store.pin("chain", repr(chain))
     stored = store.read(table)
     batch = state_matrix(events, chain.time_columns, with_positions=True)
-    known = stored.select("run_id", F.struct(*stored.columns[1:]).alias("stored"))
+    known = narrow_to_keys(stored, events, ["run_id"]) if store.has(table) else stored
+    known = known.select("run_id", F.struct(*stored.columns[1:]).alias("stored"))
 
     cells, improvements = [], ["stored IS NULL"]
     for time in chain.time_columns:

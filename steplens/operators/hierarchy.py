@@ -23,24 +23,23 @@ def follow_lines(nodes: DataFrame) -> DataFrame:
     lines = nodes.selectExpr(
         "id", "if(parent IS NULL, 'top', NULL) AS status", "id AS top_id", "0L AS depth", "parent AS next"
     )
-    ended, open_lines = [lines.where("status IS NOT NULL")], lines.where("status IS NULL")
-    open_count = open_lines.count()
-    while open_count:
-        lines = materialize(_extend(open_lines, union_batches(open_lines, *ended)))
-        ended.append(lines.where("status IS NOT NULL"))
-        open_lines = lines.where("status IS NULL")
-        previous_count, open_count = open_count, open_lines.count()
-        # Depths have no gaps, so when a pass ends no line, no longer line can end either.
-        if open_count == previous_count:
-            break
-    looping = open_lines.selectExpr("id", "'loop' AS status")
-    return union_batches(*ended, looping).drop("next")
-
-
-def _extend(open_lines: DataFrame, all_lines: DataFrame) -> DataFrame:
+    previous_count, open_count = None, lines.where("status IS NULL").count()
+    # Depths have no gaps, so when a pass ends no line, no longer line can end either.
+    while open_count not in (0, previous_count):
+        lines = materialize(lines.where("status IS NOT NULL").unionByName(_extend_open_lines(lines)))
+        previous_count, open_count = open_count, lines.where("status IS NULL").count()
+    return lines.selectExpr(
+        "id",
+        "coalesce(status, 'loop') AS status",
+        "if(status IS NULL, NULL, top_id) AS top_id",
+        "if(status IS NULL, NULL, depth) AS depth",
+    )
+
+
+def _extend_open_lines(lines: DataFrame) -> DataFrame:
     """Continue each open line with all that is known of the line it leads to."""
-    onward = all_lines.selectExpr("id AS next", "struct(status, top_id, depth, next) AS onward")
-    return lookup(open_lines, onward, ["next"], spread_by="id").selectExpr(
+    onward = lines.selectExpr("id AS next", "struct(status, top_id, depth, next) AS onward")
+    return lookup(lines.where("status IS NULL"), onward, ["next"], spread_by="id").selectExpr(
         "id",
         "if(onward IS NULL, 'broken', onward.status) AS status",
         "coalesce(onward.top_id, top_id) AS top_id",

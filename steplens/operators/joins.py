@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steplens.operators.skew import key_pieces, skew_sample
+from steplens.operators.skew import is_tiny, key_pieces, skew_sample
+
+# Eight bytes each, so at most 16 MB.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -17,6 +20,18 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def narrow_to_keys(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Thin out a large table before joining it to ``rows``, keeping at least every row whose key they have.
+
+    If ``rows`` has few keys, their hashes are broadcast, so the table is scanned but not shuffled. Otherwise the
+    table is returned as it is.
+    """
+    hashes = rows.select(F.xxhash64(*on).alias("_hash")).distinct()
+    if hashes.count() > MAX_BROADCAST_HASHES:
+        return table
+    return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: str, how: str = "left") -> DataFrame:
     """Join each row to its one match in ``table``, even if a single key is asked for by most rows.
 
@@ -24,7 +39,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: s
     is repeated per salt. Whether ``table`` is small enough to broadcast is left to Spark's own size check.
     The key columns must have the same types on both sides.
     """
-    pieces = key_pieces(skew_sample(rows, spread_by), on)
+    pieces = None if is_tiny(rows) else key_pieces(skew_sample(rows, spread_by), on)
     if pieces is None:
         return rows.join(table, list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), pieces))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from steplens.chain import PROCESSING_SPAN, Chain, Span
 from steplens.operators.events import complete_events, in_states, state_number
 from steplens.operators.running import Preceding, add_carried, carry_over, preceding_last, preceding_sum, scans
-from steplens.operators.skew import key_pieces, piece_count, skew_sample
+from steplens.operators.skew import is_tiny, key_pieces, piece_count, skew_sample
 from steplens.sources.workspace import materialize
 
 
@@ -45,6 +45,8 @@ def _walk(events: DataFrame, by: Sequence[str], values: Mapping[str, Preceding])
 
 def _with_stretches(events: DataFrame) -> DataFrame | None:
     """Add the ``stretch`` of ``seq`` for the events of hot runs, null for the others; ``None`` if no run is hot."""
+    if is_tiny(events):
+        return None
     sample = skew_sample(events.select("run_id", "seq")).persist()
     try:
         run_pieces = key_pieces(sample, ["run_id"])

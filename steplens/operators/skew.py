@@ -17,6 +17,7 @@ DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 _PIECES_PER_PARTITION = 4
+_BYTES_PER_ROW = 32
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -29,6 +30,12 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def is_tiny(rows: DataFrame) -> bool:
+    """Whether the planner's size estimate alone shows that a search for hot keys is not worth a job."""
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size) <= hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
+
+
 def _sample_fraction(spark: SparkSession) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
 

@@ -101,6 +101,21 @@ def event_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.feed_quality(read_events(spark, data_dir))
 
 
+def state_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of more than half an hour in which no run was reported to enter a chain state."""
+    return workload.outages(read_events(spark, data_dir), read_chain(spark, data_dir))
+
+
+def fast_clock_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs with events stamped over a minute after their own arrival, which proves a wrong clock."""
+    return quality.fast_clocks(read_events(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and states that differ from their usual spelling only in case, outer spaces or Unicode form."""
+    return quality.spellings(read_events(spark, data_dir))
+
+
 def hourly_queue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, the runs entering the queue, picked up and still waiting."""
     return workload.queue_backlog(read_events(spark, data_dir))

@@ -137,6 +137,33 @@ FROM walked
 GROUP BY received_date
 """
 
+STATE_OUTAGES = f"""
+WITH {CHAIN}
+SELECT state, lag(end_ms) OVER (PARTITION BY state ORDER BY end_ms) AS start_ms, end_ms, end_ms - start_ms AS silent_ms
+FROM (SELECT state, epoch_us(received_at) // 1000 AS end_ms FROM state_events SEMI JOIN chain USING (state))
+QUALIFY silent_ms > 1800000
+"""
+
+FAST_CLOCK_RUNS = f"""
+WITH {EVENTS}
+SELECT run_id, count(*) AS events, arg_min(state, seq) AS first_state, max(ts_ms - received_ms) AS ahead_ms
+FROM ev
+WHERE ts_ms - received_ms > 60000
+GROUP BY run_id
+"""
+
+SPELLING_VARIANTS = """
+WITH counts AS (
+    SELECT 'run_id' AS column_name, run_id AS spelling, count(*) AS deliveries FROM state_events GROUP BY run_id
+    UNION ALL
+    SELECT 'state', state, count(*) FROM state_events GROUP BY state
+)
+SELECT *, first_value(spelling) OVER alike AS usual_spelling
+FROM counts
+WINDOW alike AS (PARTITION BY column_name, lower(nfc_normalize(trim(spelling, ' '))) ORDER BY deliveries DESC, spelling)
+QUALIFY spelling != usual_spelling
+"""
+
 HOURLY_QUEUE_BACKLOG = f"""
 WITH {FIRST_TIMES},
 entries AS (SELECT run_id, ts_ms FROM firsts WHERE state = 'QUEUED_FOR_PROCESSING'),

@@ -56,12 +56,19 @@ class Location:
         if self.exists() or not self._system.rename(draft, self._path):
             raise FileExistsError(self.path)
 
-    def temporary_folder(self, prefix: str) -> Location:
-        """Make a new, uniquely named folder in this one. Only that new folder is removed when Spark exits."""
-        folder = self / f"{prefix}-{uuid.uuid4().hex}"
-        self._system.mkdirs(folder._path)
-        self._system.deleteOnExit(folder._path)
-        return folder
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder inside ``parent``. It is the only kind of location that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}")
+        self._system.mkdirs(self._path)
+        self._system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now instead of when Spark exits."""
+        self._system.cancelDeleteOnExit(self._path)
+        self._system.delete(self._path, True)
 
 
 def literal_path(path: str) -> str:

@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from steplens.sources.filesystem import Location, literal_path
+from steplens.sources.filesystem import TemporaryFolder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _workspaces: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,20 +33,37 @@ def shared_folder(spark: SparkSession) -> str:
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach")
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path inside this application's own workspace, which lasts until Spark exits."""
+def _workspace(spark: SparkSession) -> str:
+    """This application's own folder inside the shared one."""
     shared = shared_folder(spark)
     workspaces = _workspaces.setdefault(spark.sparkContext, {})
     if shared not in workspaces:
-        workspaces[shared] = Location(spark, shared).temporary_folder("steplens").path
-    return f"{workspaces[shared]}/{purpose}-{uuid.uuid4().hex}"
+        workspaces[shared] = TemporaryFolder(spark, shared, "steplens").path
+    return workspaces[shared]
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the end of the current :func:`scratch_scope`, or else until Spark exits."""
+    return f"{_scope.get() or _workspace(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables written within the block at its end, so that a job that never exits stays small."""
+    folder = TemporaryFolder(spark, _workspace(spark), "scope")
+    token = _scope.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        folder.remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, reliably, for a plan that reads them more than once."""
     spark = rows.sparkSession
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_path(spark, "checkpoints"))
+        spark.sparkContext.setCheckpointDir(f"{_workspace(spark)}/checkpoints")
     return rows.checkpoint()
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from steplens.sources.filesystem import Location, literal_path
 from steplens.sources.store import Store
-from steplens.sources.workspace import scratch_path
+from steplens.sources.workspace import scratch_path, scratch_scope
 
 REPLAY_BATCHES = 3
 
@@ -40,7 +40,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, store: Store, batch: DataFrame) -> None:
-        """Stage the changes that one batch makes to the tables."""
+        """Stage the changes that one batch makes to the tables. Rows that come again must not change the result."""
 
     @abstractmethod
     def result(self, store: Store) -> DataFrame:
@@ -49,22 +49,15 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
         """Start or resume the job, with a batch ``every`` interval, or by default only over what is available now.
 
-        The batch number is committed with the tables. A batch that Spark repeats after a stop is therefore either
-        applied for the first time or recognised and passed over.
+        A batch's changes are committed together or not at all, and :meth:`apply` ignores rows it has seen. A batch
+        that Spark repeats after a stop therefore takes effect exactly once.
         """
         spark, name = stream.sparkSession, type(self).__name__
-        last_batch = f"last_batch_of_{name}"
-
-        def commit(batch: DataFrame, number: int) -> None:
-            store = Store(spark, path)
-            if number <= store.notes.get(last_batch, -1):
-                # Stateful operators save their state only while the batch is being read.
-                batch.write.format("noop").mode("append").save()
-                return
-            store.pin(f"settings_of_{name}", repr(self))
-            self.apply(store, batch)
-            store.notes[last_batch] = number
-            store.commit()
+
+        def commit(batch: DataFrame, _: int) -> None:
+            with Store(spark, path) as store, scratch_scope(spark):
+                store.pin(name, repr(self))
+                self.apply(store, batch)
 
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(commit)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

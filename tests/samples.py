@@ -133,7 +133,7 @@ def awkward_events(rng: random.Random, runs: int = 150) -> list[tuple]:
     for number, (_, run, state, time) in enumerate(sorted(placed, key=lambda event: event[0])):
         # The numbering starts below zero and makes one great jump.
         seq = 7 * number - 500 + (2**60 if number > 0.8 * len(placed) else 0)
-        delay = rng.choice([5, 5, 5, HOUR_MS, HOUR_MS + 1, 3 * DAY_MS])
+        delay = rng.choice([5, 5, 5, -60_000, -60_001, HOUR_MS, HOUR_MS + 1, 3 * DAY_MS])
         rows.append((seq, run, state, time, instant((MONDAY_MS if time is None else time) + delay)))
     rows += rng.sample(rows, len(rows) // 10) + [rng.choice([row for row in rows if row[2] == END])] * 200
     rng.shuffle(rows)

@@ -6,7 +6,7 @@ import pytest
 
 from steplens.sources import store as store_module
 from steplens.sources.store import Store, Table
-from steplens.sources.workspace import CHECKPOINT_SETTING, checkpoint, materialize, shared_folder
+from steplens.sources.workspace import CHECKPOINT_SETTING, checkpoint, materialize, scratch_scope, shared_folder
 from tests.samples import frame
 from tests.support import assert_rows
 
@@ -85,6 +85,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert any(Path(shared).glob("*/rdd-*/part-*"))
 
 
+def test_a_scope_removes_only_its_own_scratch(spark):
+    lasting = materialize(spark.range(5))
+    with scratch_scope(spark):
+        files = [Path(file.removeprefix("file://")) for file in materialize(spark.range(5)).inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     def session(master):
         return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

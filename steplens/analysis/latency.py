@@ -12,7 +12,7 @@ from steplens.chain import Chain
 from steplens.functions.clock import minutes, utc_text
 from steplens.functions.text import SPAN_LINE, report_line, translate
 from steplens.operators.joins import lookup
-from steplens.operators.matrix import long_durations, wide_durations
+from steplens.operators.matrix import long_durations
 from steplens.operators.quantiles import SUMMARY_COLUMNS, distribution
 from steplens.operators.ranking import DIRECTIONS, TOP_K, first_rows, top_ranks, top_rows
 from steplens.operators.running import preceding_sum, running
@@ -21,11 +21,9 @@ from steplens.sources.dataset import constant_table
 
 def step_summary(matrix: DataFrame, chain: Chain) -> DataFrame:
     """Count, extremes, mean and exact percentiles of every step, including the steps that no run completed."""
-    steps = constant_table(
-        matrix.sparkSession, step_code=[step.code for step in chain], step=[step.coded_label for step in chain]
-    )
-    figures = distribution(long_durations(matrix, chain), ["step_code"], "duration_ms", few_groups=True)
-    return steps.join(F.broadcast(figures), "step_code", "left").select(
+    steps = constant_table(matrix.sparkSession, step_index=range(len(chain)), step=[step.coded_label for step in chain])
+    figures = distribution(long_durations(matrix, chain), ["step_index"], "duration_ms", few_groups=True)
+    return steps.join(F.broadcast(figures), "step_index", "left").select(
         "step", F.zeroifnull("count").alias("runs"), *SUMMARY_COLUMNS, "ceil10", "ceil50", "ceil90"
     )
 
@@ -102,9 +100,9 @@ def standings(matrix: DataFrame, chain: Chain) -> DataFrame:
     Distinct durations are ranked and then looked up, so no step is ever sorted as a whole.
     """
     durations = long_durations(matrix, chain)
-    tallies = durations.groupBy("step_code", "duration_ms").agg(F.expr("count(*) AS ties"))
-    ranks = running(tallies, ["step_code"], "duration_ms", {"faster": preceding_sum("ties")}, totals={"runs": "ties"})
-    return lookup(durations, ranks, ["step_code", "duration_ms"], spread_by="run_id").selectExpr(
+    tallies = durations.groupBy("step_index", "duration_ms").agg(F.expr("count(*) AS ties"))
+    ranks = running(tallies, ["step_index"], "duration_ms", {"faster": preceding_sum("ties")}, totals={"runs": "ties"})
+    return lookup(durations, ranks, ["step_index", "duration_ms"], spread_by="run_id").selectExpr(
         "run_id",
         "step_code",
         "duration_ms",
@@ -118,11 +116,11 @@ def outliers(matrix: DataFrame, chain: Chain, spreads: float = 3.0) -> DataFrame
     """The durations more than ``spreads`` interquartile ranges above their step's upper quartile."""
     durations = long_durations(matrix, chain)
     lower, upper = F.col("percentile25"), F.col("percentile75")
-    limits = distribution(durations, ["step_code"], "duration_ms", (25, 75), few_groups=True).select(
-        "step_code", (upper + spreads * (upper - lower)).alias("limit_ms")
+    limits = distribution(durations, ["step_index"], "duration_ms", (25, 75), few_groups=True).select(
+        "step_index", (upper + spreads * (upper - lower)).alias("limit_ms")
     )
     return (
-        durations.join(F.broadcast(limits), "step_code")
+        durations.join(F.broadcast(limits), "step_index")
         .where("duration_ms > limit_ms")
         .select("run_id", "step_code", "duration_ms", "limit_ms")
     )
@@ -150,13 +148,11 @@ def tail_attribution(matrix: DataFrame, chain: Chain, percent: int = 90) -> Data
 
     Only runs that completed every step take part. One is slow if at least ``percent`` percent of them were faster.
     """
-    columns = [step.duration_column for step in chain]
-    runs = wide_durations(matrix, chain).dropna(subset=columns).withColumn("total_ms", sum(map(F.col, columns)))
+    total = F.col(chain.steps[-1].to_column) - F.col(chain.steps[0].from_column)
+    runs = matrix.dropna(subset=list(chain.time_columns)).withColumn("total_ms", total)
     threshold = distribution(runs, [], "total_ms", [percent], few_groups=True).select(f"nearest{percent}").scalar()
-    steps = ", ".join(f"'{step.code}', `{step.duration_column}`" for step in chain)
     means = (
-        runs.withColumn("slow", F.col("total_ms") > threshold)
-        .selectExpr("slow", f"stack({len(chain)}, {steps}) AS (step_code, duration_ms)")
+        long_durations(runs.withColumn("slow", F.col("total_ms") > threshold), chain)
         .groupBy("step_code")
         .agg(
             F.expr("count_if(slow) AS slow_runs"),

@@ -41,6 +41,10 @@ _OPTIONS = {
             "help": "the states between which processing time is measured",
         },
     ),
+    "record": (
+        ["--record"],
+        {"default": "file-record", "metavar": "FOLDER", "help": "store for the record of files (default: %(default)s)"},
+    ),
     "save": (["--save"], {"metavar": "FOLDER", "help": "write the whole results as Parquet instead of showing them"}),
     "store": (["--store"], {"required": True, "metavar": "FOLDER", "help": "where the job keeps its tables"}),
     "events": (["--events"], {"required": True, "metavar": "PATH", "help": "Parquet state events"}),

@@ -1,6 +1,7 @@
 """The printed reports over a folder of JSON run documents.
 
 Each job checks its arguments, reads the folder and returns its sections, sorted and ready to be shown or saved.
+The jobs that validate files also write their verdicts to the store at ``record``, if one is given.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from steplens.analysis import documents, latency
 from steplens.chain import DEFAULT_CHAIN, PROCESSING_SPAN, Chain, Span
 from steplens.functions.clock import minutes
 from steplens.functions.text import STEP_LINE, report_line
+from steplens.jobs.ingest import AUDIT
 from steplens.operators.discovery import discovered_step_summary
 from steplens.operators.events import DOCUMENT_ORDER, flatten_documents
 from steplens.operators.matrix import span_durations, state_matrix
@@ -28,7 +30,8 @@ from steplens.sources.json_documents import (
     readable_documents,
     visible_files,
 )
-from steplens.sources.workspace import materialize
+from steplens.sources.store import Store
+from steplens.sources.workspace import checkpoint, materialize
 
 PREVIEW_ROWS = 100
 
@@ -67,8 +70,11 @@ def file_events(files: DataFrame) -> DataFrame:
 
 
 def file_matrix(events: DataFrame, chain: Chain) -> DataFrame:
-    """The state matrix of :func:`file_events`, where first means by file name and then by position."""
-    return state_matrix(events, chain.time_columns, DOCUMENT_ORDER)
+    """The state matrix of :func:`file_events`, where first means by file name and then by position.
+
+    It is computed at once, because it is far smaller than the files and every report passes over it several times.
+    """
+    return checkpoint(state_matrix(events, chain.time_columns, DOCUMENT_ORDER))
 
 
 def identified_matrix(files: DataFrame, chain: Chain) -> DataFrame:
@@ -92,7 +98,7 @@ def step_runtime_report(
     """Runtime statistics per step, the top runs of each step and every run's processing time."""
     check_directions([direction])
     events = materialize(file_events(read_folder(spark, folder)))
-    matrix = materialize(file_matrix(events, chain))
+    matrix = file_matrix(events, chain)
     statistics = Section("step_statistics", "Runtime per step (ms)", runtime_statistics(matrix, chain).orderBy("step"))
     return [statistics, _step_leaders(matrix, chain, direction), _spans(events, span)]
 
@@ -120,10 +126,10 @@ def top_durations_overall(
 
 
 def discovered_step_report(
-    spark: SparkSession, folder: str, direction: str, span: Span = PROCESSING_SPAN
+    spark: SparkSession, folder: str, direction: str, span: Span = PROCESSING_SPAN, record: str | None = None
 ) -> list[Section]:
     """Statistics for the steps found in the data, the top runs by processing time and a record of every file."""
-    checked = _checked_folder(spark, folder, direction)
+    checked = _checked_folder(spark, folder, direction, record)
     steps = discovered_step_summary(accepted_documents(checked))
     lines = steps.select("*", report_line(STEP_LINE, "step", *SUMMARY_COLUMNS)).orderBy("step_no")
     statistics = Section("step_statistics", "Runtime per discovered step", lines, as_text=True)
@@ -131,24 +137,28 @@ def discovered_step_report(
 
 
 def top_runs_by_span(
-    spark: SparkSession, folder: str, direction: str, span: Span = PROCESSING_SPAN
+    spark: SparkSession, folder: str, direction: str, span: Span = PROCESSING_SPAN, record: str | None = None
 ) -> list[Section]:
     """The five slowest or fastest runs by processing time summed over retries, and a record of every file."""
-    checked = _checked_folder(spark, folder, direction)
+    checked = _checked_folder(spark, folder, direction, record)
     return [_processing_leaders(checked, direction, span), _file_record(checked)]
 
 
-def top_runs_by_elapsed(spark: SparkSession, folder: str, direction: str) -> list[Section]:
+def top_runs_by_elapsed(spark: SparkSession, folder: str, direction: str, record: str | None = None) -> list[Section]:
     """The five slowest or fastest runs by total elapsed time, and a record of every file."""
-    checked = _checked_folder(spark, folder, direction)
+    checked = _checked_folder(spark, folder, direction, record)
     leaders = documents.top_by_elapsed(accepted_documents(checked), [direction]).orderBy("place")
     title = f"The {TOP_K} {direction} runs by elapsed time"
     return [Section("top_runs", title, leaders, as_text=True), _file_record(checked)]
 
 
-def _checked_folder(spark: SparkSession, folder: str, direction: str) -> DataFrame:
+def _checked_folder(spark: SparkSession, folder: str, direction: str, record: str | None) -> DataFrame:
     check_directions([direction])
-    return materialize(check_files(read_folder(spark, folder, with_empty=True)).drop("content"))
+    checked = materialize(check_files(read_folder(spark, folder, with_empty=True)).drop("content"))
+    if record:
+        with Store(spark, record) as store:
+            store.replace(AUDIT, checked)
+    return checked
 
 
 def _step_leaders(matrix: DataFrame, chain: Chain, direction: str) -> Section:

@@ -61,8 +61,9 @@ def merge_matrix(store: Store, events: DataFrame, chain: Chain) -> MatrixChange:
         cells += [f"if({earlier}, {time}, stored.{time}) AS {time}", f"least({seq}, stored.{seq}) AS {seq}"]
         improvements.append(earlier)
     merged = join_null_safe(batch, known, ["run_id"], "left").where(" OR ".join(improvements))
-    after = store.upsert(table, merged.selectExpr("run_id", *cells))
-    return MatrixChange(join_null_safe(stored, after.select("run_id"), ["run_id"], "left_semi"), after)
+    after = store.upsert(table, merged.selectExpr("run_id", *cells)).select("run_id", *chain.time_columns)
+    before = join_null_safe(stored, after.select("run_id"), ["run_id"], "left_semi").select(*after.columns)
+    return MatrixChange(before, after)
 
 
 def refresh_daily_stats(store: Store, events: DataFrame, chain: Chain) -> list[date]:

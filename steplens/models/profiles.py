@@ -63,7 +63,7 @@ def _equal_groups(runs: int, kinds: int) -> Column:
 def _measured(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the squared ``distances`` to the centres and the number of the ``nearest`` one."""
     kinds, axes = centres.shape
-    offsets = [[f"(x{axis} - centres[{kind * axes + axis}])" for axis in range(axes)] for kind in range(kinds)]
+    offsets = [[f"(x{axis} - get(centres, {kind * axes + axis}))" for axis in range(axes)] for kind in range(kinds)]
     distances = ", ".join(" + ".join(f"{offset} * {offset}" for offset in row) for row in offsets)
     # As a subquery the centres are data, not literals, so that every pass runs the same compiled code.
     values = constant_table(profiles.sparkSession, centres=[centres.ravel().tolist()]).scalar()

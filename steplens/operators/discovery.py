@@ -16,7 +16,6 @@ from steplens.operators.joins import lookup
 from steplens.operators.matrix import state_matrix
 from steplens.operators.quantiles import SUMMARY_COLUMNS, distribution
 from steplens.operators.ranking import number_rows
-from steplens.operators.sequences import neighbour_durations
 from steplens.sources.workspace import materialize
 
 _MAX_NAME_LENGTH = 48
@@ -47,10 +46,7 @@ def discovered_step_summary(documents: DataFrame) -> DataFrame:
     """
     events = materialize(flatten_documents(documents).select(*DOCUMENT_ORDER, "state", "ts_ms"))
     states = state_order(events, DOCUMENT_ORDER)
-    # A window holds the events of one file, which came out of a single row.
-    visit = F.row_number().over(Window.partitionBy("source_file", "state_no").orderBy("pos"))
-    visits = lookup(events, states, ["state"], spread_by="source_file").repartition("source_file")
-    durations = neighbour_durations(visits.withColumn("visit", visit), ["source_file", "visit"])
+    durations = _visit_durations(lookup(events, states, ["state"], spread_by="source_file"))
     return (
         steps_between(states)
         .join(distribution(durations, ["step_no"], "duration_ms"), "step_no", "left")
@@ -58,6 +54,19 @@ def discovered_step_summary(documents: DataFrame) -> DataFrame:
     )
 
 
+def _visit_durations(events: DataFrame) -> DataFrame:
+    """``step_no, duration_ms``. No window holds more than one file's events, which came out of a single row."""
+    visits_of_state = Window.partitionBy("source_file", "state_no").orderBy("pos")
+    same_visit = Window.partitionBy("source_file", "visit").orderBy("state_no")
+    return (
+        events.repartition("source_file")
+        .withColumn("visit", F.row_number().over(visits_of_state))
+        .withColumns({"step_no": F.lag("state_no").over(same_visit), "from_ms": F.lag("ts_ms").over(same_visit)})
+        .where("step_no = state_no - 1")
+        .selectExpr("step_no", "ts_ms - from_ms AS duration_ms")
+    )
+
+
 def pivot_all_states(events: DataFrame) -> DataFrame:
     """The state matrix with a column for every state in the feed, in first-seen order.
 

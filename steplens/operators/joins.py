@@ -16,7 +16,9 @@ MAX_BROADCAST_HASHES = 2_000_000
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null. For inner, left, semi and anti joins."""
     renamed = {name: f"_right_{name}" for name in on}
-    condition = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in renamed.items()))
+    # Plain equality gives cheaper join keys and lets Spark reuse a partitioning, so it is used where it is the same.
+    equals = {name: "<=>" if left.schema[name].nullable else "=" for name in on}
+    condition = F.expr(" AND ".join(f"`{name}` {equals[name]} `{other}`" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 

@@ -71,7 +71,12 @@ def wide_durations(matrix: DataFrame, chain: Chain) -> DataFrame:
 
 
 def long_durations(matrix: DataFrame, chain: Chain, *, keep_missing: bool = False) -> DataFrame:
-    """``run_id, step_code, from_ms, duration_ms`` per run and step. Clock faults give negative durations."""
-    rows = ", ".join(f"'{step.code}', {step.from_column}, {step.duration}" for step in chain)
-    durations = matrix.selectExpr("run_id", f"stack({len(chain)}, {rows}) AS (step_code, from_ms, duration_ms)")
+    """One row per run and step, with ``step_index, step_code, from_ms, duration_ms`` in place of the time columns."""
+    steps = ", ".join(
+        f"struct({index} AS step_index, '{step.code}' AS step_code,"
+        f" {step.from_column} AS from_ms, {step.duration} AS duration_ms)"
+        for index, step in enumerate(chain)
+    )
+    keys = [name for name in matrix.columns if name not in chain.time_columns]
+    durations = matrix.selectExpr(*keys, f"inline(array({steps}))")
     return durations if keep_missing else durations.where("duration_ms IS NOT NULL")

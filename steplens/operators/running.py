@@ -71,12 +71,12 @@ def rows_before(by: Sequence[str], order: str) -> WindowSpec:
 
 
 def band(value: str) -> Column:
-    """A segment for distinct integers that needs no look at the data: the signed, truncated square root.
+    """A segment for distinct integers that needs no look at the data: half the signed square root, truncated.
 
-    For values up to N there are about sqrt(N) bands of at most 2 sqrt(N) values each. A year of milliseconds gives
-    fewer than 400,000 of either, however many rows share them.
+    For values up to N there are sqrt(N) / 2 bands of at most 4 sqrt(N) values each. A year of milliseconds gives
+    90,000 bands of under a million values, however many rows share them. The band of any bigint fits an int.
     """
-    return F.expr(f"CAST(signum(`{value}`) * sqrt(abs(CAST(`{value}` AS DOUBLE))) AS BIGINT)")
+    return F.expr(f"zeroifnull(CAST(signum(`{value}`) * sqrt(abs(CAST(`{value}` AS DOUBLE))) / 2 AS INT))")
 
 
 def running(

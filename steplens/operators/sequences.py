@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from steplens.chain import PROCESSING_SPAN, Chain, Span
 from steplens.operators.events import complete_events, in_states, state_number
+from steplens.operators.matrix import long_durations
 from steplens.operators.running import Preceding, add_carried, carry_over, preceding_last, preceding_sum, scans
 from steplens.operators.skew import is_tiny, key_pieces, piece_count, skew_sample
 from steplens.sources.workspace import materialize
@@ -112,26 +113,12 @@ def visit_durations(events: DataFrame, chain: Chain) -> DataFrame:
         "seq", "run_id", state_number(chain.states).alias("state_no"), "ts_ms", F.lit(1).alias("visit")
     )
     numbered = along_runs(visits, {"earlier_visits": preceding_sum("visit")}, within=["state_no"])
-    codes = F.lit([step.code for step in chain])
-    return neighbour_durations(numbered, ["run_id", "earlier_visits"]).select(
-        "run_id",
-        F.element_at(codes, F.col("step_no")).alias("step_code"),
-        F.expr("earlier_visits + 1 AS occurrence"),
-        "duration_ms",
-    )
-
-
-def neighbour_durations(visits: DataFrame, lap: Sequence[str]) -> DataFrame:
-    """``step_no`` and ``duration_ms`` between visits of consecutive ``state_no`` within a lap.
-
-    A lap holds at most one visit of each state, so the window stays small however long the run is.
-    """
-    in_lap = Window.partitionBy(*lap).orderBy("state_no")
-    return (
-        visits.withColumns({"step_no": F.lag("state_no").over(in_lap), "from_ms": F.lag("ts_ms").over(in_lap)})
-        .where("step_no = state_no - 1")
-        .selectExpr(*lap, "step_no", "ts_ms - from_ms AS duration_ms")
-    )
+    times = [
+        F.expr(f"max(ts_ms) FILTER (WHERE state_no = {number}) AS {name}")
+        for number, name in enumerate(chain.time_columns, start=1)
+    ]
+    laps = numbered.groupBy("run_id", F.expr("earlier_visits + 1 AS occurrence")).agg(*times)
+    return long_durations(laps, chain).select("run_id", "step_code", "occurrence", "duration_ms")
 
 
 def timestamp_lists(events: DataFrame) -> DataFrame:

@@ -33,8 +33,10 @@ def events(tmp_path):
 
 
 def test_a_report_is_printed_or_saved(spark, run, folder, tmp_path):
-    printed = run("top-runs-by-span", "-d", folder, "-o", "slowest")
+    printed = run("top-runs-by-span", "-d", folder, "-o", "slowest", "--record", tmp_path / "record")
     assert "ID:a, PROCESSING_TIME:50\n" in printed and "empty file" in printed
+    recorded = Store(spark, tmp_path / "record").read(ingest.AUDIT)
+    assert_rows(recorded, [("a.json", "accepted", None), ("zero.json", "rejected", "empty file")])
     run("processing-span-report", "-d", folder, "--span", END, START, "--save", tmp_path / "out")
     assert spark.read.parquet(str(tmp_path / "out" / "processing_spans")).first().processing_ms == -50
 

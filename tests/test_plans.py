@@ -7,17 +7,26 @@ import pytest
 from steplens.plans.catalog import QUERIES
 
 
-def final_plan(spark, data_dir, name) -> str:
-    result = QUERIES[name](spark, data_dir)
-    result.collect()
-    # The text repeats each adaptive plan in its initial form, indented below a heading.
-    text = result._jdf.queryExecution().executedPlan().toString()
-    return re.sub(r"^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n?)*", "", text, flags=re.MULTILINE)
+@pytest.fixture
+def executed_plans(spark, awkward_dir, configure, monkeypatch):
+    """Run a query and return the text of its final plan, together with those of all that it checkpointed."""
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    frames, frame_type = [], type(spark.range(0))
+    checkpoint = frame_type.checkpoint
 
+    def recording_checkpoint(frame):
+        frames.append(frame)
+        return checkpoint(frame)
 
-@pytest.fixture(autouse=True)
-def untruncated_plans(configure):
-    configure("spark.sql.maxMetadataStringLength", 1_000)
+    def run(name: str) -> str:
+        frames.append(QUERIES[name](spark, awkward_dir))
+        frames[-1].collect()
+        text = "\n".join(frame._jdf.queryExecution().executedPlan().toString() for frame in frames)
+        # The text repeats each adaptive plan in its initial form, indented below a heading.
+        return re.sub(r"^([ :]*)\+- == Initial Plan ==\n(?:\1   .*\n?)*", "", text, flags=re.MULTILINE)
+
+    monkeypatch.setattr(frame_type, "checkpoint", recording_checkpoint)
+    return run
 
 
 @pytest.mark.parametrize(
@@ -35,24 +44,26 @@ def untruncated_plans(configure):
         "rolling_step_percentiles",
         "slow_step_incidents",
         "hourly_queue_backlog",
+        "transition_graph",
+        "run_variants",
     ],
 )
-def test_queries_of_several_passes_scan_their_input_once_and_stay_in_the_jvm(spark, awkward_dir, name):
-    plan = final_plan(spark, awkward_dir, name)
+def test_queries_of_several_passes_scan_their_input_once_and_stay_in_the_jvm(executed_plans, name):
+    plan = executed_plans(name)
     assert plan.count("FileScan parquet") == 1
     assert not re.search(r"CartesianProduct|NestedLoopJoin|EvalPython|percentile\(", plan)
 
 
-def test_each_file_is_parsed_once(spark, awkward_dir):
-    assert final_plan(spark, awkward_dir, "top_runs_by_elapsed").count("from_json(") == 1
+def test_each_file_is_parsed_once(executed_plans):
+    assert executed_plans("top_runs_by_elapsed").count("from_json(") == 1
 
 
-def test_filters_and_columns_reach_the_scan(spark, awkward_dir):
-    plan = final_plan(spark, awkward_dir, "asof_span_pairs")
+def test_filters_and_columns_reach_the_scan(executed_plans):
+    plan = executed_plans("asof_span_pairs")
     assert re.search(r"PushedFilters: \[[^\n]*In\(state", plan)
     assert "ReadSchema: struct<seq:bigint,run_id:string,state:string,ts_ms:bigint>" in plan
 
 
 @pytest.mark.parametrize("name", ["event_gaps", "occurrence_durations", "run_attempts", "step_durations_wide"])
-def test_work_per_run_takes_one_shuffle(spark, awkward_dir, name):
-    assert final_plan(spark, awkward_dir, name).count("Exchange hashpartitioning") == 1
+def test_work_per_run_takes_one_shuffle(executed_plans, name):
+    assert executed_plans(name).count("Exchange hashpartitioning") == 1

@@ -24,6 +24,9 @@ _GROWTH = (1 + _RELATIVE_ERROR) / (1 - _RELATIVE_ERROR)
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
 
+# Every input task yields a frequent-items sketch. They are merged in two levels, so that no task merges them all.
+_MERGE_GROUPS = 1_000
+
 
 def quick_percentiles(
     matrix: DataFrame, chain: Chain, percents: Sequence[int] = TAIL_PERCENTS, rank_error: float = 0.0001
@@ -103,10 +106,16 @@ def noisiest_runs(events: DataFrame, min_share: float = 0.005, tolerance: float
     if not 0 < tolerance < min_share:
         raise ValueError("The tolerance must be positive and below min_share")
     # With m counters the sketch is off by at most 3.5 / m of the rows.
-    most_ids, counters = math.ceil(1 / (min_share - tolerance)), math.ceil(7 / tolerance)
+    most_ids = math.ceil(1 / (min_share - tolerance))
+    counters = max(most_ids, math.ceil(7 / tolerance))
     return (
         events.where("run_id IS NOT NULL")
-        .selectExpr("count(*) AS total", f"approx_top_k(run_id, {most_ids}, {max(most_ids, counters)}) AS leaders")
+        .groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.expr("count(*) AS total"), F.expr(f"approx_top_k_accumulate(run_id, {counters}) AS sketch"))
+        # Without a grouping key, an empty partition would pass on an untyped sketch, which Spark cannot serialize.
+        .groupBy(F.lit(True))
+        .agg(F.expr("sum(total) AS total"), F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"))
+        .selectExpr("total", f"approx_top_k_estimate(sketch, {most_ids}) AS leaders")
         .selectExpr("total", "inline(leaders) AS (run_id, row_estimate)")
         .where(F.col("row_estimate") >= (min_share - tolerance / 2) * F.col("total"))
         .drop("total")

@@ -32,7 +32,8 @@ def along_runs(events: DataFrame, values: Mapping[str, Preceding], within: Seque
     if any(value.counts_repeats for value in values.values()):
         hot = _walk(hot, keys, {})
     carried = materialize(carry_over(hot, by, "stretch", "seq", values))
-    return add_carried(_walk(stretched, keys, values), carried, keys, values).drop("stretch")
+    walked = _walk(stretched.repartition("run_id", "stretch"), keys, values)
+    return add_carried(walked, carried, keys, values).drop("stretch")
 
 
 def _walk(events: DataFrame, by: Sequence[str], values: Mapping[str, Preceding]) -> DataFrame:

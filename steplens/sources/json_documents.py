@@ -39,7 +39,9 @@ def check_files(files: DataFrame) -> DataFrame:
     Returns ``source_file, modified_at, content, status, reason, id, stats``. A rejected file has a reason and
     neither ``id`` nor ``stats``, so no part of it can reach a report.
     """
-    decoded = _decode(listed_files(files), "document", f"struct<{_EVENT_FIELDS}>").select("*", "document.*")
+    decoded = _decode(listed_files(files), "document", f"struct<{_EVENT_FIELDS}>").selectExpr(
+        "*", "document.id", f"CAST(document.stats AS {STATS_TYPE}) AS stats"
+    )
     reason = (
         F.when(F.octet_length("content") == 0, EMPTY_FILE)
         .when(F.isnull("document"), MALFORMED)
@@ -53,7 +55,7 @@ def check_files(files: DataFrame) -> DataFrame:
             if(reason IS NULL, stats, NULL) AS stats
         )"""
     )
-    return decoded.withColumns({"reason": reason, "stats": F.col("stats").cast(STATS_TYPE)}).select(
+    return decoded.withColumn("reason", reason).select(
         F.col("file_name").alias("source_file"), "modified_at", "content", _evaluated_once(verdict)
     )
 

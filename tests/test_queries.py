@@ -37,8 +37,9 @@ def test_realistic_data(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", SQL)
-def test_awkward_data_with_split_keys_in_another_time_zone(spark, awkward_dir, as_if_large, configure, name):
+def test_awkward_data_with_split_keys_in_an_unusual_session(spark, awkward_dir, as_if_large, configure, name):
     configure("spark.sql.session.timeZone", "America/New_York")
+    configure("spark.sql.caseSensitive", "true")
     assert assert_matches_sql(QUERIES[name](spark, awkward_dir), SQL[name], awkward_dir) > 0
 
 

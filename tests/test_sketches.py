@@ -85,7 +85,8 @@ def test_noisiest_runs(spark, data_dir):
     check_noisiest(dict(feed.approx_noisiest_runs(spark, data_dir).collect()), dict(counts.fetchall()))
 
 
-def test_noisy_runs_right_at_the_limits_among_many_quiet_ones(spark):
+def test_noisy_runs_right_at_the_limits_among_many_quiet_ones(spark, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     run = "CASE WHEN id % 2 = 0 THEN id % 200 WHEN id % 260 < 20 THEN id % 260 ELSE id + 1000 END"
     events = spark.range(0, 400_000, numPartitions=4).selectExpr(f"string({run}) AS run_id")
     reported = dict(noisiest_runs(events).collect())

@@ -21,8 +21,8 @@ from steplens.sources.folder import read_folder
 from steplens.sources.store import Store
 from steplens.streaming.alerts import DeadlineAlerts
 from steplens.streaming.counts import RunStatus, StateCounts
-from steplens.streaming.files import FILES_PER_BATCH, follow_folder
-from steplens.streaming.job import StreamJob, watch_table
+from steplens.streaming.files import follow_folder
+from steplens.streaming.job import FILES_PER_BATCH, StreamJob, watch_table
 from steplens.streaming.timings import SpanTotals, StepFigures, TopRuns
 
 Handler = Callable[[SparkSession, Namespace], None]

@@ -51,8 +51,7 @@ def merge_matrix(store: Store, events: DataFrame, chain: Chain) -> MatrixChange:
     store.pin("chain", repr(chain))
     stored = store.read(table)
     batch = state_matrix(events, chain.time_columns, with_positions=True)
-    known = narrow_to_keys(stored, events, ["run_id"]) if store.has(table) else stored
-    known = known.select("run_id", F.struct(*stored.columns[1:]).alias("stored"))
+    known = narrow_to_keys(stored, events, ["run_id"]).select("run_id", F.struct(*stored.columns[1:]).alias("stored"))
 
     cells, improvements = [], ["stored IS NULL"]
     for time in chain.time_columns:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,15 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), batches)
 
 
+def split_by_time(rows: DataFrame, timestamp: str, parts: int) -> list[DataFrame]:
+    """Cut the period that a non-null ``timestamp`` covers into equal ``parts``, and return the rows of each in turn."""
+    first, last = rows.selectExpr(f"unix_micros(min({timestamp}))", f"unix_micros(max({timestamp}))").first()
+    if first is None:
+        return [rows] * parts
+    bounds = [f"timestamp_micros({first + (last + 1 - first) * part // parts})" for part in range(parts + 1)]
+    return [rows.where(f"{timestamp} >= {start} AND {timestamp} < {end}") for start, end in pairwise(bounds)]
+
+
 def complete_events(events: DataFrame) -> DataFrame:
     """The events that have a run, a state and a time. Copies are still among them."""
     return events.where("run_id IS NOT NULL AND state IS NOT NULL AND ts_ms IS NOT NULL")

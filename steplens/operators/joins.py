@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steplens.operators.skew import is_tiny, key_pieces, skew_sample
+from steplens.sources.workspace import materialize
 
 # Eight bytes each, so at most 16 MB.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -28,7 +29,9 @@ def narrow_to_keys(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> Data
     If ``rows`` has few keys, their hashes are broadcast, so the table is scanned but not shuffled. Otherwise the
     table is returned as it is.
     """
-    hashes = rows.select(F.xxhash64(*on).alias("_hash")).distinct()
+    if is_tiny(table):
+        return table
+    hashes = materialize(rows.select(F.xxhash64(*on).alias("_hash")).distinct())
     if hashes.count() > MAX_BROADCAST_HASHES:
         return table
     return table.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_hash"), "left_semi")

@@ -31,7 +31,7 @@ def piece_count(spark: SparkSession) -> int:
 
 
 def is_tiny(rows: DataFrame) -> bool:
-    """Whether the planner's size estimate alone shows that a search for hot keys is not worth a job."""
+    """Whether the planner's size estimate alone shows that looking into the keys of ``rows`` is not worth a job."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return int(size) <= hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 

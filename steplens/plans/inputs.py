@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from steplens.chain import Chain
 from steplens.operators.events import complete_events
@@ -37,10 +36,3 @@ def store_path(spark: SparkSession, path: str | None) -> str:
 
 def open_store(spark: SparkSession, path: str | None) -> Store:
     return Store(spark, store_path(spark, path))
-
-
-def halves(rows: DataFrame, timestamp: str) -> tuple[DataFrame, DataFrame]:
-    """The rows up to the middle of the period that they cover, and the later ones."""
-    middle = rows.selectExpr(f"(unix_micros(min({timestamp})) + unix_micros(max({timestamp}))) DIV 2").first()[0]
-    early = F.col(timestamp) <= F.timestamp_micros(F.lit(middle or 0))
-    return rows.where(early), rows.where(~early)

@@ -7,46 +7,49 @@ from pyspark.sql import DataFrame, SparkSession
 from steplens.sources.dataset import SCHEMAS, read_chain, table_path
 from steplens.sources.workspace import scratch_path
 from steplens.streaming.alerts import DeadlineAlerts
+from steplens.streaming.backfill import backfill
 from steplens.streaming.counts import RunStatus, StateCounts
 from steplens.streaming.files import FileIngest
-from steplens.streaming.job import StreamJob, replay_table
+from steplens.streaming.job import StreamJob
 from steplens.streaming.timings import SpanTotals, StepFigures, TopRuns
 
 
-def _backfill(spark: SparkSession, data_dir: str, job: StreamJob, table: str = "state_events") -> DataFrame:
-    return job.run(replay_table(spark, table_path(data_dir, table), SCHEMAS[table]), scratch_path(spark, "store"))
+def _replay(
+    spark: SparkSession, data_dir: str, job: StreamJob, table: str = "state_events", arrival: str = "received_at"
+) -> DataFrame:
+    return backfill(spark, job, table_path(data_dir, table), SCHEMAS[table], arrival, scratch_path(spark, "store"))
 
 
 def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run file's status and stored events after streaming ingest."""
-    return _backfill(spark, data_dir, FileIngest(), "run_files")
+    return _replay(spark, data_dir, FileIngest(), "run_files", "modified_at")
 
 
 def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events and runs entering each state per five minutes, late arrivals included."""
-    return _backfill(spark, data_dir, StateCounts())
+    return _replay(spark, data_dir, StateCounts())
 
 
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's current state, which late events cannot set back."""
-    return _backfill(spark, data_dir, RunStatus())
+    return _replay(spark, data_dir, RunStatus())
 
 
 def stream_step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each step's count, extremes and mean, even when a step's two ends arrive far apart."""
-    return _backfill(spark, data_dir, StepFigures(read_chain(spark, data_dir)))
+    return _replay(spark, data_dir, StepFigures(read_chain(spark, data_dir)))
 
 
 def stream_span_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's processing time summed over its retries."""
-    return _backfill(spark, data_dir, SpanTotals())
+    return _replay(spark, data_dir, SpanTotals())
 
 
 def stream_deadline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standing alerts for processing starts without an end within five minutes."""
-    return _backfill(spark, data_dir, DeadlineAlerts())
+    return _replay(spark, data_dir, DeadlineAlerts())
 
 
 def stream_top_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of the five slowest and five fastest runs by elapsed time."""
-    return _backfill(spark, data_dir, TopRuns())
+    return _replay(spark, data_dir, TopRuns())

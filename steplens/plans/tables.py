@@ -11,7 +11,8 @@ from steplens.analysis.sketches import weekly_percentiles
 from steplens.functions.clock import epoch_ms
 from steplens.functions.documents import event_count, last_event
 from steplens.jobs import ingest, step_tables, upserts
-from steplens.plans.inputs import DEFAULT_CUTOFF, halves, identified_runs, open_store, store_path
+from steplens.operators.events import split_by_time
+from steplens.plans.inputs import DEFAULT_CUTOFF, identified_runs, open_store, store_path
 from steplens.sources.dataset import read_chain, read_events, read_run_files, read_table
 
 
@@ -31,7 +32,7 @@ def ingest_event_table(spark: SparkSession, data_dir: str, path: str | None = No
 def resumable_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """Files and events per landing date, after loading the older files and then all that are still unhandled."""
     path, files = store_path(spark, path), read_run_files(spark, data_dir)
-    older, _ = halves(files, "modified_at")
+    older, _ = split_by_time(files, "modified_at", 2)
     for visible in (older, files):
         with open_store(spark, path) as store:
             ingest.ingest_files(store, visible)
@@ -52,7 +53,7 @@ def latest_document_upsert(spark: SparkSession, data_dir: str, path: str | None
 def state_matrix_merge(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The maintained state matrix after merging the feed in two batches."""
     store, chain = open_store(spark, path), read_chain(spark, data_dir)
-    for batch in halves(read_events(spark, data_dir), "received_at"):
+    for batch in split_by_time(read_events(spark, data_dir), "received_at", 2):
         step_tables.merge_matrix(store, batch, chain)
         store.commit()
     return step_tables.read_matrix(store, chain)

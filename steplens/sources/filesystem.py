@@ -47,13 +47,18 @@ class Location:
 
     def publish_text(self, text: str) -> None:
         """Create the file so that readers see all of it or nothing. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._system.create(draft, False)
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.exists() or not self._system.rename(draft, self._path):
+        self.publish(draft)
+
+    def publish(self, draft: Location) -> None:
+        """Give a file or folder that was just written its final name, this location, which must not exist yet."""
+        self._system.mkdirs(self._path.getParent())
+        if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 
 

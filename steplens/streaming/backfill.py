@@ -1,0 +1,43 @@
+"""Build a live table from stored history, by replaying that history through the table's streaming job."""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from steplens.operators.events import split_by_time, union_batches
+from steplens.sources.filesystem import Location, literal_path
+from steplens.sources.store import Store
+from steplens.sources.workspace import scratch_path, scratch_scope
+from steplens.streaming.job import StreamJob, watch_table
+
+BATCHES = 3
+
+_MIN_FILE_BYTES = 2**20
+
+
+def backfill(spark: SparkSession, job: StreamJob, table: str, schema: str, arrival: str, path: str) -> DataFrame:
+    """Stream the Parquet ``table`` into a new store at ``path`` in a few batches, and return the live table.
+
+    A table with enough files to keep every core busy is streamed in place. Any other is copied, unchanged, into periods
+    of its ``arrival`` time, which then land one after another while the job is resumed for each.
+    """
+    files, size = Location(spark, table).size()
+    cores = spark.sparkContext.defaultParallelism
+    if files > BATCHES * cores:
+        return job.run(watch_table(spark, table, schema, math.ceil(files / BATCHES)), path)
+
+    rows = spark.read.schema(schema).parquet(literal_path(table))
+    rows_per_file = math.ceil(rows.count() / min(size // _MIN_FILE_BYTES + 1, BATCHES * cores))
+    periods = [part.withColumn("period", F.lit(n)) for n, part in enumerate(split_by_time(rows, arrival, BATCHES))]
+    with scratch_scope(spark):
+        waiting, landing = (Location(spark, scratch_path(spark, name)) for name in ("waiting", "landing"))
+        writer = union_batches(*periods).write.option("maxRecordsPerFile", rows_per_file)
+        writer.partitionBy("period").parquet(waiting.path)
+        for name in waiting.names():
+            if name.startswith("period="):
+                (landing / name).publish(waiting / name)
+                job.start(watch_table(spark, landing.path, schema).drop("period"), path).awaitTermination()
+    return job.result(Store(spark, path))

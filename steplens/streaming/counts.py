@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from steplens.chain import PROCESSED
 from steplens.functions.clock import HOUR_MS, MINUTE_MS, arrived_late, period_start
 from steplens.operators.events import complete_events, union_batches
+from steplens.operators.joins import narrow_to_keys
 from steplens.sources.store import Store, Table
 from steplens.streaming.job import StreamJob
 
@@ -52,7 +53,8 @@ class StateCounts(StreamJob):
         seen = store.read(self.SEEN)
         new = store.append(self.SEEN, _unseen(batch, seen.where(same_seqs)))
 
-        new_runs = new.select(*visit).distinct().join(seen.where(same_periods).select(*visit).distinct(), visit, "anti")
+        earlier = narrow_to_keys(seen.where(same_periods).select(*visit), new, ["run_id"])
+        new_runs = new.select(*visit).distinct().join(earlier.distinct(), visit, "left_anti")
         parts = union_batches(
             new.selectExpr(*key, "1L AS events", "CAST(late AS BIGINT) AS late_events", "true AS touched"),
             new_runs.selectExpr(*key, "1L AS runs"),

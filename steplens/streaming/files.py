@@ -10,9 +10,7 @@ from steplens.jobs.ingest import file_overview, ingest_files
 from steplens.sources.folder import read_empty_files, watch_folder
 from steplens.sources.json_documents import listed_files
 from steplens.sources.store import Store
-from steplens.streaming.job import StreamJob
-
-FILES_PER_BATCH = 100_000
+from steplens.streaming.job import FILES_PER_BATCH, StreamJob
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""What the streaming jobs share: exactly-once commits to a store, and replaying a stored table as a stream.
+"""What the streaming jobs share: reading a landing folder, and committing each batch to a store exactly once.
 
 No job uses a watermark. Events arrive up to days late and must still count, so history is kept, compactly and on
 shared storage, instead of being dropped.
@@ -6,7 +6,6 @@ shared storage, instead of being dropped.
 
 from __future__ import annotations
 
-import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -14,13 +13,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from steplens.sources.filesystem import Location, literal_path
+from steplens.sources.filesystem import literal_path
 from steplens.sources.store import Store
-from steplens.sources.workspace import scratch_path, scratch_scope
+from steplens.sources.workspace import scratch_scope
 
-REPLAY_BATCHES = 3
-
-_MIN_REPLAY_FILE_BYTES = 2**20
+FILES_PER_BATCH = 100_000
 
 # Per-run state lives on disk and is checkpointed by its changes, unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -70,27 +67,12 @@ class StreamJob(ABC):
         return self.result(Store(stream.sparkSession, path))
 
 
-def watch_table(spark: SparkSession, path: str, schema: str, files_per_batch: int) -> DataFrame:
+def watch_table(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A folder that Parquet files keep landing in, as a stream. No file is too old to be picked up."""
     reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
     return reader.parquet(literal_path(path))
 
 
-def replay_table(spark: SparkSession, path: str, schema: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A stored Parquet table as a stream of about ``batches`` batches, to backfill a live table from history.
-
-    A table of enough files is read in place. Otherwise its rows are first copied, unchanged, into smaller files.
-    """
-    files, size = Location(spark, path).size()
-    tasks_per_batch = min(math.ceil(size / batches / _MIN_REPLAY_FILE_BYTES), spark.sparkContext.defaultParallelism)
-    if files <= batches * tasks_per_batch:
-        rows, path = spark.read.schema(schema).parquet(literal_path(path)), scratch_path(spark, "replay")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / tasks_per_batch)).parquet(path)
-        files, _ = Location(spark, path).size()
-    # One of the files is the writer's success marker.
-    return watch_table(spark, path, schema, max(1, math.ceil((files - 1) / batches)))
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply missing settings while a query starts. It takes its own copy, so the session is left as it was."""

@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from steplens.operators.joins import lookup
+from steplens.operators import joins
+from steplens.operators.joins import lookup, narrow_to_keys
 from steplens.operators.running import preceding_first, preceding_last, preceding_max, preceding_sum, running
 from steplens.operators.sequences import along_runs
 from steplens.operators.skew import key_pieces, skew_sample
@@ -84,3 +85,11 @@ def test_a_lookup_spreads_a_hot_key(spark, hot_key):
     joined = lookup(rows, spark.range(ROWS).selectExpr("id AS key", "-id AS match"), ["key"], spread_by="id")
     assert joined.selectExpr("count(*)", "count_if(match <=> -key)").first() == (ROWS, ROWS)
     assert largest_share(joined) < 0.25
+
+
+def test_a_table_is_narrowed_only_while_the_keys_are_few_enough_to_broadcast(spark, monkeypatch):
+    table = spark.range(ROWS).selectExpr("nullif(id, 0) AS key")
+    wanted = spark.range(3).selectExpr("nullif(id, 0) AS key")
+    assert {row.key for row in narrow_to_keys(table, wanted, ["key"]).collect()} == {None, 1, 2}
+    monkeypatch.setattr(joins, "MAX_BROADCAST_HASHES", 2)
+    assert narrow_to_keys(table, wanted, ["key"]) is table

@@ -12,9 +12,10 @@ from steplens.plans import live_sql
 from steplens.sources.dataset import SCHEMAS
 from steplens.sources.store import Store
 from steplens.streaming.alerts import DeadlineAlerts
+from steplens.streaming.backfill import BATCHES, backfill
 from steplens.streaming.counts import RunStatus, StateCounts
 from steplens.streaming.files import FileIngest, follow_folder
-from steplens.streaming.job import REPLAY_BATCHES, replay_table, watch_table
+from steplens.streaming.job import watch_table
 from steplens.streaming.timings import SpanTotals, StepFigures, TopRuns
 from tests.samples import END, START, awkward_events, document, instant, write_dataset, write_folder, write_table
 from tests.support import assert_matches_sql, assert_rows
@@ -118,6 +119,12 @@ def test_a_watched_folder_is_ingested_across_restarts(spark, tmp_path):
     assert_rows(store.read(QUARANTINE), [("n.json", text[:-1], "malformed"), ("zero.json", "", "empty file")])
 
 
-def test_a_replay_comes_in_several_batches(spark, awkward_dir, tmp_path):
-    TopRuns().run(replay_table(spark, f"{awkward_dir}/state_events.parquet", SCHEMAS["state_events"]), str(tmp_path))
-    assert Store(spark, tmp_path).commits == REPLAY_BATCHES
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_backfill_comes_in_several_batches(spark, awkward_dir, tmp_path, in_place):
+    table, path = f"{awkward_dir}/state_events.parquet", str(tmp_path / "store")
+    if in_place:
+        many_files = spark.read.parquet(table).repartition(2 * BATCHES * spark.sparkContext.defaultParallelism)
+        many_files.write.parquet(table := str(tmp_path / "many"))
+    board = backfill(spark, TopRuns(), table, SCHEMAS["state_events"], "received_at", path)
+    assert_matches_sql(board, JOBS[TopRuns], awkward_dir)
+    assert Store(spark, path).commits == BATCHES

@@ -16,7 +16,6 @@ from steplens.functions.text import ELAPSED_LINE, SPAN_LINE, report_line
 from steplens.operators.components import component_roots
 from steplens.operators.joins import lookup
 from steplens.operators.ranking import DIRECTIONS, TOP_K, top_rows
-from steplens.operators.running import rows_before
 from steplens.sources.workspace import checkpoint
 
 
@@ -53,10 +52,11 @@ def variants(documents: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS documents"), F.avg(F.zeroifnull(elapsed_ms())).alias("mean_elapsed_ms"))
     )
     # N documents allow fewer than sqrt(2N) different route frequencies, so one window can rank those.
-    frequencies = routes.groupBy("documents").count().withColumn("rarity", -F.col("documents"))
+    as_frequent = F.sum("count").over(Window.orderBy(F.desc("documents")))
+    frequencies = routes.groupBy("documents").count()
     ranks = frequencies.select(
         "documents",
-        (F.zeroifnull(F.sum("count").over(rows_before([], "rarity"))) + 1).alias("rank"),
+        (as_frequent - F.col("count") + 1).alias("rank"),
         F.sum(F.col("documents") * F.col("count")).over(Window.partitionBy()).alias("total"),
     )
     return lookup(routes, ranks, ["documents"], spread_by="route").selectExpr(
@@ -66,12 +66,13 @@ def variants(documents: DataFrame) -> DataFrame:
 
 def id_audit(documents: DataFrame) -> DataFrame:
     """The documents with events that carry no id, or another id than the document."""
-    return documents.selectExpr(
+    mentions = documents.selectExpr(
         "source_file",
         "id AS doc_id",
         "array_compact(stats).id AS ids",
         "filter(stats.id, other -> other IS NOT NULL AND NOT other <=> id) AS others",
-    ).selectExpr(
+    )
+    return mentions.selectExpr(
         "source_file",
         "doc_id",
         "CAST(array_size(ids) AS BIGINT) AS events",

@@ -50,6 +50,7 @@ _OPTIONS = {
     "events": (["--events"], {"required": True, "metavar": "PATH", "help": "Parquet state events"}),
     "inserts": (["--inserts"], {"required": True, "metavar": "PATH", "help": "Parquet rows submitted for the staff"}),
     "divisions": (["--divisions"], {"required": True, "metavar": "PATH", "help": "Parquet divisions"}),
+    "prefix": (["--prefix"], {"default": "", "help": "goes before the catalog names, for example 'hr.'"}),
     "start": (["--start-from"], {"metavar": "PATH", "help": "Parquet rows that fill a store that is still empty"}),
     "every": (["--every"], {"metavar": "INTERVAL", "help": "keep running, for example '30 seconds'"}),
     "batch": (["--files-per-batch"], {"type": int, "default": FILES_PER_BATCH, "metavar": "N"}),
@@ -92,7 +93,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error(str(error))
     try:
         args.handler(get_session(), args)
-    except FileNotFoundError as error:
+    except (FileNotFoundError, ValueError) as error:
         parser.exit(1, f"{parser.prog}: error: {error}\n")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
@@ -123,7 +124,7 @@ def build_parser() -> ArgumentParser:
     add("merge-documents", _merge_documents, "folder", "store", "start")
     add("merge-matrix", _merge_matrix, "events", "store", "chain")
     add("refresh-daily-stats", _refresh_daily_stats, "events", "store", "chain")
-    add("load-staff", _load_staff, "inserts", "divisions", "store")
+    add("load-staff", _load_staff, "inserts", "divisions", "store", "prefix")
     add("merge-staff", _merge_staff, "inserts", "store", "start")
     add("live", _live, "events", "store", "every", "batch", "chain", "span").add_argument("table", choices=_LIVE_TABLES)
     add("show", _show, "store", "save").add_argument("names", nargs="*", metavar="TABLE")
@@ -235,7 +236,7 @@ def _refresh_daily_stats(spark: SparkSession, args: Namespace) -> None:
 def _load_staff(spark: SparkSession, args: Namespace) -> None:
     """Insert rows into the typed staff and division tables, setting aside those that break a rule."""
     inserts = read_parquet(spark, args.inserts, "employee_inserts")
-    staff.load_tables(inserts, read_parquet(spark, args.divisions, "divisions"), args.store)
+    staff.load_tables(inserts, read_parquet(spark, args.divisions, "divisions"), args.store, args.prefix)
 
 
 def _merge_staff(spark: SparkSession, args: Namespace) -> None:

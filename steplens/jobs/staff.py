@@ -48,11 +48,16 @@ class TypedTable:
         return f"{self.location}_rejected"
 
     def create(self, spark: SparkSession) -> None:
-        columns = ", ".join(field.ddl for field in self.fields)
+        """Create the table unless it is there. A table of this name at another location is somebody else's."""
+        columns, location = ", ".join(field.ddl for field in self.fields), Location(spark, self.location).absolute()
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING parquet LOCATION :location",
-            args={"name": self.name, "location": Location(spark, self.location).absolute()},
+            args={"name": self.name, "location": location},
         )
+        details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", args={"name": self.name}).collect()
+        found = {row.col_name: row.data_type for row in details}.get("Location")
+        if found != location:
+            raise ValueError(f"Table {self.name} already exists, at {found} instead of {location}")
 
     def insert(self, rows: DataFrame) -> None:
         """Append the valid rows by column name, and set the others aside with their reason.

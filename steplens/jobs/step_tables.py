@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,9 @@ from steplens.operators.joins import join_null_safe, narrow_to_keys
 from steplens.operators.matrix import position_column, state_matrix
 from steplens.sources.store import Store, Table
 
+MATRIX = "state_matrix"
+_DAILY_MATRIX = "daily_stats_matrix"
+
 DAILY_STATS = Table(
     "daily_step_stats",
     "start_date date, step_code string, runs bigint, min bigint, max bigint, mean double,"
@@ -31,23 +33,24 @@ class MatrixChange(NamedTuple):
     after: DataFrame
 
 
-def matrix_table(chain: Chain) -> Table:
+def _matrix_table(chain: Chain, name: str) -> Table:
     """Every time is stored with the ``seq`` of its event, so that a later batch can tell which came first."""
-    cells = ", ".join(f"{name} bigint, {position_column(name)} bigint" for name in chain.time_columns)
-    return Table("state_matrix", f"run_id string, {cells}", key=("run_id",))
+    cells = ", ".join(f"{time} bigint, {position_column(time)} bigint" for time in chain.time_columns)
+    return Table(name, f"run_id string, {cells}", key=("run_id",))
 
 
-def read_matrix(store: Store, chain: Chain) -> DataFrame:
+def read_matrix(store: Store, chain: Chain, name: str = MATRIX) -> DataFrame:
     """The maintained state matrix, ready for any function that takes one."""
-    return store.read(matrix_table(chain)).select("run_id", *chain.time_columns)
+    return store.read(_matrix_table(chain, name)).select("run_id", *chain.time_columns)
 
 
-def merge_matrix(store: Store, events: DataFrame, chain: Chain) -> MatrixChange:
+def merge_matrix(store: Store, events: DataFrame, chain: Chain, name: str = MATRIX) -> MatrixChange:
     """Merge a batch of events into the matrix, writing only the runs that are new or changed.
 
     A stored time yields only to one of lower ``seq``, so batches may be cut, ordered and repeated in any way.
+    A job that acts on the returned change needs a table ``name`` of its own, or it would miss what others merge.
     """
-    table = matrix_table(chain)
+    table = _matrix_table(chain, name)
     store.pin("chain", repr(chain))
     stored = store.read(table)
     batch = state_matrix(events, chain.time_columns, with_positions=True)
@@ -65,16 +68,18 @@ def merge_matrix(store: Store, events: DataFrame, chain: Chain) -> MatrixChange:
     return MatrixChange(before, after)
 
 
-def refresh_daily_stats(store: Store, events: DataFrame, chain: Chain) -> list[date]:
+def refresh_daily_stats(store: Store, events: DataFrame, chain: Chain) -> list[str]:
     """Merge new or late events and recompute the dates of the runs they change, which are returned.
 
-    A late event can move a duration to another date, so the dates before and after the change both count.
+    A late event can move a duration to another date, so the dates before and after the change both count. They are
+    handled as text, because a wrong clock can give a year that Python's dates cannot hold.
     """
-    change = merge_matrix(store, events, chain)
+    change = merge_matrix(store, events, chain, _DAILY_MATRIX)
     touched = dated_durations(change.before.unionByName(change.after), chain).select("start_date").dropna().distinct()
-    dates = sorted(row.start_date for row in touched.collect())
+    dates = sorted(day for (day,) in touched.selectExpr("string(start_date)").collect())
     if dates:
-        durations = dated_durations(read_matrix(store, chain), chain).where(F.col("start_date").isin(dates))
+        affected = F.col("start_date").isin([F.lit(day).cast("date") for day in dates])
+        durations = dated_durations(read_matrix(store, chain, _DAILY_MATRIX), chain).where(affected)
         store.replace_dates(DAILY_STATS, daily_summary(durations), dates)
     return dates
 

@@ -101,9 +101,9 @@ class Store:
         self._folders[table.name] = [self._write(table, rows)]
         return self.read(table)
 
-    def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date]) -> None:
+    def replace_dates(self, table: Table, rows: DataFrame, dates: Iterable[date | str]) -> None:
         """Make ``rows`` the content of the given dates, emptying those it lacks. Other dates keep their files."""
-        outdated = tuple(f"/{table.date_column}={day.isoformat()}" for day in dates)
+        outdated = tuple(f"/{table.date_column}={day}" for day in dates)
         current = self._date_folders(table, self._folders.get(table.name, []))
         kept = [folder for folder in current if not folder.endswith(outdated)]
         self._folders[table.name] = kept + self._date_folders(table, [self._write(table, rows)])

@@ -23,6 +23,7 @@ from steplens.streaming.job import StreamJob
 class StepFigures(StreamJob):
     """Count, extremes and mean of each step, adjusted by the durations that a batch adds and withdraws."""
 
+    MATRIX = "step_figures_matrix"
     FIGURES = Table("step_figures", "step_code string, runs bigint, min bigint, max bigint, total_ms decimal(38)")
 
     chain: Chain = DEFAULT_CHAIN
@@ -31,13 +32,13 @@ class StepFigures(StreamJob):
         return in_states(complete_events(stream), self.chain.states).select("seq", "run_id", "state", "ts_ms")
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        change = merge_matrix(store, batch, self.chain)
+        change = merge_matrix(store, batch, self.chain, self.MATRIX)
         signed = union_batches(self._durations(change.after, 1), self._durations(change.before, -1))
         net = signed.groupBy("step_code", "duration_ms").agg(F.expr("sum(runs) AS runs"))
         figures = store.replace(self.FIGURES, self._adjusted(store.read(self.FIGURES), net))
         # Only the withdrawal of a step's own minimum or maximum calls for another look at all runs.
         if not figures.where("min IS NULL OR max IS NULL").isEmpty():
-            everything = self._durations(read_matrix(store, self.chain), 1)
+            everything = self._durations(read_matrix(store, self.chain, self.MATRIX), 1)
             store.replace(self.FIGURES, self._adjusted(figures.limit(0), everything))
 
     def result(self, store: Store) -> DataFrame:

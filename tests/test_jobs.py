@@ -12,7 +12,17 @@ from steplens.jobs import ingest, staff, step_tables, upserts
 from steplens.plans.tables_sql import STATE_MATRIX_MERGE
 from steplens.sources.folder import read_folder
 from steplens.sources.store import Store
-from tests.samples import MONDAY_MS, awkward_events, document, file_rows, frame, instant, write_dataset, write_folder
+from tests.samples import (
+    MONDAY_MS,
+    awkward_events,
+    document,
+    feed,
+    file_rows,
+    frame,
+    instant,
+    write_dataset,
+    write_folder,
+)
 from tests.support import assert_matches_sql, assert_rows
 
 FILES = {"m.json": document("a", [("NEW", MONDAY_MS), ("FAILED", MONDAY_MS + DAY_MS)]), "n.json": '{"id": "cut'}
@@ -102,15 +112,40 @@ def test_a_late_event_moves_a_duration_to_another_date(spark, tmp_path):
 
     def refresh(*events):
         rows = [(seq, run, state, MONDAY_MS + day * DAY_MS, instant(0)) for seq, run, state, day in events]
-        return [day.day for day in step_tables.refresh_daily_stats(store, frame(spark, "state_events", rows), chain)]
+        return step_tables.refresh_daily_stats(store, frame(spark, "state_events", rows), chain)
 
-    assert refresh((10, "a", "x", 1), (11, "a", "y", 2), (12, "b", "x", 5), (13, "b", "y", 5)) == [4, 8]
-    assert refresh((5, "a", "x", 0)) == [3, 4]
+    history = [(10, "a", "x", 1), (11, "a", "y", 2), (12, "b", "x", 5), (13, "b", "y", 5)]
+    assert refresh(*history) == ["2025-03-04", "2025-03-08"]
+    assert refresh((5, "a", "x", 0)) == ["2025-03-03", "2025-03-04"]
     assert refresh((5, "a", "x", 0)) == []
     figures = store.read(step_tables.DAILY_STATS).select("start_date", "runs", "max")
     assert_rows(figures, [(date(2025, 3, 3), 1, 2 * DAY_MS), (date(2025, 3, 8), 1, 0)])
 
 
+def test_the_daily_refresh_is_not_misled_by_another_job_on_the_same_store(spark, tmp_path):
+    store, chain = Store(spark, tmp_path), Chain.of_states(["x", "y"])
+    events = frame(spark, "state_events", feed({"a": [("x", 1), ("y", 8)]}))
+    step_tables.merge_matrix(store, events, chain)
+    step_tables.refresh_daily_stats(store, events, chain)
+    assert_rows(store.read(step_tables.DAILY_STATS).select("runs", "max"), [(1, 7)])
+
+
+def test_times_in_the_wrong_unit_do_not_stop_the_daily_refresh(spark, tmp_path):
+    store, chain, micros = Store(spark, tmp_path), Chain.of_states(["x", "y"]), MONDAY_MS * 1_000
+    for seq, run in [(0, "a"), (2, "b")]:
+        rows = [(seq, run, "x", micros, instant(0)), (seq + 1, run, "y", micros + 7, instant(0))]
+        step_tables.refresh_daily_stats(store, frame(spark, "state_events", rows), chain)
+    figures = store.read(step_tables.DAILY_STATS).selectExpr("unix_date(start_date)", "runs")
+    assert_rows(figures, [(micros // DAY_MS, 2)])
+
+
+def test_a_catalog_table_of_the_same_name_elsewhere_is_left_alone(spark, tmp_path):
+    staff.TypedTable("taken", str(tmp_path / "theirs"), staff.DIVISION_FIELDS).create(spark)
+    staff.TypedTable("taken", str(tmp_path / "theirs"), staff.DIVISION_FIELDS).create(spark)
+    with pytest.raises(ValueError, match="already exists"):
+        staff.TypedTable("taken", str(tmp_path / "ours"), staff.DIVISION_FIELDS).create(spark)
+
+
 def test_typed_tables_take_valid_rows_and_set_the_others_aside(spark, tmp_path):
     inserts = [
         (1, 54_612, "Nine_char   ", "d1", None, 5),

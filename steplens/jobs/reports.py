@@ -6,7 +6,7 @@ The jobs that validate files also write their verdicts to the store at ``record`
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +19,7 @@ from steplens.functions.text import STEP_LINE, report_line
 from steplens.jobs.ingest import AUDIT
 from steplens.operators.discovery import discovered_step_summary
 from steplens.operators.events import DOCUMENT_ORDER, flatten_documents
-from steplens.operators.matrix import span_durations, state_matrix
+from steplens.operators.matrix import state_matrix
 from steplens.operators.quantiles import SUMMARY_COLUMNS
 from steplens.operators.ranking import TOP_K, check_directions
 from steplens.sources.folder import read_folder
@@ -69,17 +69,17 @@ def file_events(files: DataFrame) -> DataFrame:
     return flatten_documents(readable_documents(visible_files(files)))
 
 
-def file_matrix(events: DataFrame, chain: Chain) -> DataFrame:
+def file_matrix(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """The state matrix of :func:`file_events`, where first means by file name and then by position.
 
     It is computed at once, because it is far smaller than the files and every report passes over it several times.
     """
-    return checkpoint(state_matrix(events, chain.time_columns, DOCUMENT_ORDER))
+    return checkpoint(state_matrix(events, columns, DOCUMENT_ORDER))
 
 
 def identified_matrix(files: DataFrame, chain: Chain) -> DataFrame:
     """The state matrix over ``*.json`` files only, without the events that name no run."""
-    return file_matrix(file_events(listed_files(files)).where("run_id IS NOT NULL"), chain)
+    return file_matrix(file_events(listed_files(files)).where("run_id IS NOT NULL"), chain.time_columns)
 
 
 def runtime_statistics(matrix: DataFrame, chain: Chain) -> DataFrame:
@@ -89,7 +89,7 @@ def runtime_statistics(matrix: DataFrame, chain: Chain) -> DataFrame:
 
 def processing_spans(events: DataFrame, span: Span = PROCESSING_SPAN) -> DataFrame:
     """Every run of :func:`file_events` with the two ends of its span and the time between, also in minutes."""
-    return span_durations(events, span, DOCUMENT_ORDER).withColumn("processing_minutes", minutes("processing_ms"))
+    return _timed(state_matrix(events, span.time_columns, DOCUMENT_ORDER))
 
 
 def step_runtime_report(
@@ -97,10 +97,11 @@ def step_runtime_report(
 ) -> list[Section]:
     """Runtime statistics per step, the top runs of each step and every run's processing time."""
     check_directions([direction])
-    events = materialize(file_events(read_folder(spark, folder)))
-    matrix = file_matrix(events, chain)
+    columns = {**chain.time_columns, "span_start_ms": span.start, "span_end_ms": span.end}
+    matrix = file_matrix(file_events(read_folder(spark, folder)), columns)
+    spans = _timed(matrix.selectExpr("run_id", "span_start_ms AS start_ms", "span_end_ms AS end_ms"))
     statistics = Section("step_statistics", "Runtime per step (ms)", runtime_statistics(matrix, chain).orderBy("step"))
-    return [statistics, _step_leaders(matrix, chain, direction), _spans(events, span)]
+    return [statistics, _step_leaders(matrix, chain, direction), _spans(spans, span)]
 
 
 def step_top_runs_report(
@@ -108,12 +109,13 @@ def step_top_runs_report(
 ) -> list[Section]:
     """The five slowest or fastest runs of each step, keeping ties."""
     check_directions([direction])
-    return [_step_leaders(file_matrix(file_events(read_folder(spark, folder)), chain), chain, direction)]
+    matrix = file_matrix(file_events(read_folder(spark, folder)), chain.time_columns)
+    return [_step_leaders(matrix, chain, direction)]
 
 
 def processing_span_report(spark: SparkSession, folder: str, span: Span = PROCESSING_SPAN) -> list[Section]:
     """Every run's processing time."""
-    return [_spans(file_events(read_folder(spark, folder)), span)]
+    return [_spans(processing_spans(file_events(read_folder(spark, folder)), span), span)]
 
 
 def top_durations_overall(
@@ -166,9 +168,14 @@ def _step_leaders(matrix: DataFrame, chain: Chain, direction: str) -> Section:
     return Section("top_runs_per_step", f"The {TOP_K} {direction} runs per step", leaders)
 
 
-def _spans(events: DataFrame, span: Span) -> Section:
+def _timed(ends: DataFrame) -> DataFrame:
+    duration = F.col("end_ms") - F.col("start_ms")
+    return ends.withColumns({"processing_ms": duration, "processing_minutes": minutes(duration)})
+
+
+def _spans(spans: DataFrame, span: Span) -> Section:
     title = f"Processing time from {span.start} to {span.end}"
-    return Section("processing_spans", title, processing_spans(events, span).orderBy("run_id"))
+    return Section("processing_spans", title, spans.orderBy("run_id"))
 
 
 def _processing_leaders(checked: DataFrame, direction: str, span: Span) -> Section:

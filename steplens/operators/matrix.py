@@ -25,12 +25,13 @@ def state_matrix(
     before the shuffle, so copies and hot runs cost nothing extra.
     """
     position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    cells = []
-    for slot, name in enumerate(columns, start=1):
+    states, cells = list(dict.fromkeys(columns.values())), []
+    for name, state in columns.items():
+        slot = states.index(state) + 1
         cells.append(f"min_by(ts_ms, {position}) FILTER (WHERE slot = {slot}) AS `{name}`")
         if with_positions:
             cells.append(f"min({position}) FILTER (WHERE slot = {slot}) AS `{position_column(name)}`")
-    slotted = events.withColumn("slot", F.when(F.isnotnull("ts_ms"), state_number(list(columns.values()))))
+    slotted = events.withColumn("slot", F.when(F.isnotnull("ts_ms"), state_number(states)))
     return slotted.groupBy("run_id").agg(*map(F.expr, cells))
 
 

@@ -25,14 +25,15 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_runtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes, mean and exact percentiles of each declared step, from the run files."""
     chain = read_chain(spark, data_dir)
-    return reports.runtime_statistics(reports.file_matrix(_events(spark, data_dir), chain), chain).orderBy("step")
+    matrix = reports.file_matrix(_events(spark, data_dir), chain.time_columns)
+    return reports.runtime_statistics(matrix, chain).orderBy("step")
 
 
 def step_top_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five slowest and five fastest runs of each declared step, keeping ties."""
     chain = read_chain(spark, data_dir)
-    leaders = latency.top_runs_per_step(reports.file_matrix(_events(spark, data_dir), chain), chain)
-    return leaders.orderBy("direction", "step", "rank", "run_id")
+    matrix = reports.file_matrix(_events(spark, data_dir), chain.time_columns)
+    return latency.top_runs_per_step(matrix, chain).orderBy("direction", "step", "rank", "run_id")
 
 
 def processing_span_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +31,15 @@ def union_batches(*batches: DataFrame) -> DataFrame:
 
 
 def split_by_time(rows: DataFrame, timestamp: str, parts: int) -> list[DataFrame]:
-    """Cut the period that a non-null ``timestamp`` covers into equal ``parts``, and return the rows of each in turn."""
-    first, last = rows.selectExpr(f"unix_micros(min({timestamp}))", f"unix_micros(max({timestamp}))").first()
-    if first is None:
-        return [rows] * parts
-    bounds = [f"timestamp_micros({first + (last + 1 - first) * part // parts})" for part in range(parts + 1)]
-    return [rows.where(f"{timestamp} >= {start} AND {timestamp} < {end}") for start, end in pairwise(bounds)]
+    """Cut the rows, in order of a non-null ``timestamp``, into ``parts`` of about equal size. Ties stay together."""
+    shares = [part / parts for part in range(1, parts)]
+    (cuts,) = rows.select(F.percentile_approx(F.unix_micros(timestamp), shares, 100)).first()
+    pieces = []
+    for cut in cuts or []:
+        early = F.col(timestamp) <= F.timestamp_micros(F.lit(cut))
+        pieces.append(rows.where(early))
+        rows = rows.where(~early)
+    return pieces + [rows] * (parts - len(pieces))
 
 
 def complete_events(events: DataFrame) -> DataFrame:

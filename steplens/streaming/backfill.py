@@ -30,14 +30,17 @@ def backfill(spark: SparkSession, job: StreamJob, table: str, schema: str, arriv
         return job.run(watch_table(spark, table, schema, math.ceil(files / BATCHES)), path)
 
     rows = spark.read.schema(schema).parquet(literal_path(table))
-    rows_per_file = math.ceil(rows.count() / min(size // _MIN_FILE_BYTES + 1, BATCHES * cores))
+    rows_per_file = math.ceil(rows.count() / min(size // _MIN_FILE_BYTES + 2, BATCHES * cores))
     periods = [part.withColumn("period", F.lit(n)) for n, part in enumerate(split_by_time(rows, arrival, BATCHES))]
     with scratch_scope(spark):
         waiting, landing = (Location(spark, scratch_path(spark, name)) for name in ("waiting", "landing"))
         writer = union_batches(*periods).write.option("maxRecordsPerFile", rows_per_file)
         writer.partitionBy("period").parquet(waiting.path)
+        # Rows of one instant share a period. Should that be all of them, they still come in more than one batch.
+        files, _ = waiting.size()
         for name in waiting.names():
             if name.startswith("period="):
                 (landing / name).publish(waiting / name)
-                job.start(watch_table(spark, landing.path, schema).drop("period"), path).awaitTermination()
+                stream = watch_table(spark, landing.path, schema, max(1, files // 2)).drop("period")
+                job.start(stream, path).awaitTermination()
     return job.result(Store(spark, path))

@@ -128,3 +128,11 @@ def test_a_backfill_comes_in_several_batches(spark, awkward_dir, tmp_path, in_pl
     board = backfill(spark, TopRuns(), table, SCHEMAS["state_events"], "received_at", path)
     assert_matches_sql(board, JOBS[TopRuns], awkward_dir)
     assert Store(spark, path).commits == BATCHES
+
+
+def test_history_that_arrived_in_one_instant_is_still_split(spark, tmp_path):
+    events = [(seq, "a", START, 10 * seq, instant(0)) for seq in range(10)]
+    table, path = write_table(tmp_path / "events.parquet", "state_events", events), str(tmp_path / "store")
+    board = backfill(spark, TopRuns(), table, SCHEMAS["state_events"], "received_at", path)
+    assert_rows(board, [("slowest", 1, "a", 90), ("fastest", 1, "a", 90)])
+    assert Store(spark, path).commits > 1

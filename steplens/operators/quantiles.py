@@ -48,7 +48,8 @@ def distribution(
     values = (values if few_groups else _tally(values)).withColumn("_band", band("_value"))
 
     wanted = _wanted_bands(values, by, percents)
-    near = join_null_safe(values, F.broadcast(wanted) if few_groups else wanted, [*by, "_band"])
+    # Left to its size estimates, which ignore exploded rows, Spark would sometimes broadcast the values instead.
+    near = join_null_safe(values, wanted.hint("broadcast" if few_groups else "shuffle_hash"), [*by, "_band"])
     near = _tally(near) if few_groups else near
     return _read_off(near.repartition(*by) if by else near, by, percents)
 

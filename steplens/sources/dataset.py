@@ -25,6 +25,8 @@ SCHEMAS = {
     "divisions": "division_id string, division_name string, division_region string",
 }
 
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
@@ -44,11 +46,18 @@ def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "state_events")
 
 
+def assured_tasks(spark: SparkSession, path: str) -> int:
+    """How many tasks a Parquet table is sure to keep busy: one per file, or per row group of the usual size."""
+    files, size = Location(spark, path).size()
+    return max(files, size // _ROW_GROUP_BYTES)
+
+
 def read_run_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw run files. Parsing costs far more than reading, so a table of few Parquet files is spread out first."""
+    """The raw run files. Parsing costs far more than reading, so a table too small for all cores is spread first."""
     files, cores = read_table(spark, data_dir, "run_files"), spark.sparkContext.defaultParallelism
-    parquet_files, _ = Location(spark, table_path(data_dir, "run_files")).size()
-    return files.repartition(cores, "file_name") if parquet_files < cores else files
+    if assured_tasks(spark, table_path(data_dir, "run_files")) < cores:
+        return files.repartition(cores, "file_name")
+    return files
 
 
 def read_chain(spark: SparkSession, data_dir: str) -> Chain:

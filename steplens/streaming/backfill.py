@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steplens.operators.events import split_by_time, union_batches
+from steplens.sources.dataset import assured_tasks
 from steplens.sources.filesystem import Location, literal_path
 from steplens.sources.store import Store
 from steplens.sources.workspace import scratch_path, scratch_scope
@@ -26,7 +27,7 @@ def backfill(spark: SparkSession, job: StreamJob, table: str, schema: str, arriv
     """
     files, size = Location(spark, table).size()
     cores = spark.sparkContext.defaultParallelism
-    if files > BATCHES * cores:
+    if files > BATCHES and assured_tasks(spark, table) > BATCHES * cores:
         return job.run(watch_table(spark, table, schema, math.ceil(files / BATCHES)), path)
 
     rows = spark.read.schema(schema).parquet(literal_path(table))

@@ -67,3 +67,8 @@ def test_filters_and_columns_reach_the_scan(executed_plans):
 @pytest.mark.parametrize("name", ["event_gaps", "occurrence_durations", "run_attempts", "step_durations_wide"])
 def test_work_per_run_takes_one_shuffle(executed_plans, name):
     assert executed_plans(name).count("Exchange hashpartitioning") == 1
+
+
+@pytest.mark.parametrize("name", ["weekly_step_regressions", "step_change_points"])
+def test_percentiles_of_unbounded_groups_broadcast_nothing(executed_plans, name):
+    assert "BroadcastExchange" not in executed_plans(name)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -12,9 +13,11 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
+from steplens.session import session_setting
 from steplens.sources.filesystem import TemporaryFolder, literal_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _workspaces: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -25,11 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None)
     if configured:
         return configured
-    master = spark.sparkContext.master
-    if master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
     if chosen_in_code := spark.sparkContext.getCheckpointDir():
         return chosen_in_code
+    master = spark.sparkContext.master
+    if re.fullmatch(r"local(\[.*])?", master):
+        return f"file://{tempfile.gettempdir()}"
     raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor of {master} can reach")
 
 
@@ -71,9 +74,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as a Parquet table.
 
     That costs more up front and suits large or iterated results: readers skip the columns they do not need, and
-    the planner sees the real size instead of an estimate that compounds with every iteration.
+    the planner sees the real size instead of an estimate that compounds with every iteration. Nothing can need the
+    shuffle files that led to the table again, so Spark is asked to free them at once.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    with session_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(literal_path(path))

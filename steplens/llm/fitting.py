@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _HASH_RANGE = 2**53
+_MEAN_MEMORY = 0.7
+_SQUARE_MEMORY = 0.8
 
 
 def sample_distinct(rows: DataFrame, size: int, by: str | None = None) -> DataFrame:
@@ -34,12 +36,15 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 def descend(
     parameters: Sequence[np.ndarray], gradients: Callable[[], Sequence[np.ndarray]], steps: int, rate: float
 ) -> None:
-    """Minimise by Adam, changing ``parameters`` in place. The step size falls linearly from ``rate`` to zero."""
+    """Minimise by Adam, changing ``parameters`` in place. The step size falls linearly from ``rate`` to zero.
+
+    Gradients over a whole sample have no noise to average out, and shrink fast, so both moments forget quickly.
+    """
     means = [np.zeros_like(parameter) for parameter in parameters]
     squares = [np.zeros_like(parameter) for parameter in parameters]
     for step in range(1, steps + 1):
-        size = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        size = rate * (1 - (step - 1) / steps) * (1 - _SQUARE_MEMORY**step) ** 0.5 / (1 - _MEAN_MEMORY**step)
         for parameter, gradient, mean, square in zip(parameters, gradients(), means, squares, strict=True):
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
+            mean += (1 - _MEAN_MEMORY) * (gradient - mean)
+            square += (1 - _SQUARE_MEMORY) * (gradient**2 - square)
             parameter -= size * mean / (np.sqrt(square) + 1e-8)

@@ -104,6 +104,8 @@ class Tokens:
         has_word = after_word > latest(self.opens_line)
         word_before = word[after_word - 1] * has_word
         context = has_word * (words.matches(CUE)[after_word - 1] + 2 * (latest(previous(assigns)) > after_word))
+        # A value with marks in it is announced as a whole, up to the next space.
+        announced = latest((context == 3) & ~is_mark) >= np.maximum(latest(~glued), 1)
         prefix = sum(self.data.take(self.starts + n, mode="clip").astype(np.int64) << 8 * n for n in range(3))
         file_kind = np.repeat(self._file_kinds(assigns), words.counts())
 
@@ -119,6 +121,7 @@ class Tokens:
             (word_before, is_mark),
             (context, is_mark, lengths >= 8),
             (context, shape),
+            (announced, is_mark, following(glued), following(is_mark)),
             (file_kind, shape),
             (self.opens_line, closes_line, shape),
         ]

@@ -1,35 +1,17 @@
-"""The health of the inputs themselves: copies, gaps and delays in the feed, and schema drift in the files."""
+"""The health of the event feed itself: copies, gaps, delays, wrong clocks and misspellings."""
 
 from __future__ import annotations
 
-import json
-import sys
-from collections import Counter
-from collections.abc import Iterator
+import unicodedata
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steplens.functions.clock import HOUR_MS, MINUTE_MS, arrived_late, utc_date
 from steplens.operators.events import complete_events
 from steplens.operators.running import preceding_max
 from steplens.operators.sequences import along_runs
-from steplens.sources.json_documents import visible_files
-
-# Ship this module's task functions with the job, so that executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    bool: "boolean",
-    int: "integer",
-    float: "float",
-    type(None): "null",
-}
 
 
 def feed_quality(events: DataFrame, late_ms: int = HOUR_MS) -> DataFrame:
@@ -89,57 +71,24 @@ def spellings(events: DataFrame) -> DataFrame:
         .groupBy("column_name", "spelling")
         .agg(F.expr("count(*) AS deliveries"))
     )
-    alike = Window.partitionBy("column_name", F.collate(F.trim("spelling"), "UNICODE_CI"))
-    usual = F.first("spelling").over(alike.orderBy(F.desc("deliveries"), "spelling"))
-    return counts.withColumn("usual_spelling", usual).where("spelling != usual_spelling")
+    alike = Window.partitionBy("column_name", "folded").orderBy(F.desc("deliveries"), "spelling")
+    return (
+        counts.withColumn("folded", _folded(F.trim("spelling")))
+        .withColumn("usual_spelling", F.first("spelling").over(alike))
+        .where("spelling != usual_spelling")
+        .drop("folded")
+    )
 
 
-def field_profile(files: DataFrame) -> DataFrame:
-    """Every field path in the files that hold one JSON object, with the JSON types it takes and how often.
+def _folded(text: Column) -> Column:
+    """The text without its case and in one Unicode form. Only the few texts beyond ASCII reach Python.
 
-    Built-in functions can neither descend to an unknown depth nor tell ``1`` from ``1.0``, so each Arrow batch of
-    files is tallied in Python, and only the tallies are shuffled.
+    Spark's collations would not do: they also equate scripts, digit systems and texts with control characters.
     """
-    texts = visible_files(files).where(F.is_valid_utf8("content")).select("content")
-    tallies = texts.mapInArrow(_tally_fields, "field_path string, json_type string, occurrences bigint, files bigint")
-    return tallies.groupBy("field_path", "json_type").agg(
-        F.expr("sum(occurrences) AS occurrences"), F.expr("sum(files) AS files")
-    )
 
+    def fold(texts: pa.Array) -> pa.Array:
+        decomposed = (text and unicodedata.normalize("NFD", text) for text in texts.to_numpy(zero_copy_only=False))
+        return pa.array([text and unicodedata.normalize("NFC", text.casefold()) for text in decomposed], pa.string())
 
-def _tally_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        occurrences, files = Counter(), Counter()
-        for content in batch["content"]:
-            fields = Counter(_fields(content.as_py()))
-            occurrences.update(fields)
-            files.update(fields.keys())
-        if occurrences:
-            yield pa.record_batch(
-                {
-                    "field_path": [path.encode(errors="replace").decode() for path, _ in occurrences],
-                    "json_type": [_JSON_TYPES[kind] for _, kind in occurrences],
-                    "occurrences": list(occurrences.values()),
-                    "files": [files[field] for field in occurrences],
-                }
-            )
-
-
-def _refuse_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
-
-
-def _fields(content: str) -> Iterator[tuple[str, type]]:
-    """The path and type of every value below the root; nothing unless the text is one strict JSON object."""
-    try:
-        document = json.loads(content, parse_constant=_refuse_constant)
-    except (ValueError, RecursionError):
-        return
-    pending = list(document.items()) if isinstance(document, dict) else []
-    while pending:
-        path, value = pending.pop()
-        yield path, type(value)
-        if isinstance(value, dict):
-            pending += [(f"{path}.{name}", member) for name, member in value.items()]
-        elif isinstance(value, list):
-            pending += [(f"{path}[]", element) for element in value]
+    beyond_ascii = F.when(F.length(text) < F.octet_length(text), F.make_valid_utf8(text))
+    return F.coalesce(F.arrow_udf(fold, "string")(beyond_ascii), F.lower(text))

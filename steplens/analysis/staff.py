@@ -10,7 +10,6 @@ from steplens.operators.joins import join_null_safe, lookup
 from steplens.operators.quantiles import distribution
 from steplens.operators.ranking import nth_row, number_rows
 from steplens.operators.running import preceding_sum, running
-from steplens.sources.workspace import checkpoint
 
 
 def _by_pay() -> list[Column]:
@@ -53,7 +52,7 @@ def directory(employees: DataFrame, divisions: DataFrame) -> DataFrame:
 
 def nth_highest_paid(employees: DataFrame, divisions: DataFrame, n: int = 3, *, strict: bool = False) -> DataFrame:
     """The ``n``-th employee of a listed division by pay. Of fewer it is the last one, or nobody if ``strict``."""
-    person = checkpoint(nth_row(with_division(employees, divisions), _by_pay(), n, strict=strict))
+    person = nth_row(with_division(employees, divisions), _by_pay(), n, strict=strict)
     manager = _as_managers(employees).join(F.broadcast(person), "manager_id", "semi")
     return person.join(F.broadcast(manager), "manager_id", "left").selectExpr(
         "employee_id", "employee_name AS name", "salary", "division", "region", "manager_id", "manager_name"

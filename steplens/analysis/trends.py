@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steplens.chain import Chain
 from steplens.functions.clock import HOUR_MS, dates_from, period_start, utc_date, week_start
 from steplens.operators.matrix import long_durations
-from steplens.operators.quantiles import SUMMARY_COLUMNS, distribution
+from steplens.operators.quantiles import SUMMARY_COLUMNS, distribution, trailing_distribution
+from steplens.operators.running import preceding_sum, running
 
 
 def dated_durations(matrix: DataFrame, chain: Chain) -> DataFrame:
@@ -16,9 +17,9 @@ def dated_durations(matrix: DataFrame, chain: Chain) -> DataFrame:
     return long_durations(matrix, chain).withColumn("start_date", utc_date("from_ms"))
 
 
-def daily_summary(durations: DataFrame) -> DataFrame:
+def daily_summary(durations: DataFrame, weight: str | None = None) -> DataFrame:
     """Count, extremes, mean and exact percentiles of :func:`dated_durations` per date and step."""
-    return distribution(durations, ["start_date", "step_code"], "duration_ms").selectExpr(
+    return distribution(durations, ["start_date", "step_code"], "duration_ms", weight=weight).selectExpr(
         "start_date", "step_code", "count AS runs", *SUMMARY_COLUMNS
     )
 
@@ -47,13 +48,43 @@ def weekly_regressions(matrix: DataFrame, chain: Chain, factor: float = 1.25) ->
 
 def rolling_percentiles(matrix: DataFrame, chain: Chain, days: int = 7) -> DataFrame:
     """Exact median and 90th percentile of each step over the trailing ``days``, for every date that has durations."""
-    tallies = dated_durations(matrix, chain).groupBy("step_code", "start_date", "duration_ms").count()
-    pooled = tallies.withColumn("end_date", F.explode(dates_from("start_date", days)))
-    active = tallies.selectExpr("step_code", "start_date AS end_date").distinct()
+    durations = dated_durations(matrix, chain).withColumnRenamed("start_date", "end_date")
+    return trailing_distribution(durations, ["step_code"], "end_date", days, "duration_ms", (50, 90)).selectExpr(
+        "step_code", "end_date", "count AS runs", "percentile50", "percentile90"
+    )
+
+
+def compare_steps(base: DataFrame, live: DataFrame, chain: Chain) -> DataFrame:
+    """How each step's durations differ between two state matrices, for the steps that both have.
+
+    ``distance`` is the Kolmogorov-Smirnov statistic, and ``slower_share`` the share of all pairs of one base and one
+    live duration in which the live is longer, ties counting half. Both, and the exact medians, are read off running
+    counts over the distinct durations, so no pair is ever formed.
+    """
+    sides = base.withColumn("is_live", F.lit(False)).unionByName(live.withColumn("is_live", F.lit(True)))
+    tallies = long_durations(sides, chain).groupBy("step_code", "duration_ms")
+    counted = running(
+        tallies.agg(F.expr("count_if(NOT is_live) AS base"), F.expr("count_if(is_live) AS live")),
+        ["step_code"],
+        "duration_ms",
+        {"base_below": preceding_sum("base"), "live_below": preceding_sum("live")},
+        totals={"base_runs": "base", "live_runs": "live"},
+    )
+
+    def median(side: str) -> Column:
+        middles = (f"({side}_runs - 1) DIV 2", f"{side}_runs DIV 2")
+        low, high = (F.expr(f"max(duration_ms) FILTER (WHERE {side} > 0 AND {side}_below <= {at})") for at in middles)
+        return (low / 2 + high / 2).alias(f"{side}_median_ms")
+
     return (
-        distribution(pooled, ["step_code", "end_date"], "duration_ms", (50, 90), weight="count")
-        .join(active, ["step_code", "end_date"], "semi")
-        .selectExpr("step_code", "end_date", "count AS runs", "percentile50", "percentile90")
+        counted.where("base_runs > 0 AND live_runs > 0")
+        .groupBy("step_code", "base_runs", "live_runs")
+        .agg(
+            median("base"),
+            median("live"),
+            F.expr("max(abs((base_below + base) / base_runs - (live_below + live) / live_runs)) AS distance"),
+            F.expr("sum(live * (base_below + base / 2)) / base_runs / live_runs AS slower_share"),
+        )
     )
 
 

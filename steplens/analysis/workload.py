@@ -4,14 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steplens.chain import FINAL_STATES, PROCESSING_SPAN, QUEUE_SPAN, Chain, Span
-from steplens.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, period_start, utc_date, whole_periods
-from steplens.operators.events import complete_events, in_states
+from steplens.functions.clock import HOUR_MS, MINUTE_MS, SECOND_MS, WEEK_MS, period_start, utc_date, whole_periods
+from steplens.operators.events import complete_events, in_states, union_batches
 from steplens.operators.matrix import long_durations, state_matrix
 from steplens.operators.running import preceding_max, preceding_sum, rows_before, running
+from steplens.sources.workspace import materialize
+
+_WEEK_HOURS = WEEK_MS // HOUR_MS
 
 
 def peak_concurrency(matrix: DataFrame, chain: Chain) -> DataFrame:
@@ -112,6 +115,74 @@ def outages(events: DataFrame, chain: Chain, min_ms: int = 30 * MINUTE_MS) -> Da
     )
 
 
+def outages_by_load(events: DataFrame, chain: Chain, min_expected: int = 20) -> DataFrame:
+    """Per chain state, the silences in which at least ``min_expected`` events would usually have come.
+
+    A silence runs from one event time of a state to its next, over all runs, or is ``ongoing`` from its last to the
+    feed's last delivery. The usual load of a weekday's hour is its median count over the observed dates, zeros
+    included, so a short stop at noon counts where a long quiet night does not.
+    """
+    used = in_states(complete_events(events), chain.states).groupBy("state", "ts_ms")
+    instants = used.agg(F.expr("count(DISTINCT seq) AS events"), F.expr("unix_millis(max(received_at)) AS received_ms"))
+    instants = materialize(instants.withColumn("hour", whole_periods("ts_ms", HOUR_MS)))
+    hours = materialize(
+        instants.groupBy("state", "hour").agg(
+            F.expr("sum(events) AS events"),
+            F.expr("min(ts_ms) AS first_ms"),
+            F.expr("max(ts_ms) AS last_ms"),
+            F.expr("max(received_ms) AS received_ms"),
+        )
+    )
+
+    # An hour has at most 3.6 million distinct times, however many events share them.
+    within_hour = F.lag("ts_ms").over(Window.partitionBy("state", "hour").orderBy("ts_ms"))
+    across_hours = running(hours, ["state"], "hour", {"start_ms": preceding_max("last_ms")})
+    latest = hours.groupBy("state").agg(F.expr("max(last_ms) AS start_ms"))
+    silences = union_batches(
+        instants.select("state", within_hour.alias("start_ms"), F.col("ts_ms").alias("end_ms")),
+        across_hours.selectExpr("state", "start_ms", "first_ms AS end_ms"),
+        latest.withColumns({"end_ms": hours.select(F.max("received_ms")).scalar(), "ongoing": F.lit(True)}),
+    )
+    expected = _load_until("end_ms") - _load_until("start_ms")
+    return (
+        silences.where("start_ms < end_ms")
+        .join(F.broadcast(_weekly_loads(hours, chain)), "state")
+        .where(expected >= min_expected * 2 * HOUR_MS)
+        .withColumn("expected_events", expected.cast("double") / (2 * HOUR_MS))
+        .selectExpr("state", "start_ms", "end_ms", "expected_events", "ongoing IS NOT NULL AS ongoing")
+    )
+
+
+def _weekly_loads(hours: DataFrame, chain: Chain) -> DataFrame:
+    """One row per chain state with its ``loads`` for the hours of a week, and the ``sums`` of those before each.
+
+    Loads are doubled, which makes a median a whole number and the comparison with a threshold exact. A weekday that
+    was never observed has no load.
+    """
+    first_hours = hours.select(period_start("hour", 24).alias("first")).distinct()
+    observed = first_hours.selectExpr("explode(sequence(first, first + 23)) AS hour", "0L AS if_silent")
+    any_week = hours.sparkSession.range(_WEEK_HOURS, numPartitions=1).toDF("hour")
+    loads = (
+        union_batches(observed, any_week.subtract(observed.select("hour")))
+        .withColumn("state", F.explode(F.lit(list(chain.states))))
+        .join(hours, ["state", "hour"], "left")
+        .groupBy("state", F.pmod("hour", F.lit(_WEEK_HOURS)).alias("slot"))
+        .agg(F.expr("CAST(2 * zeroifnull(median(coalesce(events, if_silent))) AS BIGINT) AS load"))
+        .withColumn("sum", F.zeroifnull(F.sum("load").over(rows_before(["state"], "slot"))))
+    )
+    week = F.sort_array(F.collect_list(F.struct("slot", "load", "sum")))
+    return loads.groupBy("state").agg(
+        week["load"].alias("loads"), week["sum"].alias("sums"), F.expr("sum(load) AS weekly")
+    )
+
+
+def _load_until(ms: str) -> Column:
+    """The :func:`_weekly_loads` times milliseconds, added up from the epoch to an instant."""
+    slot = F.pmod(whole_periods(ms, HOUR_MS), F.lit(_WEEK_HOURS)).cast("int")
+    whole_hours = whole_periods(ms, WEEK_MS).cast("decimal(11)") * F.col("weekly") + F.col("sums")[slot]
+    return whole_hours * HOUR_MS + F.col("loads")[slot] * F.pmod(ms, F.lit(HOUR_MS))
+
+
 def stalled(events: DataFrame, idle_ms: int = HOUR_MS, final_states: Sequence[str] = FINAL_STATES) -> DataFrame:
     """The runs whose latest event is not final and was more than ``idle_ms`` before the feed's last delivery."""
     events = complete_events(events)

@@ -9,20 +9,20 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
-from steplens.analysis.quality import field_profile
+from steplens.analysis.files import field_profile
 from steplens.chain import DEFAULT_STATES, PROCESSING_SPAN, Chain, Span
-from steplens.jobs import ingest, reports, staff, step_tables, upserts
+from steplens.jobs import ingest, reports, retention, staff, step_tables, upserts
 from steplens.jobs.reports import Section
 from steplens.operators.ranking import DIRECTIONS
 from steplens.plans.catalog import QUERIES
 from steplens.session import get_session
 from steplens.sources.dataset import SCHEMAS, read_parquet
-from steplens.sources.folder import read_folder
+from steplens.sources.folder import JSON_NAMES, read_folder
 from steplens.sources.store import Store
 from steplens.streaming.alerts import DeadlineAlerts
 from steplens.streaming.counts import RunStatus, StateCounts
-from steplens.streaming.files import follow_folder
-from steplens.streaming.job import FILES_PER_BATCH, StreamJob, watch_table
+from steplens.streaming.files import FOLDER_BATCH_BYTES, follow_folder
+from steplens.streaming.job import BATCH_BYTES, StreamJob, watch_table
 from steplens.streaming.timings import SpanTotals, StepFigures, TopRuns
 
 Handler = Callable[[SparkSession, Namespace], None]
@@ -43,7 +43,7 @@ _OPTIONS = {
     ),
     "record": (
         ["--record"],
-        {"default": "file-record", "metavar": "FOLDER", "help": "store for the record of files (default: %(default)s)"},
+        {"metavar": "FOLDER", "help": "store for the record of files (default: file-record in Spark's warehouse)"},
     ),
     "save": (["--save"], {"metavar": "FOLDER", "help": "write the whole results as Parquet instead of showing them"}),
     "store": (["--store"], {"required": True, "metavar": "FOLDER", "help": "where the job keeps its tables"}),
@@ -53,7 +53,8 @@ _OPTIONS = {
     "prefix": (["--prefix"], {"default": "", "help": "goes before the catalog names, for example 'hr.'"}),
     "start": (["--start-from"], {"metavar": "PATH", "help": "Parquet rows that fill a store that is still empty"}),
     "every": (["--every"], {"metavar": "INTERVAL", "help": "keep running, for example '30 seconds'"}),
-    "batch": (["--files-per-batch"], {"type": int, "default": FILES_PER_BATCH, "metavar": "N"}),
+    "batch": (["--batch-bytes"], {"type": int, "metavar": "N", "help": "the most input that one batch takes"}),
+    "days": (["--keep-days"], {"type": int, "default": retention.KEEP_DAYS, "help": "how long a silent run stays"}),
     "data": (["--data"], {"required": True, "metavar": "FOLDER", "help": "dataset folder of <table>.parquet"}),
 }
 
@@ -65,6 +66,7 @@ _REPORTS = {
     "discovered-step-report": reports.discovered_step_report,
     "top-runs-by-span": reports.top_runs_by_span,
     "top-runs-by-elapsed": reports.top_runs_by_elapsed,
+    "worker-error-report": reports.worker_error_report,
 }
 
 _LIVE_TABLES: dict[str, Callable[[Namespace], StreamJob]] = {
@@ -118,12 +120,17 @@ def build_parser() -> ArgumentParser:
         add(name, _report_handler(report, options), *options, "save")
     add("profile", _profile, "folder", "save")
     add("audit", _audit, "folder", "store")
+    add("diagnose", _diagnose, "folder", "store")
+    add("salvage", _salvage, "folder", "store")
     add("archive", _archive, "folder", "store")
+    add("infer", _infer, "folder", "store")
     add("ingest", _ingest, "folder", "store")
     add("watch", _watch, "folder", "store", "every", "batch")
     add("merge-documents", _merge_documents, "folder", "store", "start")
     add("merge-matrix", _merge_matrix, "events", "store", "chain")
     add("refresh-daily-stats", _refresh_daily_stats, "events", "store", "chain")
+    add("append-events", _append_events, "events", "store")
+    add("maintain-events", _maintain_events, "store", "days")
     add("load-staff", _load_staff, "inserts", "divisions", "store", "prefix")
     add("merge-staff", _merge_staff, "inserts", "store", "start")
     add("live", _live, "events", "store", "every", "batch", "chain", "span").add_argument("table", choices=_LIVE_TABLES)
@@ -147,6 +154,8 @@ def _deliver(sections: Sequence[Section], args: Namespace) -> None:
 
 def _report_handler(report: Callable[..., list[Section]], options: Sequence[str]) -> Handler:
     def handler(spark: SparkSession, args: Namespace) -> None:
+        if "record" in options:
+            args.record = args.record or f"{spark.conf.get('spark.sql.warehouse.dir')}/file-record"
         _deliver(report(spark, **{option: getattr(args, option) for option in options}), args)
 
     handler.__doc__ = report.__doc__
@@ -191,25 +200,45 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Write a table that says whether each file is acceptable, and if not, why."""
     with Store(spark, args.store) as store:
-        ingest.audit_files(store, read_folder(spark, args.folder, with_empty=True))
+        ingest.audit_files(store, read_folder(spark, args.folder, JSON_NAMES, with_empty=True))
+
+
+def _diagnose(spark: SparkSession, args: Namespace) -> None:
+    """Tell for every rejected file what is wrong and where, and keep those files in a table."""
+    with Store(spark, args.store) as store:
+        faulty = ingest.diagnose_files(store, read_folder(spark, args.folder, JSON_NAMES, with_empty=True))
+    reports.show([Section("faults", "Faulty files", faulty.drop("content", "reason").orderBy("source_file"))])
+
+
+def _salvage(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of the intact events in files that are cut off or hold several documents."""
+    with Store(spark, args.store) as store:
+        events = ingest.salvage_files(store, read_folder(spark, args.folder, JSON_NAMES))
+    print(f"Events recovered: {events.count()}")
+
+
+def _infer(spark: SparkSession, args: Namespace) -> None:
+    """Load the documents with all their fields into a new folder, and print the schema inferred from them."""
+    schema, _ = ingest.load_inferred(read_folder(spark, args.folder), args.store)
+    print(schema.treeString())
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Compact the accepted documents into a nested Parquet table."""
     with Store(spark, args.store) as store:
-        ingest.archive_files(store, read_folder(spark, args.folder))
+        ingest.archive_files(store, read_folder(spark, args.folder, JSON_NAMES))
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Load the files not handled yet into the event table, and quarantine the bad ones."""
     with Store(spark, args.store) as store:
-        count = ingest.ingest_files(store, read_folder(spark, args.folder, with_empty=True))
+        count = ingest.ingest_files(store, read_folder(spark, args.folder, JSON_NAMES, with_empty=True))
     print(f"New files: {count}")
 
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Ingest files as a stream while they land."""
-    follow_folder(spark, args.folder, args.store, args.every, args.batch)
+    follow_folder(spark, args.folder, args.store, args.every, args.batch or FOLDER_BATCH_BYTES)
 
 
 def _merge_documents(spark: SparkSession, args: Namespace) -> None:
@@ -217,7 +246,7 @@ def _merge_documents(spark: SparkSession, args: Namespace) -> None:
     with Store(spark, args.store) as store:
         if args.start and not store.has(upserts.DOCUMENTS):
             upserts.start_documents(store, read_parquet(spark, args.start, "run_docs"))
-        upserts.merge_documents(store, read_folder(spark, args.folder))
+        upserts.merge_documents(store, read_folder(spark, args.folder, JSON_NAMES))
 
 
 def _merge_matrix(spark: SparkSession, args: Namespace) -> None:
@@ -233,6 +262,19 @@ def _refresh_daily_stats(spark: SparkSession, args: Namespace) -> None:
     print(f"Dates refreshed: {', '.join(map(str, dates)) or 'none'}")
 
 
+def _append_events(spark: SparkSession, args: Namespace) -> None:
+    """Add a batch of events to the event log."""
+    with Store(spark, args.store) as store:
+        retention.append_events(store, read_parquet(spark, args.events, "state_events"))
+
+
+def _maintain_events(spark: SparkSession, args: Namespace) -> None:
+    """Expire old runs from the event log, drop copies, merge small files, and list the folders no longer used."""
+    with _existing_store(spark, args.store) as store:
+        retention.maintain_events(store, args.days)
+    print(*store.unused_folders(), sep="\n")
+
+
 def _load_staff(spark: SparkSession, args: Namespace) -> None:
     """Insert rows into the typed staff and division tables, setting aside those that break a rule."""
     inserts = read_parquet(spark, args.inserts, "employee_inserts")
@@ -250,6 +292,6 @@ def _merge_staff(spark: SparkSession, args: Namespace) -> None:
 def _live(spark: SparkSession, args: Namespace) -> None:
     """Keep a live table current from a folder that Parquet event files land in."""
     job = _LIVE_TABLES[args.table](args)
-    events = watch_table(spark, args.events, SCHEMAS["state_events"], args.batch)
+    events = watch_table(spark, args.events, SCHEMAS["state_events"], args.batch or BATCH_BYTES)
     job.start(events, args.store, args.every).awaitTermination()
     reports.show([Section(args.table, _summary(type(job)), job.result(Store(spark, args.store)))])

@@ -5,18 +5,28 @@ The functions stage their changes in a :class:`Store`, and the caller's ``commit
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from steplens.analysis.files import FAULT_COLUMNS, SALVAGED_COLUMNS, salvaged_events, with_faults
 from steplens.functions.clock import utc_date
 from steplens.functions.documents import event_count, first_event, last_event
-from steplens.operators.events import flatten_documents
+from steplens.operators.events import flatten_documents, union_batches
+from steplens.session import session_setting
 from steplens.sources.dataset import SCHEMAS
+from steplens.sources.filesystem import literal_path
+from steplens.sources.inferred import events_with_extras, inferred_documents
 from steplens.sources.json_documents import accepted_documents, check_files, listed_files
 from steplens.sources.store import Store, Table
 
-FILES = Table("files", "source_file string, modified_at timestamp, status string, reason string, doc_id string")
-QUARANTINE = Table("quarantine", "source_file string, content string, reason string")
+FILES = Table(
+    "files", "source_file string, modified_at timestamp, status string, reason string, doc_id string, detail string"
+)
+QUARANTINE = Table("quarantine", f"source_file string, content string, reason string, {FAULT_COLUMNS}")
 EVENTS = Table(
     "events",
     "source_file string, pos bigint, doc_id string, run_id string, state string, ts_ms bigint, event_date date",
@@ -24,6 +34,9 @@ EVENTS = Table(
 )
 AUDIT = Table("audit", "source_file string, status string, reason string")
 ARCHIVE = Table("archive", SCHEMAS["run_docs"])
+DIAGNOSED = Table("diagnosed_files", FILES.schema)
+FAULTY = Table("faulty_files", QUARANTINE.schema)
+SALVAGED = Table("salvaged_events", f"source_file string, {SALVAGED_COLUMNS}")
 
 
 def audit_files(store: Store, files: DataFrame) -> DataFrame:
@@ -36,11 +49,45 @@ def archive_files(store: Store, files: DataFrame) -> DataFrame:
     return store.replace(ARCHIVE, accepted_documents(check_files(files)).hint("rebalance"))
 
 
+def diagnose_files(store: Store, files: DataFrame) -> DataFrame:
+    """Record every listed file, and set each faulty one aside with what is wrong and where, without loading anything.
+
+    Returns the faulty files. The tables are apart from those of :func:`ingest_files`, which can still load the rest.
+    """
+    with _checked(files) as checked:
+        faulty = store.replace(FAULTY, _explained(checked))
+        store.replace(DIAGNOSED, _file_record(checked, faulty))
+    return faulty
+
+
+def salvage_files(store: Store, files: DataFrame) -> DataFrame:
+    """Write the intact events of the files that are cut off or hold several documents, and return them."""
+    return store.replace(SALVAGED, salvaged_events(files).hint("rebalance"))
+
+
+def load_inferred(files: DataFrame, folder: str) -> tuple[StructType, DataFrame]:
+    """Write ``documents``, with every field that any file has, and their ``events`` as Parquet in a new ``folder``.
+
+    Returns the inferred schema of a document, and the events as written. Names that differ only in case stay apart,
+    and reading such documents takes ``spark.sql.caseSensitive``.
+    """
+    spark = files.sparkSession
+
+    def written(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(literal_path(f"{folder}/{name}"))
+
+    with session_setting(spark, "spark.sql.caseSensitive", "true"):
+        documents = written(inferred_documents(files), "documents")
+        return documents.schema["document"].dataType, written(events_with_extras(documents), "events")
+
+
 def ingest_files(store: Store, files: DataFrame) -> int:
     """Load the listed files that the store has not handled yet, and return how many there were.
 
-    Accepted files add their events, rejected ones go to the quarantine whole, and both are entered in the record of
-    files. A file is known by its name, so one that lands late is loaded wherever its name sorts.
+    Accepted files add their events, rejected ones go to the quarantine whole with what is wrong and where, and both
+    are entered in the record of files. A file is known by its name, so one that lands late is loaded wherever its name
+    sorts.
     """
     handled = store.read(FILES).selectExpr("source_file AS file_name")
     new = listed_files(files).join(handled, "file_name", "left_anti")
@@ -49,16 +96,32 @@ def ingest_files(store: Store, files: DataFrame) -> int:
         return 0
     if oldest is not None:
         # That count needed only names. This filter reaches the scan, which then leaves older files unopened.
-        new = new.where(f"modified_at >= timestamp_micros({oldest}) OR modified_at IS NULL")
+        new = new.where(f"modified_at >= timestamp_micros({oldest})")
 
-    checked = check_files(new).withColumn("content", F.when(F.isnotnull("reason"), F.col("content"))).persist()
-    try:
-        store.append(FILES, checked.withColumnRenamed("id", "doc_id").hint("rebalance"))
-        store.append(QUARANTINE, checked.where("reason IS NOT NULL").hint("rebalance"))
+    with _checked(new) as checked:
+        store.append(FILES, _file_record(checked, store.append(QUARANTINE, _explained(checked))))
         store.append(EVENTS, flatten_documents(accepted_documents(checked)).withColumn("event_date", utc_date("ts_ms")))
+    return count
+
+
+@contextmanager
+def _checked(files: DataFrame) -> Iterator[DataFrame]:
+    """The verdicts, parsed once for all the tables that they go to. Only rejected files keep their content."""
+    checked = check_files(files).withColumn("content", F.when(F.isnotnull("reason"), F.col("content"))).persist()
+    try:
+        yield checked
     finally:
         checked.unpersist()
-    return count
+
+
+def _explained(checked: DataFrame) -> DataFrame:
+    return with_faults(checked.where("reason IS NOT NULL").hint("rebalance"))
+
+
+def _file_record(checked: DataFrame, explained: DataFrame) -> DataFrame:
+    verdicts = checked.selectExpr("source_file", "modified_at", "status", "reason", "id AS doc_id")
+    rejected = verdicts.where("reason IS NOT NULL").join(explained.select("source_file", "detail"), "source_file")
+    return union_batches(verdicts.where("reason IS NULL"), rejected).hint("rebalance")
 
 
 def file_overview(store: Store) -> DataFrame:

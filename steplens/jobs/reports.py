@@ -13,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steplens.analysis import documents, latency
+from steplens.analysis.files import worker_errors
 from steplens.chain import DEFAULT_CHAIN, PROCESSING_SPAN, Chain, Span
 from steplens.functions.clock import minutes
 from steplens.functions.text import STEP_LINE, report_line
 from steplens.jobs.ingest import AUDIT
 from steplens.operators.discovery import discovered_step_summary
-from steplens.operators.events import DOCUMENT_ORDER, flatten_documents
-from steplens.operators.matrix import state_matrix
+from steplens.operators.matrix import document_matrix
 from steplens.operators.quantiles import SUMMARY_COLUMNS
 from steplens.operators.ranking import TOP_K, check_directions
-from steplens.sources.folder import read_folder
+from steplens.sources.folder import JSON_NAMES, read_folder
 from steplens.sources.json_documents import (
     accepted_documents,
     check_files,
@@ -64,22 +64,17 @@ def save(sections: Iterable[Section], folder: str) -> None:
         section.rows.write.parquet(f"{folder}/{section.name}")
 
 
-def file_events(files: DataFrame) -> DataFrame:
-    """The events of all readable files of any suffix. Events belong to runs by their own id, not the document's."""
-    return flatten_documents(readable_documents(visible_files(files)))
-
-
-def file_matrix(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:
-    """The state matrix of :func:`file_events`, where first means by file name and then by position.
+def file_matrix(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The state matrix of all readable files of any suffix. Events belong to runs by their own id, not the document's.
 
     It is computed at once, because it is far smaller than the files and every report passes over it several times.
     """
-    return checkpoint(state_matrix(events, columns, DOCUMENT_ORDER))
+    return checkpoint(document_matrix(readable_documents(visible_files(files)), columns))
 
 
 def identified_matrix(files: DataFrame, chain: Chain) -> DataFrame:
     """The state matrix over ``*.json`` files only, without the events that name no run."""
-    return file_matrix(file_events(listed_files(files)).where("run_id IS NOT NULL"), chain.time_columns)
+    return file_matrix(listed_files(files), chain.time_columns).where("run_id IS NOT NULL")
 
 
 def runtime_statistics(matrix: DataFrame, chain: Chain) -> DataFrame:
@@ -87,9 +82,9 @@ def runtime_statistics(matrix: DataFrame, chain: Chain) -> DataFrame:
     return latency.step_summary(matrix, chain).select("step", *SUMMARY_COLUMNS)
 
 
-def processing_spans(events: DataFrame, span: Span = PROCESSING_SPAN) -> DataFrame:
-    """Every run of :func:`file_events` with the two ends of its span and the time between, also in minutes."""
-    return _timed(state_matrix(events, span.time_columns, DOCUMENT_ORDER))
+def processing_spans(files: DataFrame, span: Span = PROCESSING_SPAN) -> DataFrame:
+    """Every run in the readable files with the two ends of its span and the time between, also in minutes."""
+    return _timed(document_matrix(readable_documents(visible_files(files)), span.time_columns))
 
 
 def step_runtime_report(
@@ -98,7 +93,7 @@ def step_runtime_report(
     """Runtime statistics per step, the top runs of each step and every run's processing time."""
     check_directions([direction])
     columns = {**chain.time_columns, "span_start_ms": span.start, "span_end_ms": span.end}
-    matrix = file_matrix(file_events(read_folder(spark, folder)), columns)
+    matrix = file_matrix(read_folder(spark, folder), columns)
     spans = _timed(matrix.selectExpr("run_id", "span_start_ms AS start_ms", "span_end_ms AS end_ms"))
     statistics = Section("step_statistics", "Runtime per step (ms)", runtime_statistics(matrix, chain).orderBy("step"))
     return [statistics, _step_leaders(matrix, chain, direction), _spans(spans, span)]
@@ -109,13 +104,13 @@ def step_top_runs_report(
 ) -> list[Section]:
     """The five slowest or fastest runs of each step, keeping ties."""
     check_directions([direction])
-    matrix = file_matrix(file_events(read_folder(spark, folder)), chain.time_columns)
+    matrix = file_matrix(read_folder(spark, folder), chain.time_columns)
     return [_step_leaders(matrix, chain, direction)]
 
 
 def processing_span_report(spark: SparkSession, folder: str, span: Span = PROCESSING_SPAN) -> list[Section]:
     """Every run's processing time."""
-    return [_spans(processing_spans(file_events(read_folder(spark, folder)), span), span)]
+    return [_spans(processing_spans(read_folder(spark, folder), span), span)]
 
 
 def top_durations_overall(
@@ -123,7 +118,8 @@ def top_durations_overall(
 ) -> list[Section]:
     """The five longest or shortest durations over all steps, listed by step."""
     check_directions([direction])
-    leaders = latency.top_durations(identified_matrix(read_folder(spark, folder), chain), chain, [direction])
+    matrix = identified_matrix(read_folder(spark, folder, JSON_NAMES), chain)
+    leaders = latency.top_durations(matrix, chain, [direction])
     return [Section("top_durations", f"The {TOP_K} {direction} step durations", leaders.orderBy("line_no"))]
 
 
@@ -154,9 +150,15 @@ def top_runs_by_elapsed(spark: SparkSession, folder: str, direction: str, record
     return [Section("top_runs", title, leaders, as_text=True), _file_record(checked)]
 
 
+def worker_error_report(spark: SparkSession, folder: str) -> list[Section]:
+    """Failures per worker and error code, the most frequent first."""
+    errors = worker_errors(read_folder(spark, folder, JSON_NAMES)).orderBy(F.desc("failures"), "worker", "error_code")
+    return [Section("worker_errors", "Failures per worker and error code", errors)]
+
+
 def _checked_folder(spark: SparkSession, folder: str, direction: str, record: str | None) -> DataFrame:
     check_directions([direction])
-    checked = materialize(check_files(read_folder(spark, folder, with_empty=True)).drop("content"))
+    checked = materialize(check_files(read_folder(spark, folder, JSON_NAMES, with_empty=True)).drop("content"))
     if record:
         with Store(spark, record) as store:
             store.replace(AUDIT, checked)

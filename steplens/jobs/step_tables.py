@@ -13,8 +13,10 @@ from steplens.chain import Chain
 from steplens.operators.joins import join_null_safe, narrow_to_keys
 from steplens.operators.matrix import position_column, state_matrix
 from steplens.sources.store import Store, Table
+from steplens.sources.workspace import materialize
 
 MATRIX = "state_matrix"
+MAX_DATES = 10_000
 _DAILY_MATRIX = "daily_stats_matrix"
 
 DAILY_STATS = Table(
@@ -23,6 +25,14 @@ DAILY_STATS = Table(
     " percentile10 double, percentile50 double, percentile90 double",
     date_column="start_date",
 )
+# How many runs took each duration. Withdrawn durations are added with negative counts.
+DAILY_DURATIONS = Table(
+    "daily_durations",
+    "start_date date, step_code string, duration_ms bigint, runs bigint",
+    key=("start_date", "step_code", "duration_ms"),
+    date_column="start_date",
+    merge=("sum(runs) AS runs",),
+)
 LATENCY_SUMMARIES = Table("latency_summaries", "step_code string, start_date date, buckets map<int, bigint>")
 
 
@@ -32,6 +42,10 @@ class MatrixChange(NamedTuple):
     before: DataFrame
     after: DataFrame
 
+    def signed(self) -> DataFrame:
+        """Both as one matrix, with ``runs`` 1 for a row that is added and -1 for one that is withdrawn."""
+        return self.after.withColumn("runs", F.lit(1)).unionByName(self.before.withColumn("runs", F.lit(-1)))
+
 
 def _matrix_table(chain: Chain, name: str) -> Table:
     """Every time is stored with the ``seq`` of its event, so that a later batch can tell which came first."""
@@ -52,9 +66,9 @@ def merge_matrix(store: Store, events: DataFrame, chain: Chain, name: str = MATR
     """
     table = _matrix_table(chain, name)
     store.pin("chain", repr(chain))
-    stored = store.read(table)
+    stored = narrow_to_keys(store.read(table), events, ["run_id"])
     batch = state_matrix(events, chain.time_columns, with_positions=True)
-    known = narrow_to_keys(stored, events, ["run_id"]).select("run_id", F.struct(*stored.columns[1:]).alias("stored"))
+    known = stored.select("run_id", F.struct(*stored.columns[1:]).alias("stored"))
 
     cells, improvements = [], ["stored IS NULL"]
     for time in chain.time_columns:
@@ -69,18 +83,23 @@ def merge_matrix(store: Store, events: DataFrame, chain: Chain, name: str = MATR
 
 
 def refresh_daily_stats(store: Store, events: DataFrame, chain: Chain) -> list[str]:
-    """Merge new or late events and recompute the dates of the runs they change, which are returned.
+    """Merge new or late events and recompute the dates whose durations they change, which are returned.
 
-    A late event can move a duration to another date, so the dates before and after the change both count. They are
-    handled as text, because a wrong clock can give a year that Python's dates cannot hold.
+    A late event can move a duration to another date, so the dates before and after the change both count. Only the
+    stored durations of those dates are read. Dates are handled as text, because a wrong clock can give a year that
+    Python's dates cannot hold; more than :data:`MAX_DATES` in one batch are an error, as each becomes a folder.
     """
-    change = merge_matrix(store, events, chain, _DAILY_MATRIX)
-    touched = dated_durations(change.before.unionByName(change.after), chain).select("start_date").dropna().distinct()
-    dates = sorted(day for (day,) in touched.selectExpr("string(start_date)").collect())
+    signed = dated_durations(merge_matrix(store, events, chain, _DAILY_MATRIX).signed(), chain)
+    net = signed.groupBy(*DAILY_DURATIONS.key).agg(F.expr("sum(runs) AS runs"))
+    net = materialize(net.where("runs != 0 AND start_date IS NOT NULL"))
+    dates = sorted(day for (day,) in net.selectExpr("string(start_date)").distinct().take(MAX_DATES + 1))
+    if len(dates) > MAX_DATES:
+        raise ValueError(f"The events touch more than {MAX_DATES} dates; check the unit of their times")
     if dates:
+        store.upsert(DAILY_DURATIONS, net)
         affected = F.col("start_date").isin([F.lit(day).cast("date") for day in dates])
-        durations = dated_durations(read_matrix(store, chain, _DAILY_MATRIX), chain).where(affected)
-        store.replace_dates(DAILY_STATS, daily_summary(durations), dates)
+        durations = store.read(DAILY_DURATIONS).where(affected).where("runs > 0")
+        store.replace_dates(DAILY_STATS, daily_summary(durations, weight="runs"), dates)
     return dates
 
 

@@ -1,26 +1,39 @@
 """Learn a map of the process from the feed: its main path, optional steps, branches and retry loops.
 
 The evidence is the directly-follows graph, weighed by distinct runs so that a probe or a retry storm counts once.
-Moves made by too few runs are noise and stay out of the model; ``analysis.process.transitions`` lists them all.
+The model holds the frequent moves and states, with a way from start to end through each. All other moves are noise.
 """
 
 from __future__ import annotations
 
+import heapq
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steplens.chain import ARROW
 from steplens.operators.events import complete_events, union_batches
+from steplens.operators.joins import join_null_safe
 from steplens.operators.running import preceding_last
 from steplens.operators.sequences import along_runs
+from steplens.sources.dataset import constant_table
 from steplens.sources.workspace import checkpoint, materialize
 
 MAX_MODEL_MOVES = 10_000
 
+# From one state to another; None is the start or the end.
+Move = tuple[str | None, str | None]
+
 
 def process_model(events: DataFrame, min_run_share: float = 0.005) -> DataFrame:
-    """The moves made by at least ``min_run_share`` of the runs, each with its ``kind``:
+    """Every move in the feed, with its ``kind``.
 
+    A move or state is frequent if at least ``min_run_share`` of the runs make or reach it. A frequent state that only
+    rare moves lead to or from, such as a cancellation that can come at any step, gets its best-supported way.
+
+    * ``noise``, for the moves outside the model;
     * ``start`` and ``end``, where ``from_state`` or ``to_state`` is null;
     * ``main``, along the most travelled path;
     * ``skip``, ahead on that path, past the optional states named in ``skipped``;
@@ -29,14 +42,18 @@ def process_model(events: DataFrame, min_run_share: float = 0.005) -> DataFrame:
     * ``branch``, off the main path, and ``rejoin``, back onto it.
     """
     moves = checkpoint(_follows(events))
-    runs = moves.where("from_state IS NULL").select(F.sum("runs")).scalar()
-    model = moves.withColumn("run_share", F.col("runs") / runs).where(F.col("run_share") >= min_run_share)
+    runs = moves.where("from_state IS NULL").select(F.sum("runs")).first()[0] or 1
+    model = _model_moves(moves, runs, min_run_share)
+    origins, targets = (pa.array([move[side] for move in model], pa.string()) for side in (0, 1))
+    chosen = constant_table(events.sparkSession, from_state=origins, to_state=targets).withColumn("chosen", F.lit(True))
     return (
-        model.withColumn("path", F.lit(_main_path(model)).cast("array<string>"))
+        join_null_safe(moves, F.broadcast(chosen), ["from_state", "to_state"], "left")
+        .withColumns({"run_share": F.col("runs") / runs, "path": F.lit(_main_path(model)).cast("array<string>")})
         .selectExpr("*", "array_position(path, from_state) AS origin", "array_position(path, to_state) AS target")
         .selectExpr(
             "*",
-            """CASE WHEN from_state IS NULL THEN 'start'
+            """CASE WHEN chosen IS NULL THEN 'noise'
+                    WHEN from_state IS NULL THEN 'start'
                     WHEN to_state IS NULL THEN 'end'
                     WHEN from_state = to_state THEN 'repeat'
                     WHEN origin > 0 AND target = origin + 1 THEN 'main'
@@ -77,12 +94,44 @@ def _follows(events: DataFrame) -> DataFrame:
     return evidence.groupBy("from_state", "to_state").agg(*totals)
 
 
-def _main_path(model: DataFrame) -> list[str]:
+def _model_moves(moves: DataFrame, runs: int, min_share: float) -> list[Move]:
+    """The frequent moves, and those that put every frequent state on a way from start to end, by falling support."""
+    visitors = moves.where("to_state IS NOT NULL").groupBy("to_state").agg(F.expr("sum(first_entries) AS runs"))
+    states = [row.to_state for row in visitors.where(F.col("runs") / runs >= min_share).take(MAX_MODEL_MOVES + 1)]
+    origin_known, target_known = (F.col(end).isin(states) | F.isnull(end) for end in ("from_state", "to_state"))
+    strongest = moves.orderBy(~(origin_known & target_known), F.desc("runs"), "from_state", "to_state")
+    support = {(row.from_state, row.to_state): row.runs for row in strongest.take(MAX_MODEL_MOVES + 1)}
+    candidates = sorted(support, key=support.get, reverse=True)
+
+    model = {move for move in candidates if support[move] / runs >= min_share}
+    for side in (0, 1):
+        ways = _strongest_ways(candidates, side)
+        if len(model) > MAX_MODEL_MOVES or not ways.keys() >= set(states):
+            raise ValueError(f"The model would need more than {MAX_MODEL_MOVES} moves: raise min_run_share")
+        for state in states:
+            while state is not None:
+                model.add(ways[state])
+                state = ways[state][side]
+    return [move for move in candidates if move in model]
+
+
+def _strongest_ways(moves: list[Move], side: int) -> dict[str, Move]:
+    """Each state's move in a maximum spanning tree grown from the start (``side`` 0) or back from the end (1)."""
+    ranks = defaultdict(list)
+    for rank, move in enumerate(moves):
+        ranks[move[side]].append(rank)
+    ways, frontier = {}, ranks[None]
+    while frontier:
+        move = moves[heapq.heappop(frontier)]
+        if (state := move[1 - side]) is not None and state not in ways:
+            ways[state] = move
+            for rank in ranks[state]:
+                heapq.heappush(frontier, rank)
+    return ways
+
+
+def _main_path(moves: list[Move]) -> list[str]:
     """From the start, follow the move of most runs to a new state until most runs end."""
-    by_support = model.orderBy(F.desc("runs"), "from_state", "to_state").select("from_state", "to_state")
-    moves = by_support.take(MAX_MODEL_MOVES + 1)
-    if len(moves) > MAX_MODEL_MOVES:
-        raise ValueError(f"The model would have more than {MAX_MODEL_MOVES} moves: raise min_run_share")
     path, state = [], None
     while True:
         state = next((target for origin, target in moves if origin == state and target not in path), None)

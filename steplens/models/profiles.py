@@ -35,7 +35,7 @@ def clusters(matrix: DataFrame, chain: Chain, kinds: int = 4, max_misplaced: flo
 
     Lloyd's method starts from equal groups by total time, which MLlib's DataFrame API cannot be told to do. The
     result is therefore repeatable and never worse than that plain split. It stops once at most ``max_misplaced``
-    of the runs are nearer to another centre than to their own.
+    of the runs are nearer to another centre than to their own, and fails if that has not happened after many passes.
     """
     profiles = materialize(number_rows(run_profiles(matrix, chain), ["total_ms", "run_id"], "place"))
     runs, shape = profiles.count(), (kinds, len(chain))
@@ -48,6 +48,9 @@ def clusters(matrix: DataFrame, chain: Chain, kinds: int = 4, max_misplaced: flo
             break
         assigned = _measured(profiles, seeds).selectExpr(*profiles.columns, "nearest AS cluster_no")
         centres = next_centres
+    else:
+        if runs:
+            raise RuntimeError(f"The clusters have not settled after {_MAX_PASSES} passes: raise max_misplaced")
     return _measured(assigned, centres).selectExpr(
         "run_id", "total_ms", "cluster_no", "distances[cluster_no] AS distance"
     )

@@ -42,6 +42,13 @@ def split_valid(rows: DataFrame, fields: Sequence[Field]) -> tuple[DataFrame, Da
     return checked.where("reason = ''").drop("reason"), checked.where("reason != ''")
 
 
+def refused_rows(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """The rows that break a rule, exactly as submitted, with all their ``reasons`` as ``column:rule,column:rule``."""
+    reasons = F.transform(_broken_rules(fields), lambda found: F.concat_ws(":", found["column_name"], found["rule"]))
+    checked = coerce(rows.select("*", F.struct("*").alias("_submitted")), fields)
+    return checked.select("_submitted.*", F.array_join(reasons, ",").alias("reasons")).where("reasons != ''")
+
+
 def _broken_rules(fields: Sequence[Field]) -> Column:
     def finding(condition: str, field: Field, rule: str, length: str) -> str:
         details = f"'{field.name}' AS column_name, '{rule}' AS rule, CAST({length} AS BIGINT) AS value_length"

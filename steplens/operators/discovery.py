@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from steplens.functions.text import step_label
 from steplens.operators.events import DOCUMENT_ORDER, FEED_ORDER, flatten_documents
 from steplens.operators.joins import lookup
-from steplens.operators.matrix import state_matrix
 from steplens.operators.quantiles import SUMMARY_COLUMNS, distribution
 from steplens.operators.ranking import number_rows
 from steplens.sources.workspace import materialize
@@ -71,7 +70,8 @@ def pivot_all_states(events: DataFrame) -> DataFrame:
     """The state matrix with a column for every state in the feed, in first-seen order.
 
     Each column's ``state`` metadata holds the exact text that :func:`state_columns` named it after.
-    As with Spark's own pivot, more states than ``spark.sql.pivotMaxValues`` are an error.
+    As with Spark's own pivot, more states than ``spark.sql.pivotMaxValues`` are an error. A run's times are
+    gathered in a map first, so the work per event does not grow with the number of states.
     """
     most = int(events.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     first_seen = events.where("state IS NOT NULL").groupBy("state").agg(F.min("seq").alias("seq"))
@@ -80,9 +80,11 @@ def pivot_all_states(events: DataFrame) -> DataFrame:
         raise ValueError(f"More than {most} states: raise spark.sql.pivotMaxValues or use first_visits")
     if not states:
         return events.select("run_id").distinct()
-    columns = state_columns(states)
-    described = [F.col(name).alias(name, metadata={"state": state}) for name, state in columns.items()]
-    return state_matrix(events, columns).select("run_id", *described)
+    first_times = events.groupBy("run_id", "state").agg(F.expr("min_by(ts_ms, if(ts_ms IS NULL, NULL, seq)) AS ts_ms"))
+    visited = F.expr("map_from_entries(collect_list(struct(state, ts_ms)) FILTER (WHERE state IS NOT NULL)) AS times")
+    times = F.col("times")
+    cells = [times[state].alias(name, metadata={"state": state}) for name, state in state_columns(states).items()]
+    return first_times.groupBy("run_id").agg(visited).select("run_id", *cells)
 
 
 def state_columns(states: Sequence[str]) -> dict[str, str]:

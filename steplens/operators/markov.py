@@ -76,8 +76,10 @@ def _add_expected(rewards: DataFrame, moves: DataFrame, values: DataFrame, names
 def _bypass(other_moves: DataFrame, own_moves: DataFrame, chosen: DataFrame) -> DataFrame:
     """Replace each move into a chosen state by moves to where that state leads."""
     exits = own_moves.selectExpr("state AS to_state", "to_state AS exit", "share AS exit_share")
-    through = other_moves.join(exits, "to_state").selectExpr("state", "exit AS to_state", "share * exit_share AS share")
-    direct = other_moves.join(chosen.selectExpr("state AS to_state"), "to_state", "anti")
+    through = lookup(other_moves, exits, ["to_state"], spread_by="state", how="inner").selectExpr(
+        "state", "exit AS to_state", "share * exit_share AS share"
+    )
+    direct = lookup(other_moves, chosen.selectExpr("state AS to_state"), ["to_state"], spread_by="state", how="anti")
     return direct.unionByName(through).groupBy("state", "to_state").agg(F.sum("share").alias("share"))
 
 

@@ -35,6 +35,24 @@ def state_matrix(
     return slotted.groupBy("run_id").agg(*map(F.expr, cells))
 
 
+def document_matrix(documents: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The :func:`state_matrix` of the elements of documents, where first means by file name and then by position.
+
+    Elements belong to runs by their own id. A document whose elements share one, as nearly all do, is reduced to a
+    single row inside its array, so the aggregation sorts about one row per file instead of one per event.
+    """
+    pieces = "if(size(array_distinct(stats.id)) = 1, array(stats), transform(stats, event -> array(event)))"
+    timed = (
+        documents.selectExpr("source_file", f"posexplode({pieces}) AS (pos, piece)")
+        .selectExpr("*", "piece[0].id AS run_id", "filter(piece, event -> event.utctimestamp IS NOT NULL) AS timed")
+        .selectExpr("run_id", "source_file", "pos", "timed.state AS states", "timed.utctimestamp AS times")
+    )
+    places = {name: F.array_position("states", state).cast("int") for name, state in columns.items()}
+    firsts = {name: F.get("times", place - 1) for name, place in places.items()}
+    cell = "min_by(`{0}`, struct(source_file, pos)) FILTER (WHERE `{0}` IS NOT NULL) AS `{0}`"
+    return timed.withColumns(firsts).groupBy("run_id").agg(*(F.expr(cell.format(name)) for name in columns))
+
+
 def first_visits(events: DataFrame) -> DataFrame:
     """One row per run and state of the feed: its ``visits``, first logged time and earliest time."""
     return (

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from steplens.functions.clock import dates_from
 from steplens.operators.joins import join_null_safe
 from steplens.operators.running import band, rows_before
 
@@ -54,6 +55,23 @@ def distribution(
     return _read_off(near.repartition(*by) if by else near, by, percents)
 
 
+def trailing_distribution(
+    rows: DataFrame, by: Sequence[str], date: str, days: int, value: str, percents: Sequence[int]
+) -> DataFrame:
+    """The :func:`distribution` of each group over the ``days`` that end on each ``date`` on which it has a value.
+
+    Each date belongs to several windows, but only its band counts and its values in the wanted bands are shuffled once
+    for each of them.
+    """
+    values = rows.dropna(subset=[date, value]).selectExpr(*by, f"{date} AS _day", f"{value} AS _value", "1L AS _weight")
+    daily, keys = _tally(values).withColumn("_band", band("_value")), [*by, date]
+    wanted = _wanted_bands(daily.withColumn(date, F.explode(dates_from("_day", days))), keys, percents)
+    wanted = join_null_safe(wanted, daily.selectExpr(*by, f"_day AS {date}").distinct(), keys, "left_semi")
+    asked = wanted.withColumn("_day", F.explode(dates_from(F.date_sub(date, days - 1), days)))
+    near = join_null_safe(daily, asked.hint("shuffle_hash"), [*by, "_day", "_band"]).drop("_day")
+    return _read_off(_tally(near.repartition(*keys)), keys, percents)
+
+
 def _tally(values: DataFrame) -> DataFrame:
     others = [name for name in values.columns if name != "_weight"]
     return values.groupBy(*others).agg(F.expr("sum(_weight) AS _weight"))

@@ -125,14 +125,12 @@ def visit_durations(events: DataFrame, chain: Chain) -> DataFrame:
 def timestamp_lists(events: DataFrame) -> DataFrame:
     """Per run and state, the number of ``visits`` and all their ``timestamps`` in arrival order, comma-separated.
 
-    A hot run is sorted and written out stretch by stretch, so its last task only joins finished pieces of text.
+    A hot run is sorted and written out stretch by stretch, so its last task only joins finished pieces of text. One
+    text cannot exceed 2 GB, about 150 million visits; :func:`timestamp_list_parts` has no such limit.
     """
-    events = complete_events(events).select("seq", "run_id", "state", "ts_ms")
-    stretched = _with_stretches(events)
-    if stretched is None:
-        return _list_times(events, ["run_id", "state"])
-    lists = _list_times(stretched.where("stretch IS NULL"), ["run_id", "state"])
-    pieces = _list_times(stretched.where("stretch IS NOT NULL"), ["run_id", "state", "stretch"])
+    lists, pieces = _lists_and_pieces(events)
+    if pieces is None:
+        return lists
     return lists.unionByName(
         pieces.groupBy("run_id", "state").agg(
             F.expr("sum(visits) AS visits"),
@@ -141,6 +139,26 @@ def timestamp_lists(events: DataFrame) -> DataFrame:
     )
 
 
+def timestamp_list_parts(events: DataFrame) -> DataFrame:
+    """The :func:`timestamp_lists` with those of hot runs left in pieces, numbered by ``part`` from 1 in their order."""
+    lists, pieces = _lists_and_pieces(events)
+    whole = lists.withColumn("part", F.lit(1))
+    if pieces is None:
+        return whole
+    part = F.row_number().over(Window.partitionBy("run_id", "state").orderBy("stretch"))
+    return whole.unionByName(pieces.withColumn("part", part).drop("stretch"))
+
+
+def _lists_and_pieces(events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The whole lists of ordinary runs, and those of the hot runs, if any, per ``stretch``."""
+    events = complete_events(events).select("seq", "run_id", "state", "ts_ms")
+    stretched = _with_stretches(events)
+    if stretched is None:
+        return _list_times(events, ["run_id", "state"]), None
+    lists = _list_times(stretched.where("stretch IS NULL"), ["run_id", "state"])
+    return lists, _list_times(stretched.where("stretch IS NOT NULL"), ["run_id", "state", "stretch"])
+
+
 def _list_times(events: DataFrame, by: Sequence[str]) -> DataFrame:
     visits = events.repartition(*by).groupBy(*by).agg(F.expr("sort_array(collect_set(struct(seq, ts_ms))) AS visits"))
     return visits.selectExpr(

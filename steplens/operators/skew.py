@@ -16,6 +16,7 @@ HOT_KEY_SETTING = "spark.steplens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_HOT_KEY = 200
+_MAX_SAMPLED_ROWS = 100_000_000
 _PIECES_PER_PARTITION = 4
 _BYTES_PER_ROW = 32
 
@@ -30,23 +31,35 @@ def piece_count(spark: SparkSession) -> int:
     return _PIECES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_tiny(rows: DataFrame) -> bool:
     """Whether the planner's size estimate alone shows that looking into the keys of ``rows`` is not worth a job."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size) <= hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
+    return estimated_bytes(rows) <= hot_key_rows(rows.sparkSession) * _BYTES_PER_ROW
 
 
 def _sample_fraction(spark: SparkSession) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_key_rows(spark))
 
 
+def _largest_input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind ``rows``. Unlike estimates for joins, sizes of files can be trusted."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return max((int(scan.stats().sizeInBytes()) for scan in scans if scan.nodeName() == "LogicalRelation"), default=0)
+
+
 def skew_sample(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Just enough of the rows to show every hot key clearly.
 
     ``by`` names a column that differs between the rows of a key. Sampling on its hash is a plain filter, which
-    Catalyst can push below an aggregation by that column, so the search stays cheap on derived rows.
+    Catalyst can push below an aggregation by that column, so the search stays cheap on derived rows. The sample stops
+    growing at about 100 million rows; beyond that a key must hold two millionths of the input to count as hot.
     """
-    fraction = _sample_fraction(rows.sparkSession)
+    affordable = _MAX_SAMPLED_ROWS * _BYTES_PER_ROW / max(_largest_input_bytes(rows), 1)
+    fraction = min(_sample_fraction(rows.sparkSession), affordable)
     if by is None:
         return rows.sample(fraction, seed=0)
     return rows.where(f"shiftrightunsigned(xxhash64(`{by}`), 32) < {math.ceil(fraction * 2**32)}")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steplens.analysis import documents, quality
+from steplens.analysis import documents, files
 from steplens.functions.documents import is_complete
 from steplens.operators.discovery import discovered_step_summary
 from steplens.operators.events import flatten_documents, union_batches
@@ -58,4 +58,4 @@ def linked_run_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path in the run files, with the JSON types it takes and how often."""
-    return quality.field_profile(read_run_files(spark, data_dir))
+    return files.field_profile(read_run_files(spark, data_dir))

@@ -71,7 +71,7 @@ elements AS (
            json_type(element) NOT IN ('OBJECT', 'NULL') AS stray,
            coalesce(json_type(element, '$.utcTimeStamp'), 'NULL') AS time_type,
            if(time_type IN ('BIGINT', 'UBIGINT'), try_cast(element ->> 'utcTimeStamp' AS BIGINT), NULL) AS ts_ms,
-           time_type != 'NULL' AND ts_ms IS NULL AS bad_time
+           time_type != 'NULL' AND ts_ms IS NULL AS bad_time, element
     FROM (
         SELECT source_file, doc_id, unnest(items) AS element, generate_subscripts(items, 1) AS pos
         FROM (SELECT source_file, doc ->> 'id' AS doc_id, json_extract(doc, '$.stats[*]') AS items FROM objects)

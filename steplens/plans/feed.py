@@ -106,6 +106,11 @@ def state_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     return workload.outages(read_events(spark, data_dir), read_chain(spark, data_dir))
 
 
+def state_outages_by_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silences of each chain state in which twenty or more events were to be expected at that time of the week."""
+    return workload.outages_by_load(read_events(spark, data_dir), read_chain(spark, data_dir))
+
+
 def fast_clock_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs with events stamped over a minute after their own arrival, which proves a wrong clock."""
     return quality.fast_clocks(read_events(spark, data_dir))

@@ -202,3 +202,35 @@ latest AS (
 )
 SELECT * FROM latest WHERE state NOT IN ('DOCUMENT_PROCESSED', 'FAILED', 'CANCELLED') AND idle_ms > 3600000
 """
+
+STATE_OUTAGES_BY_LOAD = f"""
+WITH {EVENTS}, {CHAIN},
+used AS (SELECT *, floor(ts_ms / 3600000)::BIGINT AS hour FROM ev SEMI JOIN chain USING (state)),
+dates AS (SELECT DISTINCT floor(hour / 24)::BIGINT * 24 AS midnight FROM used),
+counts AS (
+    SELECT state, hour, count(seq) AS events
+    FROM (SELECT unnest(range(midnight, midnight + 24)) AS hour FROM dates)
+    CROSS JOIN chain
+    LEFT JOIN used USING (state, hour)
+    GROUP BY state, hour
+),
+loads AS (SELECT state, (hour % 168 + 168) % 168 AS slot, quantile_cont(events, 0.5) AS usual FROM counts GROUP BY ALL),
+silences AS (
+    SELECT state, ts_ms AS start_ms, lead(ts_ms) OVER w IS NULL AS ongoing,
+           coalesce(lead(ts_ms) OVER w, (SELECT max(received_ms) FROM used)) AS end_ms
+    FROM (SELECT DISTINCT state, ts_ms FROM used)
+    WINDOW w AS (PARTITION BY state ORDER BY ts_ms)
+),
+spanned AS (
+    SELECT *, unnest(generate_series(floor(start_ms / 3600000)::BIGINT, floor(end_ms / 3600000)::BIGINT)) AS hour
+    FROM silences
+    WHERE start_ms < end_ms
+)
+SELECT state, start_ms, end_ms,
+       sum(usual * (least(end_ms, (hour + 1) * 3600000) - greatest(start_ms, hour * 3600000))) / 3600000
+           AS expected_events,
+       ongoing
+FROM (SELECT *, (hour % 168 + 168) % 168 AS slot FROM spanned) JOIN loads USING (state, slot)
+GROUP BY state, start_ms, end_ms, ongoing
+HAVING expected_events >= 20
+"""

@@ -1,55 +1,71 @@
-"""The live tables, backfilled by replaying the dataset through their streaming jobs."""
+"""The live tables, brought up to date by streaming a dataset's table through their jobs.
+
+A table is read where it lies, in batches of whole files of about ``batch_bytes``. With a ``path`` the live table is
+kept there, and a later call resumes with the files that have been added since.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from steplens.plans.inputs import store_path
 from steplens.sources.dataset import SCHEMAS, read_chain, table_path
-from steplens.sources.workspace import scratch_path
 from steplens.streaming.alerts import DeadlineAlerts
-from steplens.streaming.backfill import backfill
 from steplens.streaming.counts import RunStatus, StateCounts
 from steplens.streaming.files import FileIngest
-from steplens.streaming.job import StreamJob
+from steplens.streaming.job import BATCH_BYTES, watch_table
 from steplens.streaming.timings import SpanTotals, StepFigures, TopRuns
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, job: StreamJob, table: str = "state_events", arrival: str = "received_at"
-) -> DataFrame:
-    return backfill(spark, job, table_path(data_dir, table), SCHEMAS[table], arrival, scratch_path(spark, "store"))
+def _stream(spark: SparkSession, data_dir: str, batch_bytes: int, table: str = "state_events") -> DataFrame:
+    return watch_table(spark, table_path(data_dir, table), SCHEMAS[table], batch_bytes)
 
 
-def stream_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_file_ingest(
+    spark: SparkSession, data_dir: str, path: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each run file's status and stored events after streaming ingest."""
-    return _replay(spark, data_dir, FileIngest(), "run_files", "modified_at")
+    return FileIngest().run(_stream(spark, data_dir, batch_bytes, "run_files"), store_path(spark, path))
 
 
-def stream_state_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_counts(
+    spark: SparkSession, data_dir: str, path: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Events and runs entering each state per five minutes, late arrivals included."""
-    return _replay(spark, data_dir, StateCounts())
+    return StateCounts().run(_stream(spark, data_dir, batch_bytes), store_path(spark, path))
 
 
-def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_status(
+    spark: SparkSession, data_dir: str, path: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Every run's current state, which late events cannot set back."""
-    return _replay(spark, data_dir, RunStatus())
+    return RunStatus().run(_stream(spark, data_dir, batch_bytes), store_path(spark, path))
 
 
-def stream_step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_step_stats(
+    spark: SparkSession, data_dir: str, path: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Each step's count, extremes and mean, even when a step's two ends arrive far apart."""
-    return _replay(spark, data_dir, StepFigures(read_chain(spark, data_dir)))
+    job = StepFigures(read_chain(spark, data_dir))
+    return job.run(_stream(spark, data_dir, batch_bytes), store_path(spark, path))
 
 
-def stream_span_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_span_totals(
+    spark: SparkSession, data_dir: str, path: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Every run's processing time summed over its retries."""
-    return _replay(spark, data_dir, SpanTotals())
+    return SpanTotals().run(_stream(spark, data_dir, batch_bytes), store_path(spark, path))
 
 
-def stream_deadline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_deadline_alerts(
+    spark: SparkSession, data_dir: str, path: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The standing alerts for processing starts without an end within five minutes."""
-    return _replay(spark, data_dir, DeadlineAlerts())
+    return DeadlineAlerts().run(_stream(spark, data_dir, batch_bytes), store_path(spark, path))
 
 
-def stream_top_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_top_runs(
+    spark: SparkSession, data_dir: str, path: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The board of the five slowest and five fastest runs by elapsed time."""
-    return _replay(spark, data_dir, TopRuns())
+    return TopRuns().run(_stream(spark, data_dir, batch_bytes), store_path(spark, path))

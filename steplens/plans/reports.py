@@ -7,17 +7,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steplens.analysis import documents, latency
+from steplens.analysis import documents, files, latency
 from steplens.jobs import reports
 from steplens.operators.discovery import discovered_step_summary
 from steplens.sources.dataset import read_chain, read_run_files
 from steplens.sources.json_documents import accepted_documents, check_files
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.file_events(read_run_files(spark, data_dir))
-
-
 def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted_documents(check_files(read_run_files(spark, data_dir)))
 
@@ -25,20 +21,20 @@ def _accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 def step_runtime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes, mean and exact percentiles of each declared step, from the run files."""
     chain = read_chain(spark, data_dir)
-    matrix = reports.file_matrix(_events(spark, data_dir), chain.time_columns)
+    matrix = reports.file_matrix(read_run_files(spark, data_dir), chain.time_columns)
     return reports.runtime_statistics(matrix, chain).orderBy("step")
 
 
 def step_top_runs_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five slowest and five fastest runs of each declared step, keeping ties."""
     chain = read_chain(spark, data_dir)
-    matrix = reports.file_matrix(_events(spark, data_dir), chain.time_columns)
+    matrix = reports.file_matrix(read_run_files(spark, data_dir), chain.time_columns)
     return latency.top_runs_per_step(matrix, chain).orderBy("direction", "step", "rank", "run_id")
 
 
 def processing_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every run's time from the start of pre-processing to the end of the main processing."""
-    return reports.processing_spans(_events(spark, data_dir))
+    return reports.processing_spans(read_run_files(spark, data_dir))
 
 
 def top_durations_overall(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +57,8 @@ def top_runs_by_span(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_runs_by_elapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five slowest and five fastest runs by elapsed time, added over all files of an id."""
     return documents.top_by_elapsed(_accepted(spark, data_dir))
+
+
+def worker_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per worker and error code, from the extra fields of the accepted files."""
+    return files.worker_errors(read_run_files(spark, data_dir))

@@ -86,3 +86,19 @@ SELECT direction, row_number() OVER (PARTITION BY direction ORDER BY sign * elap
 FROM totals, directions
 QUALIFY place <= 5
 """
+
+WORKER_ERROR_REPORT = f"""
+WITH {CHECKED_FILES},
+worked AS (
+    SELECT doc_id, state, ts_ms, (element -> '$.error.retry')::VARCHAR = 'true' AS retry,
+           if(json_type(element, '$.worker') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), element ->> 'worker', NULL) AS worker,
+           if(json_type(element, '$.error.code') IN ('VARCHAR', 'BIGINT', 'UBIGINT'), element ->> '$.error.code', NULL)
+               AS error_code
+    FROM elements SEMI JOIN accepted USING (source_file)
+)
+SELECT worker, error_code, count(*) AS failures, count(DISTINCT doc_id) AS runs, count(*) FILTER (retry) AS retryable,
+       min(ts_ms) AS first_ms, max(ts_ms) AS last_ms, worker_events, failures / worker_events AS failure_rate
+FROM (SELECT *, count(*) OVER (PARTITION BY worker) AS worker_events FROM worked)
+WHERE state = 'FAILED'
+GROUP BY worker, error_code, worker_events
+"""

@@ -7,7 +7,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from steplens.analysis import staff
-from steplens.jobs.staff import STAFF, all_violations, load_tables, merge_inserts, start_staff
+from steplens.jobs.staff import EMPLOYEE_FIELDS, STAFF, all_violations, load_tables, merge_inserts, start_staff
+from steplens.operators.constraints import refused_rows
 from steplens.plans.inputs import open_store, store_path
 from steplens.sources.dataset import read_parquet, read_table
 
@@ -56,6 +57,11 @@ def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_violations(*_tables(spark, data_dir), read_table(spark, data_dir, "employee_inserts"))
 
 
+def rejected_employee_inserts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The submitted rows that the typed load refuses, each as submitted and with all its reasons."""
+    return refused_rows(read_table(spark, data_dir, "employee_inserts"), EMPLOYEE_FIELDS)
+
+
 def employee_table_load(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The typed staff table after inserting the submitted rows that keep its constraints."""
     inserts, divisions = read_table(spark, data_dir, "employee_inserts"), read_table(spark, data_dir, "divisions")

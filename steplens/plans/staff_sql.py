@@ -115,3 +115,16 @@ SELECT *, if(employee_id IN (SELECT employee_id FROM employees), 'updated', 'ins
 UNION ALL
 SELECT *, 'kept' FROM employees ANTI JOIN winners USING (employee_id)
 """
+
+REJECTED_EMPLOYEE_INSERTS = """
+SELECT *, concat_ws(',',
+    if(employee_id IS NULL, 'employee_id:not_null', NULL),
+    if(length(employee_id::VARCHAR) > 9, 'employee_id:too_long', NULL),
+    if(length(rtrim(employee_name, ' ')) > 9, 'employee_name:too_long', NULL),
+    if(division_id IS NULL, 'division_id:not_null', NULL),
+    if(length(rtrim(division_id, ' ')) > 7, 'division_id:too_long', NULL),
+    if(length(manager_id::VARCHAR) > 9, 'manager_id:too_long', NULL)
+) AS reasons
+FROM employee_inserts
+WHERE reasons != ''
+"""

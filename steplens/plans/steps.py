@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from steplens.analysis import latency, sketches, trends, workload
-from steplens.operators.matrix import span_durations, wide_durations
+from steplens.operators.matrix import document_matrix, span_durations, wide_durations
 from steplens.operators.ranking import FASTEST, SLOWEST
 from steplens.plans.inputs import all_runs, identified_runs
-from steplens.sources.dataset import read_events
+from steplens.sources.dataset import read_events, read_table
 
 
 def step_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,13 @@ def weekly_step_regressions(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.weekly_regressions(*identified_runs(spark, data_dir))
 
 
+def step_baseline_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far, and in which direction, each step's durations in the feed have shifted from the archive's."""
+    live, chain = identified_runs(spark, data_dir)
+    base = document_matrix(read_table(spark, data_dir, "run_docs"), chain.time_columns).where("run_id IS NOT NULL")
+    return trends.compare_steps(base, live, chain)
+
+
 def rolling_step_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each step's exact median and 90th percentile over the trailing seven days."""
     return trends.rolling_percentiles(*identified_runs(spark, data_dir))

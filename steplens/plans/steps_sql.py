@@ -209,3 +209,30 @@ FROM levels
 WHERE change = 1
 GROUP BY step_code, start_date
 """
+
+STEP_BASELINE_COMPARISON = f"""
+WITH live AS (WITH {FIRST_TIMES}, {DURATIONS} SELECT step_code, duration_ms FROM durations),
+base AS (
+    WITH firsts AS (
+        SELECT e.id AS run_id, e.state, arg_min(e.utctimestamp, (source_file, pos)) AS ts_ms
+        FROM (SELECT source_file, unnest(stats) AS e, generate_subscripts(stats, 1) AS pos FROM run_docs)
+        WHERE e.id IS NOT NULL AND e.utctimestamp IS NOT NULL
+        GROUP BY ALL
+    ), {DURATIONS}
+    SELECT step_code, duration_ms FROM durations
+),
+ranked AS (
+    SELECT *, rank() OVER up + (count(*) OVER (PARTITION BY step_code, duration_ms) - 1) / 2 AS mid_rank,
+           sum(is_live) OVER up / sum(is_live) OVER step - sum(1 - is_live) OVER up / sum(1 - is_live) OVER step AS gap
+    FROM (SELECT *, 0 AS is_live FROM base UNION ALL SELECT *, 1 FROM live)
+    WINDOW step AS (PARTITION BY step_code), up AS (PARTITION BY step_code ORDER BY duration_ms)
+)
+SELECT step_code, count(*) FILTER (is_live = 0) AS base_runs, count(*) FILTER (is_live = 1) AS live_runs,
+       quantile_cont(duration_ms, 0.5) FILTER (is_live = 0) AS base_median_ms,
+       quantile_cont(duration_ms, 0.5) FILTER (is_live = 1) AS live_median_ms,
+       max(abs(gap)) AS distance,
+       (sum(mid_rank * is_live) - live_runs * (live_runs + 1) / 2) / base_runs / live_runs AS slower_share
+FROM ranked
+GROUP BY step_code
+HAVING base_runs > 0 AND live_runs > 0
+"""

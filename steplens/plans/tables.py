@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from steplens.analysis.sketches import weekly_percentiles
 from steplens.functions.clock import epoch_ms
 from steplens.functions.documents import event_count, last_event
-from steplens.jobs import ingest, step_tables, upserts
+from steplens.jobs import ingest, retention, step_tables, upserts
 from steplens.operators.events import split_by_time
 from steplens.plans.inputs import DEFAULT_CUTOFF, identified_runs, open_store, store_path
 from steplens.sources.dataset import read_chain, read_events, read_run_files, read_table
@@ -22,6 +22,24 @@ def ingest_audit(spark: SparkSession, data_dir: str, path: str | None = None) ->
         return ingest.audit_files(store, read_run_files(spark, data_dir))
 
 
+def file_error_details(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """What is wrong with each rejected file, and at which field or line."""
+    with open_store(spark, path) as store:
+        return ingest.diagnose_files(store, read_run_files(spark, data_dir)).drop("content", "reason")
+
+
+def broken_file_salvage(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The intact events of the files that are cut off or hold several documents."""
+    with open_store(spark, path) as store:
+        return ingest.salvage_files(store, read_run_files(spark, data_dir))
+
+
+def inferred_schema_ingest(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Every event with its extra fields, after loading the files under a schema inferred from them all."""
+    _, events = ingest.load_inferred(read_run_files(spark, data_dir), store_path(spark, path))
+    return events
+
+
 def ingest_event_table(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """The flat event table of the accepted files, with both ids and the logged order."""
     with open_store(spark, path) as store:
@@ -59,6 +77,17 @@ def state_matrix_merge(spark: SparkSession, data_dir: str, path: str | None = No
     return step_tables.read_matrix(store, chain)
 
 
+def event_table_retention(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """What stays of the event log, appended in three batches, once old runs and copies are removed."""
+    store = open_store(spark, path)
+    for batch in split_by_time(read_events(spark, data_dir), "received_at", 3):
+        retention.append_events(store, batch)
+        store.commit()
+    with store:
+        retention.maintain_events(store)
+    return store.read(retention.EVENT_LOG).drop("received_at")
+
+
 def daily_step_stats_refresh(
     spark: SparkSession, data_dir: str, path: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:

@@ -46,3 +46,10 @@ SELECT epoch_ms(from_ms)::DATE AS start_date, step_code, count(*) AS runs, {SUMM
 FROM durations
 GROUP BY start_date, step_code
 """
+
+EVENT_TABLE_RETENTION = """
+SELECT DISTINCT seq, run_id, state, ts_ms, make_timestamp(epoch_us(received_at))::DATE AS received_date
+FROM state_events
+QUALIFY epoch_us(if(run_id IS NULL, received_at, max(received_at) OVER (PARTITION BY run_id)))
+        >= epoch_us(max(received_at) OVER ()) - 336 * 3600000000
+"""

@@ -67,4 +67,4 @@ def read_chain(spark: SparkSession, data_dir: str) -> Chain:
 
 def constant_table(spark: SparkSession, **columns: Sequence) -> DataFrame:
     """A few rows of configuration as a DataFrame that needs no Python workers to be read."""
-    return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}))
+    return spark.createDataFrame(pa.table({name: pa.array(values) for name, values in columns.items()}))

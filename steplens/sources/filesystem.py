@@ -38,6 +38,11 @@ class Location:
         summary = self._system.getContentSummary(self._path)
         return summary.getFileCount(), summary.getLength()
 
+    def status(self) -> tuple[int, int]:
+        """A file's length, and the time of its last change in epoch milliseconds."""
+        status = self._system.getFileStatus(self._path)
+        return status.getLen(), status.getModificationTime()
+
     def read_text(self) -> str:
         stream = self._system.open(self._path)
         try:
@@ -46,18 +51,17 @@ class Location:
             stream.close()
 
     def publish_text(self, text: str) -> None:
-        """Create the file so that readers see all of it or nothing. It must not exist yet."""
+        """Create the file so that readers see all of it or nothing. It must not exist yet.
+
+        That is checked before a rename. Where a rename may overwrite, as on object stores, two writers can both
+        succeed.
+        """
         draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
         stream = self._system.create(draft._path, False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.publish(draft)
-
-    def publish(self, draft: Location) -> None:
-        """Give a file or folder that was just written its final name, this location, which must not exist yet."""
-        self._system.mkdirs(self._path.getParent())
         if self.exists() or not self._system.rename(draft._path, self._path):
             raise FileExistsError(self.path)
 

@@ -2,55 +2,77 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steplens.operators.skew import piece_count
+from steplens.operators.skew import estimated_bytes, piece_count
+from steplens.sources.dataset import constant_table
 from steplens.sources.filesystem import Location, literal_path
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-# On local disks, skip Hadoop's search for a checksum beside every file, which is slow and fails on names with a colon.
-_NO_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+ANY_NAME = "*"
+JSON_NAMES = "*.json"
 
-
-def require_folder(spark: SparkSession, folder: str) -> None:
-    if not Location(spark, folder).is_folder():
+_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_TASK_BYTES = 32 * 2**20
+_OPTIONS = {
+    # This is the only way to turn off partition discovery, under which one subfolder named "key=value" would hide
+    # all of the folder's own files. The files of subfolders are filtered out again before any is opened.
+    "recursiveFileLookup": "true",
+    # On local disks, skip the search for a checksum beside every file, which is slow and fails on names with a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def require_folder(spark: SparkSession, folder: str) -> Location:
+    location = Location(spark, folder)
+    if not location.is_folder():
         raise FileNotFoundError(f"No such folder: {folder}")
+    return location
 
 
-def read_folder(spark: SparkSession, folder: str, *, with_empty: bool = False) -> DataFrame:
-    """One row per file, read by the executors. Names that start with ``_`` or a dot are hidden.
+def read_folder(spark: SparkSession, folder: str, names: str = ANY_NAME, *, with_empty: bool = False) -> DataFrame:
+    """One row per file directly in the folder that matches the pattern ``names``, read by the executors.
 
-    Spark's scans pass over files of zero bytes. ``with_empty`` adds them, with empty content and no
-    ``modified_at``, for the jobs that must account for every file.
+    Names that start with ``_`` or a dot are hidden. Spark's scans pass over files of zero bytes; ``with_empty`` adds
+    them, for the jobs that must account for every file.
     """
-    scan = _scan(spark, folder)
+    location = require_folder(spark, folder)
+    scan = _scan(location, names)
     # Spark packs only a few dozen files into a task however small they are, which would make the tasks tiny.
-    files = _as_run_files(scan).coalesce(piece_count(spark))
-    return files.unionByName(_empty_files(scan)) if with_empty else files
+    tasks = max(piece_count(spark), estimated_bytes(scan) // _TASK_BYTES)
+    files = _own_files(scan, location).coalesce(tasks)
+    return files.unionByName(_empty_files(scan, location)) if with_empty else files
 
 
-def read_empty_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_empty_files(spark: SparkSession, folder: str, names: str = ANY_NAME) -> DataFrame:
     """Only the files of zero bytes, in the shape of :func:`read_folder`."""
-    return _empty_files(_scan(spark, folder))
+    location = require_folder(spark, folder)
+    return _empty_files(_scan(location, names), location)
 
 
-def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
+def watch_folder(spark: SparkSession, folder: str, batch_bytes: int, names: str = ANY_NAME) -> DataFrame:
     """The streaming form of :func:`read_folder`. A file is picked up however old its modification time is."""
-    require_folder(spark, folder)
+    location = require_folder(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", **_NO_CHECKSUMS}
-    return _as_run_files(reader.options(**options).load(literal_path(folder)))
+    reader = reader.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d", pathGlobFilter=names, **_OPTIONS)
+    return _own_files(reader.load(literal_path(folder)), location)
 
 
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    require_folder(spark, folder)
-    return spark.read.format("binaryFile").options(**_NO_CHECKSUMS).load(literal_path(folder))
+def _scan(folder: Location, names: str) -> DataFrame:
+    reader = folder.spark.read.format("binaryFile").options(pathGlobFilter=names, **_OPTIONS)
+    return reader.load(literal_path(folder.path))
 
 
-def _as_run_files(scan: DataFrame) -> DataFrame:
-    return scan.select(
+def _is_directly_in(uri: Column, folder: Location) -> Column:
+    """Compares depths, which do not depend on how a URI is escaped."""
+    depth = sum(bool(segment) for segment in folder.absolute().split("/"))
+    return F.regexp_count(uri, F.lit("[^/]+")) == depth + 1
+
+
+def _own_files(scan: DataFrame, folder: Location) -> DataFrame:
+    return scan.where(_is_directly_in(F.col("_metadata.file_path"), folder)).select(
         F.substring_index("path", "/", -1).alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").cast("string"),
@@ -62,12 +84,21 @@ def _name_in_uri(uri: Column) -> Column:
     return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
 
 
-def _empty_files(scan: DataFrame) -> DataFrame:
-    """The files that the scan has listed but gives no row for. The listing stays in the JVM; no file is opened."""
+def _empty_files(scan: DataFrame, folder: Location) -> DataFrame:
+    """The files that the scan has listed but gives no row for, if their status confirms a length of 0.
+
+    No file is opened. Only these few names leave the listing that Spark already holds.
+    """
     spark = scan.sparkSession
     uris = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
     listing = spark._jsparkSession.createDataset(uris, spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    listed = DataFrame(listing.toDF(), spark).select(_name_in_uri(F.col("value")).alias("file_name"))
-    return listed.join(_as_run_files(scan), "file_name", "left_anti").select(
-        "file_name", F.lit(None).cast("timestamp").alias("modified_at"), F.lit("").alias("content")
+    listed = DataFrame(listing.toDF(), spark).where(_is_directly_in(F.col("value"), folder))
+    unread = listed.select(_name_in_uri(F.col("value")).alias("file_name"))
+    unread = unread.join(_own_files(scan, folder), "file_name", "left_anti")
+
+    statuses = {name: (folder / name).status() for (name,) in unread.toLocalIterator()}
+    landed = {name: modified_ms for name, (length, modified_ms) in statuses.items() if length == 0}
+    times = pa.array(landed.values(), pa.int64())
+    return constant_table(spark, file_name=pa.array(list(landed), pa.string()), modified_ms=times).select(
+        "file_name", F.timestamp_millis("modified_ms").alias("modified_at"), F.lit("").alias("content")
     )

@@ -18,9 +18,23 @@ from steplens.sources.dataset import STATS_TYPE
 EMPTY_FILE = "empty file"
 MALFORMED = "malformed"
 MISSING_FIELD = "missing field"
+UNLIMITED_VALUES = {"maxNumLen": str(2**31 - 1), "maxStringLen": str(2**31 - 1)}
 
 _EVENT_FIELDS = "id string, state string, utcTimeStamp bigint"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+    "maxNestingDepth": str(2**31 - 1),
+    **UNLIMITED_VALUES,
+}
+# The parser's limit on the length of a name cannot be lifted. The pattern takes each string in turn, and captures
+# its body unless it is a valid name that may be over that limit.
+_LONG_NAME = 10_000
+_STRING_UNLESS_LONG_NAME = (
+    rf'"(?:(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{{XDigit}}{{4}}){{{_LONG_NAME},}}+(?="\s*:)|((?:[^"\\]|\\.)*+))"'
+)
+_ESCAPED_QUOTE_OR_BACKSLASH = r'\\(?:["\\]|u0022)'
 
 
 def visible_files(files: DataFrame) -> DataFrame:
@@ -69,13 +83,16 @@ def readable_documents(files: DataFrame) -> DataFrame:
     """``source_file, id, stats`` of every file that is one JSON object with a ``stats`` array and integer times.
 
     This is more lenient than :func:`check_files`: any field may be missing, and an element that is not an object
-    becomes a null element.
+    becomes a null element. The one exception is a file that has both such an element and one nested over 1,000 deep.
+    It is left out, as :func:`check_files` rejects it too.
     """
     decoded = _decode(files, "document", f"struct<{_EVENT_FIELDS}>")
     # One stray element fails the typed array, so the few files that failed are read again element by element.
-    decoded = _decode(decoded, "as_text", "string", only=F.isnull("document"))
-    decoded = _decode(decoded, "as_variant", "variant", only=F.isnotnull("as_text"))
-    decoded = decoded.withColumn("elements", F.zip_with("as_text.stats", "as_variant.stats", _decode_element))
+    decoded = _decode(decoded, "as_text", "string", F.when(F.isnull("document"), F.col("content")))
+    # Read as text, an object looks the same as a string that holds one, unless strings have lost their quotes.
+    unquoted = F.regexp_replace("content", _ESCAPED_QUOTE_OR_BACKSLASH, "x")
+    decoded = _decode(decoded, "unquoted", "string", F.when(F.isnotnull("as_text"), unquoted))
+    decoded = decoded.withColumn("elements", F.zip_with("as_text.stats", "unquoted.stats", _decode_element))
     document = F.expr(
         f"""struct(
             coalesce(document.id, as_text.id) AS id,
@@ -92,15 +109,25 @@ def readable_documents(files: DataFrame) -> DataFrame:
     return documents.where("stats IS NOT NULL")
 
 
-def _decode(files: DataFrame, name: str, element_type: str, only: Column | None = None) -> DataFrame:
+def object_files(files: DataFrame) -> DataFrame:
+    """``file_name, content`` of every file that is one JSON object whose ``stats`` is an array of objects or nulls."""
+    verdict = _evaluated_once(F.expr("struct(document.stats IS NOT NULL AS fits)"))
+    decoded = _decode(files, "document", "struct<id string>")
+    return decoded.select("file_name", "content", verdict).where("fits").drop("fits")
+
+
+def _decode(files: DataFrame, name: str, element_type: str, content: Column | None = None) -> DataFrame:
     """Add the column ``name``: the content as ``struct<id, stats>``, or null unless it is one well-typed object.
 
     Spark's parser stops after the first value and ignores what follows, which would let a file of two documents
     pass. The content is therefore parsed as the middle element of an array, between two seals that carry its own
     hash. Only content that is exactly one value leaves both seals in place.
     """
-    eligible = F.is_valid_utf8("content") if only is None else only & F.is_valid_utf8("content")
-    sealed = F.expr("""concat('{"items":[{"seal":"', seal, '"},', content, ',{"seal":"', seal, '"}]}')""")
+    content = F.col("content") if content is None else content
+    shortened = F.regexp_replace(content, _STRING_UNLESS_LONG_NAME, '"$1"')
+    text = F.when(_may_have_long_name(content), shortened).otherwise(content)
+    seal = F.concat(F.lit('{"seal":"'), "seal", F.lit('"}'))
+    sealed = F.concat(F.lit('{"items":['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
     schema = f"items array<struct<id string, stats array<{element_type}>, seal string>>, corrupt string"
     document = F.expr(
         """CASE WHEN parsed.corrupt IS NULL AND array_size(parsed.items) = 3
@@ -109,14 +136,20 @@ def _decode(files: DataFrame, name: str, element_type: str, only: Column | None
     )
     return (
         files.withColumn("seal", F.xxhash64("content").cast("string"))
-        .withColumn("parsed", F.from_json(F.when(eligible, sealed), schema, _STRICT))
+        .withColumn("parsed", F.from_json(F.when(F.is_valid_utf8(content), sealed), schema, _STRICT))
         .withColumn(name, document)
         .drop("seal", "parsed")
     )
 
 
-def _decode_element(text: Column, value: Column) -> Column:
-    is_object = F.schema_of_variant(value).startswith("OBJECT")
+def _may_have_long_name(content: Column) -> Column:
+    """A quick test that spares nearly all files, large ones too, the rewriting of their strings."""
+    long_string = rf'"[^"]{{{_LONG_NAME}}}|\\"'
+    return (F.octet_length(content) > _LONG_NAME) & content.rlike(long_string)
+
+
+def _decode_element(text: Column, unquoted: Column) -> Column:
+    is_object = unquoted.startswith("{") & unquoted.contains('"')
     return F.when(is_object, F.from_json(text, f"{_EVENT_FIELDS}, corrupt string", _STRICT))
 
 

@@ -17,6 +17,7 @@ from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from dataclasses import astuple, dataclass
 from datetime import date
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,18 +26,23 @@ from pyspark.sql.types import StructType
 from steplens.operators.joins import join_null_safe
 from steplens.sources.filesystem import Location, literal_path
 
-# A keyed table is rewritten as one folder when it has this many, which bounds the merging done by readers.
-MAX_KEYED_FOLDERS = 16
+# The recent folders of a table are merged when it has this many, which bounds the listing and merging done by readers.
+MAX_FOLDERS = 16
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's definition. With a ``key`` it takes upserts; with ``date_column`` it is divided by that date."""
+    """A table's definition. With a ``key`` it takes upserts; with ``date_column`` it is divided by that date.
+
+    An upserted row replaces the stored one, unless ``merge`` gives an SQL aggregate that combines the two for each
+    other column. A job can then add to counts and extremes without reading the table.
+    """
 
     name: str
     schema: str
-    key: tuple[str, ...] = ()
+    key: Sequence[str] = ()
     date_column: str | None = None
+    merge: Sequence[str] = ()
 
 
 class Store:
@@ -50,10 +56,11 @@ class Store:
         self._root = Location(spark, path)
         self.commits = self._count_commits()
         last = json.loads(self._commit_file(self.commits).read_text()) if self.commits else {}
-        self.tables = {name: Table(name, schema, tuple(key), day) for name, schema, key, day in last.get("tables", [])}
+        self.tables = {fields[0]: Table(*fields) for fields in last.get("tables", [])}
         self._folders: dict[str, list[str]] = last.get("folders", {})
         self.notes: dict[str, int | str] = last.get("notes", {})
         self._published = self._listing()
+        self._writes = count()
 
     def __enter__(self) -> Store:
         return self
@@ -72,28 +79,20 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows; none if it was never written."""
-        folders = self._folders.get(table.name, [])
-        if not table.key or len(folders) < 2:
-            return self._scan(table, folders).drop("write")
-        changes = self._scan(table, folders[1:])
-        if len(folders) > 2:
-            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("write"))
-            changes = changes.withColumn("write", F.row_number().over(newest_first)).where("write = 1")
-        unchanged = join_null_safe(self._scan(table, folders[:1]), changes, table.key, "left_anti")
-        return unchanged.drop("write").unionByName(changes.drop("write"))
+        return self._combine(table, self._folders.get(table.name, []))
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, matched to the table's columns by name, and return them as written."""
+        if len(self._folders.get(table.name, [])) >= MAX_FOLDERS:
+            self._merge_recent(table)
         folder = self._write(table, rows)
         self._folders.setdefault(table.name, []).append(folder)
         return self._scan(table, [folder]).drop("write")
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Insert or replace rows by key, writing only those rows, and return them as written. One row per key."""
+        """Insert or update rows by key, writing only those rows, and return them as written. One row per key."""
         if not table.key:
             raise ValueError(f"Table {table.name} has no key to upsert by")
-        if len(self._folders.get(table.name, [])) >= MAX_KEYED_FOLDERS:
-            self.compact(table)
         return self.append(table, rows)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -110,11 +109,14 @@ class Store:
 
     def compact(self, table: Table) -> None:
         """Rewrite the table as one folder of well-sized files."""
-        rows = self.read(table)
-        self.replace(table, rows if table.date_column else rows.hint("rebalance"))
+        self._merge_from(table, 0)
 
     def commit(self) -> None:
-        """Publish all changes and :attr:`notes` at once. Fails if another writer has committed in the meantime."""
+        """Publish all changes and :attr:`notes` at once.
+
+        This fails if another writer has committed in the meantime. Only where a rename cannot overwrite, as on HDFS,
+        does that also hold for two commits at the same instant; elsewhere the caller must keep to one writer.
+        """
         listing = self._listing()
         if listing != self._published:
             self._commit_file(self.commits + 1).publish_text(listing)
@@ -142,9 +144,36 @@ class Store:
             missing *= 2
         return bisect_left(range(1, missing), True, missing // 2, key=lambda n: not self._commit_file(n).exists())
 
+    def _combine(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        """The rows that consecutive folders amount to."""
+        if not table.key or len(folders) < 2:
+            return self._scan(table, folders).drop("write")
+        if table.merge:
+            merged = self._scan(table, folders).groupBy(*table.key).agg(*map(F.expr, table.merge))
+            return merged.select(*StructType.fromDDL(table.schema).names)
+        changes = self._scan(table, folders[1:])
+        if len(folders) > 2:
+            newest_first = Window.partitionBy(*table.key).orderBy(F.desc("write"))
+            changes = changes.withColumn("write", F.row_number().over(newest_first)).where("write = 1")
+        unchanged = join_null_safe(self._scan(table, folders[:1]), changes, table.key, "left_anti")
+        return unchanged.drop("write").unionByName(changes.drop("write"))
+
+    def _merge_recent(self, table: Table) -> None:
+        """Merge the newest folders. An older one joins in only once those after it have grown to its own size."""
+        sizes = [(self._root / f"{table.name}/{folder}").size()[1] for folder in self._folders[table.name]]
+        first = len(sizes) - 2
+        while first > 0 and sizes[first - 1] <= sum(sizes[first:]):
+            first -= 1
+        self._merge_from(table, first)
+
+    def _merge_from(self, table: Table, first: int) -> None:
+        folders = self._folders.get(table.name, [])
+        rows = self._combine(table, folders[first:])
+        merged = self._write(table, rows if table.date_column else rows.hint("rebalance"))
+        self._folders[table.name] = [*folders[:first], merged]
+
     def _write(self, table: Table, rows: DataFrame) -> str:
-        position = len(self._folders.get(table.name, []))
-        folder = f"write={self.commits + 1:010d}-{position:06d}-{uuid.uuid4().hex[:12]}"
+        folder = f"write={self.commits + 1:010d}-{next(self._writes):06d}-{uuid.uuid4().hex[:12]}"
         schema = StructType.fromDDL(table.schema)
         rows = rows.select(*schema.names).to(schema)
         if table.date_column:

@@ -26,8 +26,11 @@ class DeadlineAlerts(StreamJob):
     """
 
     ENDS = Table("span_ends", "run_id string, ts_ms bigint")
+    # An event has one time, so start_ms adds nothing to the key but lets a filter on it skip files.
     STARTS = Table(
-        "watched_starts", "seq bigint, run_id string, start_ms bigint, deadline_ms bigint, status string", key=("seq",)
+        "watched_starts",
+        "seq bigint, run_id string, start_ms bigint, deadline_ms bigint, status string",
+        key=("seq", "start_ms"),
     )
 
     span: Span = PROCESSING_SPAN
@@ -40,13 +43,16 @@ class DeadlineAlerts(StreamJob):
         earliest, latest = batch.selectExpr("min(ts_ms)", "max(ts_ms)").first()
         if latest is None:
             return
-        clock = store.notes[_CLOCK] = max(latest, store.notes.get(_CLOCK, latest))
+        clock_before = store.notes.get(_CLOCK, latest)
+        clock = store.notes[_CLOCK] = max(latest, clock_before)
         store.append(self.ENDS, in_states(batch, [self.span.end]))
 
         new = in_states(batch, [self.span.start]).selectExpr(
             "seq", "run_id", "ts_ms AS start_ms", f"ts_ms + {self.limit_ms} AS deadline_ms"
         )
-        unmet = store.read(self.STARTS).where("status != 'met'")
+        # An older start is no longer pending and out of reach of the batch's ends, so its alert simply stands.
+        in_play = F.col("start_ms") >= min(earliest, clock_before) - self.limit_ms
+        unmet = store.read(self.STARTS).where(in_play).where("status != 'met'")
         starts = union_batches(new, unmet).groupBy(*new.columns).agg(F.expr("max(status) AS previous"))
         # Only a new start or a new end can make a new match, so ends outside the batch's time range are not read.
         ends = store.read(self.ENDS).where(F.col("ts_ms").between(earliest, latest + self.limit_ms))

@@ -2,13 +2,14 @@
 
 The events seen so far are kept as Parquet instead of in the state store, which would need an entry per event for
 ever. ``seq`` follows arrival, so the files' own statistics skip nearly all of that history when a batch is checked.
+A batch then writes only its own contribution, without reading the live table.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steplens.chain import PROCESSED
@@ -16,17 +17,7 @@ from steplens.functions.clock import HOUR_MS, MINUTE_MS, arrived_late, period_st
 from steplens.operators.events import complete_events, union_batches
 from steplens.operators.joins import narrow_to_keys
 from steplens.sources.store import Store, Table
-from steplens.streaming.job import StreamJob
-
-
-def _ranges(batch: DataFrame, *names: str) -> list[Column]:
-    """For each column, a filter on the range of values that it has in the batch."""
-    bounds = batch.select(*(F.array(F.min(name), F.max(name)) for name in names)).first()
-    return [F.col(name).between(F.lit(low), F.lit(high)) for name, (low, high) in zip(names, bounds)]
-
-
-def _unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
+from steplens.streaming.job import StreamJob, unseen_events, value_ranges
 
 
 @dataclass(frozen=True)
@@ -38,6 +29,7 @@ class StateCounts(StreamJob):
         "state_counts",
         "period_ms bigint, state string, events bigint, runs bigint, late_events bigint",
         key=("period_ms", "state"),
+        merge=("sum(events) AS events", "zeroifnull(sum(runs)) AS runs", "sum(late_events) AS late_events"),
     )
 
     period_ms: int = 5 * MINUTE_MS
@@ -49,19 +41,17 @@ class StateCounts(StreamJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         key, visit = list(self.COUNTS.key), [*self.COUNTS.key, "run_id"]
-        same_seqs, same_periods = _ranges(batch, "seq", "period_ms")
+        same_seqs, same_periods = value_ranges(batch, "seq", "period_ms")
         seen = store.read(self.SEEN)
-        new = store.append(self.SEEN, _unseen(batch, seen.where(same_seqs)))
+        new = store.append(self.SEEN, unseen_events(batch, seen.where(same_seqs)))
 
         earlier = narrow_to_keys(seen.where(same_periods).select(*visit), new, ["run_id"])
         new_runs = new.select(*visit).distinct().join(earlier.distinct(), visit, "left_anti")
         parts = union_batches(
-            new.selectExpr(*key, "1L AS events", "CAST(late AS BIGINT) AS late_events", "true AS touched"),
+            new.selectExpr(*key, "1L AS events", "CAST(late AS BIGINT) AS late_events"),
             new_runs.selectExpr(*key, "1L AS runs"),
-            store.read(self.COUNTS).where(same_periods),
         )
-        sums = [F.sum(name).alias(name) for name in ("events", "runs", "late_events")]
-        store.upsert(self.COUNTS, parts.groupBy(*key).agg(*sums, F.expr("max(touched) AS touched")).where("touched"))
+        store.upsert(self.COUNTS, parts.groupBy(*key).agg(*map(F.expr, self.COUNTS.merge)))
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.COUNTS)
@@ -76,6 +66,14 @@ class RunStatus(StreamJob):
         "run_status",
         "run_id string, state string, first_ms bigint, last_ms bigint, events bigint, processed boolean, seq bigint",
         key=("run_id",),
+        merge=(
+            "max_by(state, struct(last_ms, seq)) AS state",
+            "min(first_ms) AS first_ms",
+            "max(last_ms) AS last_ms",
+            "sum(events) AS events",
+            "max(processed) AS processed",
+            "max_by(seq, struct(last_ms, seq)) AS seq",
+        ),
     )
 
     goal: str = PROCESSED
@@ -84,25 +82,14 @@ class RunStatus(StreamJob):
         return complete_events(stream).select("seq", "run_id", "state", "ts_ms")
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        (same_seqs,) = _ranges(batch, "seq")
+        (same_seqs,) = value_ranges(batch, "seq")
         seen = store.read(self.SEEN).where(same_seqs)
-        new = store.append(self.SEEN, _unseen(batch, seen))
+        new = store.append(self.SEEN, unseen_events(batch, seen))
 
         singles = new.withColumn("processed", F.col("state") == self.goal).selectExpr(
             "run_id", "state", "ts_ms AS first_ms", "ts_ms AS last_ms", "1L AS events", "processed", "seq"
         )
-        stored = store.read(self.STATUS).join(new.select("run_id").distinct(), "run_id", "left_semi")
-        merged = (
-            singles.unionByName(stored)
-            .groupBy("run_id")
-            .agg(
-                F.expr("max(struct(last_ms, seq, state)) AS current"),
-                F.expr("min(first_ms) AS first_ms"),
-                F.expr("sum(events) AS events"),
-                F.expr("max(processed) AS processed"),
-            )
-        )
-        store.upsert(self.STATUS, merged.select("*", "current.*"))
+        store.upsert(self.STATUS, singles.groupBy("run_id").agg(*map(F.expr, self.STATUS.merge)))
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.STATUS).drop("seq")

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
 from steplens.jobs.ingest import file_overview, ingest_files
-from steplens.sources.folder import read_empty_files, watch_folder
+from steplens.sources.folder import JSON_NAMES, read_empty_files, watch_folder
 from steplens.sources.json_documents import listed_files
 from steplens.sources.store import Store
-from steplens.streaming.job import FILES_PER_BATCH, StreamJob
+from steplens.streaming.job import StreamJob
+
+# Run files have a few kilobytes each, so this is on the order of 100,000 files.
+FOLDER_BATCH_BYTES = 256 * 2**20
+
+_LAST_SWEEP = "empty_files_swept_at"
 
 
 @dataclass(frozen=True)
@@ -18,16 +24,19 @@ class FileIngest(StreamJob):
     """Turns a stream of ``(file_name, modified_at, content)`` into the same tables as the batch ingest.
 
     A stream over a real folder has no rows for files of zero bytes. Naming that ``folder`` gets them quarantined too.
+    Finding them takes a second listing, so a batch does it only if the last one was over ``sweep_seconds`` ago.
     """
 
     folder: str | None = field(default=None, repr=False)
+    sweep_seconds: int = field(default=600, repr=False)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return listed_files(stream)
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        if self.folder:
-            batch = batch.unionByName(read_empty_files(store.spark, self.folder))
+        if self.folder and time.time() >= store.notes.get(_LAST_SWEEP, 0) + self.sweep_seconds:
+            store.notes[_LAST_SWEEP] = int(time.time())
+            batch = batch.unionByName(read_empty_files(store.spark, self.folder, JSON_NAMES))
         ingest_files(store, batch)
 
     def result(self, store: Store) -> DataFrame:
@@ -35,7 +44,10 @@ class FileIngest(StreamJob):
 
 
 def follow_folder(
-    spark: SparkSession, folder: str, path: str, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, path: str, every: str | None = None, batch_bytes: int = FOLDER_BATCH_BYTES
 ) -> None:
     """Ingest the files landing in ``folder`` into the store at ``path``; without ``every``, until none is left."""
-    FileIngest(folder).start(watch_folder(spark, folder, files_per_batch), path, every).awaitTermination()
+    job = FileIngest(folder if every else None)
+    job.start(watch_folder(spark, folder, batch_bytes, JSON_NAMES), path, every).awaitTermination()
+    with Store(spark, path) as store:
+        ingest_files(store, read_empty_files(spark, folder, JSON_NAMES))

@@ -10,14 +10,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from steplens.sources.filesystem import literal_path
+from steplens.sources.filesystem import Location, literal_path
 from steplens.sources.store import Store
 from steplens.sources.workspace import scratch_scope
 
-FILES_PER_BATCH = 100_000
+BATCH_BYTES = 16 * 2**30
 
 # Per-run state lives on disk and is checkpointed by its changes, unless the session says otherwise.
 _STATE_SETTINGS = {
@@ -67,12 +68,30 @@ class StreamJob(ABC):
         return self.result(Store(stream.sparkSession, path))
 
 
-def watch_table(spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """A folder that Parquet files keep landing in, as a stream. No file is too old to be picked up."""
-    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+def watch_table(spark: SparkSession, path: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A Parquet file, or a folder that such files keep landing in, as a stream. No file is too old to be picked up.
+
+    A batch takes whole files up to ``batch_bytes``, and at least one, however large the backlog is.
+    """
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")
+    location = Location(spark, path)
+    if location.exists() and not location.is_folder():
+        # A stream wants a folder or a pattern, and braces make a pattern of the one name.
+        parent, name = literal_path(location.absolute()).rsplit("/", 1)
+        return reader.parquet(f"{parent}/{{{name}}}")
     return reader.parquet(literal_path(path))
 
 
+def value_ranges(batch: DataFrame, *names: str) -> list[Column]:
+    """For each column, a filter on the range of values that it has in the batch, which skips files of history."""
+    bounds = batch.select(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+    return [F.col(name).between(F.lit(low), F.lit(high)) for name, (low, high) in zip(names, bounds)]
+
+
+def unseen_events(batch: DataFrame, seen: DataFrame) -> DataFrame:
+    return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
+
+
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Supply missing settings while a query starts. It takes its own copy, so the session is left as it was."""

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from steplens.chain import DEFAULT_CHAIN, PROCESSING_SPAN, Chain, Span
 from steplens.jobs.step_tables import merge_matrix, read_matrix
 from steplens.operators.events import complete_events, in_states, union_batches
-from steplens.operators.joins import lookup
+from steplens.operators.joins import lookup, narrow_to_keys
 from steplens.operators.matrix import elapsed_times, long_durations
 from steplens.operators.ranking import SLOWEST, TOP_K, top_rows
-from steplens.operators.sequences import span_totals
+from steplens.operators.sequences import span_pairs
 from steplens.sources.store import Store, Table
 from steplens.sources.workspace import materialize
-from steplens.streaming.job import StreamJob
+from steplens.streaming.job import StreamJob, unseen_events, value_ranges
 
 
 @dataclass(frozen=True)
@@ -76,12 +76,16 @@ class StepFigures(StreamJob):
 class SpanTotals(StreamJob):
     """Every run's processing time summed over its retries.
 
-    A late start can take over ends that were paired long ago, so the starts and ends are kept, and the runs in a
-    batch are paired afresh.
+    Each total is kept with the run's last start and greatest ``seq``, so a batch only adds its own pairs. A late start
+    or end can change pairs that were made long ago; only such a run is paired afresh, from the stored starts and ends.
     """
 
     MARKS = Table("span_marks", "seq bigint, run_id string, state string, ts_ms bigint")
-    TOTALS = Table("span_totals", "run_id string, pairs bigint, processing_ms bigint", key=("run_id",))
+    TOTALS = Table(
+        "span_totals",
+        "run_id string, pairs bigint, processing_ms bigint, last_seq bigint, start_seq bigint, start_ms bigint",
+        key=("run_id",),
+    )
 
     span: Span = PROCESSING_SPAN
 
@@ -89,13 +93,38 @@ class SpanTotals(StreamJob):
         return complete_events(stream).select("seq", "run_id", "state", "ts_ms")
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        store.append(self.MARKS, in_states(batch, [self.span.start, self.span.end]))
-        runs = materialize(batch.select("run_id").distinct())
-        marks = lookup(store.read(self.MARKS), runs, ["run_id"], spread_by="seq", how="left_semi")
-        store.upsert(self.TOTALS, span_totals(marks, self.span, runs))
+        (same_seqs,) = value_ranges(batch, "seq")
+        history, marks = store.read(self.MARKS), in_states(batch, [self.span.start, self.span.end])
+        new = store.append(self.MARKS, unseen_events(marks, history.where(same_seqs)))
+
+        touched = union_batches(batch.select("run_id"), new).groupBy("run_id").agg(F.expr("min(seq) AS first_new"))
+        runs = materialize(touched.join(narrow_to_keys(store.read(self.TOTALS), batch, ["run_id"]), "run_id", "left"))
+        late = F.expr("coalesce(first_new < last_seq, false)")
+        continued, reordered = runs.where(~late), runs.where(late).select("run_id")
+
+        last_starts = continued.selectExpr("start_seq AS seq", "run_id", "start_ms AS ts_ms").dropna()
+        marks = union_batches(new, last_starts.withColumn("state", F.lit(self.span.start)))
+        if not reordered.isEmpty():
+            marks = union_batches(marks, lookup(history, reordered, ["run_id"], spread_by="seq", how="left_semi"))
+        parts = union_batches(
+            continued,
+            reordered,
+            span_pairs(marks, self.span).selectExpr("run_id", "1L AS pairs", "span_ms AS processing_ms"),
+            marks.selectExpr("run_id", "seq AS last_seq", "ts_ms AS start_ms", "state").withColumn(
+                "start_seq", F.when(F.col("state") == self.span.start, F.col("last_seq"))
+            ),
+        )
+        totals = parts.groupBy("run_id").agg(
+            F.expr("zeroifnull(sum(pairs)) AS pairs"),
+            F.expr("zeroifnull(sum(processing_ms)) AS processing_ms"),
+            F.expr("max(last_seq) AS last_seq"),
+            F.expr("max(start_seq) AS start_seq"),
+            F.expr("max_by(start_ms, start_seq) AS start_ms"),
+        )
+        store.upsert(self.TOTALS, totals)
 
     def result(self, store: Store) -> DataFrame:
-        return store.read(self.TOTALS)
+        return store.read(self.TOTALS).select("run_id", "pairs", "processing_ms")
 
 
 @dataclass(frozen=True)

@@ -129,6 +129,8 @@ def awkward_events(rng: random.Random, runs: int = 150) -> list[tuple]:
     for _ in range(runs):
         run, start = _awkward_id(rng, 10 * runs), rng.uniform(0, 100)
         placed += [(start + index + rng.gauss(0, 0.4), run, *visit) for index, visit in enumerate(_awkward_visits(rng))]
+    # A probe floods the first minute of the same hour in each week, and then falls silent.
+    placed += [(50, "probe", "NEW", MONDAY_MS + week * 7 * DAY_MS + ms) for week in range(4) for ms in range(45)]
     rows = []
     for number, (_, run, state, time) in enumerate(sorted(placed, key=lambda event: event[0])):
         # The numbering starts below zero and makes one great jump.
@@ -154,6 +156,7 @@ def _awkward_files(rng: random.Random) -> list[tuple]:
         lambda text: text.replace('"stats": [', '"stats": [{"utcTimeStamp": "12"}, ', 1),
         lambda text: text.replace('"stats": [', '"stats": {}, "other": [', 1),
         lambda text: text.replace('"stats": [', '"stats": [], "meta": {"tags": [[true], 1.5]}, "other": [', 1),
+        lambda text: text.replace('"stats": [', '"stats": [{"state": "FAILED", "utcTimeStamp": 5, "worker": 7}, ', 1),
         lambda text: text.replace('"stats"', '"Stats"', 1),
         lambda text: text.replace('"id"', '"name"', 1),
     ]

@@ -4,7 +4,7 @@ import pytest
 
 from steplens.chain import DEFAULT_CHAIN
 from steplens.cli import main
-from steplens.jobs import ingest, staff, step_tables, upserts
+from steplens.jobs import ingest, retention, staff, step_tables, upserts
 from steplens.plans.catalog import QUERIES
 from steplens.sources.store import Store
 from tests.samples import END, START, document, feed, write_folder, write_table
@@ -59,6 +59,25 @@ def test_file_jobs_share_a_store(spark, run, folder, tmp_path):
     assert_rows(store.read(upserts.DOCUMENTS).select("source_file", "action"), [("a.json", "updated")])
 
 
+def test_diagnosis_salvage_inference_and_worker_errors(run, tmp_path):
+    # Made-up files, one of them cut off on purpose.
+    text = document("a", [("FAILED", 1)]).replace('"state"', '"worker": "w-7", "state"')
+    folder = write_folder(tmp_path / "runs", {"a.json": text, "cut.json": text[:-1], "zero.json": ""})
+    options = ["-d", folder, "--store", tmp_path / "store"]
+    printed = run("diagnose", *options)
+    assert "Expecting ','" in printed and "zero.json" in printed
+    assert run("salvage", *options) == "Events recovered: 1\n"
+    assert "worker: string" in run("infer", *options)
+    assert "w-7" in run("worker-error-report", "-d", folder)
+
+
+def test_the_event_log_is_appended_to_and_maintained(spark, run, events, tmp_path):
+    for _ in range(2):
+        run("append-events", "--events", events, "--store", tmp_path / "store")
+    assert len(run("maintain-events", "--store", tmp_path / "store").split()) == 2
+    assert Store(spark, tmp_path / "store").read(retention.EVENT_LOG).count() == 2
+
+
 def test_compacting_keeps_the_rows_and_names_the_old_folders(run, folder, tmp_path):
     store = ["--store", tmp_path / "store"]
     run("ingest", "-d", folder, *store)

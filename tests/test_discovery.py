@@ -1,6 +1,6 @@
 import pytest
 
-from steplens.operators.discovery import state_columns
+from steplens.operators.discovery import pivot_all_states, state_columns
 from steplens.plans.common_sql import ALL_FIRST_TIMES
 from steplens.plans.feed import pivot_discovered_states
 from tests.support import assert_rows, duckdb_views
@@ -33,3 +33,11 @@ def test_too_many_states_are_an_error_not_a_truncation(spark, awkward_dir, confi
     configure("spark.sql.pivotMaxValues", 5)
     with pytest.raises(ValueError, match="More than 5 states"):
         pivot_discovered_states(spark, awkward_dir)
+
+
+def test_the_pivot_of_a_thousand_states_has_one_aggregate_and_drops_none(spark):
+    columns = "id AS seq", "string(id % 3) AS run_id", "concat('s', id DIV 3) AS state", "id AS ts_ms"
+    events = spark.range(3_000).selectExpr(*columns)
+    matrix = pivot_all_states(events)
+    assert matrix._jdf.queryExecution().optimizedPlan().toString().count("min_by") == 1
+    assert sorted(map(tuple, matrix.collect())) == [(str(run), *range(run, 3_000, 3)) for run in range(3)]

@@ -8,7 +8,7 @@ import pytest
 
 from steplens.chain import DEFAULT_CHAIN, Chain
 from steplens.functions.clock import DAY_MS
-from steplens.jobs import ingest, staff, step_tables, upserts
+from steplens.jobs import ingest, retention, staff, step_tables, upserts
 from steplens.plans.tables_sql import STATE_MATRIX_MERGE
 from steplens.sources.folder import read_folder
 from steplens.sources.store import Store
@@ -36,7 +36,8 @@ def ingest_once(spark, path, files, landed_ms=MONDAY_MS) -> int:
 def test_ingest_writes_dated_events_and_quarantines_whole_files(spark, tmp_path):
     assert ingest_once(spark, tmp_path, FILES) == 2
     store = Store(spark, tmp_path)
-    assert_rows(store.read(ingest.QUARANTINE), [("n.json", FILES["n.json"], "malformed")])
+    quarantined = store.read(ingest.QUARANTINE).select("source_file", "content", "reason", "fault")
+    assert_rows(quarantined, [("n.json", FILES["n.json"], "malformed", "syntax")])
     folders = {Path(file).parent.name for file in store.read(ingest.EVENTS).inputFiles()}
     assert folders == {"event_date=2025-03-03", "event_date=2025-03-04"}
 
@@ -186,3 +187,31 @@ def test_repeating_the_staff_merge_leaves_the_same_staff(spark, tmp_path):
             ],
         )
         assert_rows(store.read(staff.REJECTED_INSERTS).select("insert_no", "reason"), [(3, "division_id: not_null")])
+
+
+def test_a_late_event_reads_only_the_durations_of_its_own_dates(spark, tmp_path):
+    chain, store = Chain.of_states(["x", "y"]), Store(spark, tmp_path)
+    runs = {str(day): [("x", day * DAY_MS + 10), ("y", day * DAY_MS + 30)] for day in range(3)}
+    step_tables.refresh_daily_stats(store, frame(spark, "state_events", feed(runs)), chain)
+    # Deliberately ruined, so that reading this date would fail.
+    (untouched,) = tmp_path.glob("daily_durations/*/start_date=1970-01-01/*.parquet")
+    untouched.write_text("ruined")
+
+    late = frame(spark, "state_events", [(-1, "2", "x", 2 * DAY_MS - 70, instant(0))])
+    assert step_tables.refresh_daily_stats(store, late, chain) == ["1970-01-02", "1970-01-03"]
+    figures = store.read(step_tables.DAILY_STATS).selectExpr("day(start_date)", "runs", "max")
+    assert_rows(figures, [(1, 1, 20), (2, 2, 100)])
+
+
+def test_maintenance_merges_files_survives_a_stop_and_is_not_repeated(spark, tmp_path):
+    events = feed({"a": [("x", time) for time in range(12)]})
+    with Store(spark, tmp_path) as store:
+        for start in range(0, 12, 3):
+            retention.append_events(store, frame(spark, "state_events", events[start:]))
+    retention.maintain_events(Store(spark, tmp_path))
+    assert Store(spark, tmp_path).read(retention.EVENT_LOG).count() == 30
+    for _ in range(2):
+        with Store(spark, tmp_path) as store:
+            retention.maintain_events(store)
+        log = store.read(retention.EVENT_LOG)
+        assert (store.commits, log.count(), len(log.inputFiles())) == (2, 12, 1)

@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from steplens.analysis.quality import field_profile
+from steplens.analysis.files import field_profile
 from steplens.sources.json_documents import EMPTY_FILE, MALFORMED, MISSING_FIELD, check_files, readable_documents
 from tests.samples import document, file_rows, frame
 from tests.support import assert_rows

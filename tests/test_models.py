@@ -13,10 +13,11 @@ from steplens.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, epoch_ms
 from steplens.models import outcomes, profiles
 from steplens.models.change_points import change_points
 from steplens.models.process_model import process_model
+from steplens.operators.matrix import state_matrix
 from steplens.plans import learned
 from steplens.plans.common_sql import FIRST_TIMES
 from steplens.plans.inputs import DEFAULT_CUTOFF, identified_runs
-from tests.samples import MONDAY_MS, feed, frame
+from tests.samples import MONDAY_MS, feed, frame, timed_run
 from tests.support import assert_rows, duckdb_views
 
 CUTOFF_MS = epoch_ms(DEFAULT_CUTOFF)
@@ -180,7 +181,9 @@ def test_the_process_model_finds_planted_structure_and_explains_held_out_runs(sp
     rng = random.Random(0)
     routes = {str(number): made_up_route(rng) for number in range(1_000)} | {"probe": ["out", "in"] * 2_000}
     events = feed({run: [(state, 0) for state in route] for run, route in routes.items()})
-    model = process_model(frame(spark, "state_events", events)).collect()
+    moves = process_model(frame(spark, "state_events", events)).collect()
+    assert {row[:2] for row in moves} == {move for route in routes.values() for move in pairwise([None, *route, None])}
+    model = [row for row in moves if row.kind != "noise"]
     assert {(row.from_state, row.to_state): row.skipped or row.kind for row in model} == {
         (None, "in"): "start",
         ("in", "scan"): "main",
@@ -198,3 +201,24 @@ def test_the_process_model_finds_planted_structure_and_explains_held_out_runs(sp
     }
     allowed = {row[:2] for row in model}
     assert sum(set(pairwise([None, *made_up_route(rng), None])) <= allowed for _ in range(1_000)) >= 970
+
+
+def test_a_state_that_only_rare_moves_reach_still_lies_on_a_way_from_start_to_end(spark):
+    main = [f"s{number}" for number in range(10)]
+    routes = [main] * 200 + [[*main[:length], "cancelled"] for length in (*range(1, 10), 4)]
+    routes += [["s0", f"why {number}", "held", f"then {number}"] for number in range(10)]
+    events = feed({str(number): [(state, 0) for state in route] for number, route in enumerate(routes)})
+    moves = process_model(frame(spark, "state_events", events), min_run_share=0.04).collect()
+    assert {row[:2] for row in moves if row.kind != "noise"} == {
+        *pairwise([None, *main, None]),
+        *pairwise(["s3", "cancelled", None]),
+        *pairwise(["s0", "why 0", "held", "then 0", None]),
+    }
+
+
+def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
+    monkeypatch.setattr(profiles, "_MAX_PASSES", 1)
+    chain = Chain.of_states(["x", "y"])
+    runs = {str(number): timed_run(0, [duration], chain.states) for number, duration in enumerate([1, 1, 1, 1, 1, 900])}
+    with pytest.raises(RuntimeError, match="not settled"):
+        profiles.clusters(state_matrix(frame(spark, "state_events", feed(runs)), chain.time_columns), chain, kinds=2)

@@ -8,14 +8,18 @@ from steplens.plans.catalog import QUERIES
 from tests.support import assert_matches_sql
 
 # Estimates and learned results have no SQL. They are checked in test_sketches, test_models and test_discovery.
+# Nor can SQL read broken JSON or infer a schema; see test_files.
 WITHOUT_SQL = {
     "approx_active_runs",
     "approx_noisiest_runs",
     "approx_step_percentiles",
+    "broken_file_salvage",
     "cluster_run_profiles",
     "completion_outlook",
     "discover_process_model",
+    "file_error_details",
     "forecast_hourly_arrivals",
+    "inferred_schema_ingest",
     "mergeable_latency_summaries",
     "pivot_discovered_states",
     "predict_remaining_time",

@@ -6,7 +6,7 @@ from steplens.analysis.documents import run_totals
 from steplens.analysis.workload import survival
 from steplens.chain import Chain
 from steplens.operators.matrix import elapsed_times, span_durations
-from steplens.operators.sequences import gaps, span_totals, visit_durations
+from steplens.operators.sequences import gaps, span_totals, timestamp_list_parts, visit_durations
 from tests.samples import END, START, feed, frame
 from tests.support import assert_rows
 
@@ -60,3 +60,10 @@ def test_survival_counts_censored_runs_and_can_reach_zero(spark):
     runs = {"a": [(START, 0), (END, 1_999)], "b": [(START, 7_000)], "c": [(START, 0), (END, 9_000)]}
     curve = survival(frame(spark, "state_events", feed(runs | {"clock fault": [(START, 5), (END, 4)]})))
     assert_rows(curve, [(1, 3, 1, 0, 2 / 3), (2, 2, 0, 1, 2 / 3), (9, 1, 1, 0, 0.0)])
+
+
+def test_the_parts_of_a_hot_list_join_up_to_the_whole(spark, as_if_large):
+    events = frame(spark, "state_events", feed({"probe": [("x", -time) for time in range(300)], "a": [("x", 1)]}) * 2)
+    parts = sorted(timestamp_list_parts(events).select("run_id", "part", "timestamps").collect())
+    assert parts[0] == ("a", 1, "1") and [row.part for row in parts[1:]] == list(range(1, len(parts))) != [1]
+    assert ",".join(row.timestamps for row in parts[1:]) == ",".join(str(-time) for time in range(300))

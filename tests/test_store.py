@@ -39,7 +39,7 @@ def test_a_failed_job_leaves_no_trace_in_the_tables(spark, tmp_path):
 
 
 def test_upserts_survive_compaction_and_match_null_keys(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_KEYED_FOLDERS", 3)
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
     expected = {}
     for number in range(6):
         changes = {None: number, f"k{number % 4}": number}
@@ -51,6 +51,37 @@ def test_upserts_survive_compaction_and_match_null_keys(spark, tmp_path, monkeyp
         assert len({Path(file).parent for file in table.inputFiles()}) <= 3
 
 
+def test_a_hundred_small_commits_leave_few_folders_and_the_large_one_alone(spark, tmp_path):
+    store = Store(spark, tmp_path)
+    base = store.append(LOG, spark.range(100_000).selectExpr("uuid() AS name", "0L AS value")).inputFiles()
+    for number in range(100):
+        store.append(LOG, frame(spark, LOG.schema, [("small", number)]))
+        store.commit()
+    table = Store(spark, tmp_path).read(LOG)
+    assert tuple(table.selectExpr("count(*)", "sum(value)").first()) == (100_100, sum(range(100)))
+    assert len({Path(file).parent for file in table.inputFiles()}) <= store_module.MAX_FOLDERS
+    assert set(base) <= set(table.inputFiles())
+
+
+def test_a_table_with_merge_rules_adds_up_its_upserts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    totals = Table("totals", KEYED.schema, key=("name",), merge=("sum(value) AS value",))
+    for number in range(6):
+        with Store(spark, tmp_path) as store:
+            store.upsert(totals, frame(spark, totals.schema, [(None, 1), (f"k{number % 2}", number)]))
+    reopened = Store(spark, tmp_path)
+    assert_rows(reopened.read(reopened.tables["totals"]), [(None, 6), ("k0", 6), ("k1", 9)])
+
+
+def test_changes_merged_above_a_large_base_keep_their_order(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_FOLDERS", 3)
+    store = Store(spark, tmp_path)
+    store.upsert(KEYED, spark.range(50_000).selectExpr("string(id) AS name", "-1L AS value"))
+    for number in range(5):
+        store.upsert(KEYED, frame(spark, KEYED.schema, [("7", number)]))
+        assert_rows(store.read(KEYED).where("name = '7'"), [("7", number)])
+
+
 def test_replacing_dates_keeps_the_files_of_other_dates(spark, tmp_path):
     first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
     store = Store(spark, tmp_path / "store [1]")
@@ -95,9 +126,10 @@ def test_a_scope_removes_only_its_own_scratch(spark):
 
 
 def test_a_cluster_must_name_a_shared_folder():
-    def session(master):
-        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+    def session(master, chosen=None):
+        return SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: chosen))
 
     assert shared_folder(session("local[2]")).startswith("file:")
+    assert shared_folder(session("local[2]", "hdfs://shared")) == "hdfs://shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(session("yarn"))

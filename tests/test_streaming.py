@@ -2,17 +2,19 @@
 
 import os
 import random
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from steplens.chain import Chain
-from steplens.jobs.ingest import QUARANTINE
-from steplens.plans import live_sql
+from steplens.jobs.ingest import QUARANTINE, daily_overview
+from steplens.plans import live, live_sql
 from steplens.sources.dataset import SCHEMAS
 from steplens.sources.store import Store
+from steplens.streaming import timings
 from steplens.streaming.alerts import DeadlineAlerts
-from steplens.streaming.backfill import BATCHES, backfill
 from steplens.streaming.counts import RunStatus, StateCounts
 from steplens.streaming.files import FileIngest, follow_folder
 from steplens.streaming.job import watch_table
@@ -101,8 +103,9 @@ def test_a_run_that_falls_back_makes_room_on_the_board(deliver):
 def test_a_watched_folder_is_ingested_across_restarts(spark, tmp_path):
     # Made-up files, two of them deliberately damaged.
     folder, path, text = tmp_path / "runs", str(tmp_path / "store"), document("a", [(START, 7), (END, 3)])
-    follow_folder(spark, write_folder(folder, {"m.json": text, "n.json": text[:-1]}), path, files_per_batch=1)
+    follow_folder(spark, write_folder(folder, {"m.json": text, "n.json": text[:-1]}), path, batch_bytes=1)
     write_folder(folder, {"a.json": text, "zero.json": "", "other.txt": text})
+    write_folder(folder / "day=1", {"below.json": text, "nothing.json": ""})
     os.utime(folder / "a.json", (1e9, 1e9))
     follow_folder(spark, str(folder), path)
 
@@ -116,23 +119,42 @@ def test_a_watched_folder_is_ingested_across_restarts(spark, tmp_path):
             ("zero.json", "rejected", None, 0, None),
         ],
     )
-    assert_rows(store.read(QUARANTINE), [("n.json", text[:-1], "malformed"), ("zero.json", "", "empty file")])
-
-
-@pytest.mark.parametrize("in_place", [False, True])
-def test_a_backfill_comes_in_several_batches(spark, awkward_dir, tmp_path, in_place):
-    table, path = f"{awkward_dir}/state_events.parquet", str(tmp_path / "store")
-    if in_place:
-        many_files = spark.read.parquet(table).repartition(2 * BATCHES * spark.sparkContext.defaultParallelism)
-        many_files.write.parquet(table := str(tmp_path / "many"))
-    board = backfill(spark, TopRuns(), table, SCHEMAS["state_events"], "received_at", path)
-    assert_matches_sql(board, JOBS[TopRuns], awkward_dir)
-    assert Store(spark, path).commits == BATCHES
-
-
-def test_history_that_arrived_in_one_instant_is_still_split(spark, tmp_path):
-    events = [(seq, "a", START, 10 * seq, instant(0)) for seq in range(10)]
-    table, path = write_table(tmp_path / "events.parquet", "state_events", events), str(tmp_path / "store")
-    board = backfill(spark, TopRuns(), table, SCHEMAS["state_events"], "received_at", path)
-    assert_rows(board, [("slowest", 1, "a", 90), ("fastest", 1, "a", 90)])
-    assert Store(spark, path).commits > 1
+    quarantined = store.read(QUARANTINE).select("source_file", "content", "reason")
+    assert_rows(quarantined, [("n.json", text[:-1], "malformed"), ("zero.json", "", "empty file")])
+    assert daily_overview(store).where("landed_date IS NULL").isEmpty()
+
+
+def test_history_is_paired_again_only_for_an_event_that_comes_out_of_order(deliver, monkeypatch):
+    job = SpanTotals()
+    with monkeypatch.context() as patch:
+        patch.delattr(timings, "lookup")
+        deliver(job, [(10, "probe", START, 0), (20, "probe", END, 5), (30, "probe", START, 100)])
+        in_order = [(20, "probe", END, 5), (40, "probe", END, 107), (5, "probe", "NEW", 0), (41, "idle", "NEW", 0)]
+        assert_rows(deliver(job, in_order), [("probe", 2, 12), ("idle", 0, 0)])
+    assert_rows(deliver(job, [(15, "probe", START, 4)]), [("probe", 2, 8), ("idle", 0, 0)])
+    assert_rows(deliver(job, [(50, "probe", END, 200)]), [("probe", 3, 108), ("idle", 0, 0)])
+
+
+@pytest.mark.parametrize("name", [name for name in vars(live) if name.startswith("stream_")])
+def test_a_named_query_takes_batches_of_bounded_size_and_resumes(spark, awkward_dir, tmp_path, monkeypatch, name):
+    table = "run_files.parquet" if name == "stream_file_ingest" else "state_events.parquet"
+    rows, landing = pq.read_table(f"{awkward_dir}/{table}"), tmp_path / "data" / table
+    landing.mkdir(parents=True)
+    shutil.copy(f"{awkward_dir}/declared_steps.parquet", landing.parent)
+    commit = Store.commit
+
+    def land_and_run(*parts):
+        for part in parts:
+            pq.write_table(rows.take(list(range(part, len(rows), 3))), landing / f"{part}.parquet")
+        return getattr(live, name)(spark, str(landing.parent), str(tmp_path / "store"), batch_bytes=1)
+
+    def stop_at_the_second_batch(store):
+        if store.commits:
+            raise OSError("stopped")
+        commit(store)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Store, "commit", stop_at_the_second_batch)
+        land_and_run(0, 1)
+    assert_matches_sql(land_and_run(2), getattr(live_sql, name.upper()), awkward_dir)
+    assert Store(spark, tmp_path / "store").commits == 3

@@ -109,7 +109,7 @@ def worker_errors(files: DataFrame, failed_state: str = "FAILED") -> DataFrame:
     )
 
 
-def _rows_per_file(files: DataFrame, key: str, extract: Callable[[Reading], Iterable[tuple]], columns: str) -> DataFrame:
+def _rows_per_file(files: DataFrame, key: str, extract: Callable[[Reading], Iterable], columns: str) -> DataFrame:
     """The text column ``key`` and the ``columns`` of each row that ``extract`` finds in a file's content."""
     schema = StructType.fromDDL(f"{key} string, {columns}")
     row_type = pa.struct(to_arrow_schema(schema))
@@ -155,7 +155,7 @@ def _fault(content: bytes) -> tuple:
 
 
 def _required_fields(root: dict) -> Iterator[tuple[str, object, str | None]]:
-    """Path, value and wanted type of each. The caller stops at the first fault, so later steps can rely on the types."""
+    """Path, value and wanted type of each. The caller stops at the first fault, so the types can be relied on."""
     yield "$", root, "object"
     yield "$.id", root.get("id"), None
     yield "$.stats", root.get("stats"), "array"

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steplens.chain import Chain
-from steplens.functions.clock import HOUR_MS, dates_from, period_start, utc_date, week_start
+from steplens.functions.clock import HOUR_MS, period_start, utc_date, week_start
 from steplens.operators.matrix import long_durations
 from steplens.operators.quantiles import SUMMARY_COLUMNS, distribution, trailing_distribution
 from steplens.operators.running import preceding_sum, running

@@ -58,7 +58,7 @@ def as_long(value: object) -> int | None:
 
 
 def as_text(value: object) -> str | None:
-    """A string, with ``?`` for half a surrogate pair as in Spark, or an integer's digits; ``None`` for anything else."""
+    """A string, with ``?`` for half a surrogate pair as in Spark, or an integer's digits; otherwise ``None``."""
     if isinstance(value, str):
         return value.encode(errors="replace").decode()
     return value.digits if isinstance(value, Integer) else None
@@ -69,7 +69,7 @@ def _refuse_constant(name: str) -> None:
 
 
 def _read_stepwise(text: str, decoder: json.JSONDecoder) -> Reading:
-    """Open and close the containers on a stack of our own, and leave only strings, numbers and literals to ``decoder``."""
+    """Keep the open containers on a stack, and leave only strings, numbers and literals to ``decoder``."""
     values, stack, name, expected, first_error, at = [], [], None, "value", None, 0
     try:
         while (at := _SPACE.match(text, at).end()) < len(text):

@@ -39,7 +39,8 @@ def test_a_subfolder_neither_hides_nor_adds_files_and_empty_files_keep_their_dat
         os.utime(folder / name, (1e9, 1e9))
     with Store(spark, tmp_path / "store") as store:
         ingest.ingest_files(store, read_folder(spark, str(folder), JSON_NAMES, with_empty=True))
-    assert_rows(store.read(ingest.FILES).select("source_file", "reason"), [("a.json", None), ("zero.json", "empty file")])
+    recorded = store.read(ingest.FILES).select("source_file", "reason")
+    assert_rows(recorded, [("a.json", None), ("zero.json", "empty file")])
     assert_rows(ingest.daily_overview(store), [(date(2001, 9, 9), 2, 1, 1, 1)])
 
 
@@ -99,7 +100,8 @@ def test_each_fault_is_placed_recorded_and_set_aside(spark, tmp_path):
     faulty = sorted(ingest.diagnose_files(store, files(spark, [*FAULTS, SOUND])).collect())
     assert {row.content: (row.fault, row.field_path, row.line_no) for row in faulty} == FAULTS
     assert "line 3 column 1" in faulty[4].detail and all(row.detail for row in faulty)
-    assert [row.detail for row in sorted(store.read(ingest.DIAGNOSED).collect())] == [*(row.detail for row in faulty), None]
+    recorded = sorted(store.read(ingest.DIAGNOSED).collect())
+    assert [row.detail for row in recorded] == [*(row.detail for row in faulty), None]
 
 
 def test_exactly_the_rejected_files_have_a_fault(spark, sample_dir):

@@ -9,7 +9,8 @@ from steplens.analysis.quality import feed_quality
 from steplens.operators.matrix import span_durations
 from steplens.operators.sequences import gaps, timestamp_lists
 from steplens.plans.catalog import QUERIES
-from tests.samples import feed, frame
+from steplens.sources.dataset import read_events
+from tests.samples import feed, write_dataset
 
 
 @pytest.fixture
@@ -79,7 +80,9 @@ def test_percentiles_of_unbounded_groups_broadcast_nothing(executed_plans, name)
     assert "BroadcastExchange" not in executed_plans(name)
 
 
-@pytest.mark.parametrize(("operator", "scans"), [(span_durations, 1), (gaps, 3), (timestamp_lists, 3), (feed_quality, 4)])
+@pytest.mark.parametrize(
+    ("operator", "scans"), [(span_durations, 1), (gaps, 3), (timestamp_lists, 3), (feed_quality, 4)]
+)
 def test_scans_over_all_jobs_when_a_run_is_hot(spark, as_if_large, tmp_path, operator, scans):
     """A hot run costs two more scans: one for the sample that finds it, and one for its stretches."""
     rows_read = spark.sparkContext.accumulator(0)
@@ -89,6 +92,6 @@ def test_scans_over_all_jobs_when_a_run_is_hot(spark, as_if_large, tmp_path, ope
         rows_read.add(1)
         return True
 
-    frame(spark, "state_events", feed({"probe": [("x", time) for time in range(100)]})).write.parquet(f"{tmp_path}/feed")
-    operator(spark.read.parquet(f"{tmp_path}/feed").where(counted())).collect()
+    data_dir = write_dataset(tmp_path, state_events=feed({"probe": [("x", time) for time in range(100)]}))
+    operator(read_events(spark, data_dir).where(counted())).collect()
     assert 100 <= rows_read.value <= 100 * scans

@@ -93,7 +93,7 @@ def test_a_run_leaves_the_queue_no_earlier_than_it_entered(ask):
 
 
 def test_a_run_stalls_after_more_than_an_hour_in_its_latest_state(ask):
-    runs = {"old": [("y", 9), ("x", 0)], "on the line": [("x", 10)], "over": [("FAILED", 0)], "new": [("x", HOUR_MS + 10)]}
+    runs = {"old": [("y", 9), ("x", 0)], "just": [("x", 10)], "over": [("FAILED", 0)], "new": [("x", HOUR_MS + 10)]}
     assert_rows(ask("stalled_runs", feed(runs)), [("old", "y", 9, HOUR_MS + 1)])
 
 
@@ -115,14 +115,19 @@ def test_an_outage_by_load_ignores_quiet_nights(ask):
 
 def test_the_funnel_ignores_order(ask):
     events = routes(a="zyx", b="xz", c="y", d="q")
-    assert_rows(ask("state_funnel", events, "xyzw"), [(0, "x", 2, 2, 0), (1, "y", 2, 1, 1), (2, "z", 2, 1, 2), (3, "w", 0, 0, 0)])
+    funnel = ask("state_funnel", events, "xyzw")
+    assert_rows(funnel, [(0, "x", 2, 2, 0), (1, "y", 2, 1, 1), (2, "z", 2, 1, 2), (3, "w", 0, 0, 0)])
 
 
 def test_transitions_follow_arrival_not_time(ask):
     events = feed({"a": [("x", 10), ("y", 7), ("x", 7), ("y", 17)], "b": [("x", 0), (None, 1), ("x", 2)]})
     assert_rows(
         ask("transition_graph", events + events[:2]),
-        [("x", "y", 2, 1, 1, 3.5, 2 / 3, True), ("x", "x", 1, 1, 0, 2.0, 1 / 3, False), ("y", "x", 1, 1, 0, 0.0, 1.0, False)],
+        [
+            ("x", "y", 2, 1, 1, 3.5, 2 / 3, True),
+            ("x", "x", 1, 1, 0, 2.0, 1 / 3, False),
+            ("y", "x", 1, 1, 0, 0.0, 1.0, False),
+        ],
     )
 
 
@@ -157,10 +162,10 @@ def test_a_clock_is_fast_from_over_a_minute_ahead(ask):
 
 def test_spellings_differ_only_in_case_outer_spaces_or_unicode_form(ask):
     distinct = ["カナ", "かな", "job١", "job1", "a\x01b", "ab", "e", "Ｓ", "S"]
-    runs = {run: [("x", 0)] for run in [*distinct, "é", " É", "AB "]} | {"é": [("x", 0)] * 2, "ab": [("x", 0)] * 2}
+    runs = {run: [("x", 0)] for run in [*distinct, "e\u0301", " É", "AB "]} | {"é": [("x", 0)] * 2, "ab": [("x", 0)] * 2}
     assert_rows(
         ask("spelling_variants", feed(runs)),
-        [("run_id", "é", 1, "é"), ("run_id", " É", 1, "é"), ("run_id", "AB ", 1, "ab")],
+        [("run_id", "e\u0301", 1, "é"), ("run_id", " É", 1, "é"), ("run_id", "AB ", 1, "ab")],
     )
 
 
@@ -201,7 +206,8 @@ def test_a_tie_across_the_ninety_percent_line_is_not_slow(ask):
 
 def test_correlations_are_of_logarithms_and_need_variation(ask):
     events = timed({0: [(1, 100, 7), (10, 10, 7), (100, 1, 7), (5, 0, 7)]}, "xyzw")
-    assert_rows(ask("step_correlations", events, "xyzw"), [("A", "B", 3, -1.0), ("A", "C", 4, None), ("B", "C", 3, None)])
+    pairs = ask("step_correlations", events, "xyzw")
+    assert_rows(pairs, [("A", "B", 3, -1.0), ("A", "C", 4, None), ("B", "C", 3, None)])
 
 
 def test_a_span_between_any_two_states_needs_none_between(ask):
@@ -213,7 +219,8 @@ def test_a_span_between_any_two_states_needs_none_between(ask):
 
 
 def test_the_preview_floors_times_and_puts_the_null_run_last(ask):
-    visits, times = [(START, -1), (END, 60_711)], ("1969-12-31 23:59:59", "1970-01-01 00:01:00", 60_712, 60_712 / 60_000)
+    visits = [(START, -1), (END, 60_711)]
+    times = ("1969-12-31 23:59:59", "1970-01-01 00:01:00", 60_712, 60_712 / 60_000)
     assert_rows(
         ask("span_report_preview", feed({None: visits, "z": visits, "open": visits[:1]})),
         [(1, "z", *times, "ID:z, PROCESSING_TIME:60712"), (2, None, *times, "ID:null, PROCESSING_TIME:60712")],
@@ -251,11 +258,12 @@ def test_every_named_element_of_a_document_without_an_id_is_foreign(ask):
 
 
 def test_an_empty_array_is_a_prefix_of_any_other(ask):
-    older = {"1": ("", "snapshot"), "2": ("x", "snapshot"), "3": ("xy", "copy"), "4": ("xyz", "longer"), "5": ("y", "different")}
-    docs = [archived(name, "a", route) for name, (route, _) in older.items()] + [archived("9", "a", "xy")]
+    older = {"": "snapshot", "x": "snapshot", "xy": "copy", "xyz": "longer", "y": "different"}
+    docs = [archived(f"1{route}", "a", route) for route in older] + [archived("9", "a", "xy")]
     docs += [archived("6", "b", "x"), archived("7", "b", ""), archived("8", "b", "")]
-    expected = [(name, "a", "9", relation) for name, (_, relation) in older.items()]
-    assert_rows(ask("superseded_documents", run_docs=docs), [*expected, ("6", "b", "8", "longer"), ("7", "b", "8", "copy")])
+    expected = [(f"1{route}", "a", "9", relation) for route, relation in older.items()]
+    expected += [("6", "b", "8", "longer"), ("7", "b", "8", "copy")]
+    assert_rows(ask("superseded_documents", run_docs=docs), expected)
 
 
 STAFF = {

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steplens.functions.text import step_label
-from steplens.operators.events import DOCUMENT_ORDER, FEED_ORDER, flatten_documents
+from steplens.operators.events import FEED_ORDER, flatten_documents
 from steplens.operators.joins import lookup
 from steplens.operators.quantiles import SUMMARY_COLUMNS, distribution
 from steplens.operators.ranking import number_rows
-from steplens.sources.workspace import materialize
+
+MAX_LISTED_STATES = 500
 
 _MAX_NAME_LENGTH = 48
 
@@ -41,11 +42,16 @@ def steps_between(states: DataFrame) -> DataFrame:
 def discovered_step_summary(documents: DataFrame) -> DataFrame:
     """Runtime statistics for each step between states that follow one another in first-seen order.
 
-    Within a document, the nth visit of a step's first state is matched with the nth visit of its second.
+    Within a document, the nth visit of a step's first state is matched with the nth visit of its second. The documents
+    are read twice. Their events are shuffled only if there are too many states to list in the plan.
     """
-    events = materialize(flatten_documents(documents).select(*DOCUMENT_ORDER, "state", "ts_ms"))
-    states = state_order(events, DOCUMENT_ORDER)
-    durations = _visit_durations(lookup(events, states, ["state"], spread_by="source_file"))
+    routes = documents.groupBy(F.array_distinct("stats.state").alias("route")).agg(F.min("source_file").alias("file"))
+    states = state_order(routes.selectExpr("file", "posexplode(route) AS (pos, state)"), ["file", "pos"])
+    listed = [row.state for row in states.orderBy("state_no").take(MAX_LISTED_STATES + 1)]
+    if 0 < len(listed) <= MAX_LISTED_STATES:
+        durations = _visit_durations_in_place(documents, listed)
+    else:
+        durations = _visit_durations(lookup(flatten_documents(documents), states, ["state"], spread_by="source_file"))
     return (
         steps_between(states)
         .join(distribution(durations, ["step_no"], "duration_ms"), "step_no", "left")
@@ -53,6 +59,28 @@ def discovered_step_summary(documents: DataFrame) -> DataFrame:
     )
 
 
+def _visit_durations_in_place(documents: DataFrame, states: Sequence[str]) -> DataFrame:
+    """``step_no, duration_ms``. Sorting an array by state puts the visits of a step's two ends side by side."""
+    visits = """sort_array(transform(
+        stats, (event, pos) -> struct(array_position(states, event.state) AS state_no, pos, event.utctimestamp AS ms)
+    ))"""
+    edges = "filter(sequence(0, size(visits)), at -> NOT get(visits, at).state_no <=> get(visits, at - 1).state_no)"
+    durations = """flatten(transform(edges, (edge, k) -> if(
+        get(visits, edge).state_no = get(visits, edge - 1).state_no + 1,
+        transform(
+            sequence(0, least(edge - edges[k - 1], edges[k + 1] - edge) - 1),
+            n -> struct(visits[edge - 1].state_no, visits[edge + n].ms - visits[edges[k - 1] + n].ms)
+        ),
+        array()
+    )))"""
+    return (
+        documents.withColumn("states", F.lit(list(states)))
+        .selectExpr(f"{visits} AS visits")
+        .selectExpr("visits", f"{edges} AS edges")
+        .selectExpr(f"inline({durations}) AS (step_no, duration_ms)")
+    )
+
+
 def _visit_durations(events: DataFrame) -> DataFrame:
     """``step_no, duration_ms``. No window holds more than one file's events, which came out of a single row."""
     visits_of_state = Window.partitionBy("source_file", "state_no").orderBy("pos")

@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FEED_ORDER = ("seq",)
-DOCUMENT_ORDER = ("source_file", "pos")
 
 
 def flatten_documents(documents: DataFrame) -> DataFrame:

@@ -1,9 +1,11 @@
 import pytest
 
 from steplens.operators.discovery import pivot_all_states, state_columns
+from steplens.plans.archive import discovered_step_stats
+from steplens.plans.archive_sql import DISCOVERED_STEP_STATS
 from steplens.plans.common_sql import ALL_FIRST_TIMES
 from steplens.plans.feed import pivot_discovered_states
-from tests.support import assert_rows, duckdb_views
+from tests.support import assert_matches_sql, assert_rows, duckdb_views
 
 
 def test_the_pivot_of_all_states_unpivots_to_the_first_times(spark, awkward_dir, tmp_path):
@@ -41,3 +43,8 @@ def test_the_pivot_of_a_thousand_states_has_one_aggregate_and_drops_none(spark):
     matrix = pivot_all_states(events)
     assert matrix._jdf.queryExecution().optimizedPlan().toString().count("min_by") == 1
     assert sorted(map(tuple, matrix.collect())) == [(str(run), *range(run, 3_000, 3)) for run in range(3)]
+
+
+def test_discovered_steps_are_the_same_with_too_many_states_to_list(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("steplens.operators.discovery.MAX_LISTED_STATES", 3)
+    assert assert_matches_sql(discovered_step_stats(spark, awkward_dir), DISCOVERED_STEP_STATS, awkward_dir) > 3

@@ -162,7 +162,8 @@ def test_a_clock_is_fast_from_over_a_minute_ahead(ask):
 
 def test_spellings_differ_only_in_case_outer_spaces_or_unicode_form(ask):
     distinct = ["カナ", "かな", "job١", "job1", "a\x01b", "ab", "e", "Ｓ", "S"]
-    runs = {run: [("x", 0)] for run in [*distinct, "e\u0301", " É", "AB "]} | {"é": [("x", 0)] * 2, "ab": [("x", 0)] * 2}
+    runs = {run: [("x", 0)] for run in [*distinct, "e\u0301", " É", "AB "]}
+    runs |= {usual: [("x", 0)] * 2 for usual in ("é", "ab")}
     assert_rows(
         ask("spelling_variants", feed(runs)),
         [("run_id", "e\u0301", 1, "é"), ("run_id", " É", 1, "é"), ("run_id", "AB ", 1, "ab")],

@@ -33,8 +33,6 @@ TILE_ROWS = 50_000
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 _CANDIDATES_AT_ONCE = 2**19
-# With at most three segments this keeps the table of crowded cells, which is broadcast, to 3 * 2**18 short rows.
-_MAX_CELL_BITS = 18
 # Beyond this many fingerprints, 21-bit segments match so often by chance that the larger balls of two halves cost less.
 _THREE_SEGMENTS_UP_TO = 2**27
 _CELL = ["segment", "cell"]
@@ -90,7 +88,7 @@ def hamming_links(
     total = fingerprints.count()
     searched = segments(segment_count or (3 if total <= _THREE_SEGMENTS_UP_TO else 2), max_distance)
     cells = max(piece_count(fingerprints.sparkSession), 8 * total // tile_rows)
-    cell_bits = min(cells.bit_length(), _MAX_CELL_BITS)
+    cell_bits = min(cells.bit_length(), *(segment.width - 1 for segment in searched))
 
     probes = _visits(fingerprints, searched, cell_bits)
     sizes = probes.groupBy(*_CELL).agg(
@@ -98,7 +96,7 @@ def hamming_links(
         F.ceil(F.count("*") / tile_rows).alias("probe_pieces"),
     )
     crowded = materialize(sizes.where("probe_pieces > 1"))
-    probes = probes.join(F.broadcast(crowded), _CELL, "left").fillna(1, ["table_pieces", "probe_pieces"])
+    probes = lookup(probes, crowded, _CELL, spread_by="fingerprint").fillna(1, ["table_pieces", "probe_pieces"])
 
     def tiled(rows: DataFrame, side: str, other: str) -> DataFrame:
         own_piece = F.pmod(F.xxhash64("fingerprint"), F.col(f"{side}_pieces")).alias(f"{side}_piece")

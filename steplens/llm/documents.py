@@ -13,7 +13,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 def text_or_empty() -> Column:
-    return F.coalesce(F.col("text"), F.lit(""))
+    """The text as the operators read it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def word_count(text: Column) -> Column:

@@ -116,7 +116,7 @@ def fit_language_model(
     if :data:`MAX_LANDMARKS` would be exceeded. With nothing to learn from, the model always answers ``und``.
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select(F.col("lang").cast("string"), "text")
+    labelled = labelled.select(F.col("lang").cast("string"), text_or_empty().alias("text"))
     max_languages = MAX_LANDMARKS // _MIN_LANDMARKS_PER_LANGUAGE
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(max_languages + 1))
     if len(languages) > max_languages:

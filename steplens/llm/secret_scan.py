@@ -58,7 +58,7 @@ def fit_secret_tagger(docs: DataFrame, passages: int = 1500, steps: int = 60) ->
     first_match = F.regexp_instr("text", F.lit("|".join(f"(?:{p.expression})" for p in PATTERNS.values())))
     anywhere = F.pmod(F.hash("text"), F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1))) + 1
     start = F.when(first_match > 0, F.greatest(first_match - _PASSAGE_CHARACTERS // 4, F.lit(1))).otherwise(anywhere)
-    sample = bounded_sample(docs.where(F.isnotnull("text")).select("text"), passages)
+    sample = bounded_sample(docs.select(text_or_empty().alias("text")), passages)
     found = sorted(row[0] for row in sample.select(F.substr("text", start, F.lit(_PASSAGE_CHARACTERS))).collect())
 
     known = [(text, [span for pattern in PATTERNS.values() for span in pattern.find(text)]) for text in found or [""]]

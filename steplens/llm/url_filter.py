@@ -11,6 +11,7 @@ import string
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -77,7 +78,7 @@ def build_url_index(
 
     files = tuple(name for name in folder.names() if name.startswith("part-") and (folder / name).size()[1])
     for name in files:
-        spark.sparkContext.addFile((folder / name).absolute())
+        spark.sparkContext.addFile(quote((folder / name).absolute(), safe=":/@"))
     return UrlIndex(files, shards, max_labels or 1, tuple(sorted(path_lengths)), digest)
 
 

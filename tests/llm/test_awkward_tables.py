@@ -17,9 +17,11 @@ from tests.llm.corpus import ODD_TEXTS, plan_of, table
 
 SCHEMA = "doc_id bigint, text string, lang string, source string, url string"
 CLASHING = (
-    "id", "check", "_work0", "_WORK1", "_salt", "_share", "row", "key", "starts", "lines", "features", "quality", "draw",
-    "a.b", "Size", "score", "fingerprint", "leaks", "secrets", "n_words", "kept", "host", "rule", "n_lines", "target",
+    "id", "check", "_work0", "_WORK1", "_salt", "_share", "row", "key", "starts", "lines", "features", "quality",
+    "draw", "a.b", "Size", "score", "fingerprint", "leaks", "secrets", "n_words", "kept", "host", "rule",
+    "n_lines", "target",
 )
+AS_RULES = ("'block' AS verdict", "source AS host", "url AS path")
 
 OPERATORS = {
     "secret scan": lambda docs: find_secrets(docs, fit_secret_tagger(docs, passages=20, steps=2)),
@@ -27,7 +29,7 @@ OPERATORS = {
     "decontamination": lambda docs: find_leaks(docs, docs.withColumnRenamed("doc_id", "item_id")),
     "line dedup": remove_repeated_lines,
     "classifier": lambda docs: score_quality(docs, fit_quality_model(docs, docs.withColumn("quality", F.lit(1)))),
-    "URL filter": lambda docs: judge_urls(docs, build_url_index(docs.selectExpr("'block' verdict", "text host", "url path"))),
+    "URL filter": lambda docs: judge_urls(docs, build_url_index(docs.selectExpr(*AS_RULES))),
     "mixing": standard_mix,
     "SimHash": near_duplicate_groups,
     "rules": apply_quality_rules,
@@ -55,3 +57,10 @@ def test_odd_repeated_rows_with_clashing_columns(spark, name):
         assert all(found[0][column] == "mine" for column in CLASHING[: CLASHING.index("Size")])
     if name in ("line dedup", "mixing"):
         assert "Python" not in plan_of(result)
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_a_text_that_is_not_utf8(spark, name):
+    # Deliberately corrupted: a word, then a sequence that is cut off and a byte that UTF-8 never has.
+    docs = table(spark, SCHEMA, [(1, None, "xx")]).withColumn("text", F.expr("CAST(X'616220E282FF' AS STRING)"))
+    assert len(OPERATORS[name](docs).collect()) == 1

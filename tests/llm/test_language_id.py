@@ -17,7 +17,7 @@ LABELLED = "text string, lang string"
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
-    rows = [(prose(chance, chance.randint(1, 9), letters), lang) for lang, letters in ALPHABETS.items() for _ in range(150)]
+    rows = [(prose(chance, chance.randint(1, 9), ALPHABETS[lang]), lang) for lang in ALPHABETS for _ in range(150)]
     rows += [rows[0]] * 500 + [("no label", None), (None, "aa"), ("123", "zz")]
     return fit_language_model(table(spark, LABELLED, rows), texts_per_language=100, landmarks_per_language=20)
 
@@ -69,7 +69,8 @@ def test_nothing_to_learn_from(spark):
 
 
 def test_the_query_is_accurate_on_held_out_rows_and_never_reads_their_labels(spark, sample_dir, tmp_path):
-    docs, found = by_id(read_corpus_table(spark, sample_dir, "documents")), by_id(queries.language_id(spark, sample_dir))
+    docs = by_id(read_corpus_table(spark, sample_dir, "documents"))
+    found = by_id(queries.language_id(spark, sample_dir))
     right = [row.lang_pred == doc.lang for row, doc in zip(found, docs) if row.held_out]
     assert sum(right) >= 0.98 * len(right) > 0
 

@@ -57,7 +57,8 @@ def test_gradients_are_those_of_the_likelihood_over_all_paths():
         scores = [dict(path_scores(crf, chain)) for chain in chains]
         return sum(np.logaddexp.reduce(list(own.values())) - own[truth] for own, truth in zip(scores, truths))
 
-    for parameter, gradient in zip((crf.weights, crf.transitions), crf.gradients(features, lengths, np.concatenate(truths))):
+    gradients = crf.gradients(features, lengths, np.concatenate(truths))
+    for parameter, gradient in zip((crf.weights, crf.transitions), gradients):
         nudge, before = 1e-7 * np.random.default_rng(1).standard_normal(parameter.shape), loss()
         parameter += nudge
         assert loss() - before == pytest.approx((gradient * nudge).sum(), rel=1e-3)

@@ -61,7 +61,9 @@ def test_segments_leave_no_way_to_escape(count, radius):
     assert len(set(bits)) == len(bits) and max(bits) < 64
 
 
-@pytest.mark.parametrize(("distance", "segment_count", "tile_rows"), [(4, 3, 50_000), (4, 3, 40), (4, 2, 200), (1, 3, 40)])
+@pytest.mark.parametrize(
+    ("distance", "segment_count", "tile_rows"), [(4, 3, 50_000), (4, 3, 40), (4, 2, 200), (1, 3, 40)]
+)
 def test_links_connect_exactly_what_all_pairs_do(spark, distance, segment_count, tile_rows):
     chance, values = random.Random(tile_rows), set()
     for _ in range(400):
@@ -72,7 +74,8 @@ def test_links_connect_exactly_what_all_pairs_do(spark, distance, segment_count,
 
     rows = table(spark, "fingerprint bigint", zip(values))
     links = [map(values.index, link) for link in hamming_links(rows, distance, segment_count, tile_rows).collect()]
-    assert smallest_reachable(len(values), links) == smallest_reachable(len(values), close_pairs(values, distance))
+    expected = smallest_reachable(len(values), close_pairs(values, distance))
+    assert smallest_reachable(len(values), links) == expected
 
 
 def test_a_dense_group_yields_few_links(spark):

@@ -5,7 +5,16 @@ import pytest
 
 from steplens.llm import queries, queries_sql
 from steplens.llm.substring_dedup import DifferenceCover, remove_repeated_substrings
-from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, by_id, documents, random_words, table, words_of, write_dataset
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    assert_matches_sql,
+    by_id,
+    documents,
+    random_words,
+    table,
+    words_of,
+    write_dataset,
+)
 from tests.support import assert_rows
 
 
@@ -30,7 +39,8 @@ def test_a_match_is_found_at_every_pair_of_alignments_and_one_word_less_is_not(s
 
 
 @pytest.mark.parametrize(
-    ("window", "cover"), [(9, DifferenceCover(7, (0, 1, 3))), (7, DifferenceCover(7, (1, 2, 4))), (35, DifferenceCover())]
+    ("window", "cover"),
+    [(9, DifferenceCover(7, (0, 1, 3))), (7, DifferenceCover(7, (1, 2, 4))), (35, DifferenceCover())],
 )
 def test_matches_brute_force(spark, as_if_large, window, cover):
     chance = random.Random(window)

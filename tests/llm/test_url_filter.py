@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from steplens.llm import queries, queries_sql
 from steplens.llm.url_filter import build_url_index, judge_urls
+from steplens.sources import workspace
 from tests.llm.corpus import assert_matches_sql, by_id, table, write_dataset
 
 RULES = "verdict string, host string, path string"
 PAGES = "page_id bigint, url string"
+LONG_HOST, LONG_PATH = "a." * 50_000 + "net", "/es/" + "b" * 100_000
 
 CASES = {
     "https://WWW.Example.com/en/a?x=/y#z": ("www.example.com", "/en/a", "www.example.com/en/", "allow"),
@@ -25,7 +27,7 @@ CASES = {
     "example.com/en/": ("", "", None, "allow"),
     "": ("", "", None, "allow"),
     None: ("", "", None, "allow"),
-    f"http://{'a.' * 50_000}net/es/{'b' * 100_000}": (f"{'a.' * 50_000}net", f"/es/{'b' * 100_000}", "net/es/", "block"),
+    f"http://{LONG_HOST}{LONG_PATH}": (LONG_HOST, LONG_PATH, "net/es/", "block"),
 }
 
 
@@ -56,7 +58,8 @@ def test_many_shards_and_colliding_digests_match_brute_force(spark, digest):
     assert [(row.rule, row.verdict) for row in judged] == [decide(*url) for url in urls]
 
 
-def test_odd_rules(spark):
+def test_odd_rules_and_an_odd_shared_folder(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path / "shared folder"))
     rules = [
         ("block", "Whole.org", None),
         ("allow", "both.org", "/"),

@@ -4,6 +4,9 @@ A difference cover is a set of residues modulo a period such that any two positi
 than one period, both land on it. Two equal windows therefore contain an equal, aligned *anchor*: a window shorter by
 ``period - 1`` words that starts on the cover in both. Only anchors are hashed for the whole corpus. Those that repeat
 are extended to the full windows around them, and the extensions are compared by hash too, so no step forms pairs.
+
+Both comparisons ask which sequences occur only *once*, and take all others as repeated. That question is a plain
+aggregation that combines before the shuffle, so a passage in a third of all documents makes no hot key.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steplens.llm.arrays import covered, repeats, window_hashes
@@ -25,7 +28,7 @@ from steplens.llm.documents import attach, identity, text_or_empty, unused_name
 from steplens.llm.words import Words
 from steplens.sources.workspace import materialize
 
-_OCCURRENCES = "id bigint, check int, start int, high bigint, low int, repeated boolean"
+_OCCURRENCES = "id bigint, check int, start int, high bigint, low int, once boolean"
 _RESULT = "n_words bigint, n_removed bigint, removed array<struct<start int, end int>>"
 _WORD_AND_SPACE = re.compile(r"\S+\s*", re.ASCII)
 
@@ -59,73 +62,88 @@ def remove_repeated_substrings(
     """
     if window < cover.period:
         raise ValueError(f"A window of {window} words is shorter than the cover's period of {cover.period}")
-    texts = docs.where(F.octet_length("text") >= 2 * window - 1).select(*identity(), "text")
-    anchors = _repeated_starts(texts, partial(_anchors, window, cover))
-    windows = _repeated_starts(texts.join(anchors, ["id", "check"]), partial(_extensions, window, cover))
-
-    found = unused_name(docs)
-    marked = attach(docs, windows, found)
-    shortened = unused_name(marked)
+    anchors = unused_name(docs)
+    windows = unused_name(docs, anchors)
+    shortened = unused_name(docs, anchors, windows)
+    columns = *identity(), text_or_empty().alias("text")
+    lone_anchors, lone_windows = F.col(anchors)["starts"], F.col(windows)["starts"]
+
+    found = materialize(_lone_starts(docs.select(*columns), partial(_hash_anchors, window, cover)))
+    docs = attach(docs, found, anchors)
+    anchored = docs.select(*columns, lone_anchors.alias("lone_anchors"))
+    docs = attach(docs, _lone_starts(anchored, partial(_hash_extensions, window, cover)), windows)
     schema = f"{shortened} string, {_RESULT}"
-    cut = annotate(marked, schema, partial(_cut, window), text_or_empty(), F.col(found)["starts"])
-    return cut.withColumn("text", F.coalesce(shortened, "text")).drop(found, shortened)
+    cut = annotate(docs, schema, partial(_cut, window, cover), text_or_empty(), lone_anchors, lone_windows)
+    return cut.withColumn("text", F.coalesce(shortened, "text")).drop(anchors, windows, shortened)
 
 
-def _anchors(window: int, cover: DifferenceCover, words: Words, batch: pa.RecordBatch) -> Sequences:
-    """The anchors of each text that can hold a window. A false match only costs work, so 64 bits are enough."""
-    width = window - cover.period + 1
+def _anchors(window: int, cover: DifferenceCover, words: Words) -> np.ndarray:
+    """For each word, whether an anchor starts there. A text too short for a window has none."""
     text, position = words.places()
     on_cover = np.isin(np.arange(cover.period), cover.residues)[position % cover.period]
-    chosen = np.flatnonzero(on_cover & words.starts_window(width) & (words.counts() >= window)[text])
-    return chosen, window_hashes(words.hashes(), width)[chosen], np.zeros(len(chosen), np.uint32)
+    return on_cover & words.starts_window(window - cover.period + 1) & (words.counts() >= window)[text]
+
+
+def _extensions(window: int, cover: DifferenceCover, words: Words, lone_anchors: pa.Array) -> np.ndarray:
+    """For each word, whether the window that starts there extends a repeated anchor, to the left or to the right."""
+    repeated = _anchors(window, cover, words)
+    repeated[_word_numbers(words, lone_anchors)] = False
+    anchor = np.flatnonzero(repeated)
+    return covered(len(repeated), np.maximum(anchor - cover.period + 1, 0), anchor + 1) & words.starts_window(window)
+
+
+def _word_numbers(words: Words, starts: pa.Array) -> np.ndarray:
+    """Each text's list of positions, which may be null, as numbers among all the words."""
+    return np.repeat(words.bounds[:-1], starts.value_lengths().fill_null(0).to_numpy()) + starts.flatten().to_numpy()
 
 
-def _extensions(window: int, cover: DifferenceCover, words: Words, batch: pa.RecordBatch) -> Sequences:
-    """Extend each repeated anchor, to the left and to the right, to all full windows that contain it."""
-    starts = batch["starts"]
-    first_word = np.repeat(words.bounds[:-1], starts.value_lengths().to_numpy())
-    anchor = first_word + starts.flatten().to_numpy()
-    reached = covered(len(words.ids), np.maximum(first_word, anchor - cover.period + 1), anchor + 1)
-    chosen = np.flatnonzero(reached & words.starts_window(window))
+def _hash_anchors(window: int, cover: DifferenceCover, words: Words, batch: pa.RecordBatch) -> Sequences:
+    """A false match of anchors only costs work, so 64 bits are enough."""
+    chosen = np.flatnonzero(_anchors(window, cover, words))
+    return chosen, window_hashes(words.hashes(), window - cover.period + 1)[chosen], np.zeros(len(chosen), np.uint32)
+
+
+def _hash_extensions(window: int, cover: DifferenceCover, words: Words, batch: pa.RecordBatch) -> Sequences:
+    chosen = np.flatnonzero(_extensions(window, cover, words, batch["lone_anchors"]))
     high, low = (window_hashes(words.hashes(seed), window)[chosen] for seed in (0, 1))
     return chosen, high, low.astype(np.uint32)
 
 
-def _repeated_starts(texts: DataFrame, select: Callable[[Words, pa.RecordBatch], Sequences]) -> DataFrame:
-    """``id, check, starts``: where each document has one of the selected sequences that is selected more than once.
-
-    A slice of texts settles its own repeats and sends each hash to its reducer once, so that even a passage in a
-    third of all documents makes no hot key. The other occurrences travel under keys of their own.
-    """
+def _lone_starts(texts: DataFrame, select: Callable[[Words, pa.RecordBatch], Sequences]) -> DataFrame:
+    """``id, check, starts``: where each document has one of the selected sequences that is selected nowhere else."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (whole[part] for whole in batches for part in slices(whole["text"])):
             words = Words.split(batch["text"])
             chosen, high, low = select(words, batch)
-            text, start = (place[chosen] for place in words.places())
             repeated, surplus = repeats(high, low)
-            ids = batch["id"].to_numpy()[text]
+            text, start = (place[chosen] for place in words.places())
             yield pa.record_batch(
                 {
-                    "id": ids,
-                    "check": batch["check"].to_numpy()[text],
+                    "id": batch["id"].take(text),
+                    "check": batch["check"].take(text),
                     "start": start.astype(np.int32),
-                    "high": np.where(surplus, ids, high.view(np.int64)),
-                    "low": np.where(surplus, chosen.astype(np.int32), low.view(np.int32)),
-                    "repeated": repeated,
+                    "high": high.view(np.int64),
+                    "low": low.view(np.int32),
+                    "once": ~repeated,
                 }
-            )
+            ).filter(~surplus)
 
-    shared = F.col("repeated") | (F.count("*").over(Window.partitionBy("high", "low")) > 1)
-    found = texts.mapInArrow(occurrences, _OCCURRENCES).withColumn("repeated", shared).where("repeated")
-    return materialize(found.groupBy("id", "check").agg(F.collect_set("start").alias("starts")))
+    # Two occurrences are as good as any number. The place is only ever read for a sequence that has just one.
+    tallies = texts.mapInArrow(occurrences, _OCCURRENCES).groupBy("high", "low")
+    place = (F.max(name).alias(name) for name in ("id", "check", "start"))
+    lone = tallies.agg(F.expr("sum(if(once, 1, 2)) AS occurrences"), *place).where("occurrences = 1")
+    # A document's sequences are scattered over all tasks, so there is nothing to combine before this shuffle.
+    return lone.repartition("id", "check").groupBy("id", "check").agg(F.collect_list("start").alias("starts"))
 
 
-def _cut(window: int, texts: pa.Array, starts: pa.Array) -> tuple:
+def _cut(window: int, cover: DifferenceCover, texts: pa.Array, lone_anchors: pa.Array, lone_windows: pa.Array) -> tuple:
     """The shortened texts, null where nothing goes, and the counts and ranges of their words."""
     words = Words.split(texts)
-    first = np.repeat(words.bounds[:-1], starts.value_lengths().fill_null(0).to_numpy()) + starts.flatten().to_numpy()
-    removed = covered(len(words.ids), first, first + window)
+    repeated = _extensions(window, cover, words, lone_anchors)
+    repeated[_word_numbers(words, lone_windows)] = False
+    first = np.flatnonzero(repeated)
+    removed = covered(len(repeated), first, first + window)
     n_removed = words.sums(removed)
 
     shortened, ranges = [None] * len(texts), [[]] * len(texts)

@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from steplens.llm.arrays import bounds_of, expand
 from steplens.llm.batches import annotate, slices
 from steplens.llm.documents import text_or_empty
 from steplens.llm.fitting import sample_distinct
 from steplens.sources.workspace import materialize
 
 UNDETERMINED = "und"
-MAX_LANDMARKS = 2048
+MAX_LANDMARKS = 1024
 
-_MIN_LANDMARKS_PER_LANGUAGE = 8
+_MIN_LANDMARKS_PER_LANGUAGE = 4
 _LANDMARK_CHARACTERS = 1500
 _FIT_TASKS = 12
 _CHARACTERS_AT_ONCE = 2**20
@@ -53,16 +56,15 @@ def _spectrum(text: str, longest: int) -> np.ndarray:
 
 
 class Landmarks:
-    """The strings with which every text is compared, as one row of presence bits per n-gram that any of them has."""
+    """The strings with which every text is compared, as a list for each n-gram of the landmarks that have it."""
 
     def __init__(self, texts: Sequence[str], longest: int) -> None:
         own = spectra(pa.array(texts, pa.string()), longest)
         self.longest = longest
         self.sizes = np.array([len(spectrum) for spectrum in own])
-        self.grams = np.unique(np.concatenate(own))
-        self.presence = np.zeros((len(self.grams), -(-len(own) // 8)), np.uint8)
-        for number, spectrum in enumerate(own):
-            self.presence[np.searchsorted(self.grams, spectrum), number // 8] |= 128 >> number % 8
+        self.grams, counts = np.unique(np.concatenate(own), return_counts=True)
+        self.holders = np.repeat(np.arange(len(own), dtype=np.int16), self.sizes)[np.argsort(np.concatenate(own))]
+        self.bounds = bounds_of(counts)
 
     def kernel(self, texts: pa.Array) -> np.ndarray:
         """The normalised kernel of every text with every landmark."""
@@ -79,14 +81,20 @@ class Landmarks:
 
         shared = np.zeros((len(own), len(self.sizes)))
         for start in range(0, len(used), _COLUMNS_AT_ONCE):
-            right = np.unpackbits(self.presence[used[start : start + _COLUMNS_AT_ONCE]], axis=1, count=len(self.sizes))
-            left = np.zeros((len(own), len(right)), np.float32)
-            inside = np.flatnonzero((columns >= start) & (columns < start + len(right)))
-            left[rows[inside], columns[inside] - start] = 1
-            shared += left @ right.astype(np.float32)
+            block = used[start : start + _COLUMNS_AT_ONCE]
+            inside = np.flatnonzero((columns >= start) & (columns < start + len(block)))
+            left = _presence((len(own), len(block)), rows[inside], columns[inside] - start)
+            gram, holder = expand(self.bounds[block], self.bounds[block + 1])
+            shared += left @ _presence((len(block), len(self.sizes)), gram, self.holders[holder])
         return shared / np.sqrt(np.outer(sizes, self.sizes))
 
 
+def _presence(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    matrix = np.zeros(shape, np.float32)
+    matrix[rows, columns] = 1
+    return matrix
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """One regression per language, of "is this language" on the kernels with the landmarks."""
@@ -112,7 +120,7 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of ``docs``; rows without a language or without a letter are left out.
 
     The regression is fitted on a sample of about ``texts_per_language`` distinct whole texts of each language, with
-    ``ridge`` as the penalty per text. Its landmarks are passages from about ``landmarks_per_language`` of these, fewer
+    ``ridge`` as the penalty per text. Its landmarks are passages from ``landmarks_per_language`` of these, or fewer
     if :data:`MAX_LANDMARKS` would be exceeded. With nothing to learn from, the model always answers ``und``.
     """
     labelled = docs.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
@@ -145,7 +153,8 @@ def _landmark_passages(sample: DataFrame, per_language: int) -> list[str]:
     """Any strings can be landmarks. Passages from random places keep the model small however long the texts are."""
     places = F.greatest(F.length("text") - _LANDMARK_CHARACTERS + 1, F.lit(1))
     passage = F.substr("text", F.pmod(F.hash("text"), places) + 1, F.lit(_LANDMARK_CHARACTERS))
-    return sorted(row[0] for row in sample_distinct(sample, per_language, by="lang").select(passage).collect())
+    drawn = sample_distinct(sample, 3 * per_language, by="lang").select("lang", F.xxhash64("text"), passage).collect()
+    return [row[2] for _, rows in groupby(sorted(drawn), key=itemgetter(0)) for row in islice(rows, per_language)]
 
 
 def _normal_equations(sample: DataFrame, landmarks: Landmarks, languages: list[str]) -> np.ndarray:

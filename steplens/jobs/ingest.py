@@ -16,6 +16,7 @@ from steplens.analysis.files import FAULT_COLUMNS, SALVAGED_COLUMNS, salvaged_ev
 from steplens.functions.clock import utc_date
 from steplens.functions.documents import event_count, first_event, last_event
 from steplens.operators.events import flatten_documents, union_batches
+from steplens.operators.joins import value_ranges
 from steplens.session import session_setting
 from steplens.sources.dataset import SCHEMAS
 from steplens.sources.filesystem import literal_path
@@ -89,8 +90,11 @@ def ingest_files(store: Store, files: DataFrame) -> int:
     are entered in the record of files. A file is known by its name, so one that lands late is loaded wherever its name
     sorts.
     """
-    handled = store.read(FILES).selectExpr("source_file AS file_name")
-    new = listed_files(files).join(handled, "file_name", "left_anti")
+    new = listed_files(files)
+    if store.has(FILES):
+        # Names mostly begin with the time of writing, so their range skips most of a long record.
+        handled = store.read(FILES).selectExpr("source_file AS file_name").where(*value_ranges(new, "file_name"))
+        new = new.join(handled, "file_name", "left_anti")
     count, oldest = new.selectExpr("count(*)", "unix_micros(min(modified_at))").first()
     if not count:
         return 0

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
+import re
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
@@ -11,6 +15,10 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 from steplens.sources.json_documents import UNLIMITED_VALUES, object_files, visible_files
 from steplens.sources.workspace import materialize
 
+MAX_DEPTH = 40
+MAX_NAME_LENGTH = 10_000
+
+_STRING_OR_BRACKET = r'("(?:[^"\\]|\\.)*+")(\s*:)?|[][{}]'
 _JSON_NUMBER = r"\A-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
@@ -18,12 +26,12 @@ def inferred_documents(files: DataFrame) -> DataFrame:
     """``source_file, document`` for each visible file that is one object whose ``stats`` holds objects or nulls.
 
     Spark infers the schema from all of these and no others. Mixed numbers become floats and other mixed types text.
-    Names that differ only in case need a case-sensitive session. A document nested too deeply for any table is an
-    error, not a silent gap.
+    Names that differ only in case need a case-sensitive session. What lies deeper than :data:`MAX_DEPTH` is kept as
+    JSON text, and a name too long for the parser is replaced by its digest.
     """
     spark = files.sparkSession
     name = F.to_json(F.struct(F.col("file_name").alias("source_file")))
-    record = F.concat(F.lit('{"document":'), "content", F.lit(","), F.substr(name, F.lit(2)))
+    record = F.concat(F.lit('{"document":'), _storable(F.col("content")), F.lit(","), F.substr(name, F.lit(2)))
     records = materialize(object_files(visible_files(files)).select(record.alias("record")))
     if records.isEmpty():
         return records.selectExpr("record AS source_file", "named_struct('stats', array(record)) AS document")
@@ -33,6 +41,33 @@ def inferred_documents(files: DataFrame) -> DataFrame:
     return DataFrame(reader._jreader.json(texts), spark).select("source_file", "document")
 
 
+def _storable(content: Column) -> Column:
+    """A valid document within the limits of a table's schema. Only the rare one beyond them reaches Python."""
+
+    def reshape(text: str) -> str:
+        pieces, copied, depth = [], 0, 0
+        for token in re.finditer(_STRING_OR_BRACKET, text):
+            opens, closes = token[0] in "[{", token[0] in "]}"
+            depth += opens - closes
+            if opens and depth == MAX_DEPTH + 1:
+                pieces.append(text[copied : token.start()])
+                copied = token.start()
+            elif closes and depth == MAX_DEPTH:
+                pieces.append(json.dumps(text[copied : token.end()]))
+                copied = token.end()
+            elif token[2] and len(token[1]) > MAX_NAME_LENGTH and depth <= MAX_DEPTH:
+                pieces += [text[copied : token.start()], f'"{hashlib.sha256(token[1].encode()).hexdigest()}":']
+                copied = token.end()
+        return "".join(pieces) + text[copied:]
+
+    def reshape_all(texts: pa.Array) -> pa.Array:
+        return pa.array([text and reshape(text) for text in texts.to_pylist()], pa.string())
+
+    options = {"maxNestingDepth": str(MAX_DEPTH), "columnNameOfCorruptRecord": "beyond", **UNLIMITED_VALUES}
+    beyond_limits = F.from_json(content, "id string, beyond string", options)["beyond"]
+    return F.coalesce(F.arrow_udf(reshape_all, "string")(beyond_limits), content)
+
+
 @dataclass(frozen=True)
 class Value:
     """A place in an inferred document. It can be read alike whether it was stored as a struct, an array or text."""

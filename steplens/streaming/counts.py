@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from steplens.chain import PROCESSED
 from steplens.functions.clock import HOUR_MS, MINUTE_MS, arrived_late, period_start
 from steplens.operators.events import complete_events, union_batches
-from steplens.operators.joins import narrow_to_keys
+from steplens.operators.joins import narrow_to_keys, value_ranges
 from steplens.sources.store import Store, Table
-from steplens.streaming.job import StreamJob, unseen_events, value_ranges
+from steplens.streaming.job import StreamJob, unseen_events
 
 
 @dataclass(frozen=True)

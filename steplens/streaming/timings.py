@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from steplens.chain import DEFAULT_CHAIN, PROCESSING_SPAN, Chain, Span
 from steplens.jobs.step_tables import merge_matrix, read_matrix
 from steplens.operators.events import complete_events, in_states, union_batches
-from steplens.operators.joins import lookup, narrow_to_keys
+from steplens.operators.joins import lookup, narrow_to_keys, value_ranges
 from steplens.operators.matrix import elapsed_times, long_durations
 from steplens.operators.ranking import SLOWEST, TOP_K, top_rows
 from steplens.operators.sequences import span_pairs
 from steplens.sources.store import Store, Table
 from steplens.sources.workspace import materialize
-from steplens.streaming.job import StreamJob, unseen_events, value_ranges
+from steplens.streaming.job import StreamJob, unseen_events
 
 
 @dataclass(frozen=True)

@@ -171,6 +171,15 @@ def test_inference_keeps_rare_fields_and_reads_through_mixed_types(spark, tmp_pa
     )
 
 
+def test_inference_keeps_documents_that_exceed_what_a_schema_can_hold(spark, tmp_path):
+    deep = SOUND.replace('"stats"', f'"deep": {"[" * 2_000}"]"{"]" * 2_000}, "stats"')
+    wordy = SOUND.replace('"stats"', f'"{"n" * 60_000}": 1, "stats"')
+    schema, events = ingest.load_inferred(files(spark, [deep, wordy]), str(tmp_path))
+    assert (len(schema), events.where("ts_ms = 5").count()) == (4, 2)
+    innermost = spark.read.parquet(f"{tmp_path}/documents").selectExpr(f"document.deep{'[0]' * 39} AS x").dropna()
+    assert_rows(innermost, [(f'{"[" * 1_961}"]"{"]" * 1_961}',)])
+
+
 @pytest.mark.parametrize("dataset", ["sample_dir", "awkward_dir"])
 def test_inferred_events_match_a_plain_reading(spark, request, dataset):
     data_dir, expected = request.getfixturevalue(dataset), []

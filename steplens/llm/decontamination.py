@@ -31,8 +31,12 @@ SHARD_BYTES = 64 * 2**20
 _LEAKS = "array<struct<item_id bigint, similarity double, start int, end int>>"
 _BLOCKS = 4
 _BLOCK_VALUES = 2**16
-# One byte per block, holding the bit that stands for that block.
-_OWN_BLOCK = np.array([1, 2, 4, 8], np.uint8).view(np.uint32)[0]
+# A table entry packs a 4-bit gap for each block. Of the four entries that a fingerprint looks up, the mask keeps each
+# block's own gap, 12 bits apart, and one multiplication adds them up in the top 12 bits.
+_GAP_SHIFTS = np.array([[12], [8], [4], [0]], np.uint16)
+_OWN_GAPS = np.uint64(0x000F_00F0_0F00_F000)
+_GAP_ADDER = np.uint64(0x0010_0100_1001 << 4)
+_GAP_SUM_SHIFT = 52
 _WINDOWS_AT_ONCE = 2**14
 _BYTES_PER_ENTRY = 16
 _NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}\n]+"
@@ -161,37 +165,47 @@ class _Item:
 
 
 class _BlockIndex:
-    """The items of one size, listed under every block value that lies within the block's radius of theirs."""
+    """The items of one size, listed under every block value that lies within the block's radius of theirs.
+
+    ``gaps`` holds, for each block and value, the distance to the nearest item's block. Their sum is a lower bound on
+    a window's distance from every item, which rules out nearly all windows before any list is read.
+    """
 
     def __init__(self, items: list[_Item], radius: int) -> None:
         self.items, self.radius = items, radius
         self.fingerprints = np.array([item.fingerprint() for item in items])
-        values = self.fingerprints.view(np.uint16).reshape(-1, _BLOCKS)
-        keys = np.hstack(
-            [
-                (values[:, [number]] ^ np.array(ball(block.width, block.radius))) + number * _BLOCK_VALUES
-                for number, block in enumerate(segments(_BLOCKS, radius))
-            ]
-        )
-        self.postings = (np.argsort(keys, axis=None) // keys.shape[1]).astype(np.int32)
-        self.keys, lengths = np.unique(keys.astype(np.int32), return_counts=True)
-        self.bounds = bounds_of(lengths)
-        self.blocks_listing = np.zeros(_BLOCK_VALUES, np.uint8)
-        block, value = np.divmod(self.keys, _BLOCK_VALUES)
-        np.bitwise_or.at(self.blocks_listing, value, (1 << block).astype(np.uint8))
+        keys = _block_keys(self.fingerprints)
+        balls = [np.array(ball(block.width, block.radius), np.int32) for block in segments(_BLOCKS, radius)]
+        listed = np.hstack([keys[:, [number]] ^ flips for number, flips in enumerate(balls)])
+        self.keys = np.sort(listed, axis=None)
+        self.postings = (np.argsort(listed, axis=None) // listed.shape[1]).astype(np.int32)
+
+        gaps = np.full(_BLOCKS * _BLOCK_VALUES, 15, np.uint16)
+        gaps[keys] = 0
+        for bit in range(BITS // _BLOCKS):
+            gaps = np.minimum(gaps, gaps.reshape(-1, 2, 2**bit)[:, ::-1].ravel() + 1)
+        self.gaps = np.bitwise_or.reduce(gaps.reshape(_BLOCKS, -1) << _GAP_SHIFTS)
 
     def near(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ``(window, item)`` within the radius, once for each block that finds the pair."""
-        values = fingerprints.view(np.uint16)
-        listed = self.blocks_listing.take(values).view(np.uint32) & _OWN_BLOCK
-        hits = np.flatnonzero(listed.view(np.uint8) != 0)
-        slot = np.searchsorted(self.keys, (hits % _BLOCKS * _BLOCK_VALUES + values[hits]).astype(np.int32))
-        hit, posting = expand(self.bounds[slot], self.bounds[slot + 1])
-        window, item = hits[hit] // _BLOCKS, self.postings[posting]
+        bound = self.gaps.take(fingerprints.view(np.uint16), mode="wrap").view(np.uint64)
+        bound &= _OWN_GAPS
+        bound *= _GAP_ADDER
+        possible = np.flatnonzero(bound < np.uint64(self.radius + 1 << _GAP_SUM_SHIFT))
+        if not len(possible):
+            return possible, possible
+        keys = _block_keys(fingerprints[possible]).ravel()
+        probe, posting = expand(*(np.searchsorted(self.keys, keys, side) for side in ("left", "right")))
+        window, item = possible[probe // _BLOCKS], self.postings[posting]
         close = np.bitwise_count(fingerprints[window] ^ self.fingerprints[item]) <= self.radius
         return window[close], item[close]
 
 
+def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
+    """One row per fingerprint, with each block's value offset by the number of the block."""
+    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS) + np.arange(_BLOCKS, dtype=np.int32) * _BLOCK_VALUES
+
+
 class _BenchmarkIndex:
     """One shard of the benchmark, as it is sent to the tasks."""
 

@@ -3,7 +3,7 @@
 For every length that an item has, each window of that many shingles gets a SimHash fingerprint. The items'
 fingerprints are indexed by four 16-bit blocks with a Hamming ball around each, which guarantees that every window
 within the radius of an item of its size is a candidate. Candidates are then verified by weighted Jaccard similarity.
-The documents are read once per shard of the benchmark and are never shuffled.
+The documents are read once and are not shuffled, unless the benchmark is so large that it needs several shards.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 
 from steplens.llm.arrays import bounds_of, expand, window_hashes
 from steplens.llm.batches import annotate
-from steplens.llm.documents import text_or_empty, unused_name
+from steplens.llm.documents import attach, identity, text_or_empty, unused_name
 from steplens.llm.hamming import BITS, ball, segments
 from steplens.llm.words import Words
+from steplens.operators.events import union_batches
 from steplens.operators.joins import lookup
 from steplens.sources.workspace import materialize
 
@@ -47,40 +49,44 @@ def find_leaks(
     benchmark: DataFrame,
     shingle_words: int = 5,
     min_similarity: float = 0.8,
-    radius: int = 11,
+    radius: int = 13,
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Add ``leaks``: the items of ``benchmark`` (``item_id, text``) that each text contains, sorted by id.
 
-    An item leaks if a window of as many words has a fingerprint within ``radius`` bits of the item's and a similarity
-    of at least ``min_similarity``. The most similar such window is reported, the first on a tie, by the positions
-    ``start`` and ``end`` (exclusive) among the words that count. Words are case-folded and keep only their letters and
-    digits; those left empty do not count. Similarity is the weighted Jaccard index of the two multisets of shingles.
-    A shingle of the item that ``n`` different items have weighs ``1 / (1 + ln n)``, so that a shared instruction
-    counts for little, and any other shingle weighs 1.
+    An item leaks if a window of as many words, or all of a shorter text, has a fingerprint within ``radius`` bits of
+    the item's and a similarity of at least ``min_similarity``. The most similar such window is reported, the first on
+    a tie, by the positions ``start`` and ``end`` (exclusive) among the words that count. Words are case-folded and keep
+    only their letters and digits; those left empty do not count. Similarity is the weighted Jaccard index of the two
+    multisets of shingles. A shingle of the item that ``n`` different items have weighs ``1 / (1 + ln n)``, so that a
+    shared instruction counts for little, and any other shingle weighs 1.
 
     Null texts, and items with fewer words than one shingle, match nothing. Repeated items are reported once per id,
-    and a null id is reported as null. The benchmark is indexed in shards of about ``shard_bytes``, one at a time.
+    and a null id is reported as null. The benchmark is indexed in shards of about ``shard_bytes``, one at a time, and
+    each costs a pass over the documents. A shard holds about 2,000 items at the default radius and 30,000 at radius 7.
     """
     items = _weighted_items(benchmark, shingle_words)
     ball_entries = sum(len(ball(block.width, block.radius)) for block in segments(_BLOCKS, radius))
     entries = items.agg(F.sum(F.size("shingles") + ball_entries)).first()[0] or 0
     shards = 1 + entries * _BYTES_PER_ENTRY // shard_bytes
 
-    found = unused_name(docs)
-    docs = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for shard in range(shards):
+    def searched(shard: int) -> DataFrame:
         members = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(shards)) == shard).toArrow()
         index = _BenchmarkIndex(map(_Item.of, members.to_pylist()), shingle_words, min_similarity, radius)
-        # Writing each pass out keeps a single shard in memory at a time.
-        docs = annotate(materialize(docs) if shard else docs, f"{found} {_LEAKS}", index.search, text_or_empty())
-        docs = docs.withColumn("leaks", F.sort_array(F.concat("leaks", found))).drop(found)
-    return docs
+        return annotate(docs, f"leaks {_LEAKS}", index.search, text_or_empty())
+
+    if shards == 1:
+        return searched(0).withColumn("leaks", F.sort_array("leaks"))
+    passes = [materialize(searched(n).where(F.size("leaks") > 0).select(*identity(), "leaks")) for n in range(shards)]
+    merged = union_batches(*passes).groupBy("id", "check").agg(F.flatten(F.collect_set("leaks")).alias("leaks"))
+    found = unused_name(docs)
+    leaks = F.coalesce(F.sort_array(F.col(found)["leaks"]), F.array())
+    return attach(docs, merged, found).withColumn("leaks", leaks).drop(found)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
     """The rows of ``docs``, unchanged, in which :func:`find_leaks` with the same ``options`` finds nothing."""
-    packed = docs.select("text", F.struct("*").alias("row"))
+    packed = docs.select("doc_id", "text", F.struct("*").alias("row"))
     return find_leaks(packed, benchmark, **options).where(F.size("leaks") == 0).select("row.*")
 
 
@@ -143,6 +149,11 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
+def _fingerprint(shingles: np.ndarray) -> np.uint64:
+    votes = np.unpackbits(shingles.view(np.uint8)).reshape(-1, BITS).sum(axis=0)
+    return np.packbits(2 * votes > len(shingles)).view(np.uint64)[0]
+
+
 @dataclass(frozen=True)
 class _Item:
     item_id: int | None
@@ -153,10 +164,6 @@ class _Item:
     def of(cls, row: dict) -> _Item:
         return cls(row["item_id"], np.array(row["shingles"], np.int64).view(np.uint64), np.array(row["weights"]))
 
-    def fingerprint(self) -> np.uint64:
-        votes = np.unpackbits(self.shingles.view(np.uint8)).reshape(-1, BITS).sum(axis=0)
-        return np.packbits(2 * votes > len(self.shingles)).view(np.uint64)[0]
-
     def similarity(self, window: np.ndarray) -> float:
         own, other = Counter(self.shingles.tolist()), Counter(window.tolist())
         weight = dict(zip(self.shingles.tolist(), self.weights.tolist()))
@@ -173,7 +180,7 @@ class _BlockIndex:
 
     def __init__(self, items: list[_Item], radius: int) -> None:
         self.items, self.radius = items, radius
-        self.fingerprints = np.array([item.fingerprint() for item in items])
+        self.fingerprints = np.array([_fingerprint(item.shingles) for item in items])
         keys = _block_keys(self.fingerprints)
         balls = [np.array(ball(block.width, block.radius), np.int32) for block in segments(_BLOCKS, radius)]
         listed = np.hstack([keys[:, [number]] ^ flips for number, flips in enumerate(balls)])
@@ -219,27 +226,42 @@ class _BenchmarkIndex:
     def search(self, texts: pa.Array) -> list[list]:
         shingles, bounds = shingle_hashes(texts, self.shingle_words)
         best = [{} for _ in range(len(texts))]
-        for size, start, number in self._candidates(shingles):
+        for size, start, number in self._candidates(shingles, bounds):
             row = np.searchsorted(bounds, start, side="right") - 1
             _, so_far, *_ = best[row].get((size, number), (None, -1))
-            if start + size > bounds[row + 1] or so_far == 1:
+            if so_far == 1:
                 continue
-            item = self.indexes[size].items[number]
-            similarity = item.similarity(shingles[start : start + size])
+            item, window = self.indexes[size].items[number], shingles[start : bounds[row + 1]][:size]
+            similarity = item.similarity(window)
             if similarity >= self.min_similarity and similarity > so_far:
                 first = int(start - bounds[row])
-                best[row][size, number] = item.item_id, similarity, first, first + size + self.shingle_words - 1
+                best[row][size, number] = item.item_id, similarity, first, first + len(window) + self.shingle_words - 1
         return [[list(leaks.values()) for leaks in best]]
 
-    def _candidates(self, shingles: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(size, start, item)`` of the windows within the radius of an item; for each item, from left to right."""
-        if not self.indexes:
-            return
+    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """``(size, start, item)`` of the windows within the radius of an item; within a text, from left to right."""
+        if self.indexes:
+            for size, starts, items in chain(self._near_windows(shingles, bounds), self._near_texts(shingles, bounds)):
+                yield from ((size, *pair) for pair in sorted(set(zip(starts.tolist(), items.tolist()))))
+
+    def _near_windows(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Slide over all texts as if they were one, and then discard the few matches that cross into the next."""
         overhang = max(self.indexes) - 1
         padded = np.concatenate([shingles, np.zeros(overhang, np.uint64)])
         for offset in range(0, len(shingles), _WINDOWS_AT_ONCE):
             stretch = padded[offset : offset + _WINDOWS_AT_ONCE + overhang]
             for size, fingerprints in window_fingerprints(stretch, self.indexes):
                 windows, items = self.indexes[size].near(fingerprints)
-                for window, item in sorted(set(zip(windows.tolist(), items.tolist()))):
-                    yield size, offset + window, item
+                starts = offset + windows
+                fits = starts + size <= bounds[np.searchsorted(bounds, starts, side="right")]
+                yield size, starts[fits], items[fits]
+
+    def _near_texts(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Compare each text as a whole with the items that are longer than it."""
+        lengths = np.diff(bounds)
+        short = np.flatnonzero((lengths > 0) & (lengths < max(self.indexes)))
+        fingerprints = np.array([_fingerprint(shingles[bounds[row] : bounds[row + 1]]) for row in short], np.uint64)
+        for size, index in self.indexes.items():
+            shorter = lengths[short] < size
+            texts, items = index.near(fingerprints[shorter])
+            yield size, bounds[short[shorter][texts]], items

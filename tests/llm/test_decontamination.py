@@ -30,7 +30,7 @@ def brute_force(texts, items, radius):
     for doc_id, text in enumerate(map(shingles, texts)):
         for item_id, item in enumerate(own):
             weight, found = {shingle: 1 / (1 + math.log(users[shingle])) for shingle in item}, []
-            for start in range(len(text) - len(item) + 1):
+            for start in range(max(len(text) - len(item), 0) + 1):
                 window = text[start : start + len(item)]
                 a, b = Counter(item), Counter(window)
                 shared, either = (sum(weight.get(key, 1) * n for key, n in bag.items()) for bag in (a & b, a | b))
@@ -53,7 +53,7 @@ def test_bit_sliced_fingerprints_are_majorities(sizes):
         assert found[size].tolist() == [simhash(hashes[at : at + size].tolist()) for at in range(141 - max(sizes))]
 
 
-@pytest.mark.parametrize(("radius", "shard_bytes"), [(11, 2**26), (11, 40_000), (6, 2**26), (2, 2**26)])
+@pytest.mark.parametrize(("radius", "shard_bytes"), [(13, 2**26), (11, 40_000), (6, 2**26), (2, 2**26)])
 def test_every_window_within_the_radius_is_found(spark, radius, shard_bytes):
     chance = random.Random(radius)
     opening = random_words(chance, 12)
@@ -64,6 +64,7 @@ def test_every_window_within_the_radius_is_found(spark, radius, shard_bytes):
         for _ in range(chance.randint(0, 2)):
             copy[chance.choice([0, 1, -1, chance.randrange(len(copy))])] = "changed"
         texts.append(" ".join(random_words(chance, chance.randint(0, 9)) + copy + random_words(chance, 3)))
+    texts += [" ".join(item[cut:]) for item in items for cut in (1, 4, 20)]
     items = list(map(" ".join, items))
 
     found = leaks(spark, texts, enumerate(items), radius=radius, shard_bytes=shard_bytes)
@@ -72,6 +73,16 @@ def test_every_window_within_the_radius_is_found(spark, radius, shard_bytes):
     assert 0 < len(expected) < len(texts)
 
 
+def test_the_default_radius_recalls_edited_copies(spark):
+    chance = random.Random(0)
+    items = [random_words(chance, chance.randint(50, 60)) for _ in range(4)]
+    texts = [" ".join([*item[:at], "edited", *item[at + 1 :]]) for item in items for at in range(len(item))]
+    items = list(map(" ".join, items))
+    similar = {doc_id for doc_id, _, _ in brute_force(texts, items, radius=64)}
+    found = {doc_id for doc_id, own in enumerate(leaks(spark, texts, enumerate(items))) if own}
+    assert found <= similar and len(found) >= 0.9 * len(similar) > 100
+
+
 def test_case_punctuation_and_layout_hide_nothing_and_texts_do_not_run_together(spark):
     item = "Which große river runs through the old town of Basel?"
     texts = [

@@ -33,6 +33,7 @@ TILE_ROWS = 50_000
 _SEED = 42
 _SHINGLES_AT_ONCE = 2**16
 _CANDIDATES_AT_ONCE = 2**19
+_FIRST_ALLOWANCE = 16
 # Beyond this many fingerprints, 21-bit segments match so often by chance that the larger balls of two halves cost less.
 _THREE_SEGMENTS_UP_TO = 2**27
 _CELL = ["segment", "cell"]
@@ -160,14 +161,14 @@ def _link_tile(searched: list[Segment], cell_bits: int, max_distance: int, tile:
     nodes, numbers = np.unique(tile["fingerprint"].to_numpy(), return_inverse=True)
     keys, reach = (nodes >> segment.shift) & (2**key_bits - 1), tile["reach"].to_numpy()
 
-    forest = _Forest(keys, numbers[reach < 0])
-    for flip in ball(key_bits, reach.max()):
-        waiting = numbers[reach >= flip.bit_count()]
-        while len(waiting):
-            visitor, entry, waiting = forest.fetch(waiting, keys[waiting] ^ flip)
-            close = np.bitwise_count((nodes[visitor] ^ nodes[entry]).view(np.uint64)) <= max_distance
-            if close.any():
-                forest.connect(visitor[close], entry[close])
+    forest = _Forest(nodes, keys, numbers[reach < 0], max_distance)
+    pending = {flip: numbers[reach >= flip.bit_count()] for flip in ball(key_bits, reach.max())}
+    # In a crowded bucket a few matches are enough to join the large tree, which is then skipped. So the probes are
+    # repeated with a growing allowance until each has seen all its matches outside its own tree.
+    allowance = _FIRST_ALLOWANCE
+    while pending:
+        pending = {flip: left for flip, own in pending.items() if len(left := forest.probe(own, flip, allowance))}
+        allowance *= _FIRST_ALLOWANCE
     linked = np.flatnonzero(forest.roots != np.arange(len(nodes)))
     return pa.table({"a": nodes[linked], "b": nodes[forest.roots[linked]]})
 
@@ -175,8 +176,9 @@ def _link_tile(searched: list[Segment], cell_bits: int, max_distance: int, tile:
 class _Forest:
     """The trees found so far, and the table sorted by key and tree so that a probe can skip its own tree unseen."""
 
-    def __init__(self, keys: np.ndarray, entries: np.ndarray) -> None:
-        self.keys, self.entries, self.roots = keys, entries, np.arange(len(keys))
+    def __init__(self, nodes: np.ndarray, keys: np.ndarray, entries: np.ndarray, max_distance: int) -> None:
+        self.nodes, self.keys, self.entries, self.max_distance = nodes.view(np.uint64), keys, entries, max_distance
+        self.roots = np.arange(len(nodes))
         self._sort()
 
     def _sort(self) -> None:
@@ -184,17 +186,29 @@ class _Forest:
         order = np.argsort(slots)
         self.slots, self.entries = slots[order], self.entries[order]
 
-    def fetch(self, visitors: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A bounded block of ``(visitor, entry)`` matches across trees, and the visitors that are left for later."""
-        first = wanted * len(self.keys)
-        own = first + self.roots[visitors]
-        start, own_start, own_end, end = np.searchsorted(self.slots, [first, own, own + 1, first + len(self.keys)])
-        matches = end - start - (own_end - own_start)
-        now = (np.cumsum(matches) - matches < _CANDIDATES_AT_ONCE) & (matches > 0)
-        owner, entry = expand(np.append(start[now], own_end[now]), np.append(own_start[now], end[now]))
-        return np.tile(visitors[now], 2)[owner], self.entries[entry], visitors[~now & (matches > 0)]
-
-    def connect(self, a: np.ndarray, b: np.ndarray) -> None:
+    def probe(self, visitors: np.ndarray, flip: int, allowance: int) -> np.ndarray:
+        """Verify up to ``allowance`` matches of each visitor's flipped key, and return the visitors that have more."""
+        unfinished, step = [visitors[:0]], max(_CANDIDATES_AT_ONCE // allowance, 1)
+        for block in (visitors[at : at + step] for at in range(0, len(visitors), step)):
+            first = (self.keys[block] ^ flip) * len(self.keys)
+            own = first + self.roots[block]
+            edges = [first, own, own + 1, first + len(self.keys), first + block]
+            start, own_start, own_end, end, nearest = np.searchsorted(self.slots, edges)
+            skipped = own_end - own_start
+            matches = end - start - skipped
+            unfinished.append(block[matches > allowance])
+
+            # Numerically close fingerprints share their leading bits, so the matches around the visitor come first.
+            offset = nearest - start - skipped * (nearest >= own_end) - allowance // 2
+            owner, turn = expand(offset, offset + np.minimum(matches, allowance))
+            slot = start[owner] + turn % matches[owner]
+            visitor, entry = block[owner], self.entries[slot + skipped[owner] * (slot >= own_start[owner])]
+            close = np.bitwise_count(self.nodes[visitor] ^ self.nodes[entry]) <= self.max_distance
+            if close.any():
+                self._connect(visitor[close], entry[close])
+        return np.concatenate(unfinished)
+
+    def _connect(self, a: np.ndarray, b: np.ndarray) -> None:
         while (apart := self.roots[a] != self.roots[b]).any():
             a, b = self.roots[a[apart]], self.roots[b[apart]]
             np.minimum.at(self.roots, np.maximum(a, b), np.minimum(a, b))

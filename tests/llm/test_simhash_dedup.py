@@ -86,6 +86,16 @@ def test_a_dense_group_yields_few_links(spark):
     assert len(values) - 1 <= links < 10 * len(values) < len(close_pairs(values, 4)) / 10
 
 
+def test_no_link_is_lost_in_a_crowded_bucket_of_mostly_distant_fingerprints(spark):
+    chance = random.Random(3)
+    values = sorted({signed(chance.getrandbits(13) << 51 | chance.getrandbits(13) << 25) for _ in range(3000)})
+    place = {value: number for number, value in enumerate(values)}
+    links = hamming_links(table(spark, "fingerprint bigint", zip(values)), 4).collect()
+    expected = smallest_reachable(len(values), close_pairs(values, 4))
+    assert 500 < len(set(expected)) < 2500
+    assert smallest_reachable(len(values), [(place[a], place[b]) for a, b in links]) == expected
+
+
 def test_null_and_repeated_ids_and_blank_texts(spark, as_if_large):
     rows = [(5, "a b"), (5, "a b"), (8, "A  B"), (None, "a b"), (None, "alone"), (3, None), (2, " "), (5, "another")]
     docs = table(spark, "doc_id bigint, text string", rows)

@@ -39,6 +39,15 @@ _RANDOMNESS = np.uint64(0b11)
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def file_kinds(texts: pa.Array) -> np.ndarray:
+    """For each whole text, three flags: it is dense with assignments, has short lines, holds an armoured block."""
+    length = pc.binary_length(texts).to_numpy()
+    assignments, breaks, blocks = (
+        pc.count_substring_regex(texts, pattern).to_numpy() for pattern in ("[=:]", "\n", "-----BEGIN")
+    )
+    return (assignments > length / 150) + 2 * (breaks + 1 > length / 60) + 4 * (blocks > 0)
+
+
 @dataclass(frozen=True)
 class Tokens:
     """Runs of letters, digits and ``_+/-``, and single other characters. Each line is one chain.
@@ -79,8 +88,8 @@ class Tokens:
         here, origin = (at - np.searchsorted(continuations, at) for at in (offsets, self.text_bounds[text]))
         return text, here - origin
 
-    def features(self) -> np.ndarray:
-        """One row per template, with each token's feature hashed into :data:`FEATURE_BITS` bits."""
+    def features(self, kinds: np.ndarray) -> np.ndarray:
+        """One row of hashed features per template, given the :func:`file_kinds` that the texts belong to."""
         words, place = self.words, np.arange(len(self.starts))
         word = words.respelled(pc.ascii_lower(words.vocabulary)).hashes()
         initial, lengths = self.data[self.starts], self.ends - self.starts
@@ -107,7 +116,7 @@ class Tokens:
         # A value with marks in it is announced as a whole, up to the next space.
         announced = latest((context == 3) & ~is_mark) >= np.maximum(latest(~glued), 1)
         prefix = sum(self.data.take(self.starts + n, mode="clip").astype(np.int64) << 8 * n for n in range(3))
-        file_kind = np.repeat(self._file_kinds(assigns), words.counts())
+        file_kind = np.repeat(kinds, words.counts())
 
         templates = [
             (shape,),
@@ -135,14 +144,6 @@ class Tokens:
             shapes = 2 * shapes + pc.match_substring_regex(vocabulary, pattern).to_numpy(zero_copy_only=False)
         return shapes.astype(np.uint64)
 
-    def _file_kinds(self, assigns: np.ndarray) -> np.ndarray:
-        """For each text, whether it is dense with assignments, has short lines, and holds an armoured block."""
-        tokens = self.words.counts()
-        settings = 25 * self.words.sums(assigns) > tokens
-        short_lines = 10 * self.words.sums(self.opens_line) > tokens
-        armoured = self.words.sums(self.words.matches("^-----BEGIN")) > 0
-        return settings + 2 * short_lines + 4 * armoured
-
 
 def _slots(template: int, parts: tuple[np.ndarray, ...]) -> np.ndarray:
     mixed = np.full(len(parts[0]), template * int(_MIXER) % 2**64, np.uint64)

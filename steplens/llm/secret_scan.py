@@ -7,7 +7,7 @@ generated credentials and look-alikes are set into them, so that it learns the c
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,12 +17,12 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steplens.llm.batches import annotate
+from steplens.llm.batches import annotate, slices
 from steplens.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
 from steplens.llm.documents import text_or_empty
 from steplens.llm.fitting import bounded_sample
 from steplens.llm.secret_examples import Span, plant
-from steplens.llm.secret_features import FEATURE_BITS, Tokens
+from steplens.llm.secret_features import FEATURE_BITS, Tokens, file_kinds
 
 
 @dataclass(frozen=True)
@@ -46,6 +46,7 @@ PATTERNS = {
 TAGGED = "tagged"
 
 _PASSAGE_CHARACTERS = 200
+_STRETCH_CHARACTERS = 2**14
 _PENALTY = 0.3
 
 
@@ -67,7 +68,8 @@ def fit_secret_tagger(docs: DataFrame, passages: int = 1500, steps: int = 60) ->
 
 def fit_on_examples(examples: Sequence[tuple[str, Sequence[Span]]], steps: int = 60) -> ChainCrf:
     """Fit on texts whose secrets are known, given as spans of code points with exclusive ends."""
-    tokens = Tokens.cut(pa.array([text for text, _ in examples], pa.string()))
+    texts = pa.array([text for text, _ in examples], pa.string())
+    tokens = Tokens.cut(texts)
     (_, starts), (_, ends) = tokens.code_points(tokens.starts), tokens.code_points(tokens.ends)
     tags = np.full(len(starts), OUTSIDE)
     for (_, spans), first, last in zip(examples, tokens.words.bounds, tokens.words.bounds[1:]):
@@ -75,7 +77,8 @@ def fit_on_examples(examples: Sequence[tuple[str, Sequence[Span]]], steps: int =
             touched = first + np.flatnonzero((starts[first:last] < end) & (ends[first:last] > start))
             tags[touched] = np.where(tokens.opens_line[touched], BEGIN, INSIDE)
             tags[touched[:1]] = BEGIN
-    return ChainCrf.fit(tokens.features(), tokens.chain_lengths(), tags, 2**FEATURE_BITS, _PENALTY, steps)
+    features = tokens.features(file_kinds(texts))
+    return ChainCrf.fit(features, tokens.chain_lengths(), tags, 2**FEATURE_BITS, _PENALTY, steps)
 
 
 def find_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
@@ -103,10 +106,29 @@ def _scan(tagger: ChainCrf, texts: pa.Array) -> list[list]:
     return [[sorted(spans, key=lambda span: span[1]) for spans in found]]
 
 
-def _tag(tagger: ChainCrf, texts: pa.Array) -> list[tuple[int, int, int]]:
+def _tag(tagger: ChainCrf, texts: pa.Array) -> Iterator[tuple[int, int, int]]:
     """``(text, start, end)`` of each begin token together with the inside tokens that follow it."""
-    tokens = Tokens.cut(texts)
-    tags = tagger.decode(tokens.features(), tokens.chain_lengths())
-    rows, starts = tokens.code_points(tokens.starts[tags == BEGIN])
-    _, ends = tokens.code_points(tokens.ends[(tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE)])
-    return list(zip(rows.tolist(), starts.tolist(), ends.tolist()))
+    cut = [(row, *stretch) for row, text in enumerate(texts.to_pylist()) for stretch in _stretches(text)]
+    rows, offsets, stretches = zip(*cut)
+    stretches, kinds = pa.array(stretches, pa.string()), file_kinds(texts).take(rows)
+    for part in slices(stretches):
+        tokens = Tokens.cut(stretches[part])
+        tags = tagger.decode(tokens.features(kinds[part]), tokens.chain_lengths())
+        numbers, starts = tokens.code_points(tokens.starts[tags == BEGIN])
+        _, ends = tokens.code_points(tokens.ends[(tags != OUTSIDE) & (np.roll(tags, -1) != INSIDE)])
+        for number, start, end in zip(numbers + part.start, starts.tolist(), ends.tolist()):
+            yield rows[number], offsets[number] + start, offsets[number] + end
+
+
+def _stretches(text: str) -> Iterator[tuple[int, str]]:
+    """All of a text, with offsets, in pieces that bound the tagger's memory.
+
+    A cut between lines changes nothing. A line that is too long becomes several chains, cut after a sentence if it has
+    one, and else after a word.
+    """
+    start = 0
+    while len(text) > (limit := start + _STRETCH_CHARACTERS):
+        end = next((at + 1 for gap in ("\n", ". ", " ", ",") if (at := text.rfind(gap, start, limit)) >= 0), limit)
+        yield start, text[start:end]
+        start = end
+    yield start, text[start:]

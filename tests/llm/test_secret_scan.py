@@ -102,6 +102,14 @@ def test_the_tagger_finds_what_the_patterns_miss_and_spares_look_alikes(spark, t
     assert [[row.text[span.start : span.end] for span in row.secrets] for row in found] == list(cases.values())
 
 
+def test_the_tagger_reads_all_of_a_very_long_line(spark, tagger):
+    chance = random.Random(3)
+    secrets = ["ghp_" + "".join(chance.choices(string.ascii_letters + string.digits, k=36)) for _ in range(60)]
+    text = "".join(f"{prose(chance, 400, 'aéiobdklm')} Use {secret} now. " for secret in secrets).replace("\n", " ")
+    (row,) = find_secrets(documents(spark, [text]), tagger).collect()
+    assert len(text) > 2**20 and [text[span.start : span.end] for span in row.secrets] == secrets
+
+
 def test_held_out_accuracy(spark, tagger):
     chance = random.Random(2)
     examples = [plant(prose(chance, 5), [], seed) for seed in range(10**6, 10**6 + 400)]

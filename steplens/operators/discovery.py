@@ -5,19 +5,23 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from steplens.functions.text import step_label
 from steplens.operators.events import FEED_ORDER, flatten_documents
 from steplens.operators.joins import lookup
+from steplens.operators.matrix import state_matrix
 from steplens.operators.quantiles import SUMMARY_COLUMNS, distribution
 from steplens.operators.ranking import number_rows
+from steplens.sources.dataset import constant_table
 
 MAX_LISTED_STATES = 500
 
+_FEW_STATES = 50
 _MAX_NAME_LENGTH = 48
 
 
@@ -98,8 +102,7 @@ def pivot_all_states(events: DataFrame) -> DataFrame:
     """The state matrix with a column for every state in the feed, in first-seen order.
 
     Each column's ``state`` metadata holds the exact text that :func:`state_columns` named it after.
-    As with Spark's own pivot, more states than ``spark.sql.pivotMaxValues`` are an error. A run's times are
-    gathered in a map first, so the work per event does not grow with the number of states.
+    As with Spark's own pivot, more states than ``spark.sql.pivotMaxValues`` are an error.
     """
     most = int(events.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     first_seen = events.where("state IS NOT NULL").groupBy("state").agg(F.min("seq").alias("seq"))
@@ -108,11 +111,23 @@ def pivot_all_states(events: DataFrame) -> DataFrame:
         raise ValueError(f"More than {most} states: raise spark.sql.pivotMaxValues or use first_visits")
     if not states:
         return events.select("run_id").distinct()
-    first_times = events.groupBy("run_id", "state").agg(F.expr("min_by(ts_ms, if(ts_ms IS NULL, NULL, seq)) AS ts_ms"))
-    visited = F.expr("map_from_entries(collect_list(struct(state, ts_ms)) FILTER (WHERE state IS NOT NULL)) AS times")
-    times = F.col("times")
-    cells = [times[state].alias(name, metadata={"state": state}) for name, state in state_columns(states).items()]
-    return first_times.groupBy("run_id").agg(visited).select("run_id", *cells)
+    columns = state_columns(states)
+    matrix = state_matrix(events, columns) if len(columns) <= _FEW_STATES else _matrix_through_maps(events, columns)
+    described = [StructField(name, LongType(), metadata={"state": state}) for name, state in columns.items()]
+    return matrix.to(StructType([matrix.schema["run_id"], *described]))
+
+
+def _matrix_through_maps(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """The state matrix at the price of a second shuffle, but with work per event that no number of states increases."""
+    slots = constant_table(events.sparkSession, state=list(columns.values()), slot=range(len(columns)))
+    return (
+        events.join(F.broadcast(slots), "state", "left")
+        .groupBy("run_id", "slot")
+        .agg(F.expr("min_by(ts_ms, if(ts_ms IS NULL, NULL, seq)) AS ts_ms"))
+        .groupBy("run_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(slot, ts_ms)) FILTER (WHERE slot IS NOT NULL)) AS times"))
+        .selectExpr("run_id", *(f"times[{slot}] AS `{name}`" for slot, name in enumerate(columns)))
+    )
 
 
 def state_columns(states: Sequence[str]) -> dict[str, str]:

@@ -8,7 +8,9 @@ from steplens.plans.feed import pivot_discovered_states
 from tests.support import assert_matches_sql, assert_rows, duckdb_views
 
 
-def test_the_pivot_of_all_states_unpivots_to_the_first_times(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("few_states", [50, 0])
+def test_the_pivot_of_all_states_unpivots_to_the_first_times(spark, awkward_dir, tmp_path, monkeypatch, few_states):
+    monkeypatch.setattr("steplens.operators.discovery._FEW_STATES", few_states)
     pivot_discovered_states(spark, awkward_dir).write.parquet(str(tmp_path / "pivot"))
     pivot = spark.read.parquet(str(tmp_path / "pivot"))
     states, rows = [field.metadata["state"] for field in pivot.schema[1:]], pivot.collect()

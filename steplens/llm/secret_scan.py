@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from steplens.llm.batches import annotate, slices
 from steplens.llm.crf import BEGIN, INSIDE, OUTSIDE, ChainCrf
 from steplens.llm.documents import text_or_empty
-from steplens.llm.fitting import bounded_sample
+from steplens.llm.fitting import sample_distinct
 from steplens.llm.secret_examples import Span, plant
 from steplens.llm.secret_features import FEATURE_BITS, Tokens, file_kinds
 
@@ -59,8 +59,9 @@ def fit_secret_tagger(docs: DataFrame, passages: int = 1500, steps: int = 60) ->
     first_match = F.regexp_instr("text", F.lit("|".join(f"(?:{p.expression})" for p in PATTERNS.values())))
     anywhere = F.pmod(F.hash("text"), F.greatest(F.length("text") - _PASSAGE_CHARACTERS, F.lit(1))) + 1
     start = F.when(first_match > 0, F.greatest(first_match - _PASSAGE_CHARACTERS // 4, F.lit(1))).otherwise(anywhere)
-    sample = bounded_sample(docs.select(text_or_empty().alias("text")), passages)
-    found = sorted(row[0] for row in sample.select(F.substr("text", start, F.lit(_PASSAGE_CHARACTERS))).collect())
+    sample = sample_distinct(docs.select(text_or_empty().alias("text")), passages)
+    sample = sample.select(F.substr("text", start, F.lit(_PASSAGE_CHARACTERS)).alias("passage"))
+    found = [row.passage for row in sample.orderBy(F.xxhash64("passage")).take(passages)]
 
     known = [(text, [span for pattern in PATTERNS.values() for span in pattern.find(text)]) for text in found or [""]]
     return fit_on_examples([plant(*known[seed % len(known)], seed) for seed in range(passages)], steps)

@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from steplens.functions.text import step_label
 from steplens.operators.events import FEED_ORDER, flatten_documents
@@ -113,8 +112,8 @@ def pivot_all_states(events: DataFrame) -> DataFrame:
         return events.select("run_id").distinct()
     columns = state_columns(states)
     matrix = state_matrix(events, columns) if len(columns) <= _FEW_STATES else _matrix_through_maps(events, columns)
-    described = [StructField(name, LongType(), metadata={"state": state}) for name, state in columns.items()]
-    return matrix.to(StructType([matrix.schema["run_id"], *described]))
+    described = [F.col(name).alias(name, metadata={"state": state}) for name, state in columns.items()]
+    return matrix.select("run_id", *described)
 
 
 def _matrix_through_maps(events: DataFrame, columns: Mapping[str, str]) -> DataFrame:

@@ -66,7 +66,11 @@ def merge_matrix(store: Store, events: DataFrame, chain: Chain, name: str = MATR
     """
     table = _matrix_table(chain, name)
     store.pin("chain", repr(chain))
-    stored = narrow_to_keys(store.read(table), events, ["run_id"])
+    everything = store.read(table)
+    stored = narrow_to_keys(everything, events, ["run_id"])
+    if stored is not everything:
+        # The batch's few runs are needed twice, and are worth keeping to spare the table a second scan.
+        stored = materialize(stored)
     batch = state_matrix(events, chain.time_columns, with_positions=True)
     known = stored.select("run_id", F.struct(*stored.columns[1:]).alias("stored"))
 

@@ -151,7 +151,7 @@ def _fault(content: bytes) -> tuple:
             return "missing", path, None, f"{path} is absent or null"
         if wanted and found != wanted:
             return "wrong type", path, None, f"{path} is of type {found} instead of {wanted}"
-    return None, None, None, "A required name occurs twice, at first with a value of the wrong type"
+    return None, None, None, "A required field is given twice with different types, or is nested too deeply to keep"
 
 
 def _required_fields(root: dict) -> Iterator[tuple[str, object, str | None]]:

@@ -311,6 +311,7 @@ def test_managers_match_as_exact_text(ask):
 
 
 def test_refused_inserts_come_back_as_submitted_with_every_reason(ask):
-    fitting, refused = (1, 999_999_999, "\U0001f4c4" * 9 + "  ", "", None, None), (2, None, " 123456789 ", None, -(10**8), 5)
+    fitting = (1, 999_999_999, "\U0001f4c4" * 9 + "  ", "", None, None)
+    refused = (2, None, " 123456789 ", None, -(10**8), 5)
     reasons = "employee_id:not_null,employee_name:too_long,division_id:not_null,manager_id:too_long"
     assert_rows(ask("rejected_employee_inserts", employee_inserts=[fitting, refused]), [(*refused, reasons)])

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import chain
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,8 @@ _OWN_GAPS = np.uint64(0x000F_00F0_0F00_F000)
 _GAP_ADDER = np.uint64(0x0010_0100_1001 << 4)
 _GAP_SUM_SHIFT = 52
 _WINDOWS_AT_ONCE = 2**14
+_GROWTH_PER_SIZE = 8
+_WEIGHT_UNIT = 2**40
 _BYTES_PER_ENTRY = 16
 _NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}\n]+"
 
@@ -93,13 +96,28 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
 def window_fingerprints(shingles: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each size, the SimHash of the windows at all positions where the largest size fits. Ties give a 0 bit.
 
+    Sizes that lie close together are reached by growing the windows, and far-flung ones by differences of running sums.
+    """
+    sizes = sorted(sizes)
+    count = len(shingles) - sizes[-1] + 1
+    close = max((rank for rank, size in enumerate(sizes, start=1) if size <= _GROWTH_PER_SIZE * rank), default=0)
+    if close:
+        yield from _grown_fingerprints(shingles, set(sizes[:close]), count)
+    if close < len(sizes):
+        bits = np.unpackbits(np.append(np.uint64(0), shingles).view(np.uint8)).reshape(-1, BITS)
+        votes = np.cumsum(bits, axis=0, dtype=np.int32)
+        for size in sizes[close:]:
+            yield size, np.packbits(votes[size : size + count] - votes[:count] > size // 2).view(np.uint64)
+
+
+def _grown_fingerprints(shingles: np.ndarray, sizes: set[int], count: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Grow the first ``count`` windows shingle by shingle, and report them at each of the ``sizes``.
+
     The 64 vote counters of a window are bit-sliced: plane ``p`` holds bit ``p`` of all of them, so growing every window
     by one shingle takes a few passes of XOR and AND. A counter holds ``votes - size // 2 - 1`` plus the value of its
     top bit, which makes the top plane the majority.
     """
-    sizes = set(sizes)
     largest = max(sizes)
-    count = len(shingles) - largest + 1
     planes = np.zeros(((largest // 2 + 1).bit_length() + 1, count), np.uint64)
     planes[:-1] = ~np.uint64(0)
     for size in range(1, largest + 1):
@@ -164,11 +182,34 @@ class _Item:
     def of(cls, row: dict) -> _Item:
         return cls(row["item_id"], np.array(row["shingles"], np.int64).view(np.uint64), np.array(row["weights"]))
 
-    def similarity(self, window: np.ndarray) -> float:
-        own, other = Counter(self.shingles.tolist()), Counter(window.tolist())
-        weight = dict(zip(self.shingles.tolist(), self.weights.tolist()))
-        shared, either = (sum(weight.get(key, 1.0) * n for key, n in bag.items()) for bag in (own & other, own | other))
-        return shared / either
+
+class _Overlap:
+    """The weighted Jaccard similarity of an item and a window that slides to the right through one text.
+
+    Each shingle enters and leaves once, however many candidates overlap. Whole-number weights keep the sums exact.
+    """
+
+    def __init__(self, item: _Item, text: np.ndarray) -> None:
+        own, weights = item.shingles.tolist(), (item.weights * _WEIGHT_UNIT).astype(np.int64).tolist()
+        self.text, self.weights, self.unmatched = text, dict(zip(own, weights)), Counter(own)
+        self.shared, self.either, self.start, self.end = 0, sum(weights), 0, 0
+
+    def similarity(self, start: int, end: int) -> float:
+        for shingle in self.text[self.start : min(start, self.end)].tolist():
+            self.unmatched[shingle] += 1
+            self._count(shingle, -1)
+        for shingle in self.text[max(start, self.end) : end].tolist():
+            self._count(shingle, 1)
+            self.unmatched[shingle] -= 1
+        self.start, self.end = start, end
+        return self.shared / self.either
+
+    def _count(self, shingle: int, sign: int) -> None:
+        weight = sign * self.weights.get(shingle, _WEIGHT_UNIT)
+        if self.unmatched[shingle] > 0:
+            self.shared += weight
+        else:
+            self.either += weight
 
 
 class _BlockIndex:
@@ -225,32 +266,36 @@ class _BenchmarkIndex:
 
     def search(self, texts: pa.Array) -> list[list]:
         shingles, bounds = shingle_hashes(texts, self.shingle_words)
-        best = [{} for _ in range(len(texts))]
-        for size, start, number in self._candidates(shingles, bounds):
-            row = np.searchsorted(bounds, start, side="right") - 1
-            _, so_far, *_ = best[row].get((size, number), (None, -1))
-            if so_far == 1:
-                continue
-            item, window = self.indexes[size].items[number], shingles[start : bounds[row + 1]][:size]
-            similarity = item.similarity(window)
-            if similarity >= self.min_similarity and similarity > so_far:
-                first = int(start - bounds[row])
-                best[row][size, number] = item.item_id, similarity, first, first + len(window) + self.shingle_words - 1
-        return [[list(leaks.values()) for leaks in best]]
-
-    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """``(size, start, item)`` of the windows within the radius of an item; within a text, from left to right."""
-        if self.indexes:
-            for size, starts, items in chain(self._near_windows(shingles, bounds), self._near_texts(shingles, bounds)):
-                yield from ((size, *pair) for pair in sorted(set(zip(starts.tolist(), items.tolist()))))
+        leaks = [[] for _ in range(len(texts))]
+        for (row, size, number), starts in self._candidates(shingles, bounds).items():
+            item, text = self.indexes[size].items[number], shingles[bounds[row] : bounds[row + 1]]
+            overlap, width = _Overlap(item, text), min(size, len(text))
+            scored = ((overlap.similarity(start, start + width), start) for start in sorted(starts))
+            similarity, start = max(scored, key=itemgetter(0))
+            if similarity >= self.min_similarity:
+                leaks[row].append((item.item_id, similarity, start, start + width + self.shingle_words - 1))
+        return [leaks]
+
+    def _candidates(self, shingles: np.ndarray, bounds: np.ndarray) -> dict[tuple[int, int, int], set[int]]:
+        """For each ``(text, size, item)``, where in the text the windows within the item's radius start."""
+        candidates = defaultdict(set)
+        for size, starts, items in chain(self._near_windows(shingles, bounds), self._near_texts(shingles, bounds)):
+            rows = np.searchsorted(bounds, starts, side="right") - 1
+            for row, item, start in zip(rows.tolist(), items.tolist(), (starts - bounds[rows]).tolist()):
+                candidates[row, size, item].add(start)
+        return candidates
 
     def _near_windows(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Slide over all texts as if they were one, and then discard the few matches that cross into the next."""
-        overhang = max(self.indexes) - 1
+        longest = np.diff(bounds).max()
+        sizes = [size for size in self.indexes if size <= longest]
+        if not sizes:
+            return
+        overhang = max(sizes) - 1
         padded = np.concatenate([shingles, np.zeros(overhang, np.uint64)])
         for offset in range(0, len(shingles), _WINDOWS_AT_ONCE):
             stretch = padded[offset : offset + _WINDOWS_AT_ONCE + overhang]
-            for size, fingerprints in window_fingerprints(stretch, self.indexes):
+            for size, fingerprints in window_fingerprints(stretch, sizes):
                 windows, items = self.indexes[size].near(fingerprints)
                 starts = offset + windows
                 fits = starts + size <= bounds[np.searchsorted(bounds, starts, side="right")]
@@ -259,7 +304,7 @@ class _BenchmarkIndex:
     def _near_texts(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Compare each text as a whole with the items that are longer than it."""
         lengths = np.diff(bounds)
-        short = np.flatnonzero((lengths > 0) & (lengths < max(self.indexes)))
+        short = np.flatnonzero((lengths > 0) & (lengths < max(self.indexes, default=0)))
         fingerprints = np.array([_fingerprint(shingles[bounds[row] : bounds[row + 1]]) for row in short], np.uint64)
         for size, index in self.indexes.items():
             shorter = lengths[short] < size

@@ -17,7 +17,8 @@ from steplens.llm.tables import SCHEMAS
 from tests.support import assert_rows
 
 ODD_TEXTS = (
-    None, "", " \t\r\n", "\n\n\n", "x", "1 2 3", "\x00", "a\u00a0b\u2028c\x1cd", "İß 😀 é\u0301 日本語。", "a\x0bb\x0cc",
+    None, "", " \t\r\n", "\n\n\n", "x", "1 2 3", "\x00",
+    "a\u00a0b\u2028c\x1cd", "İß 😀 é\u0301 日本語。", "a\x0bb\x0cc",
 )
 
 

@@ -44,7 +44,7 @@ def leaks(spark, texts, items, **options):
     return [row.leaks for row in by_id(find_leaks(documents(spark, texts), table(spark, ITEMS, items), **options))]
 
 
-@pytest.mark.parametrize("sizes", [[1], [2], [1, 2, 3, 6, 7], [14, 15, 16, 17], [62, 63, 64, 130]])
+@pytest.mark.parametrize("sizes", [[1], [2], [1, 2, 3, 6, 7], [14, 15, 16, 17], [3, 62, 130], range(1, 131)])
 def test_bit_sliced_fingerprints_are_majorities(sizes):
     hashes = np.random.default_rng(0).integers(0, 2**64, 140, np.uint64) | np.uint64(1)
     hashes &= ~np.uint64(2)
@@ -104,6 +104,12 @@ def test_items_anywhere_in_a_very_long_text(spark):
     assert leaks(spark, [" ".join(words)], items) == [[(start, 1.0, start, start + 20) for start in starts]]
 
 
+def test_a_very_long_item_with_one_edit(spark):
+    words = [f"w{number}" for number in range(150_000)]
+    item = " ".join([*words[40_000:70_000], "edited", *words[70_001:100_004]])
+    assert leaks(spark, [" ".join(words), "short"], [(1, item)]) == [[(1, 59_995 / 60_005, 40_000, 100_004)], []]
+
+
 def test_odd_items_and_texts(spark):
     item = "one two three four five"
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "x"), (6, "? ! ? ! ? !")]

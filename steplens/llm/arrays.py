@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 _BASE = 0x9E3779B97F4A7C15
@@ -20,6 +22,12 @@ def expand(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return owner, np.arange(len(owner)) + (ends - np.cumsum(lengths))[owner]
 
 
+def portions(lengths: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut between sequences, so that a portion exceeds ``limit`` in length by no more than its first sequence."""
+    cuts = [0, *(np.flatnonzero(np.diff(np.cumsum(lengths) // limit)) + 1).tolist(), len(lengths)]
+    return map(slice, cuts, cuts[1:])
+
+
 def covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Which of ``size`` positions lie in at least one range ``[start, end)``."""
     opened = np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from steplens.llm.arrays import portions
 from steplens.llm.documents import unused_name, with_costly_column
 
 SLICE_BYTES = 2**20
@@ -19,9 +20,7 @@ SLICE_BYTES = 2**20
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut a batch between rows, so that a slice exceeds :data:`SLICE_BYTES` by no more than its first text."""
-    filled = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
-    return map(slice, cuts, cuts[1:])
+    return portions(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
 
 
 def annotate(rows: DataFrame, schema: str, compute: Callable[..., Sequence], text: Column, *more: Column) -> DataFrame:

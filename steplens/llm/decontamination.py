@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cache
 from itertools import chain
 from operator import itemgetter
 
@@ -20,20 +21,22 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from steplens.llm.arrays import bounds_of, expand, window_hashes
+from steplens.llm.arrays import bounds_of, expand, portions, window_hashes
 from steplens.llm.batches import annotate
 from steplens.llm.documents import attach, identity, text_or_empty, unused_name
 from steplens.llm.hamming import BITS, ball, segments
 from steplens.llm.words import Words
 from steplens.operators.events import union_batches
 from steplens.operators.joins import lookup
+from steplens.sources.dataset import constant_table
 from steplens.sources.workspace import materialize
 
 SHARD_BYTES = 64 * 2**20
 
 _LEAKS = "array<struct<item_id bigint, similarity double, start int, end int>>"
 _BLOCKS = 4
-_BLOCK_VALUES = 2**16
+_BLOCK_BITS = BITS // _BLOCKS
+_BLOCK_VALUES = 2**_BLOCK_BITS
 # A table entry packs a 4-bit gap for each block. Of the four entries that a fingerprint looks up, the mask keeps each
 # block's own gap, 12 bits apart, and one multiplication adds them up in the top 12 bits.
 _GAP_SHIFTS = np.array([[12], [8], [4], [0]], np.uint16)
@@ -41,9 +44,12 @@ _OWN_GAPS = np.uint64(0x000F_00F0_0F00_F000)
 _GAP_ADDER = np.uint64(0x0010_0100_1001 << 4)
 _GAP_SUM_SHIFT = 52
 _WINDOWS_AT_ONCE = 2**14
+_MATCHES_AT_ONCE = 2**16
+_LISTS_PER_ITEM = 2**9
 _GROWTH_PER_SIZE = 8
 _WEIGHT_UNIT = 2**40
-_BYTES_PER_ENTRY = 16
+_BYTES_PER_ITEM = 400
+_BYTES_PER_SHINGLE = 16
 _NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}\n]+"
 
 
@@ -66,21 +72,17 @@ def find_leaks(
 
     Null texts, and items with fewer words than one shingle, match nothing. Repeated items are reported once per id,
     and a null id is reported as null. The benchmark is indexed in shards of about ``shard_bytes``, one at a time, and
-    each costs a pass over the documents. A shard holds about 2,000 items at the default radius and 30,000 at radius 7.
+    each costs a pass over the documents. A shard holds up to 15,000 items of 40 words at the default radius.
     """
-    items = _weighted_items(benchmark, shingle_words)
-    ball_entries = sum(len(ball(block.width, block.radius)) for block in segments(_BLOCKS, radius))
-    entries = items.agg(F.sum(F.size("shingles") + ball_entries)).first()[0] or 0
-    shards = 1 + entries * _BYTES_PER_ENTRY // shard_bytes
-
-    def searched(shard: int) -> DataFrame:
-        members = items.where(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(shards)) == shard).toArrow()
-        index = _BenchmarkIndex(map(_Item.of, members.to_pylist()), shingle_words, min_similarity, radius)
+    shards = _shards(_weighted_items(benchmark, shingle_words), radius, shard_bytes)
+
+    def searched(shard: DataFrame) -> DataFrame:
+        index = _BenchmarkIndex(map(_Item.of, shard.toArrow().to_pylist()), shingle_words, min_similarity, radius)
         return annotate(docs, f"leaks {_LEAKS}", index.search, text_or_empty())
 
-    if shards == 1:
-        return searched(0).withColumn("leaks", F.sort_array("leaks"))
-    passes = [materialize(searched(n).where(F.size("leaks") > 0).select(*identity(), "leaks")) for n in range(shards)]
+    if len(shards) == 1:
+        return searched(shards[0]).withColumn("leaks", F.sort_array("leaks"))
+    passes = [materialize(searched(shard).where(F.size("leaks") > 0).select(*identity(), "leaks")) for shard in shards]
     merged = union_batches(*passes).groupBy("id", "check").agg(F.flatten(F.collect_set("leaks")).alias("leaks"))
     found = unused_name(docs)
     leaks = F.coalesce(F.sort_array(F.col(found)["leaks"]), F.array())
@@ -167,6 +169,21 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     )
 
 
+def _shards(items: DataFrame, radius: int, shard_bytes: int) -> list[DataFrame]:
+    """Line the items up by size and cut wherever their indexes have filled ``shard_bytes``.
+
+    Every size in a shard costs a fingerprint per window, so a size is kept together unless a cut falls into it.
+    """
+    counts = dict(sorted(items.groupBy(F.size("shingles")).count().collect()))
+    widths = [_BlockIndex.footprint(size, count, radius) for size, count in counts.items()]
+    if sum(widths) <= shard_bytes:
+        return [items]
+    line = constant_table(items.sparkSession, size=list(counts), start=bounds_of(widths)[:-1].tolist(), width=widths)
+    placed = items.join(line, F.size("shingles") == F.col("size"))
+    shard = F.expr(f"(start + pmod(xxhash64(item_id, shingles), width)) DIV {shard_bytes}")
+    return [placed.where(shard == number) for (number,) in sorted(placed.select(shard).distinct().collect())]
+
+
 def _fingerprint(shingles: np.ndarray) -> np.uint64:
     votes = np.unpackbits(shingles.view(np.uint8)).reshape(-1, BITS).sum(axis=0)
     return np.packbits(2 * votes > len(shingles)).view(np.uint64)[0]
@@ -215,43 +232,74 @@ class _Overlap:
 class _BlockIndex:
     """The items of one size, listed under every block value that lies within the block's radius of theirs.
 
+    The lists lie end to end in ``postings``, and ``directory`` says where each starts. To keep it small, few items
+    are listed by a block's leading bits only. These differ no more than the whole block, so no neighbour is lost.
+
     ``gaps`` holds, for each block and value, the distance to the nearest item's block. Their sum is a lower bound on
-    a window's distance from every item, which rules out nearly all windows before any list is read.
+    a window's distance from every item. With few items, it rules out nearly all windows before any list is read.
     """
 
     def __init__(self, items: list[_Item], radius: int) -> None:
-        self.items, self.radius = items, radius
+        self.items, self.radius, self.key_bits = items, radius, _key_bits(len(items))
         self.fingerprints = np.array([_fingerprint(item.shingles) for item in items])
-        keys = _block_keys(self.fingerprints)
-        balls = [np.array(ball(block.width, block.radius), np.int32) for block in segments(_BLOCKS, radius)]
-        listed = np.hstack([keys[:, [number]] ^ flips for number, flips in enumerate(balls)])
-        self.keys = np.sort(listed, axis=None)
-        self.postings = (np.argsort(listed, axis=None) // listed.shape[1]).astype(np.int32)
+
+        lengths, postings = np.zeros((_BLOCKS, 2**self.key_bits), np.int64), []
+        for block, flips in enumerate(_balls(self.key_bits, radius)):
+            listed = (_leading_bits(self.fingerprints, self.key_bits)[:, [block]] ^ flips).ravel()
+            lengths[block] = np.bincount(listed, minlength=2**self.key_bits)
+            postings.append((np.argsort(listed, kind="stable") // len(flips)).astype(np.min_scalar_type(len(items))))
+        self.directory, self.postings = bounds_of(lengths.ravel()).astype(np.uint32), np.concatenate(postings)
 
         gaps = np.full(_BLOCKS * _BLOCK_VALUES, 15, np.uint16)
-        gaps[keys] = 0
-        for bit in range(BITS // _BLOCKS):
+        gaps[_block_keys(self.fingerprints, _BLOCK_BITS)] = 0
+        for bit in range(_BLOCK_BITS):
             gaps = np.minimum(gaps, gaps.reshape(-1, 2, 2**bit)[:, ::-1].ravel() + 1)
         self.gaps = np.bitwise_or.reduce(gaps.reshape(_BLOCKS, -1) << _GAP_SHIFTS)
 
-    def near(self, fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All ``(window, item)`` within the radius, once for each block that finds the pair."""
+    @staticmethod
+    def footprint(size: int, count: int, radius: int) -> int:
+        """The bytes that the index of ``count`` items of ``size`` shingles takes, the items included."""
+        key_bits = _key_bits(count)
+        postings = sum(map(len, _balls(key_bits, radius))) * np.min_scalar_type(count).itemsize
+        directory, gaps = 4 * _BLOCKS * 2**key_bits, 2 * _BLOCK_VALUES
+        return count * (postings + size * _BYTES_PER_SHINGLE + _BYTES_PER_ITEM) + directory + gaps
+
+    def near(self, fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All ``(window, item)`` within the radius, once for each block that finds the pair, in bounded portions."""
         bound = self.gaps.take(fingerprints.view(np.uint16), mode="wrap").view(np.uint64)
         bound &= _OWN_GAPS
         bound *= _GAP_ADDER
         possible = np.flatnonzero(bound < np.uint64(self.radius + 1 << _GAP_SUM_SHIFT))
         if not len(possible):
-            return possible, possible
-        keys = _block_keys(fingerprints[possible]).ravel()
-        probe, posting = expand(*(np.searchsorted(self.keys, keys, side) for side in ("left", "right")))
-        window, item = possible[probe // _BLOCKS], self.postings[posting]
-        close = np.bitwise_count(fingerprints[window] ^ self.fingerprints[item]) <= self.radius
-        return window[close], item[close]
+            return
+        keys = _block_keys(fingerprints[possible], self.key_bits).ravel()
+        probes = np.repeat(fingerprints[possible], _BLOCKS)
+        starts, ends = (self.directory.take(at).astype(np.int64) for at in (keys, keys + 1))
+        for part in portions(ends - starts, _MATCHES_AT_ONCE):
+            probe, slot = expand(starts[part], ends[part])
+            item = self.postings.take(slot)
+            distance = np.bitwise_count(probes[part].take(probe) ^ self.fingerprints.take(item))
+            if len(close := np.flatnonzero(distance <= self.radius)):
+                yield possible[(part.start + probe[close]) // _BLOCKS], item[close]
+
+
+def _key_bits(items: int) -> int:
+    return min((items * _LISTS_PER_ITEM).bit_length(), _BLOCK_BITS)
+
+
+@cache
+def _balls(key_bits: int, radius: int) -> list[np.ndarray]:
+    return [np.array(ball(key_bits, block.radius), np.uint16) for block in segments(_BLOCKS, radius)]
+
+
+def _leading_bits(fingerprints: np.ndarray, key_bits: int) -> np.ndarray:
+    """One row per fingerprint, with the first ``key_bits`` of each block."""
+    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS) >> (_BLOCK_BITS - key_bits)
 
 
-def _block_keys(fingerprints: np.ndarray) -> np.ndarray:
-    """One row per fingerprint, with each block's value offset by the number of the block."""
-    return fingerprints.view(np.uint16).reshape(-1, _BLOCKS) + np.arange(_BLOCKS, dtype=np.int32) * _BLOCK_VALUES
+def _block_keys(fingerprints: np.ndarray, key_bits: int) -> np.ndarray:
+    """The :func:`_leading_bits`, offset by the number of their block."""
+    return _leading_bits(fingerprints, key_bits) + (np.arange(_BLOCKS) << key_bits)
 
 
 class _BenchmarkIndex:
@@ -296,10 +344,10 @@ class _BenchmarkIndex:
         for offset in range(0, len(shingles), _WINDOWS_AT_ONCE):
             stretch = padded[offset : offset + _WINDOWS_AT_ONCE + overhang]
             for size, fingerprints in window_fingerprints(stretch, sizes):
-                windows, items = self.indexes[size].near(fingerprints)
-                starts = offset + windows
-                fits = starts + size <= bounds[np.searchsorted(bounds, starts, side="right")]
-                yield size, starts[fits], items[fits]
+                for windows, items in self.indexes[size].near(fingerprints):
+                    starts = offset + windows
+                    fits = starts + size <= bounds[np.searchsorted(bounds, starts, side="right")]
+                    yield size, starts[fits], items[fits]
 
     def _near_texts(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """Compare each text as a whole with the items that are longer than it."""
@@ -308,5 +356,5 @@ class _BenchmarkIndex:
         fingerprints = np.array([_fingerprint(shingles[bounds[row] : bounds[row + 1]]) for row in short], np.uint64)
         for size, index in self.indexes.items():
             shorter = lengths[short] < size
-            texts, items = index.near(fingerprints[shorter])
-            yield size, bounds[short[shorter][texts]], items
+            for texts, items in index.near(fingerprints[shorter]):
+                yield size, bounds[short[shorter][texts]], items

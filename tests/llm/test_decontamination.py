@@ -110,6 +110,16 @@ def test_a_very_long_item_with_one_edit(spark):
     assert leaks(spark, [" ".join(words), "short"], [(1, item)]) == [[(1, 59_995 / 60_005, 40_000, 100_004)], []]
 
 
+@pytest.mark.parametrize("shard_bytes", [2**26, 2**22])
+def test_thousands_of_items_of_one_size_beside_rare_sizes(spark, shard_bytes):
+    chance = random.Random(0)
+    items = [random_words(chance, words) for words in [30] * 3_000 + [*range(10, 50)]]
+    quoted = [*range(0, 3_000, 50), *range(3_000, 3_040)]
+    texts = [" ".join(random_words(chance, 200) + items[number] + random_words(chance, 9)) for number in quoted]
+    found = leaks(spark, [*texts, "No item is in this."], enumerate(map(" ".join, items)), shard_bytes=shard_bytes)
+    assert found == [*([(number, 1.0, 200, 200 + len(items[number]))] for number in quoted), []]
+
+
 def test_odd_items_and_texts(spark):
     item = "one two three four five"
     items = [(1, item), (1, item), (2, item), (None, item), (3, None), (4, ""), (5, "x"), (6, "? ! ? ! ? !")]

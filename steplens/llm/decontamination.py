@@ -17,6 +17,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,14 +44,15 @@ _GAP_SHIFTS = np.array([[12], [8], [4], [0]], np.uint16)
 _OWN_GAPS = np.uint64(0x000F_00F0_0F00_F000)
 _GAP_ADDER = np.uint64(0x0010_0100_1001 << 4)
 _GAP_SUM_SHIFT = 52
-_WINDOWS_AT_ONCE = 2**14
+# Enough windows to repay loading a size's table of gaps into the processor's cache.
+_WINDOWS_AT_ONCE = 2**16
 _MATCHES_AT_ONCE = 2**16
 _LISTS_PER_ITEM = 2**9
 _GROWTH_PER_SIZE = 8
 _WEIGHT_UNIT = 2**40
 _BYTES_PER_ITEM = 400
 _BYTES_PER_SHINGLE = 16
-_NOT_IN_WORDS = r"[^\p{L}\p{M}\p{N}\n]+"
+_NOT_IN_WORDS = regex.compile(r"[^\p{L}\p{M}\p{N}\n]")
 
 
 def find_leaks(
@@ -117,37 +119,45 @@ def _grown_fingerprints(shingles: np.ndarray, sizes: set[int], count: int) -> It
 
     The 64 vote counters of a window are bit-sliced: plane ``p`` holds bit ``p`` of all of them, so growing every window
     by one shingle takes a few passes of XOR and AND. A counter holds ``votes - size // 2 - 1`` plus the value of its
-    top bit, which makes the top plane the majority.
+    top bit, which makes the top plane the majority. A plane is added only once the counters could overflow.
     """
-    largest = max(sizes)
-    planes = np.zeros(((largest // 2 + 1).bit_length() + 1, count), np.uint64)
-    planes[:-1] = ~np.uint64(0)
-    for size in range(1, largest + 1):
-        added = shingles[size - 1 : size - 1 + count]
+    planes, inverted = [np.zeros(count, np.uint64)], ~shingles
+    for size in range(1, max(sizes) + 1):
+        if (size // 2 + 1).bit_length() == len(planes):
+            planes.insert(-1, ~planes[-1])
         if size % 2:
-            carry = added
-            for plane in planes:
+            carry = shingles[size - 1 : size - 1 + count]
+            for plane in planes[:-1]:
                 overflow = plane & carry
                 plane ^= carry
                 carry = overflow
         else:
-            borrow = ~added
-            for plane in planes:
-                plane ^= borrow
-                borrow &= plane
+            carry = inverted[size - 1 : size - 1 + count]
+            for plane in planes[:-1]:
+                plane ^= carry
+                carry = plane & carry
+        planes[-1] = planes[-1] ^ carry
         if size in sizes:
-            yield size, planes[-1].copy()
+            yield size, planes[-1]
 
 
 def shingle_hashes(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The hashed shingles of all texts end to end, and the bounds between the texts."""
     words = Words.split(texts)
-    spellings = "\n".join(words.vocabulary.to_numpy(zero_copy_only=False))
-    words = words.respelled(pa.array(regex.sub(_NOT_IN_WORDS, "", spellings.casefold()).split("\n"), pa.string()))
+    words = words.respelled(_normalised(words.vocabulary))
     hashes = window_hashes(words.hashes(), shingle_words)[words.starts_window(shingle_words)]
     return hashes, bounds_of(np.maximum(words.counts() - shingle_words + 1, 0))
 
 
+def _normalised(vocabulary: pa.Array) -> pa.Array:
+    """The words case-folded and cut down to their letters and digits. Each distinct character is judged once."""
+    joined = pc.binary_join(pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary.cast(pa.string())), "\n")
+    points = np.frombuffer(joined[0].as_py().casefold().encode("utf-32-le"), "<u4")
+    kept = np.bincount(points) > 0
+    kept[[point for point in np.flatnonzero(kept) if _NOT_IN_WORDS.match(chr(point))]] = False
+    return pc.split_pattern(pa.array([points[kept.take(points)].tobytes().decode("utf-32-le")]), "\n").flatten()
+
+
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     """``item_id, shingles, weights`` for each distinct item that has a shingle, both arrays in text order."""
 

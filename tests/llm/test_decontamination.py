@@ -99,7 +99,7 @@ def test_case_punctuation_and_layout_hide_nothing_and_texts_do_not_run_together(
 
 def test_items_anywhere_in_a_very_long_text(spark):
     chance = random.Random(0)
-    words, starts = random_words(chance, 120_000), [0, 2**14 - 7, 2**15, 119_980]
+    words, starts = random_words(chance, 120_000), [0, 2**14 - 7, 2**15 - 7, 2**15, 2**16 - 7, 2**16, 119_980]
     items = [(start, " ".join(words[start : start + 20])) for start in starts]
     assert leaks(spark, [" ".join(words)], items) == [[(start, 1.0, start, start + 20) for start in starts]]
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from steplens.llm.arrays import bounds_of, expand, portions, window_hashes
@@ -52,6 +52,7 @@ _GROWTH_PER_SIZE = 8
 _WEIGHT_UNIT = 2**40
 _BYTES_PER_ITEM = 400
 _BYTES_PER_SHINGLE = 16
+_WORD_THAT_COUNTS = r"[\p{L}\p{M}\p{N}][^\x20\x09-\x0D]*"
 _NOT_IN_WORDS = regex.compile(r"[^\p{L}\p{M}\p{N}\n]")
 
 
@@ -97,6 +98,29 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: float) -
     return find_leaks(packed, benchmark, **options).where(F.size("leaks") == 0).select("row.*")
 
 
+def with_telling_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """``item_id, text`` of the items and, as further rows, of each line that gives its item away by itself.
+
+    Search for these where texts may have lost lines, or may quote a question without its answer. A line needs
+    ``min_words`` words that count, and no different item may have it too, so a shared instruction is left out. Case,
+    spacing and punctuation make no difference. Null items become empty, and repeated ones keep all their ids.
+    """
+
+    def spelling(text: str) -> Column:
+        return F.xxhash64(F.regexp_replace(F.lower(text), f"{_NOT_IN_WORDS.pattern}|\n", ""))
+
+    items = benchmark.select("item_id", text_or_empty().alias("text"))
+    lines = (
+        items.withColumn("content", spelling("text"))
+        .select("item_id", "content", F.explode(F.split("text", "\n")).alias("line"))
+        .where(F.regexp_count("line", F.lit(_WORD_THAT_COUNTS)) >= min_words)
+        .withColumn("spelling", spelling("line"))
+    )
+    owners = lines.groupBy("spelling").agg(F.min("content").alias("first"), F.max("content").alias("last"))
+    telling = lookup(lines, owners.where("first = last"), ["spelling"], spread_by="content", how="left_semi")
+    return items.unionByName(telling.where("spelling != content").selectExpr("item_id", "line AS text"))
+
+
 def window_fingerprints(shingles: np.ndarray, sizes: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
     """For each size, the SimHash of the windows at all positions where the largest size fits. Ties give a 0 bit.
 

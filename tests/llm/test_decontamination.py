@@ -5,9 +5,16 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from steplens.llm import queries
-from steplens.llm.decontamination import drop_contaminated, find_leaks, shingle_hashes, window_fingerprints
+from steplens.llm.decontamination import (
+    drop_contaminated,
+    find_leaks,
+    shingle_hashes,
+    window_fingerprints,
+    with_telling_lines,
+)
 from steplens.llm.tables import read_corpus_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, random_words, table
 from tests.support import assert_rows
@@ -129,6 +136,16 @@ def test_odd_items_and_texts(spark):
     assert leaks(spark, [item], []) == [[]]
 
 
+def test_only_long_lines_of_a_single_item_give_it_away(spark):
+    chance = random.Random(0)
+    instruction, question, other, short = (" ".join(random_words(chance, count)) for count in (15, 13, 20, 12))
+    first, second = f"{instruction}\n{question}\n- {short} ?", f"{instruction.upper()}:\n\n{other}"
+    items = [(1, first), (None, first), (2, second), (3, f"{short} {short}\n"), (4, "")]
+    benchmark = table(spark, ITEMS, [*items, (5, None)]).withColumns({"line": F.lit(0), "content": F.lit(0)})
+    assert_rows(with_telling_lines(benchmark), [*items, (5, ""), (1, question), (None, question), (2, other)])
+    assert with_telling_lines(table(spark, ITEMS, [])).collect() == []
+
+
 def test_the_query_flags_the_documents_that_quote_an_item(spark, sample_dir):
     items = [row.text.casefold() for row in read_corpus_table(spark, sample_dir, "benchmark").collect()]
     docs = by_id(read_corpus_table(spark, sample_dir, "documents"))

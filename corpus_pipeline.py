@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steplens.llm.decontamination import drop_contaminated
+from steplens.llm.decontamination import drop_contaminated, with_telling_lines
 from steplens.llm.documents import WORD
 from steplens.llm.line_dedup import remove_repeated_lines
 from steplens.llm.quality_classifier import score_quality
@@ -43,8 +43,12 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item. Null texts contain none."""
-    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), read_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item. Null texts contain none.
+
+    Line dedup may have cut the middle out of a quoted item, so a long line that only this item has is enough.
+    """
+    benchmark = with_telling_lines(read_corpus_table(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs.select(*DOCUMENT_COLUMNS), benchmark)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

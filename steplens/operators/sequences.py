@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from steplens.chain import PROCESSING_SPAN, Chain, Span
@@ -16,6 +17,8 @@ from steplens.operators.running import Preceding, add_carried, carry_over, prece
 from steplens.operators.skew import is_tiny, key_pieces, piece_count, skew_sample
 from steplens.sources.workspace import materialize
 
+HOT_RUNS_SETTING = "spark.steplens.hotRuns"
+
 
 def along_runs(events: DataFrame, values: Mapping[str, Preceding], within: Sequence[str] = ()) -> DataFrame:
     """Drop copies and add running ``values`` over each run's events in ``seq`` order, in one shuffle and one sort.
@@ -24,11 +27,11 @@ def along_runs(events: DataFrame, values: Mapping[str, Preceding], within: Seque
     names columns that divide a run further, such as the state. Pass only the columns that are needed.
     """
     by = ["run_id", *within]
-    stretched = _with_stretches(events)
-    if stretched is None:
+    stretched, hot = _with_stretches(events)
+    if hot is None:
         return _walk(events.repartition("run_id"), by, values)
 
-    keys, hot = [*by, "stretch"], stretched.where("stretch IS NOT NULL")
+    keys = [*by, "stretch"]
     if any(value.counts_repeats for value in values.values()):
         hot = _walk(hot, keys, {})
     carried = materialize(carry_over(hot, by, "stretch", "seq", values))
@@ -45,15 +48,21 @@ def _walk(events: DataFrame, by: Sequence[str], values: Mapping[str, Preceding])
     return distinct.drop("_previous").withColumns(scans(by, "seq", second))
 
 
-def _with_stretches(events: DataFrame) -> DataFrame | None:
-    """Add the ``stretch`` of ``seq`` for the events of hot runs, null for the others; ``None`` if no run is hot."""
-    if is_tiny(events):
-        return None
-    sample = skew_sample(events.select("run_id", "seq")).persist()
+def _with_stretches(events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """All events, with the ``stretch`` of ``seq`` in hot runs and null in the others, and the hot ones alone.
+
+    If no run is hot, the events are returned as they are, beside ``None``.
+    """
+    named = _named_hot_runs(events.sparkSession)
+    if named == [] or is_tiny(events):
+        return events, None
+    suspects = events if named is None else events.where(_in_runs(named))
+    sample = skew_sample(suspects.select("run_id", "seq")).persist()
     try:
         run_pieces = key_pieces(sample, ["run_id"])
         if run_pieces is None:
-            return None
+            return events, None
+        hot_runs = sample.where(run_pieces > 1).agg(F.collect_set(F.struct(F.col("run_id").cast("string")))).first()[0]
         copy_pieces = key_pieces(sample, ["seq"])
         # Cutting at quantiles makes the stretches equally long whatever gaps and jumps the numbering has.
         count = piece_count(events.sparkSession)
@@ -66,7 +75,23 @@ def _with_stretches(events: DataFrame) -> DataFrame | None:
         # No cut can divide the copies of one event, so a flood of them is merged before it is shuffled.
         events = events.where(copy_pieces == 1).unionByName(events.where(copy_pieces > 1).distinct())
     stretches = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol="seq", outputCol="stretch")
-    return stretches.transform(events).withColumn("stretch", F.when(run_pieces > 1, F.col("stretch").cast("int")))
+    is_hot = _in_runs([run for (run,) in hot_runs])
+    stretched = stretches.transform(events).withColumn("stretch", F.when(is_hot, F.col("stretch").cast("int")))
+    return stretched, stretched.where(is_hot)
+
+
+def _named_hot_runs(spark: SparkSession) -> list[str | None] | None:
+    """The only runs that can be hot, if the session names them. That spares the search through all other runs."""
+    named = json.loads(spark.conf.get(HOT_RUNS_SETTING, "null"))
+    if named is not None and not (isinstance(named, list) and all(isinstance(run, str | None) for run in named)):
+        raise ValueError(f"{HOT_RUNS_SETTING} must be a JSON array of quoted run ids, not {named!r}")
+    return named
+
+
+def _in_runs(runs: Sequence[str | None]) -> Column:
+    """A test of the id itself. Unlike one of its hash, it reaches the scan, which skips what holds no such run."""
+    listed = F.col("run_id").cast("string").isin([run for run in runs if run is not None])
+    return listed | F.isnull("run_id") if None in runs else listed
 
 
 def gaps(events: DataFrame) -> DataFrame:
@@ -152,11 +177,11 @@ def timestamp_list_parts(events: DataFrame) -> DataFrame:
 def _lists_and_pieces(events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     """The whole lists of ordinary runs, and those of the hot runs, if any, per ``stretch``."""
     events = complete_events(events).select("seq", "run_id", "state", "ts_ms")
-    stretched = _with_stretches(events)
-    if stretched is None:
+    stretched, hot = _with_stretches(events)
+    if hot is None:
         return _list_times(events, ["run_id", "state"]), None
     lists = _list_times(stretched.where("stretch IS NULL"), ["run_id", "state"])
-    return lists, _list_times(stretched.where("stretch IS NOT NULL"), ["run_id", "state", "stretch"])
+    return lists, _list_times(hot, ["run_id", "state", "stretch"])
 
 
 def _list_times(events: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from steplens.analysis.quality import feed_quality
 from steplens.operators.matrix import span_durations
-from steplens.operators.sequences import gaps, timestamp_lists
+from steplens.operators.sequences import HOT_RUNS_SETTING, gaps, timestamp_lists
 from steplens.plans.catalog import QUERIES
 from steplens.sources.dataset import read_events
 from tests.samples import feed, write_dataset
@@ -81,10 +81,13 @@ def test_percentiles_of_unbounded_groups_broadcast_nothing(executed_plans, name)
 
 
 @pytest.mark.parametrize(
-    ("operator", "scans"), [(span_durations, 1), (gaps, 3), (timestamp_lists, 3), (feed_quality, 4)]
+    ("operator", "named", "scans"),
+    [(span_durations, None, 1), (gaps, None, 3), (timestamp_lists, None, 3), (feed_quality, None, 4), (gaps, [], 1)],
 )
-def test_scans_over_all_jobs_when_a_run_is_hot(spark, as_if_large, tmp_path, operator, scans):
+def test_scans_over_all_jobs_when_a_run_is_hot(spark, as_if_large, configure, tmp_path, operator, named, scans):
     """A hot run costs two more scans: one for the sample that finds it, and one for its stretches."""
+    if named is not None:
+        configure(HOT_RUNS_SETTING, named)
     rows_read = spark.sparkContext.accumulator(0)
 
     @F.udf("boolean")
@@ -95,3 +98,10 @@ def test_scans_over_all_jobs_when_a_run_is_hot(spark, as_if_large, tmp_path, ope
     data_dir = write_dataset(tmp_path, state_events=feed({"probe": [("x", time) for time in range(100)]}))
     operator(read_events(spark, data_dir).where(counted())).collect()
     assert 100 <= rows_read.value <= 100 * scans
+
+
+def test_the_id_of_a_hot_run_reaches_the_scan_for_its_stretches(spark, as_if_large, configure, tmp_path):
+    configure("spark.sql.maxMetadataStringLength", 1_000)
+    data_dir = write_dataset(tmp_path, state_events=feed({"probe": [("x", time) for time in range(100)]}))
+    plan = timestamp_lists(read_events(spark, data_dir))._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"PushedFilters: \[[^\n]*EqualTo\(run_id,probe\)", plan)

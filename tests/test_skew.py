@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from steplens.operators import joins
 from steplens.operators.joins import lookup, narrow_to_keys
 from steplens.operators.running import preceding_first, preceding_last, preceding_max, preceding_sum, running
-from steplens.operators.sequences import along_runs
+from steplens.operators.sequences import HOT_RUNS_SETTING, along_runs
 from steplens.operators.skew import key_pieces, skew_sample
 
 ROWS = 300_000
@@ -64,6 +64,27 @@ def test_a_hot_run_is_scanned_in_stretches_even_if_its_numbering_jumps(spark):
     assert largest_share(walked) < 0.25
 
 
+@pytest.mark.parametrize(
+    ("run_id", "named"),
+    [
+        ("if(id % 2 = 0, NULL, string(id DIV 24))", "null"),
+        ("if(id % 2 = 0, -1, id DIV 24)", '["-1", "7", "absent", null]'),
+    ],
+)
+def test_a_hot_run_may_have_a_null_or_numeric_id_and_may_be_named(spark, configure, run_id, named):
+    configure(HOT_RUNS_SETTING, named)
+    events = spark.range(ROWS).selectExpr("id AS seq", f"{run_id} AS run_id", SPARSE_VALUE)
+    walked = along_runs(events, VALUES)
+    assert_same(walked, with_plain_window(events, "run_id", "seq"), events.columns)
+    assert largest_share(walked) < 0.25
+
+
+def test_hot_runs_are_named_in_an_array(spark, configure):
+    configure(HOT_RUNS_SETTING, '"probe"')
+    with pytest.raises(ValueError, match="JSON array"):
+        along_runs(spark.range(1).selectExpr("id AS seq", "'probe' AS run_id"), {})
+
+
 def test_a_flood_of_copies_is_merged_before_the_sort(spark):
     events = spark.range(ROWS).selectExpr("if(id % 2 = 0, 0, id) AS id")
     events = events.selectExpr("id AS seq", "string(id DIV 24) AS run_id", SPARSE_VALUE)

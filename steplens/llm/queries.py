@@ -11,7 +11,7 @@ from steplens.llm.language_id import fit_language_model, identify_languages
 from steplens.llm.line_dedup import remove_repeated_lines
 from steplens.llm.quality_classifier import QualityModel, fit_quality_model, score_quality
 from steplens.llm.quality_rules import LINE_RULES, apply_quality_rules
-from steplens.llm.secret_scan import PATTERNS, find_secrets, fit_secret_tagger
+from steplens.llm.secret_scan import PATTERNS, TAGGED, find_secrets, fit_secret_tagger
 from steplens.llm.simhash_dedup import near_duplicate_groups
 from steplens.llm.source_mixing import plan_mix, repeating_weights
 from steplens.llm.substring_dedup import remove_repeated_substrings
@@ -46,20 +46,29 @@ def standard_mix(docs: DataFrame) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the number of secrets that each pattern finds, a digest of those spans, and all spans."""
+    """Per document, the number of secrets that each pattern finds, a digest of those spans, and all spans.
+
+    A pattern's span is its whole match, so that of an assignment begins at the name.
+    """
     tagger = fit_secret_tagger(read_corpus_table(spark, data_dir, "documents"))
 
+    def whole_match(secret: Column) -> Column:
+        rank = F.array_position(F.lit([*PATTERNS, TAGGED]), secret["kind"])
+        fields = {"start": secret["match_start"], "rank": rank, "kind": secret["kind"], "end": secret["end"]}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
     def of_kind(*kinds: str) -> Column:
-        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+        return F.filter("matches", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    return find_secrets(read_documents(spark, data_dir), tagger).select(
+    found = find_secrets(read_documents(spark, data_dir), tagger)
+    return found.withColumn("matches", F.sort_array(F.transform("secrets", whole_match))).select(
         "doc_id",
         *(F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERNS),
         F.sha2(listed(of_kind(*PATTERNS)), 256).alias("base_sha256"),
-        listed(F.col("secrets")).alias("spans"),
+        listed(F.col("matches")).alias("spans"),
     )
 
 

@@ -32,10 +32,14 @@ class Pattern:
     expression: str
     min_length: int
 
-    def find(self, text: str) -> list[Span]:
-        """Leftmost, non-overlapping matches. One that is too short is dropped, but still uses up its text."""
-        spans = (match.span(match.re.groups) for match in re.finditer(self.expression, text, re.ASCII))
-        return [(start, end) for start, end in spans if end - start >= self.min_length]
+    def find(self, text: str) -> list[tuple[int, int, int]]:
+        """The secret's start and end, and the start of the whole match, for the leftmost, non-overlapping matches.
+
+        One whose secret is too short is dropped, but still uses up its text.
+        """
+        matches = re.finditer(self.expression, text, re.ASCII)
+        spans = ((*match.span(match.re.groups), match.start()) for match in matches)
+        return [(start, end, match_start) for start, end, match_start in spans if end - start >= self.min_length]
 
 
 PATTERNS = {
@@ -63,7 +67,7 @@ def fit_secret_tagger(docs: DataFrame, passages: int = 1500, steps: int = 60) ->
     sample = sample.select(F.substr("text", start, F.lit(_PASSAGE_CHARACTERS)).alias("passage"))
     found = [row.passage for row in sample.orderBy(F.xxhash64("passage")).take(passages)]
 
-    known = [(text, [span for pattern in PATTERNS.values() for span in pattern.find(text)]) for text in found or [""]]
+    known = [(text, [hit[:2] for pattern in PATTERNS.values() for hit in pattern.find(text)]) for text in found or [""]]
     return fit_on_examples([plant(*known[seed % len(known)], seed) for seed in range(passages)], steps)
 
 
@@ -87,9 +91,10 @@ def find_secrets(docs: DataFrame, tagger: ChainCrf) -> DataFrame:
 
     Every match of the :data:`PATTERNS` is listed, even where two kinds overlap. The tagger adds spans of the kind
     ``tagged``, unless the patterns already cover them. Spans are sorted by start, then by kind in that order. A null or
-    empty text has none.
+    empty text has none. ``match_start`` is where the whole match begins: at the name for an assignment, whose secret is
+    only the value, and at ``start`` for all other kinds.
     """
-    schema = "secrets array<struct<kind string, start int, end int>>"
+    schema = "secrets array<struct<kind string, start int, end int, match_start int>>"
     return annotate(docs, schema, partial(_scan, tagger), text_or_empty())
 
 
@@ -98,12 +103,12 @@ def _scan(tagger: ChainCrf, texts: pa.Array) -> list[list]:
     matched = [np.zeros(length, bool) for length in pc.utf8_length(texts).to_pylist()]
     for kind, pattern in PATTERNS.items():
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern.expression)):
-            for start, end in pattern.find(texts[row].as_py()):
-                found[row].append((kind, start, end))
+            for start, end, match_start in pattern.find(texts[row].as_py()):
+                found[row].append((kind, start, end, match_start))
                 matched[row][start:end] = True
     for row, start, end in _tag(tagger, texts):
         if not matched[row][start:end].all():
-            found[row].append((TAGGED, start, end))
+            found[row].append((TAGGED, start, end, start))
     return [[sorted(spans, key=lambda span: span[1]) for spans in found]]
 
 

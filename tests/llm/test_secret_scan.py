@@ -65,9 +65,9 @@ def test_gradients_are_those_of_the_likelihood_over_all_paths():
 
 
 PATTERN_CASES = {
-    f'😀 Token = "{HEX}"': "assign:11:43,hex:11:43",
-    "'API_KEY' :'AKIA0123456789ABC": "assign:12:29,access:12:29",
-    "passwd=1234567 apikey=12345678": "assign:22:30",
+    f'😀 Token = "{HEX}"': "assign:2:43,hex:11:43",
+    "'API_KEY' :'AKIA0123456789ABC": "assign:1:29,access:12:29",
+    "passwd=1234567 apikey=12345678": "assign:15:30",
     "token=secret = abcdefghij": "",
     "password\t= abcdefghij to\u212aen=abcdefghij": "",
     "AKIA0123456789A akia0123456789ab xAKIA0123456789AB": "access:34:50",
@@ -86,6 +86,21 @@ def test_hand_worked_pattern_spans(spark, tmp_path):
         assert [row.n_assign, row.n_access, row.n_hex] == [spans.count(kind) for kind in ("assign", "access", "hex")]
 
 
+def test_the_query_lists_an_assignment_from_its_name_on(spark, tmp_path):
+    text = f"{HEX}api_key: '{HEX}' secret=x-AKIA0123456789AB"
+    (row,) = queries.secret_scan(spark, write_dataset(spark, tmp_path, documents=[(0, text)])).collect()
+    spans = "hex:0:33,assign:32:74,hex:42:74,assign:76:101,access:85:101"
+    assert row[1:5] == (2, 1, 2, hashlib.sha256(spans.encode()).hexdigest())
+    starts = [int(span.split(":")[1]) for span in row.spans.split(",")]
+    assert starts == sorted(starts) and set(spans.split(",")) <= set(row.spans.split(","))
+
+
+def test_a_secret_is_told_from_the_name_that_it_is_assigned_to(spark, tagger):
+    (row,) = find_secrets(documents(spark, [f'é token = "{HEX}"']), tagger).collect()
+    found = [(s.kind, row.text[s.match_start : s.start], row.text[s.start : s.end]) for s in row.secrets]
+    assert found == [("assign", 'token = "', HEX), ("hex", "", HEX)]
+
+
 def test_the_tagger_finds_what_the_patterns_miss_and_spares_look_alikes(spark, tagger):
     noise = "".join(random.Random(1).choices(string.ascii_letters + string.digits, k=200))
     cases = {

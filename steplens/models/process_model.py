@@ -10,14 +10,14 @@ import heapq
 from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from steplens.chain import ARROW
 from steplens.operators.events import complete_events, union_batches
 from steplens.operators.joins import join_null_safe
 from steplens.operators.running import preceding_last
-from steplens.operators.sequences import along_runs
+from steplens.operators.sequences import along_stretches
 from steplens.sources.dataset import constant_table
 from steplens.sources.workspace import checkpoint, materialize
 
@@ -77,16 +77,14 @@ def process_model(events: DataFrame, min_run_share: float = 0.005) -> DataFrame:
 
 def _follows(events: DataFrame) -> DataFrame:
     """Per move: how often it is made, by how many runs, and for how many it is the first entry to its target."""
-    events = complete_events(events).select("seq", "run_id", "state")
-    per_run = materialize(
-        along_runs(events, {"from_state": preceding_last("state")})
-        .groupBy("run_id", "from_state", F.col("state").alias("to_state"))
-        .agg(F.expr("count(*) AS moves"), F.expr("min(seq) AS seq"))
-    )
-    entries = per_run.groupBy("run_id", "to_state").agg(F.expr("min_by(from_state, seq) AS from_state"))
-    ends = events.groupBy("run_id").agg(F.expr("max_by(state, seq) AS from_state"))
+    counts = materialize(_count_in_stretches(events))
+    ordinary, hot = counts.where("hot_run IS NULL"), counts.where("hot_run IS NOT NULL")
+    entries = hot.groupBy("hot_run", "to_state").agg(F.expr("min_by(from_state, first_seq) AS from_state"))
+    ends = hot.groupBy("hot_run").agg(F.expr("max_by(to_state, last_seq) AS from_state"))
     evidence = union_batches(
-        per_run.selectExpr("from_state", "to_state", "moves", "1 AS runs"),
+        ordinary.select("from_state", "to_state", "moves", "runs", "first_entries"),
+        ordinary.where("ends > 0").selectExpr("to_state AS from_state", "ends AS moves", "ends AS runs"),
+        hot.selectExpr("from_state", "to_state", "moves", "1 AS runs"),
         entries.selectExpr("from_state", "to_state", "1 AS first_entries"),
         ends.selectExpr("from_state", "1L AS moves", "1 AS runs"),
     )
@@ -94,6 +92,35 @@ def _follows(events: DataFrame) -> DataFrame:
     return evidence.groupBy("from_state", "to_state").agg(*totals)
 
 
+def _count_in_stretches(events: DataFrame) -> DataFrame:
+    """One row per move for all ordinary runs together, and one per move for each ``hot_run``.
+
+    Firsts and lasts are marked in the sorted events, so no task keeps a table of runs. A hot run has such marks in
+    each of its stretches, so for it only ``moves``, ``first_seq`` and ``last_seq`` hold.
+    """
+    events = complete_events(events).select("seq", "run_id", "state")
+    stretch = Window.partitionBy("run_id", "stretch")
+    by_origin = Window.partitionBy("run_id", "stretch", "state").orderBy("from_state")
+    visits = by_origin.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    marked = along_stretches(events, {"from_state": preceding_last("state")}).select(
+        F.when(F.isnotnull("stretch"), F.col("run_id")).alias("hot_run"),
+        "from_state",
+        F.col("state").alias("to_state"),
+        "seq",
+        (F.col("seq") == F.max("seq").over(stretch)).alias("is_last"),
+        (F.row_number().over(by_origin) == F.rank().over(by_origin)).alias("is_new_move"),
+        (F.col("seq") == F.min("seq").over(visits)).alias("is_new_state"),
+    )
+    return marked.groupBy("hot_run", "from_state", "to_state").agg(
+        F.expr("count(*) AS moves"),
+        F.expr("count_if(is_new_move) AS runs"),
+        F.expr("count_if(is_new_state) AS first_entries"),
+        F.expr("count_if(is_last) AS ends"),
+        F.expr("min(seq) AS first_seq"),
+        F.expr("max(seq) AS last_seq"),
+    )
+
+
 def _model_moves(moves: DataFrame, runs: int, min_share: float) -> list[Move]:
     """The frequent moves, and those that put every frequent state on a way from start to end, by falling support."""
     visitors = moves.where("to_state IS NOT NULL").groupBy("to_state").agg(F.expr("sum(first_entries) AS runs"))

@@ -14,7 +14,7 @@ from steplens.chain import PROCESSING_SPAN, Chain, Span
 from steplens.operators.events import complete_events, in_states, state_number
 from steplens.operators.matrix import long_durations
 from steplens.operators.running import Preceding, add_carried, carry_over, preceding_last, preceding_sum, scans
-from steplens.operators.skew import is_tiny, key_pieces, piece_count, skew_sample
+from steplens.operators.skew import is_tiny, key_pieces, piece_count, skew_sample, spread, tasks_needed
 from steplens.sources.workspace import materialize
 
 HOT_RUNS_SETTING = "spark.steplens.hotRuns"
@@ -26,17 +26,25 @@ def along_runs(events: DataFrame, values: Mapping[str, Preceding], within: Seque
     Hot runs are cut into stretches of ``seq`` that are scanned side by side and then stitched together. ``within``
     names columns that divide a run further, such as the state. Pass only the columns that are needed.
     """
+    return along_stretches(events, values, within).drop("stretch")
+
+
+def along_stretches(events: DataFrame, values: Mapping[str, Preceding], within: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`along_runs`, but with each event's ``stretch``, which is null unless its run is hot.
+
+    The rows stay partitioned by ``run_id`` and ``stretch``, for further work within these.
+    """
     by = ["run_id", *within]
     stretched, hot = _with_stretches(events)
     if hot is None:
-        return _walk(events.repartition("run_id"), by, values)
+        return _walk(spread(events, "run_id"), by, values).withColumn("stretch", F.lit(None).cast("int"))
 
     keys = [*by, "stretch"]
     if any(value.counts_repeats for value in values.values()):
         hot = _walk(hot, keys, {})
     carried = materialize(carry_over(hot, by, "stretch", "seq", values))
-    walked = _walk(stretched.repartition("run_id", "stretch"), keys, values)
-    return add_carried(walked, carried, keys, values).drop("stretch")
+    walked = _walk(spread(stretched, "run_id", "stretch"), keys, values)
+    return add_carried(walked, carried, keys, values)
 
 
 def _walk(events: DataFrame, by: Sequence[str], values: Mapping[str, Preceding]) -> DataFrame:
@@ -65,7 +73,7 @@ def _with_stretches(events: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         hot_runs = sample.where(run_pieces > 1).agg(F.collect_set(F.struct(F.col("run_id").cast("string")))).first()[0]
         copy_pieces = key_pieces(sample, ["seq"])
         # Cutting at quantiles makes the stretches equally long whatever gaps and jumps the numbering has.
-        count = piece_count(events.sparkSession)
+        count = max(piece_count(events.sparkSession), tasks_needed(events))
         hot_seqs = sample.where(run_pieces > 1).select("seq").distinct()
         cuts = hot_seqs.approxQuantile("seq", [index / count for index in range(1, count)], 0.1 / count)
     finally:

@@ -19,6 +19,8 @@ _SAMPLED_ROWS_PER_HOT_KEY = 200
 _MAX_SAMPLED_ROWS = 100_000_000
 _PIECES_PER_PARTITION = 4
 _BYTES_PER_ROW = 32
+# About a million stored events, which take ten times that space while they are sorted.
+_INPUT_BYTES_PER_TASK = 16 * 2**20
 
 
 def hot_key_rows(spark: SparkSession) -> int:
@@ -51,6 +53,23 @@ def _largest_input_bytes(rows: DataFrame) -> int:
     return max((int(scan.stats().sizeInBytes()) for scan in scans if scan.nodeName() == "LogicalRelation"), default=0)
 
 
+def tasks_needed(rows: DataFrame) -> int:
+    """How many tasks must share the largest table behind ``rows`` for each to sort its part in little memory."""
+    return math.ceil(_largest_input_bytes(rows) / _INPUT_BYTES_PER_TASK)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition by ``keys``, so that a larger table makes more partitions instead of larger ones.
+
+    Naming the number also keeps Spark from merging them again by their compressed size. Small tables are left to Spark.
+    """
+    spark, needed = rows.sparkSession, tasks_needed(rows)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if needed <= min(configured, spark.sparkContext.defaultParallelism):
+        return rows.repartition(*keys)
+    return rows.repartition(max(needed, configured), *keys)
+
+
 def skew_sample(rows: DataFrame, by: str | None = None) -> DataFrame:
     """Just enough of the rows to show every hot key clearly.
 

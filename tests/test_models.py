@@ -12,11 +12,13 @@ from steplens.chain import DEFAULT_CHAIN, DEFAULT_STATES, Chain
 from steplens.functions.clock import DAY_MS, HOUR_MS, WEEK_MS, epoch_ms
 from steplens.models import outcomes, profiles
 from steplens.models.change_points import change_points
-from steplens.models.process_model import process_model
+from steplens.models.process_model import _follows, process_model
 from steplens.operators.matrix import state_matrix
+from steplens.operators.skew import HOT_KEY_SETTING
 from steplens.plans import learned
 from steplens.plans.common_sql import FIRST_TIMES
 from steplens.plans.inputs import DEFAULT_CUTOFF, identified_runs
+from steplens.sources.workspace import materialize
 from tests.samples import MONDAY_MS, feed, frame, timed_run
 from tests.support import assert_rows, duckdb_views
 
@@ -216,6 +218,28 @@ def test_a_state_that_only_rare_moves_reach_still_lies_on_a_way_from_start_to_en
     }
 
 
+@pytest.mark.parametrize("hot_key_rows", [20, 50_000])
+def test_moves_are_counted_exactly_without_a_table_of_all_runs(spark, configure, monkeypatch, hot_key_rows):
+    configure(HOT_KEY_SETTING, hot_key_rows)
+    rng, stored = random.Random(0), []
+
+    def recording_materialize(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr("steplens.models.process_model.materialize", recording_materialize)
+    routes = [rng.choices("abcd", k=length) for length in (900, 600, *rng.choices(range(1, 9), k=300))]
+    events = feed({str(number): [(state, 0) for state in route] for number, route in enumerate(routes)})
+    made = [list(pairwise([None, *route, None])) for route in routes]
+    moves = Counter(move for own in made for move in own)
+    runs = Counter(move for own in made for move in set(own))
+    entries = Counter(own[route.index(state)] for own, route in zip(made, routes) for state in set(route))
+
+    found = _follows(frame(spark, "state_events", events + events[::7]))
+    assert_rows(found, [(*move, moves[move], runs[move], entries[move]) for move in moves])
+    assert sum(table.count() for table in stored) <= 3 * len(moves)
+
+
 def test_clusters_that_do_not_settle_are_an_error(spark, monkeypatch):
     monkeypatch.setattr(profiles, "_MAX_PASSES", 1)
     chain = Chain.of_states(["x", "y"])

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from steplens.operators import joins
+from steplens.operators import joins, skew
 from steplens.operators.joins import lookup, narrow_to_keys
 from steplens.operators.running import preceding_first, preceding_last, preceding_max, preceding_sum, running
 from steplens.operators.sequences import HOT_RUNS_SETTING, along_runs
@@ -79,6 +79,19 @@ def test_a_hot_run_may_have_a_null_or_numeric_id_and_may_be_named(spark, configu
     assert largest_share(walked) < 0.25
 
 
+@pytest.mark.parametrize("run_id", ["string(id DIV 24)", "if(id % 2 = 0, 'probe', string(id DIV 24))"])
+def test_a_large_table_is_walked_in_more_tasks_than_the_session_has(spark, configure, monkeypatch, tmp_path, run_id):
+    configure("spark.sql.shuffle.partitions", 2)
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    configure("spark.sql.autoBroadcastJoinThreshold", "10m")
+    spark.range(ROWS).selectExpr("id AS seq", f"{run_id} AS run_id", SPARSE_VALUE).write.parquet(f"{tmp_path}/events")
+    events = spark.read.parquet(f"{tmp_path}/events")
+    monkeypatch.setattr(skew, "_INPUT_BYTES_PER_TASK", skew.estimated_bytes(events) // 40)
+    walked = along_runs(events, VALUES)
+    assert_same(walked, with_plain_window(events, "run_id", "seq"), events.columns)
+    assert largest_share(walked) < 0.1
+
+
 def test_hot_runs_are_named_in_an_array(spark, configure):
     configure(HOT_RUNS_SETTING, '"probe"')
     with pytest.raises(ValueError, match="JSON array"):

stream_span_totals: stop rereading the batch and the history

Symptom: Each batch was read up to four times, and one late start or end had all stored starts and ends searched up to five times.
Evidence: On 4.0M events: 37,467,392 rows read (12.4M of them to land the input), 306 MB shuffled, 76 exchanges, 55 MB in the largest task.
Fix: Keep the small results that several steps need (the batch's runs and seq range, the stored totals it touches, the history of reordered runs) and work from those.
Effect: at 1 GB of input CPU 798 -> 708 s, shuffle 2.40 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 7.82 -> 5.04 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 155 -> 110 MB; at 6 GB of input CPU 2432 -> 1924 s, shuffle 19.78 -> 12.13 GB, spill 0.00 -> 0.00 GB, read 45.96 -> 30.15 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 772 -> 772 s, shuffle 2.19 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 7.38 -> 4.82 GB, longest task 4 -> 7 s, peak JVM execution memory of a task 155 -> 109 MB.

@@ -10,12 +10,14 @@ from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from steplens.operators.joins import value_ranges
 from steplens.sources.filesystem import Location, literal_path
 from steplens.sources.store import Store
-from steplens.sources.workspace import scratch_scope
+from steplens.sources.workspace import materialize, scratch_scope
 
 BATCH_BYTES = 16 * 2**30
 
@@ -81,6 +83,17 @@ def watch_table(spark: SparkSession, path: str, schema: str, batch_bytes: int =
     return reader.parquet(literal_path(path))
 
 
+def runs_and_ranges(batch: DataFrame, *names: str) -> tuple[DataFrame, list[Column]]:
+    """The batch's distinct run ids, and its :func:`value_ranges` for the columns ``names``, from one pass over it.
+
+    Every use of a batch reads its files again, and Spark can push neither a filter nor a choice of columns into it.
+    """
+    extremes = [F.expr(f"{extreme}({name}) AS {extreme}_{name}") for extreme in ("min", "max") for name in names]
+    runs = materialize(batch.groupBy("run_id").agg(*extremes))
+    lows_and_highs = runs.select(F.stack(F.lit(2), *runs.columns[1:]).alias(*names))
+    return runs.select("run_id"), value_ranges(lows_and_highs, *names)
+
+
 def unseen_events(batch: DataFrame, seen: DataFrame) -> DataFrame:
     return batch.dropDuplicates(["seq"]).join(seen, "seq", "left_anti")
 

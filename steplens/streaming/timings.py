@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from steplens.chain import DEFAULT_CHAIN, PROCESSING_SPAN, Chain, Span
 from steplens.jobs.step_tables import merge_matrix, read_matrix
 from steplens.operators.events import complete_events, in_states, union_batches
-from steplens.operators.joins import lookup, narrow_to_keys, value_ranges
+from steplens.operators.joins import lookup, narrow_to_keys
 from steplens.operators.matrix import elapsed_times, long_durations
 from steplens.operators.ranking import SLOWEST, TOP_K, top_rows
 from steplens.operators.sequences import span_pairs
 from steplens.sources.store import Store, Table
 from steplens.sources.workspace import materialize
-from steplens.streaming.job import StreamJob, unseen_events
+from steplens.streaming.job import StreamJob, runs_and_ranges, unseen_events
 
 
 @dataclass(frozen=True)
@@ -93,24 +93,28 @@ class SpanTotals(StreamJob):
         return complete_events(stream).select("seq", "run_id", "state", "ts_ms")
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        (same_seqs,) = value_ranges(batch, "seq")
+        runs, (same_seqs,) = runs_and_ranges(batch, "seq")
         history, marks = store.read(self.MARKS), in_states(batch, [self.span.start, self.span.end])
         new = store.append(self.MARKS, unseen_events(marks, history.where(same_seqs)))
 
-        touched = union_batches(batch.select("run_id"), new).groupBy("run_id").agg(F.expr("min(seq) AS first_new"))
-        runs = materialize(touched.join(narrow_to_keys(store.read(self.TOTALS), batch, ["run_id"]), "run_id", "left"))
+        touched = union_batches(runs, new).groupBy("run_id").agg(F.expr("min(seq) AS first_new"))
+        known = materialize(touched.join(narrow_to_keys(store.read(self.TOTALS), runs, ["run_id"]), "run_id"))
         late = F.expr("coalesce(first_new < last_seq, false)")
-        continued, reordered = runs.where(~late), runs.where(late).select("run_id")
+        continued, reordered = known.where(~late), known.where(late).select("run_id")
 
         last_starts = continued.selectExpr("start_seq AS seq", "run_id", "start_ms AS ts_ms").dropna()
         marks = union_batches(new, last_starts.withColumn("state", F.lit(self.span.start)))
         if not reordered.isEmpty():
-            marks = union_batches(marks, lookup(history, reordered, ["run_id"], spread_by="seq", how="left_semi"))
+            candidates = narrow_to_keys(history, reordered, ["run_id"])
+            # Pairing goes over its input up to three times, and would search the whole history each time.
+            earlier = materialize(lookup(candidates, reordered, ["run_id"], spread_by="seq", how="left_semi"))
+            marks = union_batches(marks, earlier)
         parts = union_batches(
-            continued,
-            reordered,
+            runs,
+            # A run that is paired afresh loses its sums, but its stored last start and greatest seq still hold.
+            known.withColumns({name: F.when(~late, F.col(name)) for name in ("pairs", "processing_ms")}),
             span_pairs(marks, self.span).selectExpr("run_id", "1L AS pairs", "span_ms AS processing_ms"),
-            marks.selectExpr("run_id", "seq AS last_seq", "ts_ms AS start_ms", "state").withColumn(
+            new.selectExpr("run_id", "seq AS last_seq", "ts_ms AS start_ms", "state").withColumn(
                 "start_seq", F.when(F.col("state") == self.span.start, F.col("last_seq"))
             ),
         )

@@ -19,7 +19,17 @@ from steplens.streaming.counts import RunStatus, StateCounts
 from steplens.streaming.files import FileIngest, follow_folder
 from steplens.streaming.job import watch_table
 from steplens.streaming.timings import SpanTotals, StepFigures, TopRuns
-from tests.samples import END, START, awkward_events, document, instant, write_dataset, write_folder, write_table
+from tests.samples import (
+    END,
+    START,
+    awkward_events,
+    document,
+    frame,
+    instant,
+    write_dataset,
+    write_folder,
+    write_table,
+)
 from tests.support import assert_matches_sql, assert_rows
 
 JOBS = {
@@ -45,6 +55,32 @@ def deliver(spark, tmp_path):
     return land_and_run
 
 
+@pytest.fixture
+def rows_read(spark, as_if_large, tmp_path):
+    """Apply one batch, and count the rows read from it, from the job's ``history`` and from what was added to that."""
+
+    def apply(job, history, events):
+        tallies = {source: spark.sparkContext.accumulator(0) for source in ("batch", "history", "added")}
+
+        def counted(rows, source):
+            def count(pieces):
+                for piece in pieces:
+                    tallies[source].add(piece.num_rows)
+                    yield piece
+
+            return rows.mapInArrow(count, rows.schema)
+
+        batch = job.prepare(frame(spark, "state_events", [(*event, instant(0)) for event in events]))
+        with Store(spark, tmp_path / "store") as store:
+            read, append = store.read, store.append
+            store.read = lambda table: counted(read(table), "history") if table is history else read(table)
+            store.append = lambda table, rows: counted(append(table, rows), "added")
+            job.apply(store, counted(batch, "batch"))
+        return {source: tally.value for source, tally in tallies.items()}
+
+    return apply
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_failures_before_and_after_a_commit_change_nothing(deliver, tmp_path, monkeypatch, job):
     events, commit = awkward_events(random.Random(4), runs=60), Store.commit
@@ -135,6 +171,30 @@ def test_history_is_paired_again_only_for_an_event_that_comes_out_of_order(deliv
     assert_rows(deliver(job, [(50, "probe", END, 200)]), [("probe", 3, 108), ("idle", 0, 0)])
 
 
+def test_span_totals_go_over_a_batch_and_the_history_twice_when_a_hot_run_is_reordered(spark, rows_read, tmp_path):
+    job = SpanTotals()
+    laps = [(10 * number, "probe", END if number % 2 else START, 10 * number) for number in range(100)]
+    assert rows_read(job, job.MARKS, laps)["batch"] == 2 * len(laps)
+    later = [(5, "probe", START, 7), (1000, "other", "NEW", 0)]
+    read = rows_read(job, job.MARKS, later)
+    assert read["batch"] == 2 * len(later)
+    # The third pass is the check for copies, which on real files skips all but the batch's range.
+    assert read["history"] <= 3 * len(laps)
+    assert_rows(job.result(Store(spark, tmp_path / "store")), [("probe", 50, 493), ("other", 0, 0)])
+
+
+def test_span_totals_with_nulls_copies_and_runs_that_lack_a_start(deliver, as_if_large):
+    job = SpanTotals()
+    incomplete = [(1, None, START, 0), (2, "a", None, 0), (3, "lost", START, None)]
+    assert deliver(job, incomplete).isEmpty()
+    first = [(10, "a", START, 100), (30, "a", START, 300), (31, "", END, 50), (32, "idle", "NEW", 0)]
+    assert_rows(deliver(job, first * 2 + incomplete), [("a", 0, 0), ("", 0, 0), ("idle", 0, 0)])
+    # The first delivery of a seq stands, whatever a later one says.
+    late = [(20, "a", END, 90), (21, "", START, 45), (30, "a", START, 999), (33, "idle", END, 1)]
+    assert_rows(deliver(job, late), [("a", 1, -10), ("", 1, 5), ("idle", 0, 0)])
+    assert_rows(deliver(job, [(40, "a", END, 307), (22, "", START, 48)]), [("a", 2, -3), ("", 1, 2), ("idle", 0, 0)])
+
+
 @pytest.mark.parametrize("name", [name for name in vars(live) if name.startswith("stream_")])
 def test_a_named_query_takes_batches_of_bounded_size_and_resumes(spark, awkward_dir, tmp_path, monkeypatch, name):
     table = "run_files.parquet" if name == "stream_file_ingest" else "state_events.parquet"

@@ -17,7 +17,7 @@ from steplens.functions.clock import HOUR_MS, MINUTE_MS, arrived_late, period_st
 from steplens.operators.events import complete_events, union_batches
 from steplens.operators.joins import narrow_to_keys, value_ranges
 from steplens.sources.store import Store, Table
-from steplens.streaming.job import StreamJob, unseen_events
+from steplens.streaming.job import StreamJob, runs_and_ranges, unseen_events
 
 
 @dataclass(frozen=True)
@@ -41,17 +41,22 @@ class StateCounts(StreamJob):
 
     def apply(self, store: Store, batch: DataFrame) -> None:
         key, visit = list(self.COUNTS.key), [*self.COUNTS.key, "run_id"]
-        same_seqs, same_periods = value_ranges(batch, "seq", "period_ms")
-        seen = store.read(self.SEEN)
-        new = store.append(self.SEEN, unseen_events(batch, seen.where(same_seqs)))
+        seen = earlier = store.read(self.SEEN)
+        if store.has(self.SEEN):
+            runs, (same_seqs, same_periods) = runs_and_ranges(batch, "seq", "period_ms")
+            earlier = narrow_to_keys(seen.where(same_periods).select(*visit), runs, ["run_id"])
+            seen = seen.where(same_seqs)
+        new = store.append(self.SEEN, unseen_events(batch, seen))
 
-        earlier = narrow_to_keys(seen.where(same_periods).select(*visit), new, ["run_id"])
-        new_runs = new.select(*visit).distinct().join(earlier.distinct(), visit, "left_anti")
+        # A run counts once per period and state, and not at all where an earlier batch has counted it.
         parts = union_batches(
-            new.selectExpr(*key, "1L AS events", "CAST(late AS BIGINT) AS late_events"),
-            new_runs.selectExpr(*key, "1L AS runs"),
+            new.selectExpr(*visit, "1L AS events", "1L AS runs", "CAST(late AS BIGINT) AS late_events"),
+            earlier.selectExpr(*visit, "0L AS events", "0L AS runs"),
+        )
+        visits = parts.groupBy(*visit).agg(
+            F.expr("sum(events) AS events"), F.expr("min(runs) AS runs"), F.expr("sum(late_events) AS late_events")
         )
-        store.upsert(self.COUNTS, parts.groupBy(*key).agg(*map(F.expr, self.COUNTS.merge)))
+        store.upsert(self.COUNTS, visits.where("events > 0").groupBy(*key).agg(*map(F.expr, self.COUNTS.merge)))
 
     def result(self, store: Store) -> DataFrame:
         return store.read(self.COUNTS)

@@ -195,6 +195,25 @@ def test_span_totals_with_nulls_copies_and_runs_that_lack_a_start(deliver, as_if
     assert_rows(deliver(job, [(40, "a", END, 307), (22, "", START, 48)]), [("a", 2, -3), ("", 1, 2), ("idle", 0, 0)])
 
 
+def test_state_counts_read_their_new_events_once(rows_read):
+    job, events = StateCounts(), [(seq, f"run{seq % 7}", START, seq) for seq in range(100)]
+    assert rows_read(job, job.SEEN, events[:60]) == {"batch": 60, "history": 0, "added": 60}
+    read = rows_read(job, job.SEEN, events[50:])
+    assert (read["batch"], read["added"]) == (2 * 50, 40)
+
+
+def test_state_counts_with_nulls_copies_and_runs_that_return(deliver, as_if_large):
+    job = StateCounts(period_ms=100, late_ms=10)
+    incomplete = [(1, None, "x", 0), (2, "a", None, 0), (3, "a", "x", None)]
+    assert deliver(job, incomplete).isEmpty()
+    first = [(10, "a", "x", -50), (11, "a", "x", -5), (12, "", "x", -5), (13, "a", "y", 5), (14, "a", "z", 5, None)]
+    untouched = [(0, "y", 1, 1, 0), (0, "z", 1, 1, None)]
+    assert_rows(deliver(job, first * 2 + incomplete), [(-100, "x", 3, 2, 1), *untouched])
+    # The first delivery of a seq stands, whatever a later one says.
+    later = [(9, "a", "x", -99), (11, "c", "w", 0), (20, "b", "x", -1), (21, "a", "x", 100)]
+    assert_rows(deliver(job, later + first), [(-100, "x", 5, 3, 2), (100, "x", 1, 1, 0), *untouched])
+
+
 @pytest.mark.parametrize("name", [name for name in vars(live) if name.startswith("stream_")])
 def test_a_named_query_takes_batches_of_bounded_size_and_resumes(spark, awkward_dir, tmp_path, monkeypatch, name):
     table = "run_files.parquet" if name == "stream_file_ingest" else "state_events.parquet"

@@ -87,8 +87,9 @@ class RunStatus(StreamJob):
         return complete_events(stream).select("seq", "run_id", "state", "ts_ms")
 
     def apply(self, store: Store, batch: DataFrame) -> None:
-        (same_seqs,) = value_ranges(batch, "seq")
-        seen = store.read(self.SEEN).where(same_seqs)
+        seen = store.read(self.SEEN)
+        if store.has(self.SEEN):
+            seen = seen.where(*value_ranges(batch, "seq"))
         new = store.append(self.SEEN, unseen_events(batch, seen))
 
         singles = new.withColumn("processed", F.col("state") == self.goal).selectExpr(

@@ -214,6 +214,23 @@ def test_state_counts_with_nulls_copies_and_runs_that_return(deliver, as_if_larg
     assert_rows(deliver(job, later + first), [(-100, "x", 5, 3, 2), (100, "x", 1, 1, 0), *untouched])
 
 
+def test_run_status_looks_for_the_range_of_a_batch_only_if_there_is_history(rows_read):
+    job, events = RunStatus(), [(seq, f"run{seq % 7}", START, seq) for seq in range(100)]
+    assert rows_read(job, job.SEEN, events[:60]) == {"batch": 60, "history": 0, "added": 60}
+    assert rows_read(job, job.SEEN, events[50:]) == {"batch": 2 * 50, "history": 60, "added": 40}
+
+
+def test_run_status_with_nulls_copies_and_tied_times(deliver, as_if_large):
+    job = RunStatus(goal="done")
+    incomplete = [(1, None, "x", 0), (2, "a", None, 99), (3, "a", "done", None)]
+    first = [(10, "a", "z", 7), (12, "a", "m", 7), (13, "a", "y", -4), (14, "", "x", 0), (None, "", "y", 0)]
+    assert_rows(deliver(job, first * 2 + incomplete), [("a", "m", -4, 7, 3, False), ("", "x", 0, 0, 2, False)])
+    assert_rows(deliver(job, incomplete), [("a", "m", -4, 7, 3, False), ("", "x", 0, 0, 2, False)])
+    # The first delivery of a seq stands, whatever a later one says.
+    later = [(11, "a", "y", 7), (12, "b", "x", 50), (20, "a", "done", 6), (21, "", "a", 0)]
+    assert_rows(deliver(job, later), [("a", "m", -4, 7, 5, True), ("", "a", 0, 0, 3, False)])
+
+
 @pytest.mark.parametrize("name", [name for name in vars(live) if name.startswith("stream_")])
 def test_a_named_query_takes_batches_of_bounded_size_and_resumes(spark, awkward_dir, tmp_path, monkeypatch, name):
     table = "run_files.parquet" if name == "stream_file_ingest" else "state_events.parquet"

@@ -71,13 +71,14 @@ class RunStatus(StreamJob):
         "run_status",
         "run_id string, state string, first_ms bigint, last_ms bigint, events bigint, processed boolean, seq bigint",
         key=("run_id",),
+        # Spark computes and shuffles equal aggregates once, so the current event is found once for its three columns.
         merge=(
-            "max_by(state, struct(last_ms, seq)) AS state",
+            "max(struct(last_ms, seq, state)).state AS state",
             "min(first_ms) AS first_ms",
-            "max(last_ms) AS last_ms",
+            "max(struct(last_ms, seq, state)).last_ms AS last_ms",
             "sum(events) AS events",
             "max(processed) AS processed",
-            "max_by(seq, struct(last_ms, seq)) AS seq",
+            "max(struct(last_ms, seq, state)).seq AS seq",
         ),
     )
 

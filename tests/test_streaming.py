@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import shutil
 
 import pyarrow.parquet as pq
@@ -220,6 +221,12 @@ def test_run_status_looks_for_the_range_of_a_batch_only_if_there_is_history(rows
     assert rows_read(job, job.SEEN, events[50:]) == {"batch": 2 * 50, "history": 60, "added": 40}
 
 
+def test_run_status_finds_the_current_event_with_one_aggregate(deliver):
+    deliver(RunStatus(), [(1, "a", START, 5)])
+    plan = deliver(RunStatus(), [(2, "a", END, 6)])._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"partial_\w+\([^)]*last_ms", plan)) == 1
+
+
 def test_run_status_with_nulls_copies_and_tied_times(deliver, as_if_large):
     job = RunStatus(goal="done")
     incomplete = [(1, None, "x", 0), (2, "a", None, 99), (3, "a", "done", None)]
